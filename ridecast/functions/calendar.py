@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
+from ridecast.functions.categories import label_category
+
+WEEKDAYS = {1: "Sun", 2: "Mon", 3: "Tue", 4: "Wed", 5: "Thu", 6: "Fri", 7: "Sat"}
 
 
 def format_timestamp(column: str) -> Column:
@@ -16,6 +19,10 @@ def format_timestamp(column: str) -> Column:
     return F.substring_index(F.col(column).cast("string"), ".", 1)
 
 
+def weekday_name(column: str) -> Column:
+    return label_category(f"dayofweek({sql.quote(column)})", WEEKDAYS)
+
+
 def whole_seconds(column: str) -> Column:
     """Seconds since 1970-01-01 00:00:00, rounded down."""
     return F.floor(F.expr(sql.epoch_seconds(sql.quote(column)))).cast("long")

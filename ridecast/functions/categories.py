@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ridecast.functions import sql
 
 
-def label_category(column: str, labels: Mapping[object, str], default: str | None = None) -> Column:
-    """Look each code up in ``labels``; null and unlisted codes give ``default``.
+def label_category(expression: str, labels: Mapping[object, str], default: str | None = None) -> Column:
+    """Look the code that a SQL expression gives up in ``labels``; null and unlisted codes give ``default``.
 
     Labels go by code, not by position, so they stay right in a table that lacks some of the codes.
     """
     cases = " ".join(f"WHEN {sql.literal(code)} THEN {sql.literal(name)}" for code, name in labels.items())
     fallback = "NULL" if default is None else sql.literal(default)
-    return F.expr(f"CASE {sql.quote(column)} {cases} ELSE {fallback} END")
+    return F.expr(f"CASE {expression} {cases} ELSE {fallback} END")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import SimpleNamespace
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions import sql
 from ridecast.functions.metrics import error_metrics
 from ridecast.functions.targets import is_finite
 from ridecast.operators.folds import FOLD, Folds
@@ -34,14 +36,15 @@ class RegressionModel(Stage, Model):
     """
 
     prediction_col = Setting("prediction", "the column that transform adds")
+    mix = Setting((1.0,), "the weight of each setting in that column; by default it is the first setting alone")
 
     @abstractmethod
     def predict_all(self, df: DataFrame) -> DataFrame:
         """Add the array ``predictions``, with one element for each setting that was fitted."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.predict_all(dataset)
-        return scored.withColumn(self.settings.prediction_col, F.col(PREDICTIONS)[0]).drop(PREDICTIONS)
+        prediction = weighted_predictions(self.settings.mix)
+        return self.predict_all(dataset).withColumn(self.settings.prediction_col, prediction).drop(PREDICTIONS)
 
 
 class Regressor(Stage, Estimator):
@@ -53,19 +56,19 @@ class Regressor(Stage, Estimator):
     """
 
     label_col = Setting("label", "the column to predict")
+    id_col = Setting("row_id", "a unique column, from which repeatable random draws are derived")
     prediction_col = Setting("prediction", "the column that the fitted model adds")
 
     tunable: ClassVar[tuple[str, ...]] = ()
 
     def fit_grid(self, df: DataFrame, grid: Grid) -> RegressionModel:
         """Fit every setting of the grid on all training rows."""
-        model = self._fit_settings(*self._training_input(df), self._resolve(grid))
-        model.set(model.prediction_col, self.settings.prediction_col)
-        return model
+        model = self._fit_settings(*self.training_input(df), self._resolve(grid))
+        return model.configure(prediction_col=self.settings.prediction_col)
 
     def held_out(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED) -> DataFrame:
         """The training rows with their ``fold``, and ``predictions`` by models fitted on the other folds."""
-        return self._held_out(*self._training_input(df), self._resolve(grid), folds)
+        return self._held_out(*self.training_input(df), self._resolve(grid), folds)
 
     def fold_metrics(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED) -> DataFrame:
         """Held-out ``n``, ``rmse``, ``mae`` and ``rsq`` for each ``setting`` (its place in the grid) and ``fold``."""
@@ -76,10 +79,19 @@ class Regressor(Stage, Estimator):
         )
         return pairs.groupBy("setting", FOLD).agg(*error_metrics("label", "prediction"))
 
+    def scorer(self, df: DataFrame, folds: Folds) -> Callable[[Grid], DataFrame]:
+        """:meth:`fold_metrics` as a function of the grid alone, which lets a family share work between calls."""
+        return functools.partial(self.fold_metrics, df, folds)
+
     def training_rows(self, df: DataFrame) -> DataFrame:
         """The rows that this regressor learns from."""
         return df.where(self.settings.recipe.is_valid() & is_finite(self.settings.label_col))
 
+    def training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
+        """The training rows, and the recipe with the levels that they hold."""
+        rows = self.training_rows(df)
+        return rows, self.settings.recipe.learn_levels(rows, keep_declared=False)
+
     @abstractmethod
     def _fit_settings(self, rows: DataFrame, recipe: Recipe, settings: Settings) -> RegressionModel:
         """Fit on training rows, given a recipe whose levels are all known."""
@@ -91,10 +103,6 @@ class Regressor(Stage, Estimator):
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         return self.fit_grid(dataset, AS_CONFIGURED)
 
-    def _training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
-        rows = self.training_rows(df)
-        return rows, self.settings.recipe.learn_levels(rows, keep_declared=False)
-
     def _resolve(self, grid: Grid) -> list[SimpleNamespace]:
         fixed = {name for point in grid for name in point} - set(self.tunable)
         if fixed or not grid:
@@ -103,6 +111,12 @@ class Regressor(Stage, Estimator):
         return [SimpleNamespace(**{**configured, **point}) for point in grid]
 
 
+def weighted_predictions(weights: Sequence[float]) -> Column:
+    """A weighted sum of the elements of the column ``predictions``."""
+    terms = (f"{sql.literal(weight)} * {PREDICTIONS}[{at}]" for at, weight in enumerate(weights) if weight)
+    return F.expr(" + ".join(terms) or "0D")
+
+
 def require_rows(count: float) -> None:
     """Refuse to fit a model on nothing."""
     if not count:

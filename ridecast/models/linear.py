@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from ridecast.models.base import (
 )
 from ridecast.operators.folds import FOLD, Folds
 from ridecast.operators.matrices import to_matrix
-from ridecast.operators.moments import Moments, coded_rows, fold_moments, outside, total
+from ridecast.operators.moments import Moments, coded_rows, fold_moments, outside, total, training_moments
 from ridecast.operators.recipe import Recipe
 from ridecast.operators.reduction import reduce_batches
 from ridecast.operators.stage import Setting
@@ -65,7 +66,7 @@ def linear_predictor(recipe: Recipe, effects: str) -> str:
     parts, offset = [f"{effects}[0]"], 1
     for predictor in recipe:
         if predictor.nominal:
-            parts.append(f"{effects}[{offset} + {predictor.coded}]")
+            parts.append(f"{effects}[{offset} + {predictor.checked_code}]")
             offset += len(predictor.levels)
         else:
             parts.append(f"{effects}[{offset}] * {predictor.value}")
@@ -100,7 +101,7 @@ class LinearRegressor(Regressor):
     ) -> tuple[Design, np.ndarray]:
         """The design and its coefficients, by held-out fold (one entry without folds) and setting."""
 
-    def _training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
+    def training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
         # Declared levels need no pass of their own: the moments show which of them occur.
         rows = self.training_rows(df)
         return rows, self.settings.recipe.learn_levels(rows)
@@ -144,8 +145,13 @@ class ElasticNet(LinearRegressor):
 
     tunable = ("penalty", "mixture")
 
-    def fold_metrics(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED) -> DataFrame:
-        return FoldScorer(self, df, folds, grid).metrics(range(folds.count))
+    def fold_metrics(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED, with_mae: bool = True) -> DataFrame:
+        """Takes two passes for any grid, or one if ``mae`` may be left null."""
+        return self.scorer(df, folds, with_mae)(grid)
+
+    def scorer(self, df: DataFrame, folds: Folds, with_mae: bool = True) -> Callable[[Grid], DataFrame]:
+        score = _MomentScorer(*self.training_input(df), self.settings.label_col, folds)
+        return lambda grid: score([(setting.penalty, setting.mixture) for setting in self._resolve(grid)], with_mae)
 
     def _coefficients(
         self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds | None
@@ -155,24 +161,23 @@ class ElasticNet(LinearRegressor):
         return design, np.array([solvers.elastic_net(moments, penalties) for moments in training_moments(parts)])
 
 
-class FoldScorer:
+class _MomentScorer:
     """Scores an elastic-net grid without materialising a prediction for every row and setting.
 
     RMSE and squared correlation follow from the moments. Only the absolute error needs the rows again.
     """
 
-    def __init__(self, regressor: ElasticNet, df: DataFrame, folds: Folds, grid: Grid):
-        label = regressor.settings.label_col
-        rows, self.recipe = regressor._training_input(df)
-        self.penalties = [(setting.penalty, setting.mixture) for setting in regressor._resolve(grid)]
-        self.design, self.parts = design_moments(rows, self.recipe, label, folds)
-        self.coded = coded_rows(rows, self.recipe, label, folds)
+    def __init__(self, rows: DataFrame, recipe: Recipe, label: str, folds: Folds):
+        self.recipe = recipe
+        self.design, self.parts = design_moments(rows, recipe, label, folds)
+        self.coded = coded_rows(rows, recipe, label, folds)
 
-    def metrics(self, wanted: range | list[int]) -> DataFrame:
-        """The fold metrics of the non-empty folds among ``wanted``, in one pass."""
-        fits = {f: solvers.elastic_net(outside(self.parts, f), self.penalties) for f in wanted if self.parts[f].n}
+    def __call__(self, penalties: Sequence[tuple[float, float]], with_mae: bool) -> DataFrame:
+        filled = [fold for fold, part in enumerate(self.parts) if part.n]
+        fits = {fold: solvers.elastic_net(outside(self.parts, fold), penalties) for fold in filled}
+        errors = self._absolute_errors(fits) if with_mae and fits else np.full((len(fits), len(penalties)), np.nan)
         records = []
-        for (fold, fit), absolute in zip(fits.items(), self._absolute_errors(fits) if fits else ()):
+        for (fold, fit), absolute in zip(fits.items(), errors):
             held = self.parts[fold]
             scores = [np.sqrt(held.mean_squared_error(fit)), absolute / held.n, held.squared_correlation(fit)]
             records += [(at, fold, int(held.n), *row) for at, row in enumerate(nan_to_null(np.column_stack(scores)))]
@@ -189,7 +194,7 @@ class FoldScorer:
                 sums.append(np.abs(rows[:, columns] @ fit[:, 1:].T + fit[:, 0] - rows[:, -1:]).sum(axis=0))
             return np.array(sums)
 
-        return reduce_batches(self.coded.where(F.col(FOLD).isin(*fits)), summarize)
+        return reduce_batches(self.coded, summarize)
 
 
 def design_moments(rows: DataFrame, recipe: Recipe, label: str, folds: Folds | None) -> tuple[Design, list[Moments]]:
@@ -199,11 +204,6 @@ def design_moments(rows: DataFrame, recipe: Recipe, label: str, folds: Folds | N
     return design, [part.select(design.columns) for part in parts]
 
 
-def training_moments(parts: list[Moments]) -> list[Moments]:
-    """What each fit learns from: all other folds or, if the rows were not split, all of them."""
-    return parts if len(parts) == 1 else [outside(parts, fold) for fold in range(len(parts))]
-
-
 def _constant(nested: list, dimensions: int) -> Column:
     # Parsed once, during optimisation; thousands of separate literals would take seconds to plan.
     return F.from_json(F.lit(json.dumps(nested)), "array<" * dimensions + "double" + ">" * dimensions)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ridecast.models import solvers
 from ridecast.models.base import Settings
-from ridecast.models.linear import Design, LinearRegressor, design_moments, training_moments
+from ridecast.models.linear import Design, LinearRegressor, design_moments
 from ridecast.operators.folds import Folds
 from ridecast.operators.matrices import to_matrix
-from ridecast.operators.moments import Moments, coded_rows
+from ridecast.operators.moments import Moments, coded_rows, training_moments
 from ridecast.operators.recipe import Recipe
 from ridecast.operators.reduction import reduce_batches
 

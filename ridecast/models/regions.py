@@ -4,109 +4,141 @@ These models make thousands of sequential passes, or are larger than their train
 pass and a collected model are both out of reach. Instead the cells (see :mod:`ridecast.operators.binning`)
 are sorted by their predictors and cut into regions of at most ``region_cells``. Every region gets an ensemble
 of its own, trained on all of its rows, and predicts the rows that fall into it. It is as if all trees shared
-their topmost splits. While one region holds all cells this is exactly the textbook model; more data gives
-more and finer regions, so the work grows linearly and no task grows at all.
+their topmost splits. While one region holds all cells this is the textbook model; more data gives more and
+finer regions, so the work grows at most linearly and no task grows at all.
 
-A fitted model is a table of pieces whose predictions add up. It is never collected or broadcast: scoring
-brings each region's distinct cells and its pieces together, and joins the results back to the rows.
+A fitted model is a table of pieces whose predictions are averaged. It is never collected or broadcast:
+scoring brings each region's distinct cells and its pieces together, and joins the results back to the rows.
 """
 
 from __future__ import annotations
 
-import io
 import math
 import posixpath
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
 from ridecast.models.base import PREDICTIONS, RegressionModel, Regressor, Settings, require_rows
-from ridecast.operators.binning import CODES, Binning, Cells
-from ridecast.operators.folds import FOLD, Folds
-from ridecast.operators.matrices import lists_to_matrix, map_matrix, matrix_to_lists
+from ridecast.operators.binning import CELL, Binning, Cells, decode_cells, encode_cells, sortable
+from ridecast.operators.blocks import MAX_PARTITIONS, Arrays, deal_tasks, map_blocks, pack, unpack, with_tasks
+from ridecast.operators.folds import FOLD, Folds, with_fold
+from ridecast.operators.matrices import matrix_to_lists
 from ridecast.operators.ordering import number_rows
 from ridecast.operators.recipe import Recipe
 from ridecast.operators.stage import Setting
 from ridecast.sources.workspace import checkpoint
 
-# The first cell of every region is collected and sent to the scoring tasks.
+# One cell of every region is collected and broadcast. Bins are coarsened until the regions are this few.
 MAX_REGIONS = 500_000
-MAX_PARTITIONS = 100_000
-SCORING_CELLS = 65_536
 
-Piece = Mapping[str, np.ndarray]
-
-_PARTIAL_SCHEMA = f"region int, {CODES} array<smallint>, {FOLD} int, {PREDICTIONS} array<double>"
 _PIECE_SCHEMA = "region int, task int, served array<int>, piece binary"
+_VOTE_SCHEMA = "region int, slice int, task int, block binary, vote binary"
+_TOTAL_SCHEMA = f"{CELL} binary, {FOLD} int, {PREDICTIONS} array<double>"
 
 
 class Task(NamedTuple):
     """Work that is done once in every region.
 
-    ``train`` yields pieces from the cells outside the ``held_out`` folds. A piece predicts one column for each
-    of the ``served`` settings, and the pieces of all tasks add up to the prediction.
+    ``train`` makes a piece from the cells outside the ``held_out`` folds. A piece predicts one column for each
+    of the ``served`` settings, and counts ``piece["weight"]`` times in the mean of the pieces that do so.
     """
 
-    train: Callable[[Cells, np.random.Generator], Iterator[Piece]]
+    train: Callable[[Cells, np.random.Generator], Arrays]
     served: list[int]
     held_out: tuple[int, ...] = ()
 
 
+class Regions(NamedTuple):
+    """Cells that have a ``region``, the number of regions, and the bins that the cells refer to."""
+
+    cells: DataFrame
+    total: int
+    binning: Binning
+
+    @classmethod
+    def cut(cls, rows: DataFrame, recipe: Recipe, label: str, max_bins: int, region_cells: int) -> Regions:
+        """Aggregate rows that have a fold to cells, and cut those into equal runs."""
+        binning = Binning.learn(rows, recipe, max_bins)
+        cells, count = number_rows(binning.cells(rows, label), [CELL, FOLD])
+        require_rows(count)
+        total = math.ceil(count / region_cells)
+        if total > MAX_REGIONS:
+            return cls.cut(rows, recipe, label, max_bins // 2, region_cells)
+        region = F.expr(f"int(position * {total} DIV {count})")
+        return cls(cells.withColumn("region", region).drop("position"), total, binning)
+
+    def starts(self) -> list[list[int]]:
+        """The bin codes at which every region but the first begins."""
+        if self.total == 1:
+            return []
+        firsts = self.cells.where("region > 0").groupBy("region").agg(F.min(CELL).alias(CELL))
+        return decode_cells(firsts.toArrow().sort_by("region")[CELL]).tolist()
+
+    def blocks(self, tasks: int) -> DataFrame:
+        """One row ``(region, block, task)`` for each region and task."""
+
+        def to_block(group: pa.Table) -> pa.Table:
+            return pa.table({"region": group["region"][:1], "block": [pack(Cells.from_arrow(group)._asdict())]})
+
+        blocks = self.cells.groupBy("region").applyInArrow(to_block, "region int, block binary")
+        return deal_tasks(blocks, "region", self.total, tasks)
+
+
 class RegionalModel(RegressionModel):
     """A fitted regional ensemble; ``pieces`` is the distributed part, and is saved as a Parquet table."""
 
     cuts = Setting({}, "upper ends of the bins of each numeric predictor")
     starts = Setting((), "bin codes of the first cell of every region but the first")
-    tasks = Setting(1, "number of tasks whose pieces make up a region's model")
+    tasks = Setting(1, "number of pieces that make up a region's model")
     outputs = Setting(1, "number of settings that were fitted")
+    slice_cells = Setting(32_768, "cells that one task scores at a time")
 
     pieces: DataFrame
 
     @staticmethod
     @abstractmethod
-    def predict_piece(piece: Piece, codes: np.ndarray) -> np.ndarray:
-        """What one piece adds to the prediction of each cell, for each setting it serves."""
+    def predict_piece(piece: Arrays, codes: np.ndarray) -> np.ndarray:
+        """What one piece predicts for each cell, with a column for each setting it serves."""
 
     def predict_all(self, df: DataFrame) -> DataFrame:
         fitted, predict_piece = self.settings, self.predict_piece
-        binning, outputs = Binning(fitted.recipe, fitted.cuts), fitted.outputs
-        width = len(binning.recipe)
-        starts = _sortable(np.array(fitted.starts).reshape(-1, width))
+        binning = Binning(fitted.recipe, fitted.cuts)
 
-        def locate(codes: np.ndarray) -> np.ndarray:
-            return np.searchsorted(starts, _sortable(codes), side="right").astype(np.int32)[:, None]
+        def to_block(group: pa.Table) -> pa.Table:
+            block = pack({"codes": decode_cells(group[CELL]), FOLD: np.zeros(group.num_rows, np.int32)})
+            return group.select(["region", "slice"]).slice(0, 1).append_column("block", pa.array([block]))
 
-        def score(cells: pa.Table, pieces: pa.Table) -> pa.Table:
-            codes = lists_to_matrix(cells[CODES], width)
-            predictions = np.zeros((len(codes), outputs))
-            for served, piece in zip(pieces["served"], pieces["piece"]):
-                predictions[:, served.as_py()] += predict_piece(_load(piece.as_py()), codes)
-            return _partials(cells, predictions)
+        def score(region: int, slice: int, task: int, block: bytes, served: list[int], piece: bytes) -> tuple:
+            model, codes = unpack(piece), unpack(block)["codes"]
+            vote = _vote(np.arange(len(codes)), served, predict_piece(model, codes), model["weight"])
+            return region, slice, task, None if task else block, vote
 
-        distinct = df.where(binning.recipe.is_valid()).select(binning.codes().alias(CODES)).distinct()
-        region = map_matrix(locate, [f"{CODES}[{at}]" for at in range(width)], "int")[0]
-        cells = checkpoint(distinct.select(CODES, region.alias("region"), F.lit(0).alias(FOLD)))
+        distinct = df.where(binning.recipe.is_valid()).select(binning.cell().alias(CELL)).distinct()
+        cells = checkpoint(distinct.withColumn("region", self._region_of_cell()))
 
         # However many cells fall into one region, they are scored in slices of bounded size.
-        slices = cells.groupBy("region").agg(F.ceil(F.count("*") / SCORING_CELLS).cast("int").alias("slices"))
-        sliced_cells = cells.join(F.broadcast(slices), "region").withColumns(
-            {"slice": F.pmod(F.hash(CODES), "slices"), "task": F.explode(F.sequence(F.lit(0), F.lit(fitted.tasks - 1)))}
+        sizes = cells.groupBy("region").agg(F.ceil(F.count("*") / fitted.slice_cells).cast("int").alias("slices"))
+        sliced = cells.join(F.broadcast(sizes), "region").withColumn("slice", F.pmod(F.hash(CELL), "slices"))
+        blocks = sliced.groupBy("region", "slice").applyInArrow(to_block, "region int, slice int, block binary")
+        pieces = self.pieces.join(F.broadcast(sizes), "region").selectExpr(
+            *self.pieces.columns, "explode(sequence(0, slices - 1)) AS slice"
         )
-        sliced_pieces = self.pieces.join(F.broadcast(slices), "region").withColumn(
-            "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+
+        keys = ["region", "slice", "task"]
+        units = max((len(fitted.starts) + 1) * fitted.tasks, df.sparkSession.sparkContext.defaultParallelism)
+        blocks, pieces = (
+            side.repartition(min(units, MAX_PARTITIONS), *keys) for side in (with_tasks(blocks, fitted.tasks), pieces)
         )
-        keys = ["region", "task", "slice"]
-        partitions = _partitions(df, (len(starts) + 1) * fitted.tasks)
-        groups = [side.repartition(partitions, *keys).groupBy(*keys) for side in (sliced_cells, sliced_pieces)]
-        totals = _add_up(groups[0].cogroup(groups[1]).applyInArrow(score, _PARTIAL_SCHEMA), outputs)
-        return _attach(df, binning, totals.drop(FOLD), [CODES])
+        votes = map_blocks(blocks.join(pieces.hint("merge"), keys), score, _VOTE_SCHEMA)
+        return _attach(df, binning, _count_votes(votes, fitted.outputs).drop(FOLD), [CELL])
 
     def write(self) -> DefaultParamsWriter:
         return _Writer(self)
@@ -115,9 +147,22 @@ class RegionalModel(RegressionModel):
     def read(cls) -> DefaultParamsReader:
         return _Reader(cls)
 
+    def _region_of_cell(self) -> Column:
+        if not self.settings.starts:
+            return F.lit(0)
+        starts = sortable(np.array(self.settings.starts))
+
+        def locate(cells: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(starts, sortable(decode_cells(cells)), side="right"), pa.int32())
+
+        return F.arrow_udf(locate, "int")(CELL)
+
 
 class RegionalRegressor(Regressor):
-    """A family that states its work as :class:`Task` objects, which Spark runs in every region."""
+    """A family that states its work as :class:`Task` objects, which Spark runs in every region.
+
+    Draws are seeded by region and task, so a task that is retried repeats its result.
+    """
 
     max_bins = Setting(64, "most bins of a numeric predictor")
     region_cells = Setting(32_768, "most cells in a region, and so in a task")
@@ -127,72 +172,47 @@ class RegionalRegressor(Regressor):
 
     @abstractmethod
     def _tasks(self, binning: Binning, settings: Settings, folds: Folds | None) -> list[Task]:
-        """The work that fits every setting: for each held-out fold or, without folds, on all rows."""
+        """The work that fits every setting, longest first: for each held-out fold or, without folds, on all rows."""
 
     def _fit_settings(self, rows: DataFrame, recipe: Recipe, settings: Settings) -> RegionalModel:
-        binning = Binning.learn(rows, recipe, self.settings.max_bins)
-        cells, regions = self._regions(rows.withColumn(FOLD, F.lit(0)), binning)
-        tasks = self._tasks(binning, settings, None)
-
-        def store(task: Task, group: pa.Table, pieces: Iterator[Piece]) -> pa.Table:
-            saved = pa.array([_save(piece) for piece in pieces], pa.binary())
-            served = pa.scalar(task.served, pa.list_(pa.int32()))
-            constants = {"region": group["region"][0], "task": group["task"][0], "served": served}
-            return pa.table({**{name: pa.repeat(value, len(saved)) for name, value in constants.items()}, "piece": saved})
-
-        firsts = cells.where("region > 0").groupBy("region").agg(F.min(CODES)).collect() if regions > 1 else []
-        starts = [codes for _, codes in sorted(firsts)]
-        model = self.model_type(binning.recipe, cuts=binning.cuts, starts=starts, tasks=len(tasks), outputs=len(settings))
-        model.pieces = checkpoint(self._run(cells, regions, tasks, len(recipe), store, _PIECE_SCHEMA))
+        regions, seed = self._regions(with_fold(rows, None), recipe), self.settings.seed
+        tasks = self._tasks(regions.binning, settings, None)
+
+        def train(region: int, block: bytes, task: int) -> tuple:
+            piece = tasks[task].train(Cells(**unpack(block)), np.random.default_rng([seed, region, task]))
+            return region, task, tasks[task].served, pack(piece)
+
+        model = self.model_type(
+            regions.binning.recipe,
+            cuts=regions.binning.cuts,
+            starts=regions.starts(),
+            tasks=len(tasks),
+            outputs=len(settings),
+            slice_cells=self.settings.region_cells,
+        )
+        model.pieces = checkpoint(map_blocks(regions.blocks(len(tasks)), train, _PIECE_SCHEMA))
         return model
 
     def _held_out(self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds) -> DataFrame:
-        binning = Binning.learn(rows, recipe, self.settings.max_bins)
-        rows = folds.assign(rows)
-        cells, regions = self._regions(rows, binning)
-        width, outputs, predict_piece = len(recipe), len(settings), self.model_type.predict_piece
-
-        def predict(task: Task, group: pa.Table, pieces: Iterator[Piece]) -> pa.Table:
-            held = group.filter(np.isin(group[FOLD].to_numpy(), task.held_out))
-            codes = lists_to_matrix(held[CODES], width)
-            predictions = np.zeros((len(codes), outputs))
-            if len(codes):
-                predictions[:, task.served] = sum(predict_piece(piece, codes) for piece in pieces)
-            return _partials(held, predictions)
-
-        partials = self._run(cells, regions, self._tasks(binning, settings, folds), width, predict, _PARTIAL_SCHEMA)
-        return _attach(rows, binning, checkpoint(_add_up(partials, outputs)), [CODES, FOLD])
-
-    def _regions(self, rows: DataFrame, binning: Binning) -> tuple[DataFrame, int]:
-        """The cells with their ``position`` in sorted order and their ``region``, and the number of regions."""
-        cells, total = number_rows(binning.cells(rows, self.settings.label_col), [CODES, FOLD])
-        require_rows(total)
-        regions = math.ceil(total / self.settings.region_cells)
-        if regions > MAX_REGIONS:
-            raise ValueError(f"{total} cells need over {MAX_REGIONS} regions: raise region_cells or lower max_bins")
-        return cells.withColumn("region", F.expr(f"int(position * {regions} DIV {total})")), regions
-
-    def _run(
-        self, cells: DataFrame, regions: int, tasks: Sequence[Task], width: int, consume: Callable, schema: str
-    ) -> DataFrame:
-        """Train every task in every region, and let ``consume`` turn its pieces into rows.
-
-        Cells are put in order and draws are seeded by the unit of work, so a retried task repeats its result.
-        """
-        seed = self.settings.seed
-
-        def run_unit(group: pa.Table) -> pa.Table:
-            group = group.sort_by("position")
-            task = tasks[group["task"][0].as_py()]
-            training = Cells.from_arrow(group, width).where(~np.isin(group[FOLD].to_numpy(), task.held_out))
-            rng = np.random.default_rng([seed, group["unit"][0].as_py()])
-            return consume(task, group, task.train(training, rng) if len(training.n) else iter(()))
-
-        units = cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1))))
-        units = units.withColumn("unit", F.col("task") * regions + F.col("region"))
-        # Units are long-running, so they are dealt out evenly; hashing would leave some partitions with several.
-        dealt = units.repartitionById(min(regions * len(tasks), MAX_PARTITIONS), "unit")
-        return dealt.groupBy("unit").applyInArrow(run_unit, schema)
+        rows = with_fold(rows, folds)
+        regions, seed, predict_piece = self._regions(rows, recipe), self.settings.seed, self.model_type.predict_piece
+        tasks = self._tasks(regions.binning, settings, folds)
+
+        def validate(region: int, block: bytes, task: int) -> tuple:
+            cells, vote = Cells(**unpack(block)), None
+            held = np.isin(cells.fold, tasks[task].held_out)
+            if held.any() and not held.all():
+                piece = tasks[task].train(cells.where(~held), np.random.default_rng([seed, region, task]))
+                predictions = predict_piece(piece, cells.codes[held])
+                vote = _vote(np.flatnonzero(held), tasks[task].served, predictions, piece["weight"])
+            return region, 0, task, None if task else block, vote
+
+        votes = map_blocks(regions.blocks(len(tasks)), validate, _VOTE_SCHEMA)
+        return _attach(rows, regions.binning, _count_votes(votes, len(settings)), [CELL, FOLD])
+
+    def _regions(self, rows: DataFrame, recipe: Recipe) -> Regions:
+        chosen = self.settings
+        return Regions.cut(rows, recipe, chosen.label_col, chosen.max_bins, chosen.region_cells)
 
 
 def single_folds(folds: Folds | None) -> list[tuple[int, ...]]:
@@ -213,35 +233,31 @@ class _Reader(DefaultParamsReader):
         return model
 
 
-def _partitions(df: DataFrame, groups: int) -> int:
-    return min(max(groups, df.sparkSession.sparkContext.defaultParallelism), MAX_PARTITIONS)
+def _vote(cells: np.ndarray, served: Sequence[int], predictions: np.ndarray, weight: np.ndarray) -> bytes:
+    """One piece's predictions for some cells of a block and some settings."""
+    return pack({"cells": cells, "served": np.array(served), "predictions": predictions, "weight": weight})
 
 
-def _partials(cells: pa.Table, predictions: np.ndarray) -> pa.Table:
-    return cells.select(["region", CODES, FOLD]).append_column(PREDICTIONS, matrix_to_lists(predictions))
+def _count_votes(votes: DataFrame, outputs: int) -> DataFrame:
+    """Average the votes on each block into one row per cell. The row of task 0 brings the block along."""
 
+    def average(group: pa.Table) -> pa.Table:
+        group = group.sort_by("task")
+        block = unpack(group["block"][0].as_py())
+        sums, weights = np.zeros((2, len(block[FOLD]), outputs))
+        for packed in group["vote"].drop_null():
+            vote = unpack(packed.as_py())
+            covered = np.ix_(vote["cells"], vote["served"])
+            sums[covered] += vote["predictions"] * vote["weight"]
+            weights[covered] += vote["weight"]
+        voted = weights.all(axis=1)
+        means = matrix_to_lists(sums[voted] / weights[voted])
+        return pa.table({CELL: encode_cells(block["codes"][voted]), FOLD: block[FOLD][voted], PREDICTIONS: means})
 
-def _add_up(partials: DataFrame, outputs: int) -> DataFrame:
-    sums = F.expr(sql.array(f"sum({PREDICTIONS}[{at}])" for at in range(outputs)))
-    return partials.groupBy("region", CODES, FOLD).agg(sums.alias(PREDICTIONS)).drop("region")
+    return checkpoint(votes.groupBy("region", "slice").applyInArrow(average, _TOTAL_SCHEMA))
 
 
 def _attach(rows: DataFrame, binning: Binning, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Give each row its cell's predictions. Both sides are shuffled, and adaptive execution splits hot cells."""
-    joined = rows.withColumn(CODES, binning.codes()).join(totals.hint("merge"), keys, "left")
+    joined = rows.withColumn(CELL, binning.cell()).join(totals.hint("merge"), keys, "left")
     return joined.select(*map(sql.quote, rows.columns), PREDICTIONS)
-
-
-def _sortable(codes: np.ndarray) -> np.ndarray:
-    """Each row of codes as one byte string, in the order in which Spark sorts the arrays."""
-    return np.ascontiguousarray(codes, ">u2").view(f"S{2 * codes.shape[1]}").ravel()
-
-
-def _save(piece: Piece) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, **piece)
-    return buffer.getvalue()
-
-
-def _load(data: bytes) -> Piece:
-    return dict(np.load(io.BytesIO(data), allow_pickle=False))

@@ -16,26 +16,49 @@ from pyspark.sql import functions as F
 
 from ridecast.functions import sql
 from ridecast.operators.folds import FOLD
-from ridecast.operators.matrices import lists_to_matrix, map_matrix
+from ridecast.operators.matrices import map_matrix
 from ridecast.operators.ordering import cumulative_counts
 from ridecast.operators.recipe import Recipe
 
-CODES = "_codes"
+CELL = "_cell"
 MAX_BINS = 2**15
 
+# A cell is named by its bin codes as big-endian bytes, so that names sort in the order of the codes.
+_CODE_BYTES = np.dtype(">u2")
+
+
+def encode_cells(codes: np.ndarray) -> pa.Array:
+    """The name of the cell of each row of bin codes."""
+    data = pa.py_buffer(codes.astype(_CODE_BYTES).tobytes())
+    fixed = pa.binary(codes.shape[1] * _CODE_BYTES.itemsize)
+    return pa.Array.from_buffers(fixed, len(codes), [None, data]).cast(pa.binary())
+
+
+def decode_cells(names: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The bin codes of a non-empty column of cell names."""
+    return np.frombuffer(b"".join(names.to_pylist()), _CODE_BYTES).reshape(len(names), -1).astype(np.int16)
+
+
+def sortable(codes: np.ndarray) -> np.ndarray:
+    """Cell names as NumPy strings, which compare as the names do in Spark."""
+    return np.ascontiguousarray(codes, _CODE_BYTES).view(f"S{codes.shape[1] * _CODE_BYTES.itemsize}").ravel()
+
 
 class Cells(NamedTuple):
-    """Cells inside a task: their bin codes, and the count, sum and sum of squares of their rows' labels."""
+    """Cells inside a task: their bin codes and fold, and the count, sum and sum of squares of their labels."""
 
     codes: np.ndarray
+    fold: np.ndarray
     n: np.ndarray
     total: np.ndarray
     squares: np.ndarray
 
     @classmethod
-    def from_arrow(cls, table: pa.Table, width: int) -> Cells:
+    def from_arrow(cls, table: pa.Table) -> Cells:
+        """From rows of :meth:`Binning.cells`, sorted so that the order of their arrival cannot affect a model."""
+        table = table.sort_by([(CELL, "ascending"), (FOLD, "ascending")])
         sums = (table[name].to_numpy().astype(float) for name in ("n", "total", "squares"))
-        return cls(lists_to_matrix(table[CODES], width), *sums)
+        return cls(decode_cells(table[CELL]), table[FOLD].to_numpy(), *sums)
 
     def where(self, kept: np.ndarray) -> Cells:
         return Cells(*(column[kept] for column in self))
@@ -49,18 +72,20 @@ class Binning(NamedTuple):
 
     @classmethod
     def learn(cls, rows: DataFrame, recipe: Recipe, max_bins: int) -> Binning:
-        """Cut each number at its exact quantiles, which depend neither on labels nor on partitioning.
+        """Cut each number at every value or, if it has too many, at its exact quantiles.
 
-        Categories come first in the resulting recipe, so that cells sort by category before they sort by number.
+        The cuts depend neither on labels nor on partitioning. Categories come first in the resulting recipe,
+        so that cells sort by category before they sort by number.
         """
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}")
         numbers = recipe.numbers
         cuts: dict[str, list[float]] = {name: [] for name in numbers.names}
         if numbers:
-            values = rows.selectExpr(f"posexplode({sql.array(p.value for p in numbers)}) AS (predictor, value)")
+            values = rows.selectExpr(f"posexplode({sql.array(numbers.checked_codes)}) AS (predictor, value)")
+            fills_a_bin = f"(below + n) * {max_bins} DIV total > below * {max_bins} DIV total"
             ends = cumulative_counts(values, "predictor", "value").where(
-                f"below + n < total AND (below + n) * {max_bins} DIV total > below * {max_bins} DIV total"
+                f"below + n < total AND (distinct_values <= {max_bins} OR {fills_a_bin})"
             )
             for index, value in sorted(ends.select("predictor", "value").collect()):
                 cuts[numbers[index].name].append(value)
@@ -76,20 +101,20 @@ class Binning(NamedTuple):
         return np.array([predictor.nominal for predictor in self.recipe])
 
     def bin(self, coded: np.ndarray) -> np.ndarray:
-        """Turn a matrix of coded predictors into bin codes."""
+        """Turn a matrix that starts with the coded predictors into bin codes."""
         columns = [
             values if predictor.nominal else np.searchsorted(self.cuts[predictor.name], values)
             for predictor, values in zip(self.recipe, coded.T)
         ]
         return np.column_stack(columns).astype(np.int16)
 
-    def codes(self) -> Column:
-        """A row's bin codes as an array; null if a predictor is invalid or a level untrained."""
-        return map_matrix(self.bin, [predictor.coded for predictor in self.recipe], "smallint")
+    def cell(self) -> Column:
+        """The name of a row's cell; null if a predictor is invalid or a level untrained."""
+        return map_matrix(self.bin, self.recipe.checked_codes, "binary", encode_cells)
 
     def cells(self, rows: DataFrame, label: str) -> DataFrame:
-        """Aggregate valid rows, which have a fold, to ``(_codes, fold, n, total, squares)``."""
+        """Aggregate valid rows, which have a fold, to ``(_cell, fold, n, total, squares)``."""
         y = F.col(label).cast("double")
-        return rows.groupBy(self.codes().alias(CODES), FOLD).agg(
+        return rows.groupBy(self.cell().alias(CELL), FOLD).agg(
             F.count("*").alias("n"), F.sum(y).alias("total"), F.sum(y * y).alias("squares")
         )

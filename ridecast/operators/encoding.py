@@ -11,8 +11,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from ridecast.functions import sql
-from ridecast.operators.moments import fold_moments
+from ridecast.operators.folds import Folds
+from ridecast.operators.moments import Moments, fold_moments, outside
+from ridecast.operators.recipe import Recipe
 from ridecast.operators.stage import Setting, Stage
+from ridecast.sources.tables import local_table
 
 
 class DesignMatrix(Stage, Estimator):
@@ -22,12 +25,9 @@ class DesignMatrix(Stage, Estimator):
     """
 
     def _fit(self, dataset: DataFrame) -> DesignMatrixModel:
-        rows = dataset.where(self.settings.recipe.is_valid())
-        recipe = self.settings.recipe.learn_levels(rows)
-        (moments,) = fold_moments(rows.selectExpr("*", "0D AS _no_label"), recipe, "_no_label")
-        kept = recipe.contrasts
-        scales = [sd or 1.0 for sd in moments.sd(ddof=1)[kept].tolist()]
-        return DesignMatrixModel(recipe, centres=moments.mean[kept].tolist(), scales=scales)
+        recipe, (moments,) = _predictor_moments(dataset, self.settings.recipe, None)
+        scales = [sd or 1.0 for sd in moments.sd(ddof=1)[:-1].tolist()]
+        return DesignMatrixModel(recipe, centres=moments.mean[:-1].tolist(), scales=scales)
 
 
 class DesignMatrixModel(Stage, Model):
@@ -38,15 +38,11 @@ class DesignMatrixModel(Stage, Model):
 
     @property
     def output_cols(self) -> list[str]:
-        return [term.name for term in self._terms()]
-
-    def _terms(self) -> list:
-        recipe = self.settings.recipe
-        terms = recipe.terms
-        return [terms[index] for index in recipe.contrasts]
+        return self.settings.recipe.contrast_names
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaling = zip(self._terms(), self.settings.centres, self.settings.scales)
+        terms = (term for term in self.settings.recipe.terms if term.place != 0)
+        scaling = zip(terms, self.settings.centres, self.settings.scales)
         return _with_expressions(
             dataset,
             {t.name: f"({t.value} - {sql.literal(centre)}) / {sql.literal(scale)}" for t, centre, scale in scaling},
@@ -69,10 +65,30 @@ class LevelIndexerModel(Stage, Model):
         return [f"{p.name}_no" if p.nominal else p.name for p in self.settings.recipe]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coded = (predictor.coded for predictor in self.settings.recipe)
+        coded = (predictor.checked_code for predictor in self.settings.recipe)
         return _with_expressions(dataset, dict(zip(self.output_cols, coded)))
 
 
+def scaling_by_fold(df: DataFrame, recipe: Recipe, folds: Folds) -> DataFrame:
+    """The ``n``, ``mean`` and sample ``sd`` of each encoded ``predictor`` over the valid rows outside each ``fold``.
+
+    Fold -1 holds no row, and so describes the whole table.
+    """
+    recipe, parts = _predictor_moments(df, recipe, folds)
+    records = []
+    for fold in range(-1, folds.count):
+        moments = outside(parts, fold)
+        for name, mean, sd in zip(recipe.contrast_names, moments.mean, moments.sd(ddof=1)):
+            records.append((fold, name, int(moments.n), mean if moments.n else None, sd if moments.n > 1 else None))
+    return local_table(df.sparkSession, records, "fold int, predictor string, n bigint, mean double, sd double")
+
+
+def _predictor_moments(df: DataFrame, recipe: Recipe, folds: Folds | None) -> tuple[Recipe, list[Moments]]:
+    rows = df.where(recipe.is_valid()).selectExpr("*", "0D AS _no_label")
+    recipe = recipe.learn_levels(rows)
+    return recipe, [part.select(recipe.contrasts) for part in fold_moments(rows, recipe, "_no_label", folds)]
+
+
 def _with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     untouched = (sql.quote(name) for name in df.columns if name not in expressions)
     return df.selectExpr(*untouched, *(f"{value} AS {sql.quote(name)}" for name, value in expressions.items()))

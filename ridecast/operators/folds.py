@@ -43,3 +43,8 @@ class Folds:
         draw = F.xxhash64(F.lit(self.seed), F.lit(self.repeat), self.id_col)
         shuffled = number_rows(df, [draw, self.id_col], FOLD).rows
         return shuffled.withColumn(FOLD, (F.col(FOLD) % self.count).cast("int"))
+
+
+def with_fold(df: DataFrame, folds: Folds | None) -> DataFrame:
+    """Add the column ``fold``; without folds, all rows are in fold 0."""
+    return folds.assign(df) if folds else df.withColumn(FOLD, F.lit(0))

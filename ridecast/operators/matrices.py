@@ -21,23 +21,32 @@ def to_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 def lists_to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of non-null arrays of one length as a matrix."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
-def matrix_to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
-    """A matrix as a column of arrays. With ``present``, its rows fill the true places and the rest is null."""
-    present = np.ones(len(matrix), bool) if present is None else present
-    offsets = np.append(0, np.cumsum(present)).astype(np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], expressions: Sequence[str], element_type: str) -> Column:
-    """An array column computed batch-wise from numeric SQL expressions; null where any of them is null."""
+def map_matrix(
+    function: Callable[[np.ndarray], np.ndarray],
+    expressions: Sequence[str],
+    data_type: str = "array<double>",
+    to_column: Callable[[np.ndarray], pa.Array] = matrix_to_lists,
+) -> Column:
+    """A column computed batch-wise from the matrix of some numeric SQL expressions; null where any is null."""
 
     def apply(rows: pa.Array) -> pa.Array:
         matrix = to_matrix(pa.RecordBatch.from_struct_array(rows))
         complete = ~np.isnan(matrix).any(axis=1)
-        return matrix_to_lists(function(matrix[complete]), complete)
+        results = to_column(function(matrix[complete]))
+        return results.take(pa.array(complete.cumsum() - 1, mask=~complete))
 
     fields = ", ".join(f"{expression} AS x{index}" for index, expression in enumerate(expressions))
-    return F.arrow_udf(apply, f"array<{element_type}>")(F.expr(f"struct({fields})"))
+    return F.arrow_udf(apply, data_type)(F.expr(f"struct({fields})"))
+
+
+def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values.flat[indices]`` for indices known to be in range; without the check it is about twice as fast."""
+    return values.take(indices, mode="wrap")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ridecast.functions import sql
 from ridecast.operators import reduction
-from ridecast.operators.folds import FOLD, Folds
+from ridecast.operators.folds import FOLD, Folds, with_fold
 from ridecast.operators.matrices import lists_to_matrix, to_matrix
 from ridecast.operators.recipe import Recipe
 
@@ -104,6 +104,11 @@ def outside(parts: Sequence[Moments], fold: int) -> Moments:
     return total([part for index, part in enumerate(parts) if index != fold])
 
 
+def training_moments(parts: list[Moments]) -> list[Moments]:
+    """What each fit learns from: all other folds or, if the rows were not split, all of them."""
+    return parts if len(parts) == 1 else [outside(parts, fold) for fold in range(len(parts))]
+
+
 def pack(parts: Sequence[Moments]) -> np.ndarray:
     """Several moments as one array, the form in which tasks exchange them."""
     return np.stack([np.vstack([np.full(len(part.mean), part.n), part.mean, part.scatter]) for part in parts])
@@ -120,8 +125,8 @@ def merge_packed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def coded_rows(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None, *keep: str) -> DataFrame:
     """The usable rows as ``(x0..xk, y, fold, keep...)``, with coded predictors; without folds, all are fold 0."""
     usable = df.where(recipe.is_valid()).where(sql.is_finite(sql.quote(label)))
-    return (folds.assign(usable) if folds else usable.withColumn(FOLD, F.lit(0))).selectExpr(
-        *(f"{predictor.coded} AS x{index}" for index, predictor in enumerate(recipe)),
+    return with_fold(usable, folds).selectExpr(
+        *(f"{predictor.code} AS x{index}" for index, predictor in enumerate(recipe)),
         f"double({sql.quote(label)}) AS y",
         FOLD,
         *map(sql.quote, keep),
@@ -136,8 +141,7 @@ def fold_moments(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None
     """
     rows = coded_rows(df, recipe, label, folds)
     count = folds.count if folds else 1
-    cell_count = count * math.prod(len(predictor.levels) for predictor in recipe.categories)
-    if cell_count * len(recipe.terms) <= MAX_CELL_VALUES and len(recipe.numbers) < MAX_SQL_MEASURES:
+    if has_few_cells(recipe, count):
         cells = cell_sums(rows, recipe).toArrow()
         return [moments_of_cells(cells.filter(pc.field(FOLD) == fold), recipe) for fold in range(count)]
     packed = reduction.reduce_batches(
@@ -146,6 +150,12 @@ def fold_moments(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None
     return [Moments.empty(len(recipe.terms) + 1)] * count if packed is None else unpack(packed)
 
 
+def has_few_cells(recipe: Recipe, folds: int) -> bool:
+    """Whether the result of :func:`cell_sums` is certain to be small enough to collect."""
+    cells = folds * math.prod(len(predictor.levels) for predictor in recipe.categories)
+    return cells * len(recipe.terms) <= MAX_CELL_VALUES and len(recipe.numbers) < MAX_SQL_MEASURES
+
+
 def cell_sums(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Aggregate :func:`coded_rows`, batch or streaming, to one row per fold and combination of levels.
 

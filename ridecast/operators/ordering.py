@@ -36,26 +36,28 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
 
 
 def cumulative_counts(df: DataFrame, group: str, value: str) -> DataFrame:
-    """The exact distribution of a column within each group, as ``(group, value, n, below, total)``.
+    """The exact distribution of a column within each group, with one row for each group and distinct value.
 
-    ``n`` rows have the value, ``below`` rows of the group have a smaller one, and the group has ``total``
-    rows. The distinct values are cut into ranges, so a large group is accumulated by many tasks, each of
+    ``n`` rows have the value and ``below`` rows of the group a smaller one; the group has ``total`` rows and
+    ``distinct_values``. The values are cut into ranges, so a large group is accumulated by many tasks, each of
     which adds the sizes of the ranges before its own. Rows with a null group or value are left out.
     """
     counts = df.dropna(subset=[group, value]).groupBy(group, value).agg(F.count("*").alias("n"))
     ranged = checkpoint(counts.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()))
 
     in_group = Window.partitionBy(group)
-    sizes = ranged.groupBy(group, "_range").agg(F.sum("n").alias("_size"))
+    sizes = ranged.groupBy(group, "_range").agg(F.sum("n").alias("_size"), F.count("*").alias("_values"))
     offsets = sizes.select(
         group,
         "_range",
         (F.sum("_size").over(in_group.orderBy("_range")) - F.col("_size")).alias("_offset"),
         F.sum("_size").over(in_group).alias("total"),
+        F.sum("_values").over(in_group).alias("distinct_values"),
     )
     running = F.sum("n").over(Window.partitionBy(group, "_range").orderBy(value))
     below = F.col("_offset") + running - F.col("n")
-    return ranged.join(offsets, [group, "_range"]).select(group, value, "n", below.alias("below"), "total")
+    joined = ranged.join(offsets, [group, "_range"])
+    return joined.select(group, value, "n", below.alias("below"), "total", "distinct_values")
 
 
 def quantile(value: str, probability: float) -> Column:

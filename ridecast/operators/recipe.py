@@ -39,19 +39,29 @@ class Predictor(NamedTuple):
     @property
     def value(self) -> str:
         """SQL for the number or level; null where it is not valid."""
-        value = self.expression if self.nominal else f"double({self.expression})"
-        return f"CASE WHEN {self.valid} THEN {value} END"
+        return self._where_valid(self.expression if self.nominal else self.code)
 
     @property
-    def coded(self) -> str:
-        """SQL for the number, or for the level's place from 0; null where it is not valid."""
+    def code(self) -> str:
+        """SQL for the number, or for the level's place from 0, on rows that are known to be valid."""
         if not self.nominal:
-            return self.value
+            return f"double({self.expression})"
         if not self.levels:
             return "int(NULL)"
+        first = self.levels[0]
+        if type(first) is int and self.levels == tuple(range(first, first + len(self.levels))):
+            return f"int(({self.expression}) - ({first}))"
         places = ", ".join(f"{sql.literal(level)}, {place}" for place, level in enumerate(self.levels))
         return f"try_element_at(map({places}), {self.expression})"
 
+    @property
+    def checked_code(self) -> str:
+        """As :attr:`code`, but null where the predictor is not valid."""
+        return self._where_valid(self.code)
+
+    def _where_valid(self, value: str) -> str:
+        return f"IF({self.valid}, {value}, NULL)"
+
 
 class Term(NamedTuple):
     """A column of the design matrix: a numeric predictor, or the indicator of the level at ``place``."""
@@ -64,7 +74,7 @@ class Term(NamedTuple):
     def value(self) -> str:
         if self.place is None:
             return self.predictor.value
-        return f"double({self.predictor.coded} = {self.place})"
+        return f"double({self.predictor.checked_code} = {self.place})"
 
 
 def numeric(name: str, expression: str | None = None) -> Predictor:
@@ -142,6 +152,19 @@ class Recipe(tuple):
         """Indices of the terms that remain when each category's first level is the baseline."""
         return [index for index, term in enumerate(self.terms) if term.place != 0]
 
+    @property
+    def contrast_names(self) -> list[str]:
+        return [term.name for term in self.terms if term.place != 0]
+
+    @property
+    def valid(self) -> str:
+        """SQL that is true where all predictors are valid, and otherwise false or null."""
+        return " AND ".join(predictor.valid for predictor in self) or "true"
+
+    @property
+    def checked_codes(self) -> list[str]:
+        return [predictor.checked_code for predictor in self]
+
     def plus(self, *predictors: Predictor) -> Recipe:
         return Recipe((*self, *predictors))
 
@@ -149,8 +172,7 @@ class Recipe(tuple):
         return Recipe(predictor for predictor in self if predictor.name not in names)
 
     def is_valid(self) -> Column:
-        """True where all predictors are valid, and otherwise false or null."""
-        return F.expr(" AND ".join(predictor.valid for predictor in self) or "true")
+        return F.expr(self.valid)
 
     def learn_levels(self, df: DataFrame, keep_declared: bool = True) -> Recipe:
         """Fill in the levels found in ``df``, sorted by value, in one pass.
@@ -172,10 +194,10 @@ class Recipe(tuple):
     def expand(self, coded: np.ndarray) -> np.ndarray:
         """Turn a matrix of coded predictors into one column per term. Further columns are passed through."""
         blocks = [
-            coded[:, [index]] == np.arange(len(predictor.levels)) if predictor.nominal else coded[:, [index]]
-            for index, predictor in enumerate(self)
+            column == np.arange(len(predictor.levels))[:, None] if predictor.nominal else column
+            for predictor, column in zip(self, coded.T)
         ]
-        return np.hstack([*blocks, coded[:, len(self) :]])
+        return np.vstack([*blocks, coded.T[len(self) :]]).T
 
 
 def _distinct_values(df: DataFrame, predictors: Sequence[Predictor]) -> list[set]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -30,7 +30,11 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, recipe: Recipe = Recipe(), **settings: Any):
         super().__init__()
         self._setDefault(**{setting.name: setting.default for setting in self.params})
-        self._set(recipe=recipe, **settings)
+        self.configure(recipe=recipe, **settings)
+
+    def configure(self, **settings: Any) -> Self:
+        """Change some settings in place."""
+        return self._set(**settings)
 
     @property
     def settings(self) -> SimpleNamespace:

@@ -1,9 +1,12 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and ways to keep any session's cores busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -23,3 +29,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a shuffle that is followed by heavy work. Adaptive execution would go by bytes alone."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's narrow stages overlap with another's wide ones.
+
+    The threads inherit the caller's job group and scheduler pool. Results come in the order of ``items``.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridecast.sources.workspace import exists
+
 
 class Table:
     """A named Parquet table, ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -40,6 +42,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Scan a Parquet table that may not have been written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_table(spark, [], schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held in the plan itself, so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

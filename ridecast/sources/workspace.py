@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextlib.contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while several actions use it. Lost blocks are recomputed from its lineage."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job writes: its own subfolder of ``output_dir``, or else a new folder under the shared root.
 
