@@ -1 +1,6 @@
-"""Batch jobs over the rental tables. Each takes a session and a data folder and returns a DataFrame."""
+"""The batch jobs that forecast hourly bicycle rentals.
+
+A job is a function of a session and ``data_dir``, the folder of the tables in :mod:`ridecast.plans.tables`, and
+returns a DataFrame. Jobs that also write take ``output_dir``, and stay inside ``<output_dir>/<job name>``.
+Modules named ``*_sql`` restate the jobs beside them in DuckDB's SQL, for tests to compare against.
+"""

@@ -1 +1,5 @@
-"""Structured Streaming jobs: the batch logic applied to files as they arrive."""
+"""Incremental jobs on Structured Streaming.
+
+A run processes the files that have arrived since the last one and then stops, so a scheduler sets the pace.
+No row is ever too late, and results do not depend on batch sizes, arrival order or restarts.
+"""
