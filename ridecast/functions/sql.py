@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+# A dollar sign is escaped too, because Spark would substitute ${name} even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quote(name: str) -> str:
     """A column name as an identifier."""
@@ -26,7 +29,7 @@ def literal(value: object) -> str:
     if isinstance(value, int):
         return str(value)
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     raise TypeError(f"cannot write a {type(value).__name__} as a SQL literal")
 
 

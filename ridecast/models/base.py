@@ -6,7 +6,7 @@ import functools
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from types import SimpleNamespace
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -59,7 +59,8 @@ class Regressor(Stage, Estimator):
     id_col = Setting("row_id", "a unique column, from which repeatable random draws are derived")
     prediction_col = Setting("prediction", "the column that the fitted model adds")
 
-    tunable: ClassVar[tuple[str, ...]] = ()
+    # The settings that a grid may vary.
+    tunable: tuple[str, ...] = ()
 
     def fit_grid(self, df: DataFrame, grid: Grid) -> RegressionModel:
         """Fit every setting of the grid on all training rows."""

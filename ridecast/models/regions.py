@@ -21,8 +21,7 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
@@ -140,12 +139,11 @@ class RegionalModel(RegressionModel):
         votes = map_blocks(blocks.join(pieces.hint("merge"), keys), score, _VOTE_SCHEMA)
         return _attach(df, binning, _count_votes(votes, fitted.outputs).drop(FOLD), [CELL])
 
-    def write(self) -> DefaultParamsWriter:
-        return _Writer(self)
+    def save_data(self, path: str) -> None:
+        self.pieces.write.parquet(posixpath.join(path, "pieces"))
 
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _Reader(cls)
+    def load_data(self, spark: SparkSession, path: str) -> None:
+        self.pieces = spark.read.schema(_PIECE_SCHEMA).parquet(posixpath.join(path, "pieces"))
 
     def _region_of_cell(self) -> Column:
         if not self.settings.starts:
@@ -220,19 +218,6 @@ def single_folds(folds: Folds | None) -> list[tuple[int, ...]]:
     return [(fold,) for fold in range(folds.count)] if folds else [()]
 
 
-class _Writer(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.pieces.write.parquet(posixpath.join(path, "pieces"))
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> RegionalModel:
-        model = super().load(path)
-        model.pieces = self.sparkSession.read.schema(_PIECE_SCHEMA).parquet(posixpath.join(path, "pieces"))
-        return model
-
-
 def _vote(cells: np.ndarray, served: Sequence[int], predictions: np.ndarray, weight: np.ndarray) -> bytes:
     """One piece's predictions for some cells of a block and some settings."""
     return pack({"cells": cells, "served": np.array(served), "predictions": predictions, "weight": weight})

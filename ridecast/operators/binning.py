@@ -116,5 +116,14 @@ class Binning(NamedTuple):
         """Aggregate valid rows, which have a fold, to ``(_cell, fold, n, total, squares)``."""
         y = F.col(label).cast("double")
         return rows.groupBy(self.cell().alias(CELL), FOLD).agg(
-            F.count("*").alias("n"), F.sum(y).alias("total"), F.sum(y * y).alias("squares")
+            F.count("*").alias("n"), _repeatable_sum(y).alias("total"), _repeatable_sum(y * y).alias("squares")
         )
+
+
+def _repeatable_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of the rows; its last bit would decide between tied splits.
+
+    Each half of a double's digits leaves room for millions of similar values to be added without rounding.
+    """
+    leading = value.cast("float").cast("double")
+    return F.sum(leading) + F.sum(value - leading)

@@ -33,6 +33,9 @@ from ridecast.operators.recipe import Recipe
 MAX_CELL_VALUES = 10_000_000
 MAX_SQL_MEASURES = 10
 
+# Plain sums of products lose too many digits of a column whose spread is below this share of its mean.
+MIN_SQL_SPREAD = 1e-3
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -137,16 +140,17 @@ def fold_moments(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None
     """Moments of the recipe's terms and the label for each fold, or for the whole table, in one pass.
 
     Narrow recipes are aggregated in the JVM by :func:`cell_sums`. Wide ones, which would need too many
-    cells or aggregate expressions, use matrix products on Arrow batches.
+    cells or aggregate expressions, use products of centred matrices on Arrow batches, as do ill-scaled columns.
     """
     rows = coded_rows(df, recipe, label, folds)
     count = folds.count if folds else 1
     if has_few_cells(recipe, count):
         cells = cell_sums(rows, recipe).toArrow()
-        return [moments_of_cells(cells.filter(pc.field(FOLD) == fold), recipe) for fold in range(count)]
-    packed = reduction.reduce_batches(
-        rows, lambda batch: _by_fold(to_matrix(batch), recipe, count), merge_packed
-    )
+        parts = [moments_of_cells(cells.filter(pc.field(FOLD) == fold), recipe) for fold in range(count)]
+        whole = total(parts)
+        if np.all((whole.scatter.diagonal() == 0) | (whole.sd() > MIN_SQL_SPREAD * np.abs(whole.mean))):
+            return parts
+    packed = reduction.reduce_batches(rows, lambda batch: _by_fold(to_matrix(batch), recipe, count), merge_packed)
     return [Moments.empty(len(recipe.terms) + 1)] * count if packed is None else unpack(packed)
 
 

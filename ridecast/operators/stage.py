@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from types import SimpleNamespace
 from typing import Any, Self
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import SparkSession
 
-from ridecast.operators.recipe import Recipe
+from ridecast.operators.recipe import Predictor, Recipe
 
 
 class Setting(Param):
@@ -22,12 +24,12 @@ class Setting(Param):
         self.name = name
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, MLReadable, MLWritable):
     """A stage that takes its settings as keyword arguments and can be saved, alone or in a pipeline."""
 
     recipe = Setting((), "the predictors, and how they derive from the input columns", Recipe)
 
-    def __init__(self, recipe: Recipe = Recipe(), **settings: Any):
+    def __init__(self, recipe: Iterable[Predictor] = (), **settings: Any):
         super().__init__()
         self._setDefault(**{setting.name: setting.default for setting in self.params})
         self.configure(recipe=recipe, **settings)
@@ -40,3 +42,29 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def settings(self) -> SimpleNamespace:
         """The current value of every setting, as plain data that a task can receive."""
         return SimpleNamespace(**{setting.name: value for setting, value in self.extractParamMap().items()})
+
+    def save_data(self, path: str) -> None:
+        """Save, below ``path``, whatever the stage holds besides its settings."""
+
+    def load_data(self, spark: SparkSession, path: str) -> None:
+        """Restore what :meth:`save_data` saved."""
+
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.save_data(path)
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> Stage:
+        stage = super().load(path)
+        stage.load_data(self.sparkSession, path)
+        return stage

@@ -117,7 +117,10 @@ def blend_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rentals that the best blend gives each hour. The table ``members`` keeps its intercept and weights."""
     stack = _stack(spark, data_dir)
-    blend = best_blend(fit_blends(stack, LOG_COUNT))
+    blends = fit_blends(stack, LOG_COUNT)
+    if not blends:
+        return local_table(spark, [], "row_id bigint, actual bigint, penalty double, blended double")
+    blend = best_blend(blends)
     weights = [(candidate, weight) for candidate, weight in zip(stack.candidates, blend.weights) if weight > 0]
     terms = [("intercept", None, blend.intercept), *(("member", *pair) for pair in weights)]
     members = local_table(spark, terms, "term string, candidate_id bigint, weight double")

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ridecast import plans, streaming
+
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {}
+_JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
     """Offer a function of a session and a data folder under its own name. The function is left as it is."""
-    JOBS[function.__name__] = function
+    _JOBS[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every batch and streaming job, by name."""
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items()))

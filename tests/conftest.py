@@ -7,7 +7,8 @@ import duckdb
 import pytest
 
 from ridecast.session import build_session
-from tests import odd_tables
+from ridecast.sources.tables import write_table
+from tests import odd_tables, shops
 
 SETTINGS = {
     "spark.driver.memory": "4g",
@@ -59,3 +60,14 @@ def history(duck):
 @pytest.fixture(scope="session")
 def upcoming(duck):
     return duck.sql("SELECT * FROM scoring_hours ORDER BY row_id").df()
+
+
+@pytest.fixture(scope="session")
+def shop_rows():
+    return shops.sales()
+
+
+@pytest.fixture(scope="session")
+def shop_table(spark, shop_rows, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("shops") / "sales")
+    return write_table(shops.to_spark(spark, shop_rows).repartition(3), path)

@@ -1,5 +1,6 @@
 """Comparisons of query results."""
 
+import contextlib
 import math
 from pathlib import Path
 
@@ -55,6 +56,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextlib.contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _flat(row) -> list:
     return [item for value in row for item in (value if isinstance(value, list) else [value])]
 
