@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import functools
 from abc import abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from types import SimpleNamespace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
-from ridecast.functions.metrics import error_metrics
+from ridecast.functions.metrics import METRICS
 from ridecast.functions.targets import is_finite
+from ridecast.models.training import TrainingSet
+from ridecast.operators.evaluation import metrics_by_setting
 from ridecast.operators.folds import FOLD, Folds
-from ridecast.operators.recipe import Recipe
 from ridecast.operators.stage import Setting, Stage
 
 PREDICTIONS = "predictions"
-FOLD_METRICS_SCHEMA = "setting int, fold int, n bigint, rmse double, mae double, rsq double"
 
 Grid = Sequence[Mapping[str, Any]]
 Settings = Sequence[SimpleNamespace]
@@ -48,67 +47,74 @@ class RegressionModel(Stage, Model):
 
 
 class Regressor(Stage, Estimator):
-    """A recipe and a model family, fitted as one unit on the rows with valid predictors and a finite label.
-
-    Fitting one setting on one fold at a time would scan the data thousands of times per search. A regressor
-    therefore takes a whole grid, and all folds, and serves them with the same passes. Levels and bins come
-    from all training rows; scaling, and everything that involves labels, is learned inside each fold.
-    """
+    """A recipe and a model family, fitted as one unit on the rows with valid predictors and a finite label."""
 
     label_col = Setting("label", "the column to predict")
-    id_col = Setting("row_id", "a unique column, from which repeatable random draws are derived")
     prediction_col = Setting("prediction", "the column that the fitted model adds")
 
     # The settings that a grid may vary.
     tunable: tuple[str, ...] = ()
 
-    def fit_grid(self, df: DataFrame, grid: Grid) -> RegressionModel:
-        """Fit every setting of the grid on all training rows."""
-        model = self._fit_settings(*self.training_input(df), self._resolve(grid))
-        return model.configure(prediction_col=self.settings.prediction_col)
-
-    def held_out(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED) -> DataFrame:
-        """The training rows with their ``fold``, and ``predictions`` by models fitted on the other folds."""
-        return self._held_out(*self.training_input(df), self._resolve(grid), folds)
-
-    def fold_metrics(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED) -> DataFrame:
-        """Held-out ``n``, ``rmse``, ``mae`` and ``rsq`` for each ``setting`` (its place in the grid) and ``fold``."""
-        pairs = self.held_out(df, folds, grid).select(
-            FOLD,
-            F.col(self.settings.label_col).cast("double").alias("label"),
-            F.posexplode_outer(PREDICTIONS).alias("setting", "prediction"),
-        )
-        return pairs.groupBy("setting", FOLD).agg(*error_metrics("label", "prediction"))
-
-    def scorer(self, df: DataFrame, folds: Folds) -> Callable[[Grid], DataFrame]:
-        """:meth:`fold_metrics` as a function of the grid alone, which lets a family share work between calls."""
-        return functools.partial(self.fold_metrics, df, folds)
+    def study(self, df: DataFrame, folds: Folds | None = None) -> Study:
+        """Bind the regressor to a table, to fit or cross-validate any number of settings on it."""
+        return Study(self, TrainingSet(self.training_rows(df), self.settings.recipe, self.settings.label_col, folds))
 
     def training_rows(self, df: DataFrame) -> DataFrame:
         """The rows that this regressor learns from."""
         return df.where(self.settings.recipe.is_valid() & is_finite(self.settings.label_col))
 
-    def training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
-        """The training rows, and the recipe with the levels that they hold."""
-        rows = self.training_rows(df)
-        return rows, self.settings.recipe.learn_levels(rows, keep_declared=False)
-
     @abstractmethod
-    def _fit_settings(self, rows: DataFrame, recipe: Recipe, settings: Settings) -> RegressionModel:
-        """Fit on training rows, given a recipe whose levels are all known."""
+    def fit_settings(self, data: TrainingSet, settings: Settings) -> RegressionModel:
+        """The family's part of :meth:`Study.fit`."""
 
     @abstractmethod
-    def _held_out(self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds) -> DataFrame:
-        """Add ``fold`` and ``predictions`` to training rows, given a recipe whose levels are all known."""
+    def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
+        """The family's part of :meth:`Study.held_out`."""
+
+    def score_held_out(self, data: TrainingSet, settings: Settings, metrics: Sequence[str]) -> DataFrame:
+        """The family's part of :meth:`Study.fold_metrics`."""
+        predicted = self.predict_held_out(data, settings)
+        return metrics_by_setting(predicted, data.label, PREDICTIONS, len(settings), data.fold_count)
 
     def _fit(self, dataset: DataFrame) -> RegressionModel:
-        return self.fit_grid(dataset, AS_CONFIGURED)
+        return self.study(dataset).fit()
+
+
+class Study(NamedTuple):
+    """A regressor on one table.
+
+    Fitting one setting on one fold at a time would scan the table thousands of times per search. A study takes
+    a whole grid, and all folds, and serves them with the same passes. Levels and bins come from all training
+    rows; scaling, and everything that involves labels, is learned inside each fold.
+    """
+
+    regressor: Regressor
+    data: TrainingSet
+
+    def fit(self, grid: Grid = AS_CONFIGURED) -> RegressionModel:
+        """Fit every setting of the grid on all training rows."""
+        model = self.regressor.fit_settings(self.data, self._resolve(grid))
+        return model.configure(prediction_col=self.regressor.settings.prediction_col)
+
+    def held_out(self, grid: Grid = AS_CONFIGURED) -> DataFrame:
+        """The training rows with their ``fold``, and ``predictions`` by models fitted on the other folds."""
+        return self.regressor.predict_held_out(self._folded(), self._resolve(grid))
+
+    def fold_metrics(self, grid: Grid = AS_CONFIGURED, metrics: Sequence[str] = METRICS) -> DataFrame:
+        """For each ``setting`` (its place in the grid) and ``fold``: the ``n`` held-out rows and their metrics."""
+        scores = self.regressor.score_held_out(self._folded(), self._resolve(grid), metrics)
+        return scores.select("setting", FOLD, "n", *metrics)
+
+    def _folded(self) -> TrainingSet:
+        if self.data.folds is None:
+            raise ValueError("cross-validation needs a study with folds")
+        return self.data
 
     def _resolve(self, grid: Grid) -> list[SimpleNamespace]:
-        fixed = {name for point in grid for name in point} - set(self.tunable)
-        if fixed or not grid:
-            raise ValueError(f"a grid for {type(self).__name__} needs one or more points over {self.tunable}")
-        configured = vars(self.settings)
+        tunable = self.regressor.tunable
+        if not grid or any(name not in tunable for point in grid for name in point):
+            raise ValueError(f"a grid for {type(self.regressor).__name__} needs one or more points over {tunable}")
+        configured = vars(self.regressor.settings)
         return [SimpleNamespace(**{**configured, **point}) for point in grid]
 
 
@@ -116,9 +122,3 @@ def weighted_predictions(weights: Sequence[float]) -> Column:
     """A weighted sum of the elements of the column ``predictions``."""
     terms = (f"{sql.literal(weight)} * {PREDICTIONS}[{at}]" for at, weight in enumerate(weights) if weight)
     return F.expr(" + ".join(terms) or "0D")
-
-
-def require_rows(count: float) -> None:
-    """Refuse to fit a model on nothing."""
-    if not count:
-        raise ValueError("no training row has valid predictors and a finite label")

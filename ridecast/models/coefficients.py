@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ridecast.models import solvers
-from ridecast.models.linear import ElasticNet, LeastSquares, LinearRegressor, nan_to_null
-from ridecast.models.poisson import ROUGH_LOG, Poisson, maximise_likelihood, with_rough_log
-from ridecast.operators.moments import Moments, coded_rows, fold_moments
+from ridecast.models.linear import ElasticNet, LeastSquares, LinearRegressor
+from ridecast.models.poisson import Poisson, maximise_likelihood, rough_log_moments
+from ridecast.operators.matrices import nan_to_null
+from ridecast.operators.moments import Moments
 from ridecast.operators.recipe import Recipe
 from ridecast.sources.tables import local_table
 
@@ -28,10 +29,10 @@ def least_squares_table(regressor: LeastSquares, df: DataFrame) -> DataFrame:
 
 def poisson_table(regressor: Poisson, df: DataFrame) -> DataFrame:
     """Each ``term`` with its ``estimate`` and ``rate_ratio``; both are null for an aliased term."""
-    (rows, recipe), label = regressor.training_input(df), regressor.settings.label_col
-    moments = fold_moments(with_rough_log(rows, label), recipe, ROUGH_LOG)[0].select(recipe.contrasts)
-    (fit,) = maximise_likelihood(coded_rows(rows, recipe, label, None), recipe, recipe.contrasts, [moments])
-    records = zip([INTERCEPT, *recipe.contrast_names], _without_aliased(fit, moments))
+    data = regressor.study(df).data
+    moments = rough_log_moments(data)[0].select(data.recipe.contrasts)
+    (fit,) = maximise_likelihood(data, data.recipe.contrasts, [moments])
+    records = zip([INTERCEPT, *data.recipe.contrast_names], _without_aliased(fit, moments))
     estimates = local_table(df.sparkSession, records, "term string, estimate double")
     return estimates.selectExpr("*", "exp(estimate) AS rate_ratio")
 
@@ -47,8 +48,8 @@ def slope_path_table(regressor: ElasticNet, df: DataFrame) -> DataFrame:
 
 
 def _contrast_moments(regressor: LinearRegressor, df: DataFrame) -> tuple[Recipe, Moments]:
-    rows, recipe = regressor.training_input(df)
-    return recipe, fold_moments(rows, recipe, regressor.settings.label_col)[0].select(recipe.contrasts)
+    data = regressor.study(df).data
+    return data.recipe, data.moments[0].select(data.recipe.contrasts)
 
 
 def _without_aliased(coefficients: np.ndarray, moments: Moments) -> list[float | None]:

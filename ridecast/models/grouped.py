@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.targets import is_finite
 from ridecast.models import solvers
-from ridecast.models.linear import EFFECTS, Design, linear_predictor, nan_to_null
-from ridecast.operators.folds import Folds
+from ridecast.models.linear import EFFECTS, design_moments, linear_predictor
+from ridecast.operators.folds import Folds, with_fold
 from ridecast.operators.joins import join_lookup
-from ridecast.operators.moments import Moments, apply_to_groups, outside, total
+from ridecast.operators.matrices import nan_to_null
+from ridecast.operators.moments import Moments, apply_to_groups, outside
 from ridecast.operators.recipe import Recipe
 
 # The models are broadcast while they hold at most this many numbers in all.
@@ -35,8 +37,8 @@ class GroupedElasticNet:
         recipe, penalties = self.recipe, [(penalty, self.mixture)]
 
         def fit_group(parts: list[Moments]) -> list[tuple]:
-            design = Design.of(recipe, parts[0])
-            (coefficients,) = solvers.elastic_net(parts[0].select(design.columns), penalties)
+            design, (moments,) = design_moments(recipe, parts)
+            (coefficients,) = solvers.elastic_net(moments, penalties)
             return [(nan_to_null(design.effects(coefficients)),)]
 
         return self._apply(df, fit_group, f"{EFFECTS} array<double>")
@@ -45,7 +47,8 @@ class GroupedElasticNet:
         """Add ``prediction``; it is null also where the row's group has no model."""
         limit = BROADCAST_EFFECTS // (len(self.recipe.terms) + 1)
         joined = join_lookup(df, models, [self.group_col], "left", limit)
-        return joined.withColumn("prediction", F.expr(linear_predictor(self.recipe, EFFECTS))).drop(EFFECTS)
+        prediction = linear_predictor(self.recipe, self.recipe.checked_codes, EFFECTS)
+        return joined.withColumn("prediction", F.expr(prediction)).drop(EFFECTS)
 
     def cross_validate(self, df: DataFrame, folds: Folds, penalties: Sequence[float]) -> DataFrame:
         """Each group's pooled held-out ``rmse`` at each ``penalty``; ``is_best`` breaks ties towards the larger.
@@ -55,8 +58,7 @@ class GroupedElasticNet:
         recipe, settings = self.recipe, [(penalty, self.mixture) for penalty in sorted(penalties, reverse=True)]
 
         def validate_group(parts: list[Moments]) -> list[tuple]:
-            columns = Design.of(recipe, total(parts)).columns
-            filled = [part.select(columns) for part in parts if part.n]
+            _, filled = design_moments(recipe, [part for part in parts if part.n])
             if len(filled) < 2:
                 return []
             sizes = [part.n for part in filled]
@@ -70,5 +72,7 @@ class GroupedElasticNet:
 
         return self._apply(df, validate_group, "penalty double, n bigint, rmse double, is_best boolean", folds)
 
-    def _apply(self, df: DataFrame, finish, schema: str, folds: Folds | None = None) -> DataFrame:
-        return apply_to_groups(df, self.recipe, self.label_col, self.group_col, self.id_col, finish, schema, folds)
+    def _apply(self, df: DataFrame, finish: Callable, schema: str, folds: Folds | None = None) -> DataFrame:
+        rows = with_fold(df.where(self.recipe.is_valid() & is_finite(self.label_col)), folds)
+        count = folds.count if folds else 1
+        return apply_to_groups(rows, self.recipe, self.label_col, count, self.group_col, self.id_col, finish, schema)

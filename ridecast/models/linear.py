@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,27 +15,20 @@ from pyspark.sql import functions as F
 
 from ridecast.functions import sql
 from ridecast.models import solvers
-from ridecast.models.base import (
-    AS_CONFIGURED,
-    FOLD_METRICS_SCHEMA,
-    PREDICTIONS,
-    Grid,
-    RegressionModel,
-    Regressor,
-    Settings,
-)
-from ridecast.operators.folds import FOLD, Folds
-from ridecast.operators.matrices import to_matrix
-from ridecast.operators.moments import Moments, coded_rows, fold_moments, outside, total, training_moments
+from ridecast.models.base import PREDICTIONS, RegressionModel, Regressor, Settings
+from ridecast.models.training import TrainingSet
+from ridecast.operators.evaluation import metrics_table
+from ridecast.operators.folds import FOLD
+from ridecast.operators.matrices import nan_to_null, to_matrix
+from ridecast.operators.moments import Moments, coded_rows, total, training_moments
 from ridecast.operators.recipe import Recipe
 from ridecast.operators.reduction import reduce_batches
 from ridecast.operators.stage import Setting
-from ridecast.sources.tables import local_table
 
 EFFECTS = "_effects"
 
-# Up to this many settings get an expression each, which keeps scoring inside generated code.
-_INLINE_SETTINGS = 8
+# Up to this many settings get an expression each. More would make the generated method too long to be compiled.
+_INLINE_SETTINGS = 3
 
 
 class Design(NamedTuple):
@@ -60,25 +53,37 @@ class Design(NamedTuple):
         effects[..., 1 + np.flatnonzero(~self.trained)] = np.nan
         return effects
 
+    def restrict(self, recipe: Recipe) -> Recipe:
+        """The recipe without its untrained levels; its contrasts are this design's columns."""
+        kept = {(term.predictor.name, term.place) for term, trained in zip(recipe.terms, self.trained) if trained}
+        return Recipe(
+            p._replace(levels=[level for at, level in enumerate(p.levels) if (p.name, at) in kept]) if p.nominal else p
+            for p in recipe
+        )
 
-def linear_predictor(recipe: Recipe, effects: str) -> str:
-    """SQL for a row's prediction from an array of effects. A category costs one lookup, not one product per level."""
-    parts, offset = [f"{effects}[0]"], 1
-    for predictor in recipe:
+
+def design_moments(recipe: Recipe, parts: Sequence[Moments]) -> tuple[Design, list[Moments]]:
+    """The design that all folds together imply, and each fold's moments of its columns."""
+    design = Design.of(recipe, total(parts))
+    return design, [part.select(design.columns) for part in parts]
+
+
+def linear_predictor(recipe: Recipe, codes: Sequence[str], effects: str) -> str:
+    """SQL for a row's prediction from its coded predictors and an array of effects.
+
+    A category costs one lookup, not one product per level.
+    """
+    parts, offset = [f"get({effects}, 0)"], 1
+    for predictor, code in zip(recipe, codes):
         if predictor.nominal:
-            parts.append(f"{effects}[{offset} + {predictor.checked_code}]")
+            parts.append(f"get({effects}, {offset} + {code})")
             offset += len(predictor.levels)
         else:
-            parts.append(f"{effects}[{offset}] * {predictor.value}")
+            parts.append(f"get({effects}, {offset}) * {code}")
             offset += 1
     return " + ".join(parts)
 
 
-def nan_to_null(values: np.ndarray) -> list:
-    """An array as nested lists, with ``None`` for NaN."""
-    return np.where(np.isnan(values), None, values).tolist()
-
-
 class LinearModel(RegressionModel):
     """A fitted linear predictor. Scoring is a projection, and works on streams too."""
 
@@ -91,53 +96,61 @@ class LinearModel(RegressionModel):
 
 
 class LinearRegressor(Regressor):
-    """A family whose levels, scaling and aliased terms all follow from one pass that computes moments."""
+    """A family whose trained levels, scaling and aliased terms all follow from the moments."""
 
     inverse_link = "double"
 
     @abstractmethod
-    def _coefficients(
-        self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds | None
-    ) -> tuple[Design, np.ndarray]:
-        """The design and its coefficients, by held-out fold (one entry without folds) and setting."""
-
-    def training_input(self, df: DataFrame) -> tuple[DataFrame, Recipe]:
-        # Declared levels need no pass of their own: the moments show which of them occur.
-        rows = self.training_rows(df)
-        return rows, self.settings.recipe.learn_levels(rows)
-
-    def _fit_settings(self, rows: DataFrame, recipe: Recipe, settings: Settings) -> LinearModel:
-        design, coefficients = self._coefficients(rows, recipe, settings, None)
-        return LinearModel(recipe, effects=nan_to_null(design.effects(coefficients[0])), inverse_link=self.inverse_link)
-
-    def _held_out(self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds) -> DataFrame:
-        design, coefficients = self._coefficients(rows, recipe, settings, folds)
+    def _coefficients(self, data: TrainingSet, settings: Settings, by_fold: bool) -> tuple[Design, np.ndarray]:
+        """The design and its coefficients by setting: for each held-out fold, or once for all rows."""
+
+    def fit_settings(self, data: TrainingSet, settings: Settings) -> LinearModel:
+        design, (coefficients,) = self._coefficients(data, settings, by_fold=False)
+        effects = nan_to_null(design.effects(coefficients))
+        return LinearModel(data.recipe, effects=effects, inverse_link=self.inverse_link)
+
+    def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
+        design, coefficients = self._coefficients(data, settings, by_fold=True)
         of_own_fold = _constant(nan_to_null(design.effects(coefficients)), 3)[F.col(FOLD)]
-        return _predict(folds.assign(rows), recipe, of_own_fold, len(settings), self.inverse_link)
+        return _predict(data.rows, data.recipe, of_own_fold, len(settings), self.inverse_link)
 
 
-class LeastSquares(LinearRegressor):
+class SquaredErrorRegressor(LinearRegressor):
+    """A linear family that predicts the label itself, and is scored without a prediction per row and setting."""
+
+    def score_held_out(self, data: TrainingSet, settings: Settings, metrics: Sequence[str]) -> DataFrame:
+        """RMSE and squared correlation follow from the moments. Only the absolute error needs the rows again."""
+        design, fits = self._coefficients(data, settings, by_fold=True)
+        unknown = np.full(fits.shape[:2], np.nan)
+        absolute = _absolute_errors(data, design.columns, fits) if "mae" in metrics else unknown
+        scores = {}
+        for fold, (fit, part) in enumerate(zip(fits, data.moments)):
+            if part.n:
+                held = part.select(design.columns)
+                rmse = np.sqrt(held.mean_squared_error(fit))
+                scores[fold] = held.n, rmse, absolute[fold] / held.n, held.squared_correlation(fit)
+        return metrics_table(data.rows.sparkSession, scores)
+
+
+class LeastSquares(SquaredErrorRegressor):
     """Ordinary least squares with an intercept. Terms that depend linearly on earlier ones are dropped."""
 
     exclude = Setting((), "predictors to leave out; tuning this compares feature sets on the same rows")
 
     tunable = ("exclude",)
 
-    def _coefficients(
-        self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds | None
-    ) -> tuple[Design, np.ndarray]:
-        design, parts = design_moments(rows, recipe, self.settings.label_col, folds)
-        terms = recipe.terms
-        owners = [terms[column].predictor.name for column in design.columns]
-        coefficients = np.zeros((len(parts), len(settings), 1 + len(owners)))
-        for fits, moments in zip(coefficients, training_moments(parts)):
+    def _coefficients(self, data: TrainingSet, settings: Settings, by_fold: bool) -> tuple[Design, np.ndarray]:
+        (design, parts), terms = design_moments(data.recipe, data.moments), data.recipe.terms
+        trainings, owners = training_moments(parts, by_fold), [terms[at].predictor.name for at in design.columns]
+        coefficients = np.zeros((len(trainings), len(settings), 1 + len(owners)))
+        for fits, moments in zip(coefficients, trainings):
             for fit, setting in zip(fits, settings):
                 used = np.flatnonzero([owner not in setting.exclude for owner in owners])
                 fit[[0, *(used + 1)]] = solvers.least_squares(moments.select(used))
         return design, coefficients
 
 
-class ElasticNet(LinearRegressor):
+class ElasticNet(SquaredErrorRegressor):
     """Penalised least squares on standardised terms; see :func:`ridecast.models.solvers.elastic_net`."""
 
     penalty = Setting(0.01, "strength of the penalty")
@@ -145,63 +158,27 @@ class ElasticNet(LinearRegressor):
 
     tunable = ("penalty", "mixture")
 
-    def fold_metrics(self, df: DataFrame, folds: Folds, grid: Grid = AS_CONFIGURED, with_mae: bool = True) -> DataFrame:
-        """Takes two passes for any grid, or one if ``mae`` may be left null."""
-        return self.scorer(df, folds, with_mae)(grid)
-
-    def scorer(self, df: DataFrame, folds: Folds, with_mae: bool = True) -> Callable[[Grid], DataFrame]:
-        score = _MomentScorer(*self.training_input(df), self.settings.label_col, folds)
-        return lambda grid: score([(setting.penalty, setting.mixture) for setting in self._resolve(grid)], with_mae)
-
-    def _coefficients(
-        self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds | None
-    ) -> tuple[Design, np.ndarray]:
-        design, parts = design_moments(rows, recipe, self.settings.label_col, folds)
+    def _coefficients(self, data: TrainingSet, settings: Settings, by_fold: bool) -> tuple[Design, np.ndarray]:
+        design, parts = design_moments(data.recipe, data.moments)
         penalties = [(setting.penalty, setting.mixture) for setting in settings]
-        return design, np.array([solvers.elastic_net(moments, penalties) for moments in training_moments(parts)])
+        return design, np.array([solvers.elastic_net(own, penalties) for own in training_moments(parts, by_fold)])
 
 
-class _MomentScorer:
-    """Scores an elastic-net grid without materialising a prediction for every row and setting.
+def _absolute_errors(data: TrainingSet, columns: np.ndarray, fits: np.ndarray) -> np.ndarray | None:
+    """The summed absolute error of each fold's fits on that fold."""
+    recipe = data.recipe
 
-    RMSE and squared correlation follow from the moments. Only the absolute error needs the rows again.
-    """
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        coded, sums = to_matrix(batch), []
+        for fold, fit in enumerate(fits):
+            rows = recipe.expand(coded[coded[:, -1] == fold, :-1])
+            errors = rows[:, columns] @ fit[:, 1:].T
+            errors += fit[:, 0]
+            errors -= rows[:, -1:]
+            sums.append(np.abs(errors, out=errors).sum(axis=0))
+        return np.array(sums)
 
-    def __init__(self, rows: DataFrame, recipe: Recipe, label: str, folds: Folds):
-        self.recipe = recipe
-        self.design, self.parts = design_moments(rows, recipe, label, folds)
-        self.coded = coded_rows(rows, recipe, label, folds)
-
-    def __call__(self, penalties: Sequence[tuple[float, float]], with_mae: bool) -> DataFrame:
-        filled = [fold for fold, part in enumerate(self.parts) if part.n]
-        fits = {fold: solvers.elastic_net(outside(self.parts, fold), penalties) for fold in filled}
-        errors = self._absolute_errors(fits) if with_mae and fits else np.full((len(fits), len(penalties)), np.nan)
-        records = []
-        for (fold, fit), absolute in zip(fits.items(), errors):
-            held = self.parts[fold]
-            scores = [np.sqrt(held.mean_squared_error(fit)), absolute / held.n, held.squared_correlation(fit)]
-            records += [(at, fold, int(held.n), *row) for at, row in enumerate(nan_to_null(np.column_stack(scores)))]
-        return local_table(self.coded.sparkSession, records, FOLD_METRICS_SCHEMA)
-
-    def _absolute_errors(self, fits: dict[int, np.ndarray]) -> np.ndarray:
-        recipe, columns = self.recipe, self.design.columns
-
-        def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            coded = to_matrix(batch)
-            sums = []
-            for fold, fit in fits.items():
-                rows = recipe.expand(coded[coded[:, -1] == fold, :-1])
-                sums.append(np.abs(rows[:, columns] @ fit[:, 1:].T + fit[:, 0] - rows[:, -1:]).sum(axis=0))
-            return np.array(sums)
-
-        return reduce_batches(self.coded, summarize)
-
-
-def design_moments(rows: DataFrame, recipe: Recipe, label: str, folds: Folds | None) -> tuple[Design, list[Moments]]:
-    """The design that all rows imply, and each fold's moments of its columns."""
-    parts = fold_moments(rows, recipe, label, folds)
-    design = Design.of(recipe, total(parts))
-    return design, [part.select(design.columns) for part in parts]
+    return reduce_batches(coded_rows(data.rows, recipe, data.label), summarize)
 
 
 def _constant(nested: list, dimensions: int) -> Column:
@@ -210,9 +187,14 @@ def _constant(nested: list, dimensions: int) -> Column:
 
 
 def _predict(df: DataFrame, recipe: Recipe, effects: Column, settings: int, inverse_link: str) -> DataFrame:
+    def prediction(own: str) -> str:
+        return f"{inverse_link}({linear_predictor(recipe, recipe.code_cols, own)})"
+
+    staged = recipe.with_codes(df).withColumn(EFFECTS, effects)
     if settings <= _INLINE_SETTINGS:
-        each = (f"{inverse_link}({linear_predictor(recipe, f'{EFFECTS}[{at}]')})" for at in range(settings))
-        predictions = sql.array(each)
+        names = [f"{EFFECTS}_{at}" for at in range(settings)]
+        staged = staged.selectExpr("*", *(f"get({EFFECTS}, {at}) AS {name}" for at, name in enumerate(names)))
+        predictions = sql.array(map(prediction, names))
     else:
-        predictions = f"transform({EFFECTS}, _setting -> {inverse_link}({linear_predictor(recipe, '_setting')}))"
-    return df.withColumn(EFFECTS, effects).withColumn(PREDICTIONS, F.expr(predictions)).drop(EFFECTS)
+        predictions = f"transform({EFFECTS}, _own -> {prediction('_own')})"
+    return staged.selectExpr(*map(sql.quote, df.columns), f"{predictions} AS {PREDICTIONS}")

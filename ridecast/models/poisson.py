@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 from ridecast.models import solvers
 from ridecast.models.base import Settings
 from ridecast.models.linear import Design, LinearRegressor, design_moments
-from ridecast.operators.folds import Folds
+from ridecast.models.training import TrainingSet
 from ridecast.operators.matrices import to_matrix
-from ridecast.operators.moments import Moments, coded_rows, training_moments
+from ridecast.operators.moments import Moments, coded_rows, fold_moments, training_moments
 from ridecast.operators.recipe import Recipe
 from ridecast.operators.reduction import reduce_batches
+from ridecast.session import spread
+from ridecast.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-ROUGH_LOG = "_rough_log"
 MAX_ITERATIONS = 25
 
 # Both on standardised coefficients. Newton's method converges quadratically, so a last step of 1e-6 leaves
@@ -40,32 +42,28 @@ class Poisson(LinearRegressor):
     def training_rows(self, df: DataFrame) -> DataFrame:
         return super().training_rows(df).where(F.col(self.settings.label_col) >= 0)
 
-    def _coefficients(
-        self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds | None
-    ) -> tuple[Design, np.ndarray]:
-        label = self.settings.label_col
-        design, parts = design_moments(with_rough_log(rows, label), recipe, ROUGH_LOG, folds)
-        fits = maximise_likelihood(coded_rows(rows, recipe, label, folds), recipe, design.columns, parts)
+    def _coefficients(self, data: TrainingSet, settings: Settings, by_fold: bool) -> tuple[Design, np.ndarray]:
+        design, parts = design_moments(data.recipe, rough_log_moments(data))
+        fits = maximise_likelihood(data, design.columns, training_moments(parts, by_fold))
         return design, np.repeat(fits[:, None], len(settings), axis=1)
 
 
-def with_rough_log(rows: DataFrame, label: str) -> DataFrame:
-    """Add a log of the label that tolerates zero. Least squares on it is where the iteration starts."""
-    return rows.withColumn(ROUGH_LOG, F.log(F.col(label) + 0.5))
+def rough_log_moments(data: TrainingSet) -> list[Moments]:
+    """Fold moments with a log of the label that tolerates zero. Least squares on it starts the iteration."""
+    rows = data.rows.withColumn("_rough_log", F.log(F.col(data.label) + 0.5))
+    return fold_moments(rows, data.recipe, "_rough_log", data.fold_count)
 
 
-def maximise_likelihood(coded: DataFrame, recipe: Recipe, columns: np.ndarray, parts: list[Moments]) -> np.ndarray:
-    """Coefficients of the given term columns for each held-out fold; ``parts`` are moments of the rough log."""
-    trainings = training_moments(parts)
+def maximise_likelihood(data: TrainingSet, columns: Sequence[int], trainings: Sequence[Moments]) -> np.ndarray:
+    """Coefficients of some term columns, given their rough moments: on all rows, or outside each fold in turn."""
     fits = np.array([_starting_point(moments) for moments in trainings])
     if not any(moments.n for moments in trainings):
         return fits
     bases = np.array([_standardising_basis(moments) for moments in trainings])
-    coded.persist()
-    try:
+    with cached(spread(coded_rows(data.rows, data.recipe, data.label))) as coded:
         partitions = coded.rdd.getNumPartitions()
         for _ in range(MAX_ITERATIONS):
-            systems = reduce_batches(coded, _newton_systems(recipe, columns, bases, fits), partitions=partitions)
+            systems = reduce_batches(coded, _newton_systems(data.recipe, columns, bases, fits), partitions=partitions)
             steps = np.array([np.linalg.lstsq(system[:-1], system[-1], rcond=None)[0] for system in systems])
             lengths = np.abs(steps).max(axis=1, keepdims=True)
             fits = fits + np.einsum("fij,fj->fi", bases, steps / np.maximum(lengths / _LONGEST_STEP, 1.0))
@@ -73,8 +71,6 @@ def maximise_likelihood(coded: DataFrame, recipe: Recipe, columns: np.ndarray, p
                 break
         else:
             logger.warning("the Poisson fit did not converge; some level may have only zero counts")
-    finally:
-        coded.unpersist()
     return fits
 
 
@@ -96,7 +92,7 @@ def _standardising_basis(moments: Moments) -> np.ndarray:
     return basis
 
 
-def _newton_systems(recipe: Recipe, columns: np.ndarray, bases: np.ndarray, fits: np.ndarray):
+def _newton_systems(recipe: Recipe, columns: Sequence[int], bases: np.ndarray, fits: np.ndarray) -> Callable:
     """The task function: for each model, a batch's information matrix with its score as the last row."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:

@@ -25,13 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
-from ridecast.models.base import PREDICTIONS, RegressionModel, Regressor, Settings, require_rows
+from ridecast.models.base import PREDICTIONS, RegressionModel, Regressor, Settings
+from ridecast.models.training import TrainingSet
 from ridecast.operators.binning import CELL, Binning, Cells, decode_cells, encode_cells, sortable
 from ridecast.operators.blocks import MAX_PARTITIONS, Arrays, deal_tasks, map_blocks, pack, unpack, with_tasks
-from ridecast.operators.folds import FOLD, Folds, with_fold
+from ridecast.operators.folds import FOLD, Folds
 from ridecast.operators.matrices import matrix_to_lists
-from ridecast.operators.ordering import number_rows
-from ridecast.operators.recipe import Recipe
 from ridecast.operators.stage import Setting
 from ridecast.sources.workspace import checkpoint
 
@@ -63,16 +62,14 @@ class Regions(NamedTuple):
     binning: Binning
 
     @classmethod
-    def cut(cls, rows: DataFrame, recipe: Recipe, label: str, max_bins: int, region_cells: int) -> Regions:
-        """Aggregate rows that have a fold to cells, and cut those into equal runs."""
-        binning = Binning.learn(rows, recipe, max_bins)
-        cells, count = number_rows(binning.cells(rows, label), [CELL, FOLD])
-        require_rows(count)
+    def cut(cls, data: TrainingSet, by_fold: bool, max_bins: int, region_cells: int) -> Regions:
+        """Cut the sorted cells into equal runs."""
+        cells, count = data.cells(max_bins, by_fold)
         total = math.ceil(count / region_cells)
         if total > MAX_REGIONS:
-            return cls.cut(rows, recipe, label, max_bins // 2, region_cells)
+            return cls.cut(data, by_fold, max_bins // 2, region_cells)
         region = F.expr(f"int(position * {total} DIV {count})")
-        return cls(cells.withColumn("region", region).drop("position"), total, binning)
+        return cls(cells.withColumn("region", region).drop("position"), total, data.binning(max_bins))
 
     def starts(self) -> list[list[int]]:
         """The bin codes at which every region but the first begins."""
@@ -169,12 +166,12 @@ class RegionalRegressor(Regressor):
     model_type: ClassVar[type[RegionalModel]]
 
     @abstractmethod
-    def _tasks(self, binning: Binning, settings: Settings, folds: Folds | None) -> list[Task]:
+    def _tasks(self, regions: Regions, settings: Settings, folds: Folds | None) -> list[Task]:
         """The work that fits every setting, longest first: for each held-out fold or, without folds, on all rows."""
 
-    def _fit_settings(self, rows: DataFrame, recipe: Recipe, settings: Settings) -> RegionalModel:
-        regions, seed = self._regions(with_fold(rows, None), recipe), self.settings.seed
-        tasks = self._tasks(regions.binning, settings, None)
+    def fit_settings(self, data: TrainingSet, settings: Settings) -> RegionalModel:
+        regions, seed = self._regions(data, by_fold=False), self.settings.seed
+        tasks = self._tasks(regions, settings, None)
 
         def train(region: int, block: bytes, task: int) -> tuple:
             piece = tasks[task].train(Cells(**unpack(block)), np.random.default_rng([seed, region, task]))
@@ -191,10 +188,9 @@ class RegionalRegressor(Regressor):
         model.pieces = checkpoint(map_blocks(regions.blocks(len(tasks)), train, _PIECE_SCHEMA))
         return model
 
-    def _held_out(self, rows: DataFrame, recipe: Recipe, settings: Settings, folds: Folds) -> DataFrame:
-        rows = with_fold(rows, folds)
-        regions, seed, predict_piece = self._regions(rows, recipe), self.settings.seed, self.model_type.predict_piece
-        tasks = self._tasks(regions.binning, settings, folds)
+    def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
+        regions, seed = self._regions(data, by_fold=True), self.settings.seed
+        tasks, predict_piece = self._tasks(regions, settings, data.folds), self.model_type.predict_piece
 
         def validate(region: int, block: bytes, task: int) -> tuple:
             cells, vote = Cells(**unpack(block)), None
@@ -206,11 +202,10 @@ class RegionalRegressor(Regressor):
             return region, 0, task, None if task else block, vote
 
         votes = map_blocks(regions.blocks(len(tasks)), validate, _VOTE_SCHEMA)
-        return _attach(rows, regions.binning, _count_votes(votes, len(settings)), [CELL, FOLD])
+        return _attach(data.rows, regions.binning, _count_votes(votes, len(settings)), [CELL, FOLD])
 
-    def _regions(self, rows: DataFrame, recipe: Recipe) -> Regions:
-        chosen = self.settings
-        return Regions.cut(rows, recipe, chosen.label_col, chosen.max_bins, chosen.region_cells)
+    def _regions(self, data: TrainingSet, by_fold: bool) -> Regions:
+        return Regions.cut(data, by_fold, self.settings.max_bins, self.settings.region_cells)
 
 
 def single_folds(folds: Folds | None) -> list[tuple[int, ...]]:

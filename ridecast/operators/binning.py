@@ -120,6 +120,12 @@ class Binning(NamedTuple):
         )
 
 
+def merge_folds(cells: DataFrame) -> DataFrame:
+    """The cells that :meth:`Binning.cells` would have given had all rows been in fold 0."""
+    sums = (_repeatable_sum(F.col(name)).alias(name) for name in ("total", "squares"))
+    return cells.groupBy(CELL, F.lit(0).alias(FOLD)).agg(F.sum("n").alias("n"), *sums)
+
+
 def _repeatable_sum(value: Column) -> Column:
     """A sum that does not depend on the order of the rows; its last bit would decide between tied splits.
 

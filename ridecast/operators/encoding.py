@@ -11,9 +11,9 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from ridecast.functions import sql
-from ridecast.operators.folds import Folds
+from ridecast.operators.folds import Folds, with_fold
 from ridecast.operators.moments import Moments, fold_moments, outside
-from ridecast.operators.recipe import Recipe
+from ridecast.operators.recipe import Recipe, Term
 from ridecast.operators.stage import Setting, Stage
 from ridecast.sources.tables import local_table
 
@@ -41,12 +41,19 @@ class DesignMatrixModel(Stage, Model):
         return self.settings.recipe.contrast_names
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (term for term in self.settings.recipe.terms if term.place != 0)
-        scaling = zip(terms, self.settings.centres, self.settings.scales)
-        return _with_expressions(
-            dataset,
-            {t.name: f"({t.value} - {sql.literal(centre)}) / {sql.literal(scale)}" for t, centre, scale in scaling},
-        )
+        fitted = self.settings
+        codes = dict(zip(fitted.recipe, fitted.recipe.code_cols))
+
+        def standardised(term: Term, centre: float, scale: float) -> str:
+            if term.place is None:
+                return f"({codes[term.predictor]} - {sql.literal(centre)}) * {sql.literal(1 / scale)}"
+            # A lookup generates half the code of the arithmetic, which keeps forty of them within the JIT's limit.
+            by_level = [((place == term.place) - centre) / scale for place in range(len(term.predictor.levels))]
+            return f"get({sql.literal(by_level)}, {codes[term.predictor]})"
+
+        scaled = map(standardised, fitted.recipe.contrast_terms, fitted.centres, fitted.scales)
+        coded = fitted.recipe.with_codes(dataset)
+        return _with_expressions(coded, dict(zip(self.output_cols, scaled))).drop(*fitted.recipe.code_cols)
 
 
 class LevelIndexer(Stage, Estimator):
@@ -65,8 +72,7 @@ class LevelIndexerModel(Stage, Model):
         return [f"{p.name}_no" if p.nominal else p.name for p in self.settings.recipe]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coded = (predictor.checked_code for predictor in self.settings.recipe)
-        return _with_expressions(dataset, dict(zip(self.output_cols, coded)))
+        return _with_expressions(dataset, dict(zip(self.output_cols, self.settings.recipe.checked_codes)))
 
 
 def scaling_by_fold(df: DataFrame, recipe: Recipe, folds: Folds) -> DataFrame:
@@ -84,9 +90,10 @@ def scaling_by_fold(df: DataFrame, recipe: Recipe, folds: Folds) -> DataFrame:
 
 
 def _predictor_moments(df: DataFrame, recipe: Recipe, folds: Folds | None) -> tuple[Recipe, list[Moments]]:
-    rows = df.where(recipe.is_valid()).selectExpr("*", "0D AS _no_label")
+    rows = with_fold(df.where(recipe.is_valid()), folds).selectExpr("*", "0D AS _no_label")
     recipe = recipe.learn_levels(rows)
-    return recipe, [part.select(recipe.contrasts) for part in fold_moments(rows, recipe, "_no_label", folds)]
+    parts = fold_moments(rows, recipe, "_no_label", folds.count if folds else 1)
+    return recipe, [part.select(recipe.contrasts) for part in parts]
 
 
 def _with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

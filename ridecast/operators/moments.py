@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ridecast.functions import sql
 from ridecast.operators import reduction
-from ridecast.operators.folds import FOLD, Folds, with_fold
+from ridecast.operators.folds import FOLD
 from ridecast.operators.matrices import lists_to_matrix, to_matrix
 from ridecast.operators.recipe import Recipe
 
@@ -107,9 +107,9 @@ def outside(parts: Sequence[Moments], fold: int) -> Moments:
     return total([part for index, part in enumerate(parts) if index != fold])
 
 
-def training_moments(parts: list[Moments]) -> list[Moments]:
-    """What each fit learns from: all other folds or, if the rows were not split, all of them."""
-    return parts if len(parts) == 1 else [outside(parts, fold) for fold in range(len(parts))]
+def training_moments(parts: Sequence[Moments], by_fold: bool) -> list[Moments]:
+    """What each fit learns from: for every fold the others, or else all folds at once."""
+    return [outside(parts, fold) for fold in range(len(parts))] if by_fold else [total(parts)]
 
 
 def pack(parts: Sequence[Moments]) -> np.ndarray:
@@ -125,10 +125,9 @@ def merge_packed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return pack([a + b for a, b in zip(unpack(left), unpack(right))])
 
 
-def coded_rows(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None, *keep: str) -> DataFrame:
-    """The usable rows as ``(x0..xk, y, fold, keep...)``, with coded predictors; without folds, all are fold 0."""
-    usable = df.where(recipe.is_valid()).where(sql.is_finite(sql.quote(label)))
-    return with_fold(usable, folds).selectExpr(
+def coded_rows(rows: DataFrame, recipe: Recipe, label: str, *keep: str) -> DataFrame:
+    """Training rows, which must be valid and have a fold, as ``(x0..xk, y, fold, keep...)`` with coded predictors."""
+    return rows.selectExpr(
         *(f"{predictor.code} AS x{index}" for index, predictor in enumerate(recipe)),
         f"double({sql.quote(label)}) AS y",
         FOLD,
@@ -136,21 +135,20 @@ def coded_rows(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None, *
     )
 
 
-def fold_moments(df: DataFrame, recipe: Recipe, label: str, folds: Folds | None = None) -> list[Moments]:
-    """Moments of the recipe's terms and the label for each fold, or for the whole table, in one pass.
+def fold_moments(rows: DataFrame, recipe: Recipe, label: str, count: int) -> list[Moments]:
+    """Moments of the recipe's terms and the label for each of ``count`` folds of the training rows, in one pass.
 
     Narrow recipes are aggregated in the JVM by :func:`cell_sums`. Wide ones, which would need too many
     cells or aggregate expressions, use products of centred matrices on Arrow batches, as do ill-scaled columns.
     """
-    rows = coded_rows(df, recipe, label, folds)
-    count = folds.count if folds else 1
+    coded = coded_rows(rows, recipe, label)
     if has_few_cells(recipe, count):
-        cells = cell_sums(rows, recipe).toArrow()
+        cells = cell_sums(coded, recipe).toArrow()
         parts = [moments_of_cells(cells.filter(pc.field(FOLD) == fold), recipe) for fold in range(count)]
         whole = total(parts)
         if np.all((whole.scatter.diagonal() == 0) | (whole.sd() > MIN_SQL_SPREAD * np.abs(whole.mean))):
             return parts
-    packed = reduction.reduce_batches(rows, lambda batch: _by_fold(to_matrix(batch), recipe, count), merge_packed)
+    packed = reduction.reduce_batches(coded, lambda batch: _by_fold(to_matrix(batch), recipe, count), merge_packed)
     return [Moments.empty(len(recipe.terms) + 1)] * count if packed is None else unpack(packed)
 
 
@@ -201,23 +199,22 @@ def moments_of_cells(cells: pa.Table, recipe: Recipe) -> Moments:
 
 
 def apply_to_groups(
-    df: DataFrame,
+    rows: DataFrame,
     recipe: Recipe,
     label: str,
+    count: int,
     group: str,
     id_col: str,
     finish: Callable[[list[Moments]], list[tuple]],
     schema: str,
-    folds: Folds | None = None,
 ) -> DataFrame:
-    """Compute fold moments for each group, and call ``finish`` on them inside a task.
+    """Compute :func:`fold_moments` for each group, and call ``finish`` on them inside a task.
 
     The result has the group and the rows, of the given ``schema``, that ``finish`` returns. Rows are ranged
     by group and id: small groups stay together and yield one summary, while a group of any size is spread
     over as many tasks as it needs. Nothing is collected, so the number of groups is unlimited.
     """
-    count = folds.count if folds else 1
-    group_field = df.schema[group]
+    group_field = rows.schema[group]
     result_schema = StructType([group_field, *StructType.fromDDL(schema)])
     partial_schema = StructType([group_field, *StructType.fromDDL("part bigint, summary binary")])
     result_type, partial_type = to_arrow_schema(result_schema), to_arrow_schema(partial_schema)
@@ -226,16 +223,17 @@ def apply_to_groups(
         runs = (run for batch in batches for run in _runs(batch, group))
         for key, blocks in itertools.groupby(runs, key=operator.itemgetter(0)):
             packed = functools.reduce(merge_packed, (_by_fold(block, recipe, count) for _, block in blocks))
-            yield pa.record_batch([[key], [TaskContext.get().partitionId()], [reduction.to_bytes(packed)]], partial_type)
+            part = TaskContext.get().partitionId()
+            yield pa.record_batch([[key], [part], [reduction.to_bytes(packed)]], partial_type)
 
     def finish_group(partials: pa.Table) -> pa.Table:
         key = partials[group][0].as_py()
         rows = finish(unpack(reduction.merge_partials(partials, merge_packed)))
         return pa.Table.from_pylist([dict(zip(result_type.names, (key, *row))) for row in rows], result_type)
 
-    ranged = coded_rows(df, recipe, label, folds, group, id_col).repartitionByRange(group, id_col)
+    ranged = coded_rows(rows, recipe, label, group, id_col).repartitionByRange(group, id_col)
     partials = ranged.sortWithinPartitions(group, id_col).drop(id_col).mapInArrow(summarize_partition, partial_schema)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = reduction.merge_levels(partials, [group], partitions, merge_packed)
     return merged.groupBy(group).applyInArrow(finish_group, result_schema)
 

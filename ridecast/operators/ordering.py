@@ -21,13 +21,16 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> Numbered:
+def number_rows(
+    df: DataFrame, order: Sequence[str | Column], name: str = "position", partitions: int | None = None
+) -> Numbered:
     """Sort ``df`` and number its rows from 0 without gaps. The result stays in that order.
 
     Each range partition numbers its own rows; only the partition sizes are collected, to become offsets.
     The checkpoint fixes the ranges, which Spark would draw differently on a second evaluation.
     """
-    ranged = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = checkpoint(ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     offsets = [0, *itertools.accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]

@@ -70,12 +70,6 @@ class Term(NamedTuple):
     predictor: Predictor
     place: int | None = None
 
-    @property
-    def value(self) -> str:
-        if self.place is None:
-            return self.predictor.value
-        return f"double({self.predictor.checked_code} = {self.place})"
-
 
 def numeric(name: str, expression: str | None = None) -> Predictor:
     """A number; without ``expression``, the input column of that name."""
@@ -152,9 +146,13 @@ class Recipe(tuple):
         """Indices of the terms that remain when each category's first level is the baseline."""
         return [index for index, term in enumerate(self.terms) if term.place != 0]
 
+    @property
+    def contrast_terms(self) -> list[Term]:
+        return [term for term in self.terms if term.place != 0]
+
     @property
     def contrast_names(self) -> list[str]:
-        return [term.name for term in self.terms if term.place != 0]
+        return [term.name for term in self.contrast_terms]
 
     @property
     def valid(self) -> str:
@@ -165,6 +163,15 @@ class Recipe(tuple):
     def checked_codes(self) -> list[str]:
         return [predictor.checked_code for predictor in self]
 
+    @property
+    def code_cols(self) -> list[str]:
+        """The columns that :meth:`with_codes` adds."""
+        return [f"_code_{index}" for index in range(len(self))]
+
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """Add the checked code of every predictor, so that it is computed once however many terms use it."""
+        return df.selectExpr("*", *(f"{code} AS {name}" for code, name in zip(self.checked_codes, self.code_cols)))
+
     def plus(self, *predictors: Predictor) -> Recipe:
         return Recipe((*self, *predictors))
 
@@ -201,12 +208,13 @@ class Recipe(tuple):
 
 
 def _distinct_values(df: DataFrame, predictors: Sequence[Predictor]) -> list[set]:
-    # One row per input row and predictor, with only that predictor filled: each keeps its own type, and
-    # the distinct rows number the sum of the level counts rather than their product.
-    def alone(chosen: Predictor) -> str:
-        return f"struct({', '.join(f'IF({p is chosen}, {p.value}, NULL)' for p in predictors)})"
+    # Each combination that occurs becomes a row per predictor, with only that predictor filled: each keeps its
+    # own type, and the rows that are collected number the sum of the level counts rather than their product.
+    def alone(chosen: int) -> str:
+        return f"struct({', '.join(f'IF({at == chosen}, x{at}, NULL)' for at in range(len(predictors)))})"
 
-    spread = df.selectExpr(f"inline({sql.array(alone(predictor) for predictor in predictors)})")
+    combinations = df.selectExpr(*(f"{predictor.value} AS x{at}" for at, predictor in enumerate(predictors))).distinct()
+    spread = combinations.selectExpr(f"inline({sql.array(map(alone, range(len(predictors))))})")
     rows = spread.distinct().limit((MAX_LEVELS + 1) * len(predictors) + 1).collect()
     found = [{row[index] for row in rows} - {None} for index in range(len(predictors))]
     crowded = [predictor.name for predictor, levels in zip(predictors, found) if len(levels) > MAX_LEVELS]

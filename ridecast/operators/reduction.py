@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.sources.workspace import checkpoint
+
 FAN_IN = 64
 
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -52,8 +54,11 @@ def reduce_batches(
             yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [summary]})
 
     partials = df.mapInArrow(summarize_partition, "part bigint, summary binary")
-    remaining = merge_levels(partials, [], partitions or df.rdd.getNumPartitions(), merge).collect()
-    summaries = [from_bytes(summary) for _, summary in sorted(remaining)]
+    # Counting partitions runs the shuffles upstream. Only actions on this very DataFrame reuse them.
+    partitions = partitions or partials.rdd.getNumPartitions()
+    if partitions > FAN_IN:
+        partials = merge_levels(checkpoint(partials), [], partitions, merge)
+    summaries = [from_bytes(summary) for _, summary in sorted(partials.collect())]
     return functools.reduce(merge, summaries) if summaries else None
 
 

@@ -74,7 +74,8 @@ def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth curve of mean rentals over time, in seconds since 1970, at 80 points."""
-    return smooth_trend(RENTAL_HOURS.read(spark, data_dir).selectExpr(f"{TREND.code} AS time", "count"), "time", "count")
+    points = RENTAL_HOURS.read(spark, data_dir).selectExpr(f"{TREND.code} AS time", "count")
+    return smooth_trend(points, "time", "count")
 
 
 @job

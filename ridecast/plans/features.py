@@ -88,7 +88,8 @@ def scoring_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows and the hours to forecast as ten unscaled predictors, with numbered category levels."""
-    training = read_labelled(spark, data_dir).where(TREES_YEAR.is_valid()).withColumn("source", F.lit(RENTAL_HOURS.name))
+    labelled = read_labelled(spark, data_dir).withColumn("source", F.lit(RENTAL_HOURS.name))
+    training = labelled.where(TREES_YEAR.is_valid())
     scoring = SCORING_HOURS.read(spark, data_dir).withColumn("source", F.lit(SCORING_HOURS.name))
     indexer = LevelIndexer(TREES_YEAR).fit(training)
     features = indexer.transform(training.unionByName(scoring, allowMissingColumns=True))

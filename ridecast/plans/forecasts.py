@@ -78,7 +78,7 @@ def forecast_lasso(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def forecast_elastic_nets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three elastic nets, numbered by ``setting`` from 1, fitted in one pass and written to a folder each."""
-    model = ElasticNet(HOURLY, label_col=LOG_COUNT).fit_grid(read_history(spark, data_dir), families.ELASTIC_NETS)
+    model = ElasticNet(HOURLY, label_col=LOG_COUNT).study(read_history(spark, data_dir)).fit(families.ELASTIC_NETS)
     numbers = [{"setting": number} for number, _ in enumerate(families.ELASTIC_NETS, start=1)]
     scored = one_row_per_setting(model.predict_all(SCORING_HOURS.read(spark, data_dir)), numbers)
     folder = job_folder(spark, "forecast_elastic_nets", output_dir)

@@ -26,10 +26,8 @@ def as_forecast(
 
 def one_row_per_setting(scored: DataFrame, settings: Sequence[Mapping[str, Any]]) -> DataFrame:
     """Spread the array ``predictions`` over rows, each with the columns that describe its setting."""
-    described = (
-        F.struct(*(F.lit(value).alias(name) for name, value in setting.items()), F.col(PREDICTIONS)[at].alias("prediction"))
-        for at, setting in enumerate(settings)
-    )
+    constants = ([F.lit(value).alias(name) for name, value in setting.items()] for setting in settings)
+    described = (F.struct(*own, F.col(PREDICTIONS)[at].alias("prediction")) for at, own in enumerate(constants))
     return scored.select("*", F.inline_outer(F.array(*described))).drop(PREDICTIONS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ridecast.sources import workspace
-from ridecast.sources.tables import local_table
+from ridecast.sources.tables import read_or_empty
 
 PERIOD = "period"
 
@@ -47,24 +47,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         self._recover()
-        if not workspace.exists(self.spark, self.path):
-            return local_table(self.spark, [], self.schema)
         return self._scan(self.path).drop(PERIOD)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Add new keys, and replace rows for which ``changes`` holds a higher version."""
+        """Add new keys, and replace rows for which ``changes`` holds a higher version. It is read twice."""
         self._recover()
         changes = changes.withColumn(PERIOD, self.period)
         if not workspace.exists(self.spark, self.path):
             self._write(self._latest(changes), self.path, "dynamic")
             return
-        changes.persist()
-        try:
-            touched = [row[PERIOD] for row in changes.select(PERIOD).distinct().collect()]
-            stored = self._scan(self.path).where(F.col(PERIOD).isin(touched))
-            self._write(self._latest(changes.unionByName(stored)), self._staging, "static")
-        finally:
-            changes.unpersist()
+        touched = [row[PERIOD] for row in changes.select(PERIOD).distinct().collect()]
+        stored = self._scan(self.path).where(F.col(PERIOD).isin(touched))
+        self._write(self._latest(changes.unionByName(stored)), self._staging, "static")
         workspace.set_flag(self.spark, self._unpublished, True)
         self._publish()
 
@@ -81,8 +75,7 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, self.version).hint("rebalance", PERIOD)
 
     def _scan(self, path: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(PERIOD, IntegerType())])
-        return self.spark.read.schema(schema).parquet(path)
+        return read_or_empty(self.spark, path, StructType([*self.schema, StructField(PERIOD, IntegerType())]))
 
     @staticmethod
     def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:

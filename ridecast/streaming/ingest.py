@@ -27,7 +27,7 @@ def ingest_lines(lines: DataFrame, schema: str, key: str, amount: str, folder: s
         )
 
     stream = records.parse_lines(lines, schema)
-    views = {"records": records.accepted, "quarantine": lambda parsed: records.rejected(parsed, schema), "totals": totals}
+    views = {"records": records.accepted, "quarantine": lambda rows: records.rejected(rows, schema), "totals": totals}
     tables = {
         name: BatchTable(lines.sparkSession, posixpath.join(folder, name), view(stream).schema)
         for name, view in views.items()

@@ -28,8 +28,8 @@ from ridecast.plans.tables import (
 from ridecast.registry import job
 from ridecast.sources.csv import CSV_OPTIONS, read_csv
 from ridecast.sources.keyed_table import KeyedTable
-from ridecast.sources.workspace import job_folder
-from ridecast.streaming.batches import BATCH, catch_up
+from ridecast.sources.workspace import cached, job_folder
+from ridecast.streaming.batches import catch_up
 from ridecast.streaming.ingest import ingest_lines
 from ridecast.streaming.monitoring import follow_errors
 from ridecast.streaming.refit import refit_on_stream
@@ -101,14 +101,15 @@ def stream_daily_demand(
             F.max("count").alias("max_count"),
         )
     )
+    # A day's row count only grows, so it serves as the version of its totals.
+    table = KeyedTable(spark, folder, totals.schema, ["area_id", "rental_date"], "n", month_number("rental_date"))
 
-    def versioned(changed: DataFrame, batch_id: int) -> DataFrame:
-        return changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            table.upsert(changed)
 
-    keys = ["area_id", "rental_date"]
-    table = KeyedTable(spark, folder, versioned(totals, 0).schema, keys, BATCH, month_number("rental_date"))
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(lambda *batch: table.upsert(versioned(*batch))), folder)
-    return table.read().drop(BATCH)
+    catch_up(totals.writeStream.outputMode("update").foreachBatch(store), folder)
+    return table.read()
 
 
 @job

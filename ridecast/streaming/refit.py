@@ -34,6 +34,6 @@ def refit_on_stream(regressor: ElasticNet, stream: DataFrame, folder: str) -> Da
             rows = ((term, value, int(moments.n)) for term, value in zip([INTERCEPT, *recipe.contrast_names], fit))
             write_table(local_table(stream.sparkSession, rows, COEFFICIENTS_SCHEMA).coalesce(1), path)
 
-    sums = cell_sums(coded_rows(stream, recipe, settings.label_col, None), recipe)
+    sums = cell_sums(coded_rows(regressor.study(stream).data.rows, recipe, settings.label_col), recipe)
     catch_up(sums.writeStream.outputMode("complete").foreachBatch(publish), folder)
     return read_or_empty(stream.sparkSession, path, COEFFICIENTS_SCHEMA)

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ridecast.models import solvers
-from ridecast.models.base import require_rows
-from ridecast.models.linear import ElasticNet, LinearModel, design_moments, nan_to_null
+from ridecast.models.linear import ElasticNet, LinearModel, design_moments
+from ridecast.models.training import require_rows
 from ridecast.operators.folds import Folds
 from ridecast.operators.moments import outside, total
 from ridecast.sources.tables import local_table
@@ -40,9 +40,8 @@ class PathSearch:
     """Cross-validates a path of 100 penalties for each mixture, standardising anew inside every fold."""
 
     def __init__(self, regressor: ElasticNet, df: DataFrame, folds: Folds, mixtures: Sequence[float]):
-        rows, self._recipe = regressor.training_input(df)
-        self._spark = df.sparkSession
-        self._design, self._parts = design_moments(rows, self._recipe, regressor.settings.label_col, folds)
+        self._spark, self._study = df.sparkSession, regressor.study(df, folds)
+        _, self._parts = design_moments(self._study.data.recipe, self._study.data.moments)
         require_rows(total(self._parts).n)
         self.paths = [self._validate(float(mixture)) for mixture in mixtures]
 
@@ -62,8 +61,7 @@ class PathSearch:
 
     def refit(self) -> LinearModel:
         """The ``selected`` settings, fitted on all rows without reading them again."""
-        fits = solvers.elastic_net(total(self._parts), [(s["penalty"], s["mixture"]) for s in self.selected])
-        return LinearModel(self._recipe, effects=nan_to_null(self._design.effects(fits)))
+        return self._study.fit(self.selected)
 
     def _validate(self, mixture: float) -> Path:
         penalties = solvers.penalty_path(total(self._parts), mixture)

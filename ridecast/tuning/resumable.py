@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import logging
 import posixpath
@@ -10,8 +9,10 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.models.base import FOLD_METRICS_SCHEMA, Grid, Regressor
+from ridecast.models.base import Grid, Regressor
+from ridecast.operators.evaluation import FOLD_METRICS_SCHEMA
 from ridecast.operators.folds import Folds
+from ridecast.sources.tables import write_table
 from ridecast.sources.workspace import flag_is_raised, set_flag
 
 logger = logging.getLogger(__name__)
@@ -20,14 +21,13 @@ logger = logging.getLogger(__name__)
 def resumable_fold_metrics(
     regressor: Regressor, df: DataFrame, folds: Folds, grid: Grid, folder: str, settings_per_step: int = 25
 ) -> DataFrame:
-    """As :meth:`Regressor.fold_metrics`, computing only the steps that ``folder`` does not hold yet.
+    """As :meth:`Study.fold_metrics`, computing only the steps that ``folder`` does not hold yet.
 
     A step is stored under a digest of the training rows, the regressor, the folds and the step's settings, so
     results of another search are never picked up. It counts as finished once its flag is raised.
     """
-    spark = df.sparkSession
+    spark, study = df.sparkSession, regressor.study(df, folds)
     search = (_fingerprint(regressor, df, folds), type(regressor).__name__, sorted(vars(regressor.settings).items()))
-    scorer = functools.cache(lambda: regressor.scorer(df, folds))
     paths = []
     for first in range(0, len(grid), settings_per_step):
         points = grid[first : first + settings_per_step]
@@ -37,7 +37,7 @@ def resumable_fold_metrics(
         if flag_is_raised(spark, finished):
             logger.info("reusing the results of settings %d to %d", first, first + len(points) - 1)
         else:
-            scorer()(points).withColumn("setting", F.col("setting") + first).write.mode("overwrite").parquet(path)
+            write_table(study.fold_metrics(points).withColumn("setting", F.col("setting") + first), path)
             set_flag(spark, finished, True)
         paths.append(path)
     return spark.read.schema(FOLD_METRICS_SCHEMA).parquet(*paths)

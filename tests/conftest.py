@@ -12,6 +12,9 @@ from tests import odd_tables, shops
 
 SETTINGS = {
     "spark.driver.memory": "4g",
+    # Every query here is over before the optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",
     # Small inputs should still be spread over several partitions.

@@ -29,7 +29,8 @@ def scoring_records(duck, rejected):
     """The readable unlabelled lines, typed and indexed by their id."""
     lines = duck.sql("SELECT line_id, line FROM scoring_lines ORDER BY line_id").df().set_index("line_id")["line"]
     readable = lines.drop(rejected.query("source == 'scoring_lines'")["line_id"])
-    texts = readable.str.split(",", expand=True).map(lambda text: text.strip(' \t\r"')).set_axis(SCORING_COLUMNS, axis=1)
+    fields = readable.str.split(",", expand=True).set_axis(SCORING_COLUMNS, axis=1)
+    texts = fields.map(lambda text: text.strip(' \t\r"'))
     types = {**dict.fromkeys(SCORING_COLUMNS, float), "datetime": "datetime64[us]"}
     return texts.mask(texts.isin(["", "NA"])).astype(types)
 

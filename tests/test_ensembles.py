@@ -129,7 +129,7 @@ def test_a_stack_is_the_weighted_sum_of_its_refitted_members(shop_table, tmp_pat
     fresh = shop_table.withColumn("shelf", F.expr("IF(row_id = -100, 77, shelf)"))
     expected = blend.intercept
     for member in members:
-        refitted = own[member.family].regressor.fit_grid(shop_table, [member.point])
+        refitted = own[member.family].regressor.study(shop_table).fit([member.point])
         expected += member.weight * frame(refitted.transform(fresh), "row_id")["prediction"]
     model.save(str(tmp_path / "model"))
     scored = frame(PipelineModel.load(str(tmp_path / "model")).transform(fresh), "row_id")

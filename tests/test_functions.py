@@ -75,7 +75,8 @@ def test_scaling_comes_from_training(table, training, new, scaled):
 def test_a_recipe_from_column_types_feeds_an_mllib_pipeline(shop_table, tmp_path):
     table = shop_table.selectExpr("*", "timestamp_seconds(row_id * 9999) AS `sold at`", "shelf > 2 AS high")
     recipe = Recipe.from_columns(table, exclude=["row_id", "signal", "label"], categories=["promoted"])
-    assert (recipe.numbers.names, recipe.categories.names) == (["price", "shelf", "sold at"], ["town", "promoted", "high"])
+    assert recipe.numbers.names == ["price", "shelf", "sold at"]
+    assert recipe.categories.names == ["town", "promoted", "high"]
 
     assembler = VectorAssembler(inputCols=recipe.learn_levels(table).contrast_names, outputCol="features")
     Pipeline(stages=[DesignMatrix(recipe), assembler, LinearRegression()]).fit(table).save(str(tmp_path / "model"))

@@ -210,6 +210,7 @@ def test_elastic_net_grid_its_curve_and_its_winner(spark, data_dir, history, upc
 
     tuned = frame(tuned_forecasts.forecast_tuned_elastic_net(spark, data_dir), "row_id")
     best = curve.loc[curve["mean_rmse"].idxmin()]
-    assert_allclose(tuned[["penalty", "mixture", "cv_rmse"]].drop_duplicates(), [best[["penalty", "mixture", "mean_rmse"]]])
+    choice = tuned[["penalty", "mixture", "cv_rmse"]].drop_duplicates()
+    assert_allclose(choice, [best[["penalty", "mixture", "mean_rmse"]]])
     expected = log_forecast(history, upcoming, bf.TWO_WAY, bf.elastic_net, **best[["penalty", "mixture"]])
     assert_allclose(tuned["count"], expected, rtol=1e-6)

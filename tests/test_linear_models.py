@@ -32,7 +32,7 @@ def test_both_ways_to_compute_moments_agree_with_numpy(shop_table, shop_rows, mo
     monkeypatch.setattr(reduction, "FAN_IN", 2)
     recipe = shops.RECIPE.plus(numeric("constant", "0.1D")).learn_levels(shop_table)
     matrix = np.column_stack([shops.design(shop_rows), np.full(len(shop_rows), 0.1), shop_rows["label"]])
-    for fold, part in enumerate(fold_moments(shop_table.repartition(7), recipe, "label", Folds(3))):
+    for fold, part in enumerate(fold_moments(Folds(3).assign(shop_table.repartition(7)), recipe, "label", 3)):
         own, part = matrix[bf.folds_of(shop_rows, 3) == fold], part.select(recipe.contrasts)
         assert part.n == len(own)
         assert_allclose(part.mean, own.mean(axis=0))
@@ -59,9 +59,9 @@ def test_elastic_net_is_optimal_on_collinear_and_short_tables(seed, rows, expone
 
 def test_penalties_mean_the_same_as_in_mllib(shop_table):
     points = [(0.3, 0.0), (0.05, 1.0), (0.1, 0.4)]
-    ours = ElasticNet(shops.RECIPE).fit_grid(shop_table, [{"penalty": p, "mixture": m} for p, m in points])
+    ours = ElasticNet(shops.RECIPE).study(shop_table).fit([{"penalty": p, "mixture": m} for p, m in points])
     mllib = MLlibRegressor(shops.RECIPE, LinearRegression(tol=1e-12, maxIter=500))
-    theirs = mllib.fit_grid(shop_table, [{"regParam": p, "elasticNetParam": m} for p, m in points])
+    theirs = mllib.study(shop_table).fit([{"regParam": p, "elasticNetParam": m} for p, m in points])
     assert_allclose(predictions(ours, shop_table), predictions(theirs, shop_table), rtol=1e-5)
 
 
@@ -80,7 +80,7 @@ def test_poisson_on_one_category_gives_its_means_even_if_one_is_zero(shop_table)
 
 def test_a_large_grid_scores_as_its_settings_do_alone(shop_table):
     grid = [{"penalty": 0.02 * step} for step in range(12)]
-    together = predictions(ElasticNet(shops.RECIPE).fit_grid(shop_table, grid), shop_table)
+    together = predictions(ElasticNet(shops.RECIPE).study(shop_table).fit(grid), shop_table)
     assert_allclose(together[:, [9]], predictions(ElasticNet(shops.RECIPE, **grid[9]).fit(shop_table), shop_table))
 
 

@@ -66,7 +66,7 @@ def stop_and_resume(job, spark, data_dir, output_dir, writes):
     ],
     ids=["ingest", "daily", "metrics"],
 )
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, data_dir, duck, tmp_path, job, statement, writes):
+def test_a_written_but_uncommitted_batch_counts_once(spark, data_dir, duck, tmp_path, job, statement, writes):
     assert_matches_sql(stop_and_resume(job, spark, data_dir, tmp_path, writes), duck, statement)
     with counting_writes() as paths:
         assert_matches_sql(job(spark, data_dir, str(tmp_path)), duck, statement)
@@ -75,7 +75,8 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, data_dir,
 
 def test_ingested_records_are_appended_once(spark, data_dir, duck, tmp_path):
     totals = stop_and_resume(jobs.stream_csv_ingest, spark, data_dir, tmp_path, writes=4)
-    records, quarantine = (spark.read.parquet(f"{tmp_path}/stream_csv_ingest/{name}") for name in ("records", "quarantine"))
+    folder = tmp_path / "stream_csv_ingest"
+    records, quarantine = (spark.read.parquet(str(folder / name)) for name in ("records", "quarantine"))
     assert_matches_sql(records.drop("file_name", "line_no", "batch"), duck, ingest_sql.TRAINING_RECORDS)
     assert quarantine.count() == frame(totals)["skipped"].sum()
 
@@ -114,7 +115,8 @@ def test_later_files_are_scored_once_by_the_saved_model(spark, data_dir, history
 def test_a_stopped_merge_is_completed_by_a_rerun_with_other_batches(spark, data_dir, duck, tmp_path, writes):
     with counting_writes(stop_after=writes):
         ingest.merge_resent_hours(spark, data_dir, str(tmp_path))
-    assert_matches_sql(ingest.merge_resent_hours(spark, data_dir, str(tmp_path), batches=1), duck, ingest_sql.LATEST_HOURS)
+    merged = ingest.merge_resent_hours(spark, data_dir, str(tmp_path), batches=1)
+    assert_matches_sql(merged, duck, ingest_sql.LATEST_HOURS)
 
 
 def test_an_upsert_repairs_a_torn_partition_and_leaves_others_untouched(spark, tmp_path):
@@ -129,7 +131,8 @@ def test_an_upsert_repairs_a_torn_partition_and_leaves_others_untouched(spark, t
         part.write_bytes(b"")
     table.upsert(local_table(spark, [], schema))
 
-    assert sorted(table.read().collect()) == [(1, 5, "kept"), (2, 2, None), (3, 1, "alone"), (4, 1, "new"), (11, 1, "far")]
+    expected = [(1, 5, "kept"), (2, 2, None), (3, 1, "alone"), (4, 1, "new"), (11, 1, "far")]
+    assert sorted(table.read().collect()) == expected
     assert set(Path(table.path, "period=1").iterdir()) == far
 
 
@@ -143,7 +146,7 @@ def test_a_search_resumes_only_from_its_own_results(shop_table, tmp_path):
     with counting_writes(stop_after=2):
         search()
     with counting_writes() as paths:
-        assert_same_rows(search().collect(), net.fold_metrics(shop_table, folds, grid).collect())
+        assert_same_rows(search().collect(), net.study(shop_table, folds).fold_metrics(grid).collect())
     assert len(paths) == 2
 
     variants = [

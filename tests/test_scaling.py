@@ -61,10 +61,13 @@ def test_a_lookup_is_broadcast_only_if_small_and_else_hot_keys_are_split(spark,
 
 def test_a_hot_cell_is_scored_once_and_its_rows_are_split(shop_table):
     model = RandomForest(shops.RECIPE, trees=2).fit(shop_table)
-    copies = F.explode(F.sequence(F.lit(0), F.lit(20))).alias("copy")
-    hot = {name: F.when(F.col("copy") > 0, value).otherwise(F.col(name)) for name, value in zip(shops.RECIPE.names, (0.0, 1, "Aston", 0))}
-    with session_settings(shop_table.sparkSession, TINY_PARTITIONS):
-        assert "SortMergeJoin(skew=true)" in final_plan(model.transform(shop_table.select("*", copies).withColumns(hot)))
+    spark = shop_table.sparkSession
+    hot = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS row_id", "0D AS price", "1 AS shelf", "'Aston' AS town", "0 AS promoted"
+    )
+    with session_settings(spark, TINY_PARTITIONS):
+        scored = model.transform(shop_table.select(*hot.columns).union(hot))
+        assert "SortMergeJoin(skew=true)" in final_plan(scored)
 
 
 def test_checkpoints_and_output_go_to_the_shared_folder(spark):
