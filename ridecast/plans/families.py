@@ -1,16 +1,25 @@
-"""The models of the log count, the grids they are tuned over and the folds they share."""
+"""The rental models, the grids they are tuned over and the folds they share."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ridecast.functions.targets import clamp_nonnegative
 from ridecast.models.bart import BayesianTrees
+from ridecast.models.base import Regressor
 from ridecast.models.boosting import BoostedTrees
 from ridecast.models.forest import RandomForest
 from ridecast.models.linear import ElasticNet, LeastSquares
 from ridecast.models.network import NeuralNetwork
+from ridecast.models.poisson import Poisson
 from ridecast.models.tree import RegressionTree
 from ridecast.operators.folds import Folds
 from ridecast.operators.recipe import Recipe
-from ridecast.plans.recipes import HOURLY_TREND, LOG_COUNT, TREES_YEAR, TWO_WAY
+from ridecast.plans.recipes import DAILY, HOURLY, HOURLY_TREND, LOG_COUNT, TREES_YEAR, TWO_WAY
 from ridecast.tuning.grids import even_levels, integer_levels, log_levels, regular_grid
 from ridecast.tuning.leaderboard import Family
 
@@ -43,11 +52,30 @@ WEIGHT_DECAYS = log_levels(1e-10, 1, 5)
 SEARCH_SAMPLE_FRACTION = 0.25
 
 
+class CountModel(NamedTuple):
+    """A regressor, and how its prediction becomes a number of rentals."""
+
+    regressor: Regressor
+    rentals: Callable[[Column], Column] = F.exp
+
+
 def main_model() -> LeastSquares:
     """Least squares on the log count, with hour, weekday, weather and a time trend."""
     return LeastSquares(HOURLY_TREND, label_col=LOG_COUNT)
 
 
+def linear_models() -> dict[str, CountModel]:
+    """The linear models that need no tuning. The first three are baselines that do not know the hour."""
+    return {
+        "ols_raw": CountModel(LeastSquares(DAILY, label_col="count"), clamp_nonnegative),
+        "poisson": CountModel(Poisson(DAILY, label_col="count"), lambda mean: mean),
+        "ols_log": CountModel(LeastSquares(DAILY, label_col=LOG_COUNT)),
+        "ols_hourly": CountModel(main_model()),
+        "ridge": CountModel(ElasticNet(HOURLY, label_col=LOG_COUNT, **RIDGE)),
+        "lasso": CountModel(ElasticNet(HOURLY, label_col=LOG_COUNT, **LASSO)),
+    }
+
+
 def least_squares() -> Family:
     return Family("ols", main_model())
 

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from ridecast.ensemble.components import fit_components
 from ridecast.functions.calendar import format_timestamp
-from ridecast.functions.targets import clamp_nonnegative
 from ridecast.models.base import Regressor
 from ridecast.models.grouped import GroupedElasticNet
-from ridecast.models.linear import ElasticNet, LeastSquares
-from ridecast.models.poisson import Poisson
+from ridecast.models.linear import ElasticNet
 from ridecast.plans import families
 from ridecast.plans.output import as_forecast, deliver, one_row_per_setting
-from ridecast.plans.recipes import COMPONENT_OFFSET, DAILY, HOURLY, LOG_COUNT, read_history
+from ridecast.plans.recipes import COMPONENT_OFFSET, HOURLY, LOG_COUNT, read_history
 from ridecast.plans.tables import COMPONENTS, RENTAL_HOURS, SCORING_HOURS
 from ridecast.registry import job
 from ridecast.sources.tables import write_table
@@ -29,50 +27,44 @@ from ridecast.sources.workspace import job_folder
 # Delivered totals exceed the sum of their components by this much, so that they are never zero.
 TOTAL_CORRECTION = 0.0002
 
+# Sampler chains of a delivered forecast; cross-validation makes do with one per fold.
 FINAL_CHAINS = 4
 
 
 @job
 def forecast_ols_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Baseline: least squares on the raw count, without the hour, floored at zero."""
-    scored = _fit_and_score(spark, data_dir, LeastSquares(DAILY, label_col="count"), where="count >= 0")
-    forecast = as_forecast(scored, count=clamp_nonnegative(F.col("prediction")))
-    return deliver(forecast, job_folder(spark, "forecast_ols_raw", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "ols_raw")
 
 
 @job
 def forecast_poisson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Baseline: the mean of a Poisson regression of the count, without the hour."""
-    scored = _fit_and_score(spark, data_dir, Poisson(DAILY, label_col="count"))
-    return deliver(as_forecast(scored, count=F.col("prediction")), job_folder(spark, "forecast_poisson", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "poisson")
 
 
 @job
 def forecast_ols_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Baseline: least squares on the log count, without the hour."""
-    scored = _fit_and_score(spark, data_dir, LeastSquares(DAILY, label_col=LOG_COUNT))
-    return deliver(as_forecast(scored), job_folder(spark, "forecast_ols_log", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "ols_log")
 
 
 @job
 def forecast_ols_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main forecast: least squares on the log count, with hour, weekday, weather and a time trend."""
-    scored = _fit_and_score(spark, data_dir, families.main_model())
-    return deliver(as_forecast(scored), job_folder(spark, "forecast_ols_hourly", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "ols_hourly")
 
 
 @job
 def forecast_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ridge regression of the log count on the 40 encoded, standardised predictors."""
-    scored = _fit_and_score(spark, data_dir, ElasticNet(HOURLY, label_col=LOG_COUNT, **families.RIDGE))
-    return deliver(as_forecast(scored), job_folder(spark, "forecast_ridge", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "ridge")
 
 
 @job
 def forecast_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lasso of the log count on the 40 encoded, standardised predictors."""
-    scored = _fit_and_score(spark, data_dir, ElasticNet(HOURLY, label_col=LOG_COUNT, **families.LASSO))
-    return deliver(as_forecast(scored), job_folder(spark, "forecast_lasso", output_dir))
+    return _linear_forecast(spark, data_dir, output_dir, "lasso")
 
 
 @job
@@ -97,7 +89,8 @@ def forecast_per_area(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def forecast_bart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The posterior mean of 1,000 Bayesian additive regression trees on calendar, year and weather."""
-    scored = _fit_and_score(spark, data_dir, families.bayesian_trees(FINAL_CHAINS).regressor)
+    model = families.bayesian_trees(FINAL_CHAINS).regressor.fit(read_history(spark, data_dir))
+    scored = model.transform(SCORING_HOURS.read(spark, data_dir))
     folder = job_folder(spark, "forecast_bart", output_dir)
     return deliver(write_table(as_forecast(scored), posixpath.join(folder, "rows")), folder)
 
@@ -117,9 +110,11 @@ def forecast_bart_components(spark: SparkSession, data_dir: str, output_dir: str
     return deliver(write_table(forecast, posixpath.join(folder, "rows")), folder)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, regressor: Regressor, where: str = "true") -> DataFrame:
-    model = regressor.fit(read_history(spark, data_dir).where(where))
-    return model.transform(SCORING_HOURS.read(spark, data_dir))
+def _linear_forecast(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    regressor, rentals = families.linear_models()[name]
+    model = regressor.fit(read_history(spark, data_dir).where("count >= 0"))
+    forecast = as_forecast(model.transform(SCORING_HOURS.read(spark, data_dir)), count=rentals(F.col("prediction")))
+    return deliver(forecast, job_folder(spark, f"forecast_{name}", output_dir))
 
 
 def _sum_of_components(spark: SparkSession, data_dir: str, regressor: Regressor) -> DataFrame:

@@ -42,5 +42,11 @@ def with_level_numbers(grid: Grid) -> list[dict[str, Any]]:
 def grid_table(spark: SparkSession, grid: Grid) -> DataFrame:
     """The grid as a table, keyed by ``setting``: a point's place in it, by which metrics refer to it."""
     names = dict.fromkeys(name for point in grid for name in point)
-    columns = {name: [point.get(name) for point in grid] for name in names}
-    return spark.createDataFrame(pa.table({"setting": pa.array(range(len(grid)), pa.int32()), **columns}))
+    columns = {"setting": list(range(len(grid))), **{name: [point.get(name) for point in grid] for name in names}}
+    return spark.createDataFrame(pa.table({name: _typed(values) for name, values in columns.items()}))
+
+
+def _typed(values: list) -> pa.Array:
+    """The values with the type that they have as Spark literals, in which small integers have 32 bits."""
+    small = all(type(value) is int and abs(value) < 2**31 for value in values)
+    return pa.array(values, pa.int32() if small else None)

@@ -17,7 +17,7 @@ from ridecast.operators.folds import Folds
 from ridecast.operators.recipe import Recipe, nominal
 from ridecast.plans import candidates, candidates_sql, families
 from ridecast.sources.tables import local_table
-from ridecast.tuning.grids import regular_grid
+from ridecast.tuning.grids import grid_table, regular_grid, with_level_numbers
 from ridecast.tuning.leaderboard import Family
 from ridecast.tuning.search import select_best, summarize_metrics
 from tests import brute_force as bf
@@ -55,6 +55,12 @@ def test_grid_values():
     assert_allclose(np.log10(families.LEARNING_RATES), [-10, -7.75, -5.5, -3.25, -1])
 
 
+def test_grid_table_numbers_the_settings_and_their_levels(spark):
+    table = grid_table(spark, with_level_numbers(regular_grid(depth=(4, 1), rate=(0.5,))))
+    assert table.schema.simpleString() == "struct<setting:int,depth:int,rate:double,depth_no:int,rate_no:int>"
+    assert table.collect() == [(0, 4, 0.5, 1, 0), (1, 1, 0.5, 0, 0)]
+
+
 def test_summary_and_selection(spark):
     rows = [(0, 0.4, 1.0, None), (0, 0.5, 1.0, None), (0, 0.6, 1.0, None), (1, 0.7, 1.0, 0.2), (2, 0.9, 2.0, 0.3)]
     summary = summarize_metrics(local_table(spark, rows, "setting int, rmse double, mae double, rsq double"))
