@@ -11,7 +11,6 @@ from ridecast.operators.folds import FOLD, Folds, with_fold
 from ridecast.operators.moments import Moments, fold_moments
 from ridecast.operators.ordering import Numbered, number_rows
 from ridecast.operators.recipe import Recipe
-from ridecast.session import task_count
 
 
 class TrainingSet:
@@ -55,8 +54,7 @@ class TrainingSet:
                 cells = merge_folds(self._cells[max_bins, True].rows)
             else:
                 cells = self.binning(max_bins).cells(self.rows if by_fold else with_fold(self.rows, None), self.label)
-            tasks = task_count(self.rows.sparkSession)
-            self._cells[max_bins, by_fold] = number_rows(cells, [CELL, FOLD], partitions=tasks)
+            self._cells[max_bins, by_fold] = number_rows(cells, [CELL, FOLD])
         require_rows(self._cells[max_bins, by_fold].total)
         return self._cells[max_bins, by_fold]
 

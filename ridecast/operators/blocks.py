@@ -40,13 +40,15 @@ def with_tasks(blocks: DataFrame, tasks: int) -> DataFrame:
 
 
 def deal_tasks(blocks: DataFrame, number_col: str, count: int, tasks: int) -> DataFrame:
-    """Repeat ``count`` blocks, numbered from 0, for each ``task``, and deal the copies out evenly.
+    """Repeat ``count`` blocks, numbered from 0, for each ``task``, and deal the rows out evenly.
 
-    Hashing would leave some partitions empty and others with several copies, each worth seconds of work.
+    Hashing would leave some partitions empty and others with several rows, each worth seconds of work. The more
+    blocks there are, the fewer copies of each are shuffled; a copy then serves several tasks where it lands.
     """
-    partitions = min(count * tasks, MAX_PARTITIONS)
-    turn = (F.col("task").cast("long") * count + F.col(number_col)) % partitions
-    return with_tasks(blocks, tasks).repartitionById(partitions, turn.cast("int"))
+    copies = min(tasks, max(MAX_PARTITIONS // count, 1))
+    partitions = min(count * copies, MAX_PARTITIONS)
+    dealt = with_tasks(blocks, copies).repartitionById(partitions, F.col("task") * count + F.col(number_col))
+    return dealt.withColumn("task", F.explode(F.sequence("task", F.lit(tasks - 1), F.lit(copies))))
 
 
 def map_blocks(blocks: DataFrame, work: Callable[..., tuple], schema: str) -> DataFrame:

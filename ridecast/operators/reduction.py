@@ -58,8 +58,8 @@ def reduce_batches(
     partitions = partitions or partials.rdd.getNumPartitions()
     if partitions > FAN_IN:
         partials = merge_levels(checkpoint(partials), [], partitions, merge)
-    summaries = [from_bytes(summary) for _, summary in sorted(partials.collect())]
-    return functools.reduce(merge, summaries) if summaries else None
+    remaining = partials.toArrow()
+    return merge_partials(remaining, merge) if remaining.num_rows else None
 
 
 def merge_levels(partials: DataFrame, keys: Sequence[str], partitions: int, merge: Merge) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import posixpath
 from collections.abc import Iterable
 from types import SimpleNamespace
 from typing import Any, Self
@@ -11,6 +13,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import SparkSession
 
 from ridecast.operators.recipe import Predictor, Recipe
+from ridecast.sources.tables import local_table
 
 
 class Setting(Param):
@@ -59,8 +62,17 @@ class Stage(Params, MLReadable, MLWritable):
 
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.save_data(path)
+        # The usual metadata. The base class writes it through as many Python workers as the cluster has cores.
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": vars(stage.settings),
+            "defaultParamMap": {},
+        }
+        local_table(spark, [(json.dumps(metadata),)], "value string").write.text(posixpath.join(path, "metadata"))
+        stage.save_data(path)
 
 
 class _Reader(DefaultParamsReader):

@@ -31,11 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that is followed by heavy work. Adaptive execution would go by bytes alone."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few files. A larger scan is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -71,8 +71,8 @@ class KeyedTable:
         workspace.set_flag(self.spark, self._unpublished, False)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each period few files, yet splits a period that is too large for one task.
-        return latest_per_key(rows, self.keys, self.version).hint("rebalance", PERIOD)
+        # Ranges give each period few files, yet split a period that is too large for one task.
+        return latest_per_key(rows, self.keys, self.version).repartitionByRange(PERIOD, *self.keys)
 
     def _scan(self, path: str) -> DataFrame:
         return read_or_empty(self.spark, path, StructType([*self.schema, StructField(PERIOD, IntegerType())]))

@@ -26,7 +26,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {**SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    """A session in which a failed task gets a second attempt, as it would on a cluster."""
+    session = build_session("local[*,2]", {**SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,12 +7,16 @@ from pathlib import Path
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridecast.models import regions
+from ridecast.models.forest import RandomForest
 from ridecast.models.linear import ElasticNet
+from ridecast.operators.blocks import map_blocks
 from ridecast.operators.folds import Folds
 from ridecast.plans import ingest, ingest_sql
 from ridecast.sources.keyed_table import KeyedTable
@@ -136,6 +140,25 @@ def test_an_upsert_repairs_a_torn_partition_and_leaves_others_untouched(spark, t
     assert set(Path(table.path, "period=1").iterdir()) == far
 
 
+def test_training_tasks_that_fail_after_their_work_repeat_it_exactly(shop_table, monkeypatch):
+    def held_out():
+        study = RandomForest(shops.RECIPE, trees=10, region_cells=700).study(shop_table, Folds(2))
+        return np.stack(frame(study.held_out(), "row_id")["predictions"])
+
+    def map_blocks_with_losses(blocks, work, schema):
+        def lose_first_attempt(**row):
+            result = work(**row)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+            return result
+
+        return map_blocks(blocks, lose_first_attempt, schema)
+
+    undisturbed = held_out()
+    monkeypatch.setattr(regions, "map_blocks", map_blocks_with_losses)
+    assert (held_out() == undisturbed).all()
+
+
 def test_a_search_resumes_only_from_its_own_results(shop_table, tmp_path):
     net, folds, grid = ElasticNet(shops.RECIPE), Folds(3), regular_grid(penalty=(0.001, 0.01, 0.1, 1.0, 10.0))
     arguments = {"regressor": net, "df": shop_table, "folds": folds, "grid": grid}

@@ -1,5 +1,6 @@
 """Plans and settings that matter on a cluster, though small tables would give right results without them."""
 
+import itertools
 import re
 from types import SimpleNamespace
 
@@ -8,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import RandomForest
+from ridecast.operators import blocks
 from ridecast.operators.joins import join_lookup
 from ridecast.plans import candidates, exploration, features, forecasts
 from ridecast.registry import all_jobs
 from ridecast.sources import workspace
 from ridecast.sources.keyed_table import latest_per_key
 from tests import odd_tables, shops
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import frame, physical_plan, session_settings
 
 # Thresholds that make a few thousand rows count as a skewed partition.
 TINY_PARTITIONS = {
@@ -70,6 +72,15 @@ def test_a_hot_cell_is_scored_once_and_its_rows_are_split(shop_table):
         assert "SortMergeJoin(skew=true)" in final_plan(scored)
 
 
+@pytest.mark.parametrize(("limit", "sizes"), [(100, [1] * 12), (6, [2] * 6), (2, [8, 4])])
+def test_every_task_of_every_block_is_dealt_once_and_evenly(spark, monkeypatch, limit, sizes):
+    monkeypatch.setattr(blocks, "MAX_PARTITIONS", limit)
+    dealt = blocks.deal_tasks(spark.range(3).selectExpr("int(id) AS number"), "number", 3, 4)
+    rows = frame(dealt.withColumn("partition", F.spark_partition_id()), "number", "task")
+    assert list(zip(rows["number"], rows["task"])) == list(itertools.product(range(3), range(4)))
+    assert list(rows["partition"].value_counts()) == sizes
+
+
 def test_checkpoints_and_output_go_to_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert workspace.job_folder(spark, "job").startswith(root)
