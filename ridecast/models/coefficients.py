@@ -39,7 +39,8 @@ def poisson_table(regressor: Poisson, df: DataFrame) -> DataFrame:
 
 def slope_path_table(regressor: ElasticNet, df: DataFrame) -> DataFrame:
     """The standardised ``slope`` of each ``predictor`` at every ``step`` of the regressor's penalty path."""
-    (recipe, moments), mixture = _contrast_moments(regressor, df), regressor.settings.mixture
+    recipe, moments = _contrast_moments(regressor, df)
+    mixture = regressor.settings.mixture
     penalties = solvers.penalty_path(moments, mixture)
     slopes = solvers.elastic_net(moments, [(penalty, mixture) for penalty in penalties])[:, 1:] * moments.sd()[:-1]
     names = recipe.contrast_names

@@ -55,7 +55,8 @@ class GroupedElasticNet:
 
         Groups whose rows all lie in one fold cannot be validated, and are left out.
         """
-        recipe, settings = self.recipe, [(penalty, self.mixture) for penalty in sorted(penalties, reverse=True)]
+        recipe = self.recipe
+        settings = [(penalty, self.mixture) for penalty in sorted(penalties, reverse=True)]
 
         def validate_group(parts: list[Moments]) -> list[tuple]:
             _, filled = design_moments(recipe, [part for part in parts if part.n])

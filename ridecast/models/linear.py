@@ -140,8 +140,10 @@ class LeastSquares(SquaredErrorRegressor):
     tunable = ("exclude",)
 
     def _coefficients(self, data: TrainingSet, settings: Settings, by_fold: bool) -> tuple[Design, np.ndarray]:
-        (design, parts), terms = design_moments(data.recipe, data.moments), data.recipe.terms
-        trainings, owners = training_moments(parts, by_fold), [terms[at].predictor.name for at in design.columns]
+        design, parts = design_moments(data.recipe, data.moments)
+        terms = data.recipe.terms
+        trainings = training_moments(parts, by_fold)
+        owners = [terms[at].predictor.name for at in design.columns]
         coefficients = np.zeros((len(trainings), len(settings), 1 + len(owners)))
         for fits, moments in zip(coefficients, trainings):
             for fit, setting in zip(fits, settings):

@@ -97,7 +97,9 @@ def _newton_systems(recipe: Recipe, columns: Sequence[int], bases: np.ndarray, f
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         rows = recipe.expand(to_matrix(batch))
-        terms, y, fold_of_row = np.column_stack([np.ones(len(rows)), rows[:, columns]]), rows[:, -2], rows[:, -1]
+        terms = np.column_stack([np.ones(len(rows)), rows[:, columns]])
+        y = rows[:, -2]
+        fold_of_row = rows[:, -1]
         systems = []
         for fold, (basis, fit) in enumerate(zip(bases, fits)):
             used = fold_of_row != fold if len(fits) > 1 else slice(None)

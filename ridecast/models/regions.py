@@ -170,7 +170,8 @@ class RegionalRegressor(Regressor):
         """The work that fits every setting, longest first: for each held-out fold or, without folds, on all rows."""
 
     def fit_settings(self, data: TrainingSet, settings: Settings) -> RegionalModel:
-        regions, seed = self._regions(data, by_fold=False), self.settings.seed
+        regions = self._regions(data, by_fold=False)
+        seed = self.settings.seed
         tasks = self._tasks(regions, settings, None)
 
         def train(region: int, block: bytes, task: int) -> tuple:
@@ -189,8 +190,10 @@ class RegionalRegressor(Regressor):
         return model
 
     def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
-        regions, seed = self._regions(data, by_fold=True), self.settings.seed
-        tasks, predict_piece = self._tasks(regions, settings, data.folds), self.model_type.predict_piece
+        regions = self._regions(data, by_fold=True)
+        seed = self.settings.seed
+        tasks = self._tasks(regions, settings, data.folds)
+        predict_piece = self.model_type.predict_piece
 
         def validate(region: int, block: bytes, task: int) -> tuple:
             cells, vote = Cells(**unpack(block)), None

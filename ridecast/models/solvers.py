@@ -66,7 +66,8 @@ def standard_errors(moments: Moments) -> np.ndarray:
     freedom = moments.n - len(kept) - 1
     if freedom > 0:
         problem = Standardised(moments.select(kept))
-        inverse, centre = np.linalg.inv(problem.gram), moments.mean[kept] / problem.scale
+        inverse = np.linalg.inv(problem.gram)
+        centre = moments.mean[kept] / problem.scale
         leverage = np.append(1 + centre @ inverse @ centre, inverse.diagonal() / problem.scale**2)
         errors[[0, *(kept + 1)]] = np.sqrt(leverage * moments.mean_squared_error(least_squares(moments)) / freedom)
     return errors

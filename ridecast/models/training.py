@@ -21,7 +21,9 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, recipe: Recipe, label: str, folds: Folds | None):
-        self.rows, self.label, self.folds = with_fold(rows, folds), label, folds
+        self.rows = with_fold(rows, folds)
+        self.label = label
+        self.folds = folds
         self.fold_count = folds.count if folds else 1
         self._given = recipe
         self._binnings: dict[int, Binning] = {}

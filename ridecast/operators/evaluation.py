@@ -28,7 +28,9 @@ def metrics_by_setting(df: DataFrame, label: str, predictions: str, settings: in
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         batch = batch.drop_null()
-        fold_of_row, y, p = batch[FOLD].to_numpy(), batch["y"].to_numpy(), lists_to_matrix(batch[predictions], settings)
+        fold_of_row = batch[FOLD].to_numpy()
+        y = batch["y"].to_numpy()
+        p = lists_to_matrix(batch[predictions], settings)
         return np.stack([_error_sums(y[fold_of_row == fold], p[fold_of_row == fold]) for fold in range(folds)], axis=1)
 
     sums = reduce_batches(rows, summarize, _merge_error_sums)
@@ -67,7 +69,8 @@ def _error_sums(y: np.ndarray, p: np.ndarray) -> np.ndarray:
 
 
 def _merge_error_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    merged, share = left + right, right[0] / np.maximum(left[0] + right[0], 1)
+    merged = left + right
+    share = right[0] / np.maximum(left[0] + right[0], 1)
     gap_y, gap_p = gaps = right[6:] - left[6:]
     merged[3:6] += left[0] * share * np.array([gap_y * gap_y, gap_y * gap_p, gap_p * gap_p])
     merged[6:] = left[6:] + share * gaps

@@ -28,10 +28,12 @@ from ridecast.operators.folds import FOLD
 from ridecast.operators.matrices import lists_to_matrix, to_matrix
 from ridecast.operators.recipe import Recipe
 
-# Moments come from a SQL aggregation by category cell while the collected cells, times the number of terms,
-# stay within the first bound and the numeric columns within the second.
-MAX_CELL_VALUES = 10_000_000
-MAX_SQL_MEASURES = 10
+# Moments come from a SQL aggregation by category cell while the recipe has at most this many cells and numbers.
+MAX_SQL_CELLS = 1_000_000
+MAX_SQL_NUMBERS = 9
+
+# Up to this many cells, times the number of terms, are collected and combined at once. More are combined by tasks.
+MAX_COLLECTED_VALUES = 500_000
 
 # Plain sums of products lose too many digits of a column whose spread is below this share of its mean.
 MIN_SQL_SPREAD = 1e-3
@@ -82,7 +84,8 @@ class Moments:
 
     def mean_squared_error(self, coefficients: np.ndarray) -> np.ndarray:
         """The error on these rows of linear models, given as rows of an intercept and slopes."""
-        intercepts, slopes = coefficients[..., 0], coefficients[..., 1:]
+        intercepts = coefficients[..., 0]
+        slopes = coefficients[..., 1:]
         bias = intercepts + slopes @ self.mean[:-1] - self.mean[-1]
         explained, shared = self._spread(slopes)
         return np.maximum(self.scatter[-1, -1] - 2 * shared + explained, 0.0) / self.n + bias**2
@@ -142,20 +145,28 @@ def fold_moments(rows: DataFrame, recipe: Recipe, label: str, count: int) -> lis
     cells or aggregate expressions, use products of centred matrices on Arrow batches, as do ill-scaled columns.
     """
     coded = coded_rows(rows, recipe, label)
-    if has_few_cells(recipe, count):
-        cells = cell_sums(coded, recipe).toArrow()
-        parts = [moments_of_cells(cells.filter(pc.field(FOLD) == fold), recipe) for fold in range(count)]
+
+    def reduced(df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]) -> list[Moments]:
+        packed = reduction.reduce_batches(df, summarize, merge_packed)
+        return [Moments.empty(len(recipe.terms) + 1)] * count if packed is None else unpack(packed)
+
+    def of_cells(cells: pa.RecordBatch | pa.Table) -> np.ndarray:
+        fold_of_cell = cells[FOLD].to_numpy()
+        return pack([moments_of_cells(cells.filter(fold_of_cell == fold), recipe) for fold in range(count)])
+
+    if _cell_count(recipe, count) <= MAX_SQL_CELLS and len(recipe.numbers) <= MAX_SQL_NUMBERS:
+        sums = cell_sums(coded, recipe)
+        parts = unpack(of_cells(sums.toArrow())) if has_few_cells(recipe, count) else reduced(sums, of_cells)
         whole = total(parts)
         if np.all((whole.scatter.diagonal() == 0) | (whole.sd() > MIN_SQL_SPREAD * np.abs(whole.mean))):
             return parts
-    packed = reduction.reduce_batches(coded, lambda batch: _by_fold(to_matrix(batch), recipe, count), merge_packed)
-    return [Moments.empty(len(recipe.terms) + 1)] * count if packed is None else unpack(packed)
+    return reduced(coded, lambda batch: _by_fold(to_matrix(batch), recipe, count))
 
 
 def has_few_cells(recipe: Recipe, folds: int) -> bool:
     """Whether the result of :func:`cell_sums` is certain to be small enough to collect."""
-    cells = folds * math.prod(len(predictor.levels) for predictor in recipe.categories)
-    return cells * len(recipe.terms) <= MAX_CELL_VALUES and len(recipe.numbers) < MAX_SQL_MEASURES
+    few_values = _cell_count(recipe, folds) * len(recipe.terms) <= MAX_COLLECTED_VALUES
+    return few_values and len(recipe.numbers) <= MAX_SQL_NUMBERS
 
 
 def cell_sums(rows: DataFrame, recipe: Recipe) -> DataFrame:
@@ -174,7 +185,7 @@ def cell_sums(rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def moments_of_cells(cells: pa.Table, recipe: Recipe) -> Moments:
+def moments_of_cells(cells: pa.RecordBatch | pa.Table, recipe: Recipe) -> Moments:
     """Combine rows of :func:`cell_sums`: the scatter between the cells plus the scatter within them."""
     if not cells.num_rows:
         return Moments.empty(len(recipe.terms) + 1)
@@ -217,7 +228,8 @@ def apply_to_groups(
     group_field = rows.schema[group]
     result_schema = StructType([group_field, *StructType.fromDDL(schema)])
     partial_schema = StructType([group_field, *StructType.fromDDL("part bigint, summary binary")])
-    result_type, partial_type = to_arrow_schema(result_schema), to_arrow_schema(partial_schema)
+    result_type = to_arrow_schema(result_schema)
+    partial_type = to_arrow_schema(partial_schema)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in _runs(batch, group))
@@ -238,6 +250,10 @@ def apply_to_groups(
     return merged.groupBy(group).applyInArrow(finish_group, result_schema)
 
 
+def _cell_count(recipe: Recipe, folds: int) -> int:
+    return folds * math.prod(len(predictor.levels) for predictor in recipe.categories)
+
+
 def _cell_columns(recipe: Recipe) -> tuple[list[str], list[str]]:
     keys = [f"x{index}" for index, predictor in enumerate(recipe) if predictor.nominal]
     measures = [f"x{index}" for index, predictor in enumerate(recipe) if not predictor.nominal]

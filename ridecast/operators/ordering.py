@@ -67,5 +67,6 @@ def quantile(value: str, probability: float) -> Column:
     def value_at(index: Column) -> Column:
         return F.max(F.when(F.col("below") <= index, F.col(value))).cast("double")
 
-    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+    lower = value_at(F.floor(place))
+    upper = value_at(F.ceil(place))
     return lower + F.max(place - F.floor(place)) * (upper - lower)

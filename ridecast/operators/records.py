@@ -29,7 +29,8 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     for a record. With ``bad_value``, ``bad_column`` names the first mistyped field.
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    raw, text = F.col("_fields"), {name: F.col(f"_text_{name}") for name in types}
+    raw = F.col("_fields")
+    text = {name: F.col(f"_text_{name}") for name in types}
     typed = (
         lines.withColumn("_fields", fields.split_fields(F.col(LINE)))
         .withColumns({f"_text_{name}": fields.strip_field(F.get(raw, at)) for at, name in enumerate(types)})

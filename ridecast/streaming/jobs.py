@@ -51,7 +51,8 @@ def stream_forecasts(
 ) -> DataFrame:
     """Score hours as they arrive with the saved main model, and append the forecasts to a CSV folder."""
     folder = job_folder(spark, "stream_forecasts", output_dir)
-    model, path = saved_main_model(spark, data_dir, folder), posixpath.join(folder, FORECAST_FOLDER)
+    model = saved_main_model(spark, data_dir, folder)
+    path = posixpath.join(folder, FORECAST_FOLDER)
     forecast = as_forecast(model.transform(SCORING_HOURS.stream(spark, data_dir, files_per_batch)))
     catch_up(forecast.writeStream.format("csv").options(**CSV_OPTIONS, path=path), folder)
     return read_csv(spark, path, forecast.schema)

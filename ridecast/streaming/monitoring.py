@@ -18,7 +18,8 @@ def follow_errors(log: DataFrame, labelled: DataFrame, label: str, folder: str)
     A copy may come any time later, so no watermark could bound a deduplication state. The pairs seen are kept
     in a table instead, of which a batch reads only the range of row ids that it spans.
     """
-    spark, path = log.sparkSession, posixpath.join(folder, "metrics")
+    spark = log.sparkSession
+    path = posixpath.join(folder, "metrics")
     labels = labelled.select(ROW_ID, F.col(label).cast("double").alias("y"))
     shape = pair_with_labels(log, labels)
     pairs = BatchTable(spark, posixpath.join(folder, "pairs"), shape.schema)

@@ -22,7 +22,8 @@ def refit_on_stream(regressor: ElasticNet, stream: DataFrame, folder: str) -> Da
     Spark's state holds sums for each combination of category levels, so the recipe bounds its size and must
     declare all levels.
     """
-    settings, path = regressor.settings, posixpath.join(folder, "coefficients")
+    settings = regressor.settings
+    path = posixpath.join(folder, "coefficients")
     recipe = settings.recipe
     if any(category.levels is None for category in recipe.categories) or not has_few_cells(recipe, folds=1):
         raise ValueError("a streaming fit needs a recipe with few numbers and few, declared category levels")

@@ -40,7 +40,8 @@ class PathSearch:
     """Cross-validates a path of 100 penalties for each mixture, standardising anew inside every fold."""
 
     def __init__(self, regressor: ElasticNet, df: DataFrame, folds: Folds, mixtures: Sequence[float]):
-        self._spark, self._study = df.sparkSession, regressor.study(df, folds)
+        self._spark = df.sparkSession
+        self._study = regressor.study(df, folds)
         _, self._parts = design_moments(self._study.data.recipe, self._study.data.moments)
         require_rows(total(self._parts).n)
         self.paths = [self._validate(float(mixture)) for mixture in mixtures]

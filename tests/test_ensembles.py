@@ -29,8 +29,10 @@ LOG_SCHEMA = "candidate_id bigint, row_id bigint, prediction double"
 
 def nonnegative_lasso(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     """The intercept and weights, by coordinate descent."""
-    covariance, weights = np.cov(np.column_stack([x, y]).T, ddof=0), np.zeros(x.shape[1])
-    target, gram = covariance[:-1, -1] - penalty * x.std(axis=0), covariance[:-1, :-1]
+    covariance = np.cov(np.column_stack([x, y]).T, ddof=0)
+    weights = np.zeros(x.shape[1])
+    target = covariance[:-1, -1] - penalty * x.std(axis=0)
+    gram = covariance[:-1, :-1]
     for _ in range(100_000):
         before = weights.copy()
         for at in range(len(weights)):
@@ -69,7 +71,8 @@ def test_summary_and_selection(spark):
 
 
 def test_blend_weights(spark, data_dir, logged):
-    (ids, x, y), result = logged, frame(candidates.blend_weights(spark, data_dir), "penalty_no", "candidate_id")
+    ids, x, y = logged
+    result = frame(candidates.blend_weights(spark, data_dir), "penalty_no", "candidate_id")
     assert list(result["penalty_no"].unique()) == [1, 2, 3, 4, 5, 6]
     for number, blend in result.groupby("penalty_no"):
         intercept, *weights = nonnegative_lasso(x, y, 10.0**-number)
@@ -80,7 +83,8 @@ def test_blend_weights(spark, data_dir, logged):
 
 
 def test_blended_predictions_use_the_penalty_that_the_bootstrap_prefers(spark, data_dir, logged, tmp_path):
-    (_, x, y), search = logged, frame(candidates.blend_penalty_search(spark, data_dir), "penalty_no")
+    _, x, y = logged
+    search = frame(candidates.blend_penalty_search(spark, data_dir), "penalty_no")
     assert list(search.index[search["is_best"]]) == [search["oob_rmse"].idxmin()]
     assert set(search["n"]) == {len(y)} and (search["std_err"] > 0).all()
     assert_allclose(search["oob_rmse"], search["fit_rmse"], rtol=4 / np.sqrt(len(y)))
@@ -100,7 +104,8 @@ def test_hashed_resamples_behave_like_drawn_ones(spark):
     x = y[:, None] + rng.normal(size=(size, 6))
     errors = []
     for drawn in rng.integers(size, size=(resamples, size)):
-        fit, left = nonnegative_lasso(x[drawn], y[drawn], 0.001), np.setdiff1d(range(size), drawn)
+        fit = nonnegative_lasso(x[drawn], y[drawn], 0.001)
+        left = np.setdiff1d(range(size), drawn)
         errors.append(bf.metrics(y[left], fit[0] + x[left] @ fit[1:])["rmse"])
 
     rows = local_table(spark, zip(range(size), y, x.tolist()), "row_id int, y double, predictions array<double>")

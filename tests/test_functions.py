@@ -26,7 +26,8 @@ def values_of(df, column):
 
 
 def test_calendar_fields_follow_the_wall_clock(table):
-    skipped_by_daylight_saving, before_1970 = datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 5)
+    skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30)
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 5)
     times = table([datetime(2011, 1, 2), skipped_by_daylight_saving, before_1970, None], "timestamp_ntz")
     texts = ["2011-01-02 00:00:00", "2024-03-10 02:30:00", "1969-12-31 23:59:59", None]
     assert values_of(times, calendar.format_timestamp("x")) == texts
@@ -61,7 +62,8 @@ def test_rsq_is_a_squared_correlation_and_null_for_a_constant(spark):
 
 
 def test_levels_sort_by_value_and_the_first_is_the_baseline(table):
-    hours, recipe = table([10, 2, 0, None, 2], "int"), Recipe([nominal("x")])
+    hours = table([10, 2, 0, None, 2], "int")
+    recipe = Recipe([nominal("x")])
     assert DesignMatrix(recipe).fit(hours).output_cols == ["x_2", "x_10"]
     assert values_of(LevelIndexer(recipe).fit(hours).transform(table([10, 3, 0], "int")), "x_no") == [2, None, 0]
 

@@ -101,7 +101,8 @@ def test_penalty_search_per_area(spark, data_dir, history):
 
 def test_least_squares_coefficients(spark, data_dir, history):
     rows = bf.training(history, bf.HOURLY_TREND)
-    x, y = bf.encode(rows, rows, bf.HOURLY_TREND), np.log(rows["count"])
+    x = bf.encode(rows, rows, bf.HOURLY_TREND)
+    y = np.log(rows["count"])
     model = bf.least_squares(x, y)
     kept = bf.independent(model.design(x))
     inverse = np.linalg.inv(np.linalg.qr(np.column_stack([np.ones(len(x)), x])[:, kept], mode="r"))
@@ -175,7 +176,8 @@ def test_baselines_are_compared_in_rentals(spark, data_dir, history):
 
 def test_backtest_forecasts_the_later_days_of_each_month(spark, data_dir, history):
     early = history["datetime"].dt.day <= 14
-    past, later = history[early], history[~early & (history["count"] >= 0).fillna(False)]
+    past = history[early]
+    later = history[~early & (history["count"] >= 0).fillna(False)]
     counted = bf.training(past, bf.DAILY, lowest=0)
     rentals = {
         "lasso": log_forecast(past, later, bf.HOURLY, bf.elastic_net, penalty=0.00056459, mixture=1),
@@ -188,7 +190,8 @@ def test_backtest_forecasts_the_later_days_of_each_month(spark, data_dir, histor
     result = frame(validation.forecast_backtest(spark, data_dir), "model").set_index("model")
     assert list(result.index) == list(rentals)
     for name, own in rentals.items():
-        y, known = later["count"].to_numpy(float)[~np.isnan(own)], own[~np.isnan(own)]
+        y = later["count"].to_numpy(float)[~np.isnan(own)]
+        known = own[~np.isnan(own)]
         expected = [*bf.metrics(y, known).values(), bf.metrics(np.log1p(y), np.log1p(known))["rmse"]]
         assert_allclose(result.loc[name], expected, rtol=1e-7)
 
@@ -208,7 +211,8 @@ def test_penalty_paths_and_the_forecasts_they_select(spark, data_dir, history, u
             mse = np.average(folds["rmse"] ** 2, weights=folds["n"])
             spread = np.sqrt(np.average((folds["rmse"] ** 2 - mse) ** 2, weights=folds["n"]) / 9)
             assert_allclose([path["mse"][step], path["std_err"][step]], [mse, spread], rtol=1e-7)
-        own, penalty = selected[selected["mixture"] == mixture], path["penalty"][best]
+        own = selected[selected["mixture"] == mixture]
+        penalty = path["penalty"][best]
         expected = log_forecast(history, upcoming, bf.HOURLY, bf.elastic_net, penalty=penalty, mixture=mixture)
         assert_allclose(own["penalty"], penalty)
         assert_allclose(own["count"], expected, rtol=1e-6)

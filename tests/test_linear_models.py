@@ -26,14 +26,16 @@ def predictions(model, table):
     return np.stack(frame(model.predict_all(table), "row_id")["predictions"])
 
 
-@pytest.mark.parametrize("cell_values", [moments.MAX_CELL_VALUES, 0], ids=["sql", "arrow"])
-def test_both_ways_to_compute_moments_agree_with_numpy(shop_table, shop_rows, monkeypatch, cell_values):
-    monkeypatch.setattr(moments, "MAX_CELL_VALUES", cell_values)
+@pytest.mark.parametrize("exceeded_bound", [None, "MAX_COLLECTED_VALUES", "MAX_SQL_CELLS"])
+def test_every_way_to_compute_moments_agrees_with_numpy(shop_table, shop_rows, monkeypatch, exceeded_bound):
+    if exceeded_bound:
+        monkeypatch.setattr(moments, exceeded_bound, 0)
     monkeypatch.setattr(reduction, "FAN_IN", 2)
     recipe = shops.RECIPE.plus(numeric("constant", "0.1D")).learn_levels(shop_table)
     matrix = np.column_stack([shops.design(shop_rows), np.full(len(shop_rows), 0.1), shop_rows["label"]])
     for fold, part in enumerate(fold_moments(Folds(3).assign(shop_table.repartition(7)), recipe, "label", 3)):
-        own, part = matrix[bf.folds_of(shop_rows, 3) == fold], part.select(recipe.contrasts)
+        own = matrix[bf.folds_of(shop_rows, 3) == fold]
+        part = part.select(recipe.contrasts)
         assert part.n == len(own)
         assert_allclose(part.mean, own.mean(axis=0))
         assert_allclose(part.scatter, np.cov(own.T, ddof=0) * len(own), atol=1e-9)
@@ -49,7 +51,8 @@ def test_elastic_net_is_optimal_on_collinear_and_short_tables(seed, rows, expone
     y = free @ rng.normal(size=5) + rng.normal(size=rows)
     (fit,) = solvers.elastic_net(Moments.of_rows(np.column_stack([x, y])), [(penalty, mixture)], nonnegative)
 
-    residuals, slopes = y - fit[0] - x @ fit[1:], fit[1:] * x.std(axis=0)
+    residuals = y - fit[0] - x @ fit[1:]
+    slopes = fit[1:] * x.std(axis=0)
     pull = bf.Linear(x).design(x)[:, 1:].T @ residuals / rows - penalty * (1 - mixture) * slopes / y.std()
     slack = (pull if nonnegative else np.abs(pull)) - penalty * mixture
     assert abs(residuals.mean()) < 1e-8

@@ -35,7 +35,8 @@ class Withheld:
         assert result["row_id"].equals(self.hours["row_id"])
         assert result["count"].notna().equals(bf.encode(self.hours, self.trained, names).notna().all(axis=1))
         judged = result["count"].notna() & (self.hours["count"] > 0)
-        y, profile = np.log(self.hours["count"][judged]), bf.hourly_profile(self.trained, self.hours[judged])
+        y = np.log(self.hours["count"][judged])
+        profile = bf.hourly_profile(self.trained, self.hours[judged])
         assert bf.metrics(y, np.log(result["count"][judged]))["rmse"] < share * bf.metrics(y, profile)["rmse"]
 
 
@@ -93,14 +94,16 @@ def test_stack(spark, withheld, tmp_path):
     ],
 )
 def test_held_out_predictions_cover_the_training_rows(spark, data_dir, history, job, names):
-    rows, result = bf.training(history, names), frame(job(spark, data_dir), "row_id")
+    rows = bf.training(history, names)
+    result = frame(job(spark, data_dir), "row_id")
     assert result["row_id"].equals(rows["row_id"])
     assert_allclose(result[["fold", "log_count"]].T, [bf.folds_of(rows, 10), np.log(rows["count"])])
     assert bf.metrics(result["log_count"], result["prediction"])["rmse"] < 0.8 * bf.profile_rmse(rows)
 
 
 def test_tree_grid(spark, data_dir, history):
-    rows, result = bf.training(history, bf.TREES), frame(validation.tree_grid_metrics(spark, data_dir))
+    rows = bf.training(history, bf.TREES)
+    result = frame(validation.tree_grid_metrics(spark, data_dir))
     assert result.nunique()[:3].tolist() == [5, 5, 5] and len(result) == 125
     assert result["mean_rmse"].min() < bf.profile_rmse(rows)
     stump, _ = exhaustive_trees.best_split(rows[bf.TREES], np.log(rows["count"].to_numpy()), bf.CATEGORIES, 1)
@@ -139,7 +142,8 @@ def test_leaderboard(spark, data_dir, history):
     assert list(board["family_rank"]) == list(board.groupby("family").cumcount() + 1)
     assert set(board["folds"]) == {10}
 
-    rows, winners = bf.training(history, bf.HOURLY_TREND), board.drop_duplicates("family").set_index("family")
+    rows = bf.training(history, bf.HOURLY_TREND)
+    winners = board.drop_duplicates("family").set_index("family")
     y, folds = np.log(rows["count"]), bf.folds_of(rows, 10)
     expected = bf.fold_metrics(y, bf.held_out(rows, bf.HOURLY_TREND, y, folds), folds).drop(columns="n").mean()
     assert_allclose(winners[expected.index].loc["ols"], expected, rtol=1e-7)

@@ -160,7 +160,9 @@ def test_training_tasks_that_fail_after_their_work_repeat_it_exactly(shop_table,
 
 
 def test_a_search_resumes_only_from_its_own_results(shop_table, tmp_path):
-    net, folds, grid = ElasticNet(shops.RECIPE), Folds(3), regular_grid(penalty=(0.001, 0.01, 0.1, 1.0, 10.0))
+    net = ElasticNet(shops.RECIPE)
+    folds = Folds(3)
+    grid = regular_grid(penalty=(0.001, 0.01, 0.1, 1.0, 10.0))
     arguments = {"regressor": net, "df": shop_table, "folds": folds, "grid": grid}
 
     def search(**changes):
