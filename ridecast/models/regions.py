@@ -37,6 +37,8 @@ from ridecast.sources.workspace import checkpoint
 # One cell of every region is collected and broadcast. Bins are coarsened until the regions are this few.
 MAX_REGIONS = 500_000
 
+_STOCKED_SUBSETS = 4096
+
 _PIECE_SCHEMA = "region int, task int, served array<int>, piece binary"
 _VOTE_SCHEMA = "region int, slice int, task int, block binary, vote binary"
 _TOTAL_SCHEMA = f"{CELL} binary, {FOLD} int, {PREDICTIONS} array<double>"
@@ -216,6 +218,11 @@ def single_folds(folds: Folds | None) -> list[tuple[int, ...]]:
     return [(fold,) for fold in range(folds.count)] if folds else [()]
 
 
+def column_subsets(rng: np.random.Generator, columns: int, size: int) -> np.ndarray:
+    """A large stock of random sets of ``size`` columns, one per row. Picking one is cheaper than drawing one."""
+    return rng.permuted(np.tile(np.arange(columns), (_STOCKED_SUBSETS, 1)), axis=1)[:, :size]
+
+
 def _vote(cells: np.ndarray, served: Sequence[int], predictions: np.ndarray, weight: np.ndarray) -> bytes:
     """One piece's predictions for some cells of a block and some settings."""
     return pack({"cells": cells, "served": np.array(served), "predictions": predictions, "weight": weight})

@@ -1,7 +1,7 @@
 """Typed records from lines of CSV text, where any line may be broken. Works on batches and streams.
 
 Spark's CSV reader guesses at malformed input and does not say why it gave up on a line. Here every line is
-judged alone, by built-in expressions, and keeps a reason if it is no record.
+checked alone, by built-in expressions, and keeps a reason if it is no record.
 """
 
 from __future__ import annotations
@@ -42,14 +42,14 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
         .when(fields.is_header(F.get(raw, 0), next(iter(types))), "header")
         .when(F.size(raw) != len(types), "field_count")
     )
-    judged = typed.withColumns({REASON: misshapen, BAD_COLUMN: mistyped})
+    checked = typed.withColumns({REASON: misshapen, BAD_COLUMN: mistyped})
     record = F.struct(
         *types,
         F.coalesce(REASON, F.when(F.isnotnull(BAD_COLUMN), "bad_value")).alias(REASON),
         F.when(F.isnull(REASON), F.col(BAD_COLUMN)).alias(BAD_COLUMN),
     )
     # Filters cannot be pushed through a generator. Otherwise each of their conditions would parse the line again.
-    return judged.select(*lines.columns, F.inline_outer(F.array(record)))
+    return checked.select(*lines.columns, F.inline_outer(F.array(record)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

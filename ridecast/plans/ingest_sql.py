@@ -21,7 +21,7 @@ def _fits(text: str, type_name: str) -> str:
     return f"(regexp_full_match({text}, '{_PATTERNS[type_name]}') AND try_cast({text} AS {type_name}) IS NOT NULL)"
 
 
-def _judged_lines(table: str, width: int) -> str:
+def _parsed_lines(table: str, width: int) -> str:
     """Every line with its list of ``fields``, its ``bad_column`` and its ``reason``."""
     mistyped = " ".join(
         f"WHEN fields[{at}] IS NOT NULL AND NOT {_fits(f'fields[{at}]', type_name)} THEN '{name}'"
@@ -40,19 +40,19 @@ def _judged_lines(table: str, width: int) -> str:
     """
 
 
-JUDGED_TRAINING_LINES = _judged_lines("rental_lines", 12)
+PARSED_TRAINING_LINES = _parsed_lines("rental_lines", 12)
 
 _TYPED_FIELDS = ", ".join(
     f"try_cast(fields[{at}] AS {type_name}) AS {name}" for at, (name, type_name) in enumerate(_FIELD_TYPES.items(), 1)
 )
 
-TRAINING_RECORDS = f"SELECT line_id, {_TYPED_FIELDS} FROM ({JUDGED_TRAINING_LINES}) WHERE reason IS NULL"
+TRAINING_RECORDS = f"SELECT line_id, {_TYPED_FIELDS} FROM ({PARSED_TRAINING_LINES}) WHERE reason IS NULL"
 
 REJECTED_LINES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source, line_id, file_name, line_no, reason,
            CASE WHEN reason = 'bad_value' THEN bad_column END AS bad_column
-    FROM ({_judged_lines(table, width)})
+    FROM ({_parsed_lines(table, width)})
     WHERE reason IS NOT NULL
     """
     for table, width in (("rental_lines", 12), ("scoring_lines", 9))
@@ -61,7 +61,7 @@ REJECTED_LINES = " UNION ALL ".join(
 INFERRED_TYPES = f"""
 WITH cells AS (
     SELECT file_name, generate_subscripts(fields, 1)::INTEGER AS column_no, unnest(fields) AS field
-    FROM ({JUDGED_TRAINING_LINES})
+    FROM ({PARSED_TRAINING_LINES})
     WHERE reason IS NULL OR reason = 'bad_value'
 )
 SELECT file_name, column_no, count(field) AS n_values, count(*) - count(field) AS n_missing,

@@ -1,7 +1,7 @@
 """The jobs of :mod:`ridecast.plans.quality`, restated for DuckDB."""
 
 RULE_VIOLATIONS = """
-WITH judged AS (
+WITH checked AS (
     SELECT row_id,
            datetime IS NULL AS datetime_missing,
            datetime <> date_trunc('hour', datetime) AS off_the_hour,
@@ -17,7 +17,7 @@ WITH judged AS (
     FROM rental_hours
 )
 SELECT rule, count(*) FILTER (broken) AS violations, min(row_id) FILTER (broken) AS first_row_id
-FROM judged UNPIVOT INCLUDE NULLS (broken FOR rule IN (COLUMNS(* EXCLUDE row_id)))
+FROM checked UNPIVOT INCLUDE NULLS (broken FOR rule IN (COLUMNS(* EXCLUDE row_id)))
 GROUP BY rule
 """
 

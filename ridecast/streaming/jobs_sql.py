@@ -1,12 +1,12 @@
 """What the model-free jobs of :mod:`ridecast.streaming.jobs` hold once all input has arrived, stated for DuckDB."""
 
 from ridecast.plans.candidates_sql import ERROR_METRICS, PAIRS
-from ridecast.plans.ingest_sql import JUDGED_TRAINING_LINES
+from ridecast.plans.ingest_sql import PARSED_TRAINING_LINES
 
 FILE_TOTALS = f"""
 SELECT file_name, count(*) - count(reason) AS records, count(reason) AS skipped,
        coalesce(sum(try_cast(fields[12] AS BIGINT)) FILTER (reason IS NULL), 0)::BIGINT AS total_count
-FROM ({JUDGED_TRAINING_LINES})
+FROM ({PARSED_TRAINING_LINES})
 GROUP BY file_name
 """
 

@@ -122,7 +122,7 @@ def test_twins_are_exact_even_if_their_hashes_collide(spark, monkeypatch):
     assert sorted(find_twins(local_table(spark, rows, LOG_SCHEMA)).collect()) == [(3, 1), (5, 1)]
 
 
-def test_twins_in_a_stack_are_judged_on_the_complete_rows_only(spark):
+def test_twins_in_a_stack_are_compared_on_the_complete_rows_only(spark):
     rows = [(1, 0, 1.0), (1, 1, 2.0), (2, 0, 1.0), (2, 1, 9.0), (3, 0, 4.0), (3, 1, np.nan), (4, 7, 1.0)]
     stack = line_up(local_table(spark, rows, LOG_SCHEMA), spark.range(2).toDF("row_id"))
     assert (stack.candidates, stack.rows.collect()) == ([1, 3], [(0, [1.0, 4.0])])

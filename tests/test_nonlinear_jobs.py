@@ -1,4 +1,4 @@
-"""The tree, network and ensemble jobs at their full settings, judged on rows that they never saw."""
+"""The tree, network and ensemble jobs at their full settings, scored on rows that they never saw."""
 
 import json
 from pathlib import Path
@@ -34,10 +34,10 @@ class Withheld:
         """The right rows have a forecast, and its log error is below a share of the hourly profile's."""
         assert result["row_id"].equals(self.hours["row_id"])
         assert result["count"].notna().equals(bf.encode(self.hours, self.trained, names).notna().all(axis=1))
-        judged = result["count"].notna() & (self.hours["count"] > 0)
-        y = np.log(self.hours["count"][judged])
-        profile = bf.hourly_profile(self.trained, self.hours[judged])
-        assert bf.metrics(y, np.log(result["count"][judged]))["rmse"] < share * bf.metrics(y, profile)["rmse"]
+        scored = result["count"].notna() & (self.hours["count"] > 0)
+        y = np.log(self.hours["count"][scored])
+        profile = bf.hourly_profile(self.trained, self.hours[scored])
+        assert bf.metrics(y, np.log(result["count"][scored]))["rmse"] < share * bf.metrics(y, profile)["rmse"]
 
 
 @pytest.fixture(scope="module")
