@@ -40,8 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in all_jobs().items()}
+    print("\n".join(f"{name:30}{summary}" for name, summary in summaries.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -18,9 +18,6 @@ from ridecast.operators.matrices import nan_to_null
 from ridecast.operators.moments import Moments, apply_to_groups, outside
 from ridecast.operators.recipe import Recipe
 
-# The models are broadcast while they hold at most this many numbers in all.
-BROADCAST_EFFECTS = 2_000_000
-
 
 @dataclass(frozen=True)
 class GroupedElasticNet:
@@ -45,8 +42,7 @@ class GroupedElasticNet:
 
     def predict(self, models: DataFrame, df: DataFrame) -> DataFrame:
         """Add ``prediction``; it is null also where the row's group has no model."""
-        limit = BROADCAST_EFFECTS // (len(self.recipe.terms) + 1)
-        joined = join_lookup(df, models, [self.group_col], "left", limit)
+        joined = join_lookup(df, models, [self.group_col], "left", array_length=len(self.recipe.terms))
         prediction = linear_predictor(self.recipe, self.recipe.checked_codes, EFFECTS)
         return joined.withColumn("prediction", F.expr(prediction)).drop(EFFECTS)
 

@@ -30,6 +30,7 @@ from ridecast.models.training import TrainingSet
 from ridecast.operators.binning import CELL, Binning, Cells, decode_cells, encode_cells, sortable
 from ridecast.operators.blocks import MAX_PARTITIONS, Arrays, deal_tasks, map_blocks, pack, unpack, with_tasks
 from ridecast.operators.folds import FOLD, Folds
+from ridecast.operators.joins import join_lookup
 from ridecast.operators.matrices import matrix_to_lists
 from ridecast.operators.stage import Setting
 from ridecast.sources.workspace import checkpoint
@@ -136,7 +137,7 @@ class RegionalModel(RegressionModel):
             side.repartition(min(units, MAX_PARTITIONS), *keys) for side in (with_tasks(blocks, fitted.tasks), pieces)
         )
         votes = map_blocks(blocks.join(pieces.hint("merge"), keys), score, _VOTE_SCHEMA)
-        return _attach(df, binning, _count_votes(votes, fitted.outputs).drop(FOLD), [CELL])
+        return _attach(df, binning, votes, fitted.outputs, [CELL])
 
     def save_data(self, path: str) -> None:
         self.pieces.write.parquet(posixpath.join(path, "pieces"))
@@ -207,7 +208,7 @@ class RegionalRegressor(Regressor):
             return region, 0, task, None if task else block, vote
 
         votes = map_blocks(regions.blocks(len(tasks)), validate, _VOTE_SCHEMA)
-        return _attach(data.rows, regions.binning, _count_votes(votes, len(settings)), [CELL, FOLD])
+        return _attach(data.rows, regions.binning, votes, len(settings), [CELL, FOLD])
 
     def _regions(self, data: TrainingSet, by_fold: bool) -> Regions:
         return Regions.cut(data, by_fold, self.settings.max_bins, self.settings.region_cells)
@@ -244,10 +245,11 @@ def _count_votes(votes: DataFrame, outputs: int) -> DataFrame:
         means = matrix_to_lists(sums[voted] / weights[voted])
         return pa.table({CELL: encode_cells(block["codes"][voted]), FOLD: block[FOLD][voted], PREDICTIONS: means})
 
-    return checkpoint(votes.groupBy("region", "slice").applyInArrow(average, _TOTAL_SCHEMA))
+    return votes.groupBy("region", "slice").applyInArrow(average, _TOTAL_SCHEMA)
 
 
-def _attach(rows: DataFrame, binning: Binning, totals: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each row its cell's predictions. Both sides are shuffled, and adaptive execution splits hot cells."""
-    joined = rows.withColumn(CELL, binning.cell()).join(totals.hint("merge"), keys, "left")
+def _attach(rows: DataFrame, binning: Binning, votes: DataFrame, outputs: int, keys: list[str]) -> DataFrame:
+    """Give each row the mean of the votes for its cell."""
+    means = _count_votes(votes, outputs).select(*keys, PREDICTIONS)
+    joined = join_lookup(rows.withColumn(CELL, binning.cell()), means, keys, "left", array_length=outputs)
     return joined.select(*map(sql.quote, rows.columns), PREDICTIONS)

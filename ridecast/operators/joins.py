@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from ridecast.sources.workspace import checkpoint
 
-BROADCAST_ROWS = 200_000
+# A lookup is broadcast while it holds at most this many values. A row's place in the hash table counts as five.
+BROADCAST_VALUES = 2_000_000
+_ROW_OVERHEAD = 5
 
 
 def join_lookup(
-    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", array_length: int = 0
 ) -> DataFrame:
-    """Join a large table to a derived table that has one narrow row per key.
+    """Join a large table to a derived one with a row per key, made of short values and ``array_length`` more.
 
-    The lookup is computed and counted first. Up to ``broadcast_rows`` it is broadcast and ``df`` is never
-    shuffled. Beyond that both sides are shuffled afresh, which lets adaptive execution split hot keys; it
-    cannot do so when one side comes straight from an aggregation on the join key.
+    The lookup is computed and counted first. If it is small it is broadcast, and ``df`` is never shuffled.
+    Otherwise both sides are shuffled afresh, which lets adaptive execution split hot keys; it cannot do so when
+    one side comes straight from an aggregation on the join key.
     """
     stored = checkpoint(lookup)
-    side = F.broadcast(stored) if stored.count() <= broadcast_rows else stored.hint("merge")
-    return df.join(side, list(keys), how)
+    values = stored.count() * (len(lookup.columns) + array_length + _ROW_OVERHEAD)
+    return df.join(F.broadcast(stored) if values <= BROADCAST_VALUES else stored.hint("merge"), list(keys), how)

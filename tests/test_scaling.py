@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import RandomForest
-from ridecast.operators import blocks
-from ridecast.operators.joins import join_lookup
+from ridecast.operators import blocks, joins
 from ridecast.plans import candidates, exploration, features, forecasts
 from ridecast.registry import all_jobs
 from ridecast.sources import workspace
@@ -52,16 +51,18 @@ def test_versions_of_a_key_collapse_before_the_shuffle(shop_table):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100_000, "BroadcastHashJoin"), (10, "SortMergeJoin(skew=true)")])
-def test_a_lookup_is_broadcast_only_if_small_and_else_hot_keys_are_split(spark, limit, join):
+@pytest.mark.parametrize(("limit", "join"), [(1_000_000, "BroadcastHashJoin"), (10, "SortMergeJoin(skew=true)")])
+def test_a_lookup_is_broadcast_only_if_small_and_else_hot_keys_are_split(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", limit)
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
     with session_settings(spark, TINY_PARTITIONS):
-        joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], "left", limit)
+        joined = joins.join_lookup(rows, rows.groupBy("key").count(), ["key"], "left")
         assert join in final_plan(joined)
         assert joined.agg(F.count("*"), F.max("count")).first() == (60_000, 30_000)
 
 
-def test_a_hot_cell_is_scored_once_and_its_rows_are_split(shop_table):
+def test_a_hot_cell_is_scored_once_and_its_rows_are_split(shop_table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", 0)
     model = RandomForest(shops.RECIPE, trees=2).fit(shop_table)
     spark = shop_table.sparkSession
     hot = spark.range(0, 30_000, numPartitions=8).selectExpr(
