@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and common-prefix array of a collection of strings, built column by column.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino. The strings are aligned at their ends, and pass j inserts
-the suffix of length j of every string, which adds one symbol per string to the transform. The transform and the
-common prefixes live in a file: each pass reads the last one from front to back and writes the next, and on its way
-learns where the following suffixes belong and how much they share with their neighbours.
+This is the construction of Bauer, Cox, Rosone and Sciortino. The strings are read as columns from right to left, and
+each pass inserts the next longer suffix of every string, which adds one symbol per string to the transform. The
+transform and the common prefixes live in a file: each pass reads the last one from front to back and writes the next,
+and on its way learns where the following suffixes belong and how much they share with their neighbours. A short
+string joins only when its last column comes up, which keeps the file small for as long as possible.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ import pyarrow as pa
 
 from ridecast.llm.scratch import open_store
 
-_BLOCK_ROWS = 1 << 16
+_BLOCK_ROWS = 1 << 17
 _TERMINATOR = 0
 
 
 class CollectionIndex(NamedTuple):
     """For every suffix in sorted order, the symbol before it and the prefix that it shares with the suffix above.
 
-    Symbols are numbered from 1 in byte order, and 0 stands before a whole string. The empty suffixes come first, in
-    the order of their strings, and equal suffixes likewise.
+    Symbols are numbered from 1 in byte order, and 0 stands before a whole string. The empty suffixes come first. They
+    and all other equal suffixes are ordered by their strings, longest first and then as given.
     """
 
     bwt: np.ndarray
@@ -39,7 +40,7 @@ class CollectionIndex(NamedTuple):
         longer = np.empty(len(self.bwt), np.int32)
         longer[np.argsort(self.bwt, kind="stable")] = np.arange(len(self.bwt), dtype=np.int32)
         string, start = np.empty((2, len(self.bwt)), np.int32)
-        walking = rows = np.arange(len(lengths))
+        walking, rows = _longest_first(lengths), np.arange(len(lengths))
         for taken in range(lengths.max() + 1):
             string[rows], start[rows] = walking, lengths[walking] - taken
             unfinished = lengths[walking] > taken
@@ -64,27 +65,42 @@ def build_index(
     The files of the passes are written to a new subfolder of ``folder``, which is removed afterwards.
     """
     codes = np.cumsum(np.bincount(data, minlength=256) > 0)
-    alphabet, count = int(codes[-1]) + 1, len(offsets) - 1
+    alphabet, lengths = int(codes[-1]) + 1, np.diff(offsets)
     cell = np.min_scalar_type(max(alphabet, lcp_limit + 1))
     text = np.insert(codes.astype(cell)[data], offsets[:-1], _TERMINATOR)
-    ends = offsets[1:] + np.arange(count)
+    fronts = (offsets[:-1] + np.arange(len(lengths)))[_longest_first(lengths)]
 
-    column = _Column(np.arange(count), np.arange(count), *np.zeros((2, count), cell))
-    piles = np.array([0, count])
+    column = _Column(*np.empty((2, 0), np.int64), *np.empty((2, 0), cell))
+    piles = np.zeros(1, np.int64)
     with _Generations(folder) as files:
-        for taken in range(np.diff(offsets).max() + 1):
-            symbols = text[ends[column.string] - taken]
+        for place, ending in reversed(list(enumerate(np.bincount(lengths)))):
+            column, piles = _admit(column, piles[0], ending), piles + ending
+            symbols = text[fronts[column.string] + place]
             with files.rewrite() as (source, sink):
                 found = _insert(source, sink, column, symbols, _blocks(piles, block_rows), alphabet)
-            column, piles = _next_column(column, symbols, *found, count, lcp_limit)
+            column, piles = _next_column(column, symbols, *found, piles[0], lcp_limit)
         cells = np.frombuffer(files.read(), cell).reshape(-1, 2)
     return CollectionIndex(*cells.T)
 
 
+def _longest_first(lengths: np.ndarray) -> np.ndarray:
+    return np.argsort(-lengths, kind="stable")
+
+
+def _admit(column: _Column, admitted: int, more: int) -> _Column:
+    """Add the empty suffixes of ``more`` strings, below those of the strings ``admitted`` so far."""
+    strings, nothing = admitted + np.arange(more), np.zeros(more, column.above.dtype)
+    shifted = column._replace(row=column.row + more)
+    return _Column(*map(np.concatenate, zip((strings, strings, nothing, nothing), shifted)))
+
+
 def _blocks(piles: np.ndarray, block_rows: int) -> list[int]:
-    """Bounds of runs of whole piles. A pile holds the suffixes with one first symbol, so piles share no prefix."""
-    _, first = np.unique(piles // block_rows, return_index=True)
-    return np.union1d(piles[first], piles[-1:]).tolist()
+    """Bounds of runs of whole piles, given their ends. A pile holds the suffixes with one first symbol."""
+    bounds = [0]
+    for end in piles.tolist():
+        if end - bounds[-1] >= block_rows:
+            bounds.append(end)
+    return bounds if bounds[-1] == end else [*bounds, end]
 
 
 def _insert(
@@ -129,9 +145,9 @@ def _same_symbol_neighbours(
     symbol, slot = bwt[at], np.empty_like(slots)
     slot[np.argsort(symbol, kind="stable")] = slots
 
-    rank = slot - first[symbol]
+    rank = slot - first.take(symbol)
     above = np.where(rank > 0, order[slot - 1], at)
-    below = np.where(slot + 1 < first[1:][symbol], order.take(slot + 1, mode="wrap"), at)
+    below = np.where(slot + 1 < first[1:].take(symbol), order.take(slot + 1, mode="wrap"), at)
     return np.diff(first), rank, (_common_prefix(lcp, above, at), _common_prefix(lcp, at, below))
 
 
@@ -152,13 +168,13 @@ def _next_column(
     strings: int,
     lcp_limit: int,
 ) -> tuple[_Column, np.ndarray]:
-    """Extend each new suffix by the symbol before it: its row and neighbours, and the bounds of the piles by then."""
-    piles = np.cumsum([0, strings, *counts[1:]])
+    """Extend each new suffix by the symbol before it: its row and neighbours, and the ends of the piles by then."""
+    piles = strings + np.cumsum(counts) - counts[_TERMINATOR]
     order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == _TERMINATOR) :]
-    symbols, rank = symbols[order], rank[order]
-    above, below = np.minimum(shared[:, order] + 1, lcp_limit)
+    symbols, rank = symbols[order].astype(np.int64), rank[order]
+    above, below = np.minimum(shared.take(order, axis=1) + 1, lcp_limit)
     has_above, has_below = rank > 0, rank + 1 < counts[symbols]
-    return _Column(column.string[order], piles[symbols] + rank, above * has_above, below * has_below), piles
+    return _Column(column.string[order], piles[symbols - 1] + rank, above * has_above, below * has_below), piles
 
 
 class _Generations:

@@ -66,8 +66,13 @@ def whole_texts(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     return docs.where(F.col("text").isNotNull()).select(*named(columns))
 
 
-def sift(texts: DataFrame, alphabet: Alphabet, window: int, gram: int, scratch: Scratch) -> Sifted:
-    """Sieve ``texts`` for repeated windows of ``window`` symbols, with anchors of ``gram`` symbols."""
+def sift(
+    texts: DataFrame, alphabet: Alphabet, window: int, gram: int, scratch: Scratch, first_copy_stays: bool
+) -> Sifted:
+    """Sieve ``texts`` for repeated windows of ``window`` symbols, with anchors of ``gram`` symbols.
+
+    Unless the ``first_copy_stays``, nothing is left to contest among segments that all have copies.
+    """
     with Scratch(texts.sparkSession) as passing:
         segments = passing.store(_segment_table(texts, alphabet, window, gram))
         sightings = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("loops").cast("int")).alias("seen"))
@@ -82,8 +87,11 @@ def sift(texts: DataFrame, alphabet: Alphabet, window: int, gram: int, scratch:
     repeated = distinct.where("copies > 1").select(*_CONTENT, "first")
     copies = shared.join(repeated.hint("shuffle_hash"), _CONTENT)
 
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"), F.max("loops").alias("loops"))
-    disputed = scratch.store(anchors.where("rivals > 1 OR loops").drop("loops"))
+    anchors = distinct.groupBy("anchor").agg(
+        F.count("*").alias("rivals"), F.max("loops").alias("loops"), F.min("copies").alias("fewest")
+    )
+    undecided = anchors if first_copy_stays else anchors.where("fewest = 1")
+    disputed = scratch.store(undecided.where("rivals > 1 OR loops").select("anchor", "rivals"))
     wanted = distinct.join(disputed.hint("shuffle_hash"), "anchor").select("first.*", "copies", "anchor", "rivals")
     return Sifted(
         copies.select(*IDENTITY, "start", "length", (place == F.col("first")).alias("is_first")),

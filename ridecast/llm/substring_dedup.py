@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     with Scratch(docs.sparkSession) as scratch:
-        sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch)
+        sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch, first_copy_stays=True)
         grouped = _group_by_prefix(_suffixes(sifted.contested, min_words), min_words, subtree_size, scratch)
         later_copies = sifted.copies.where("NOT is_first").drop("is_first")
         marked = attach_spans(docs, _deep_repeats(grouped, min_words, subtree_size).unionByName(later_copies), scratch)

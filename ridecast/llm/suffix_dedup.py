@@ -79,7 +79,7 @@ def _find_repeats(docs: DataFrame, window: int, collection_size: int, scratch: S
     """
     texts, reach = whole_texts(docs, BYTES), max(window // 2, 1)
     while True:
-        sifted = sift(texts, BYTES, window, window - reach + 1, scratch)
+        sifted = sift(texts, BYTES, window, window - reach + 1, scratch, first_copy_stays=False)
         yield sifted.copies.drop("is_first")
         crowded = (F.col("rivals") > collection_size) & F.lit(reach > 1)
         yield _index_collections(sifted.contested.where(~crowded), window, collection_size, scratch.folder)
@@ -100,8 +100,8 @@ def _index_collections(segments: DataFrame, window: int, collection_size: int, f
             source = collection.select([*IDENTITY, "origin"]).take(segment)
             yield [source["doc"], source["variant"], numbers(source["origin"]) + start, stop - start]
 
-    # Indexing costs far more per byte than Spark assumes when it sizes partitions.
-    tasks = min(max(math.ceil(segments.count() / collection_size), 1), MAX_PARTITIONS)
+    # Indexing costs far more per byte than Spark assumes, so each task gets a little less than one collection.
+    tasks = min(max(math.ceil(1.1 * segments.count() / collection_size), 1), MAX_PARTITIONS)
     dealt = segments.select("anchor", *IDENTITY, "origin", "text").repartition(tasks, "anchor")
     schema = "doc bigint, variant bigint, start int, length int"
     return map_partitions(dealt.sortWithinPartitions("anchor"), repeats, schema)
