@@ -50,8 +50,8 @@ class LanguageModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        @F.arrow_udf("lang string, score double", F.ArrowUDFType.SCALAR)
-        def identify(texts):
+        @F.arrow_udf("lang string, score double")
+        def identify(texts: pa.Array) -> pa.Array:
             return shared.value.classify(texts)
 
         judged = packed(docs, verdict=identify("text"))

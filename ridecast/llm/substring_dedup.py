@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
         later_copies = sifted.copies.where("NOT is_first").drop("is_first")
         marked = attach_spans(docs, _deep_repeats(grouped, min_words, subtree_size).unionByName(later_copies), scratch)
 
-    cut_words = F.arrow_udf(_cut_words, "text string, n_words bigint", F.ArrowUDFType.SCALAR)
+    cut_words = F.arrow_udf(_cut_words, "text string, n_words bigint")
     return unpacked(
         marked.withColumn("cut", cut_words("row.text", "spans")),
         text=F.coalesce("cut.text", "row.text"),
@@ -123,7 +123,7 @@ def _dense_rank(places: pa.RecordBatch) -> np.ndarray:
     return rank
 
 
-def _cut_words(texts, spans):
+def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its spans of words, or null if it has none, and how many words it had."""
     remains, counts = [], []
     for text, bounds in zip(texts.cast(pa.binary()), span_bounds(spans)):
