@@ -68,12 +68,12 @@ class Regressor(Stage, Estimator):
         """The family's part of :meth:`Study.fit`."""
 
     @abstractmethod
-    def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
+    def predict_held_out(self, data: TrainingSet, settings: Settings, rows: DataFrame) -> DataFrame:
         """The family's part of :meth:`Study.held_out`."""
 
     def score_held_out(self, data: TrainingSet, settings: Settings, metrics: Sequence[str]) -> DataFrame:
         """The family's part of :meth:`Study.fold_metrics`."""
-        predicted = self.predict_held_out(data, settings)
+        predicted = self.predict_held_out(data, settings, data.rows)
         return metrics_by_setting(predicted, data.label, PREDICTIONS, len(settings), data.fold_count)
 
     def _fit(self, dataset: DataFrame) -> RegressionModel:
@@ -96,9 +96,13 @@ class Study(NamedTuple):
         model = self.regressor.fit_settings(self.data, self._resolve(grid))
         return model.configure(prediction_col=self.regressor.settings.prediction_col)
 
-    def held_out(self, grid: Grid = AS_CONFIGURED) -> DataFrame:
-        """The training rows with their ``fold``, and ``predictions`` by models fitted on the other folds."""
-        return self.regressor.predict_held_out(self._folded(), self._resolve(grid))
+    def held_out(self, grid: Grid = AS_CONFIGURED, rows: DataFrame | None = None) -> DataFrame:
+        """The training rows with their ``fold``, and ``predictions`` by models fitted on the other folds.
+
+        The same models can score other ``rows`` instead, which must have a ``fold``.
+        """
+        data = self._folded()
+        return self.regressor.predict_held_out(data, self._resolve(grid), data.rows if rows is None else rows)
 
     def fold_metrics(self, grid: Grid = AS_CONFIGURED, metrics: Sequence[str] = METRICS) -> DataFrame:
         """For each ``setting`` (its place in the grid) and ``fold``: the ``n`` held-out rows and their metrics."""

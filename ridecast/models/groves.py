@@ -1,0 +1,155 @@
+"""A batch of a forest's trees, and the random draws that define them.
+
+Bootstrap weights are hashes of tree and cell, and the features that a node tries are a hash of its path. Any task can
+therefore work on any part of any tree, and the forest does not depend on which one does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from ridecast.models import splitting
+from ridecast.operators.binning import Cells
+from ridecast.operators.blocks import Arrays
+from ridecast.operators.matrices import scramble
+
+# The site of a grove whose trees all start from the same cells, which therefore travel once.
+ALL_ROOTS = -1
+
+# Subtrees are grown together until they hold about this many cells, which is what the processor's cache takes.
+_BATCH_CELLS = 30_000
+_NEARLY_NORMAL_MEAN = 64
+_STOCKED_SUBSETS = 4096
+
+
+class Grove(NamedTuple):
+    """Trees that share a held-out fold and ``mtry``, down to the nodes that are small enough for one task.
+
+    These topmost nodes are held as in :class:`~ridecast.models.splitting.Trees`, with the ``tree`` and random ``key``
+    of each. A leaf among them is a *site*: its subtree is grown from its cells. A leaf that is large but cannot be
+    split has a ``value`` instead.
+    """
+
+    held_out: int
+    mtry: int
+    min_n: np.ndarray
+    served: np.ndarray
+    forest_size: int
+    label_unit: float
+    trees: int
+    feature: np.ndarray
+    rule: np.ndarray
+    left: np.ndarray
+    tree: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def planted(cls, keys: np.ndarray, **forest) -> Grove:
+        """A bare root for each key."""
+        roots = splitting.Trees.of_splits(len(keys), *np.empty((3, 0), np.int16))
+        nodes = {"tree": np.arange(len(keys)), "key": keys, "value": np.full(len(keys), np.nan)}
+        return cls(**forest, trees=len(keys), **roots._asdict(), **nodes)
+
+    def split(self, node: np.ndarray, feature: np.ndarray, rule: np.ndarray) -> Grove:
+        """Append two children for each of some leaves."""
+        children = len(self.left) + np.arange(2 * len(node), dtype=np.int32)
+        grown = self._replace(
+            feature=np.pad(self.feature, (0, len(children)), constant_values=-1),
+            rule=np.pad(self.rule, (0, len(children))),
+            left=np.append(self.left, children),
+            tree=np.append(self.tree, self.tree[node].repeat(2)),
+            key=np.append(self.key, splitting.child_keys(self.key[node])),
+            value=np.pad(self.value, (0, len(children)), constant_values=np.nan),
+        )
+        grown.feature[node], grown.rule[node], grown.left[node] = feature, rule, children[::2]
+        return grown
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """For each tree and cell, the lowest of the topmost nodes that the cell reaches."""
+        return splitting.Trees(self.feature, self.rule, self.left).leaves(codes, roots=self.trees)
+
+    def sites(self, codes: np.ndarray) -> np.ndarray:
+        """As :meth:`leaves`, but a single row of ``ALL_ROOTS`` if every root is a site."""
+        return np.full((1, len(codes)), ALL_ROOTS) if self.is_bare else self.leaves(codes)
+
+    @property
+    def is_bare(self) -> bool:
+        return len(self.left) == self.trees and bool(np.isnan(self.value).all())
+
+    def choice(self, features: int) -> splitting.FeatureChoice:
+        """The features that each node tries. Picking from a fixed stock of sets is cheaper than drawing."""
+        stock = np.random.default_rng(0).permuted(np.tile(np.arange(features), (_STOCKED_SUBSETS, 1)), axis=1)
+        return splitting.FeatureChoice(stock[:, : self.mtry].T.copy(), self.key)
+
+    def labels(self, cells: Cells) -> np.ndarray:
+        return np.round(cells.total / cells.n / self.label_unit) * self.label_unit
+
+    def bootstrap(self, trees: np.ndarray, cells: Cells) -> np.ndarray:
+        """How often each tree draws a row of each cell. Poisson weights are the bootstrap of a large table."""
+        names = np.column_stack([cells.codes, cells.fold]).astype(np.uint64)
+        keys = names @ scramble(np.arange(1, names.shape[1] + 1, dtype=np.uint64))
+        hashes = scramble(self.key[trees, None] + keys)
+        return _poisson(hashes.ravel(), np.tile(cells.n, len(trees))).reshape(hashes.shape)
+
+    def grow(self, site: int, cells: Cells) -> Iterator[Arrays]:
+        """The subtrees at a site, a few at a time, from all training cells that reach it."""
+        if site != ALL_ROOTS and not np.isnan(self.value[site]):
+            yield _flatten(np.ones(1), self.value[[site]], iter(()), self.min_n)
+            return
+        nodes, labels = np.arange(self.trees) if site == ALL_ROOTS else np.array([site]), self.labels(cells)
+        choice = self.choice(cells.codes.shape[1])
+        together = max(round(_BATCH_CELLS / -np.expm1(-cells.n).sum()), 1)
+        for batch in np.split(nodes, range(together, len(nodes), together)):
+            draws = self.bootstrap(self.tree[batch], cells)
+            draws[~draws.any(axis=1)] = cells.n
+            tree, cell = np.nonzero(draws)
+            roots = splitting.Level(np.bincount(tree), draws[tree, cell], draws[tree, cell] * labels[cell])
+            levels = splitting.grow(cells.codes, cell, roots, self.min_n.min(), choice=choice.of(batch))
+            yield _flatten(draws.sum(axis=1), draws @ labels, levels, self.min_n)
+
+    def vote(self, subtrees: Iterator[Arrays], codes: np.ndarray) -> np.ndarray:
+        """The share of some subtrees in the forest's prediction for each cell and ``min_n``."""
+        total = np.zeros((len(codes), len(self.min_n)))
+        for batch in subtrees:
+            trees = splitting.Trees(*(batch[name] for name in splitting.Trees._fields))
+            total += batch["value"].take(trees.leaves(codes, roots=batch["roots"]), axis=0).sum(axis=0, dtype=float)
+        return total / self.forest_size
+
+
+def _flatten(n: np.ndarray, total: np.ndarray, levels: Iterator[splitting.Splits], min_n: np.ndarray) -> Arrays:
+    """Lay trees out as arrays. Below a node too small for some of ``min_n``, that column repeats its mean."""
+    roots, offset = len(n), 0
+    values = [np.repeat((total / n)[:, None], len(min_n), axis=1)]
+    splits = [np.empty((3, 0), int)]
+    for level in levels:
+        splits.append(np.array([offset + level.node, level.feature, level.rule]))
+        divides = n[level.node, None, None] >= min_n
+        children = np.where(divides, (level.total / level.n)[:, :, None], values[-1][level.node, None])
+        values.append(children.reshape(-1, len(min_n)))
+        n, offset = level.n.ravel(), offset + len(n)
+    node, feature, rule = np.hstack(splits)
+    trees = splitting.Trees.of_splits(roots, node, feature, rule.astype(np.int16))
+    return {**trees._asdict(), "roots": np.array(roots), "value": np.vstack(values, dtype=np.float32)}
+
+
+def _poisson(hashes: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """A Poisson draw for each hash: by inversion, or for a large mean from a normal draw with a skew correction."""
+    uniform, draws = ((hashes >> 11) + 0.5) * 2.0**-53, np.zeros(len(means))
+    large = means >= _NEARLY_NORMAL_MEAN
+    normal = np.sqrt(-2 * np.log(uniform[large])) * np.cos(2 * np.pi * scramble(hashes[large]) * 2.0**-64)
+    draws[large] = np.maximum(np.round(means[large] + np.sqrt(means[large]) * normal + (normal**2 - 1) / 6), 0)
+
+    undecided = np.flatnonzero(~large)
+    chance, rest = np.exp(-means[undecided]), uniform[undecided]
+    for count in range(1, 4 * _NEARLY_NORMAL_MEAN):
+        beyond = np.flatnonzero(rest > chance)
+        if not len(beyond):
+            break
+        undecided, rest, chance = undecided[beyond], (rest - chance)[beyond], chance[beyond]
+        draws[undecided] = count
+        chance *= means[undecided] / count
+    return draws

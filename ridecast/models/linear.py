@@ -109,10 +109,10 @@ class LinearRegressor(Regressor):
         effects = nan_to_null(design.effects(coefficients))
         return LinearModel(data.recipe, effects=effects, inverse_link=self.inverse_link)
 
-    def predict_held_out(self, data: TrainingSet, settings: Settings) -> DataFrame:
+    def predict_held_out(self, data: TrainingSet, settings: Settings, rows: DataFrame) -> DataFrame:
         design, coefficients = self._coefficients(data, settings, by_fold=True)
         of_own_fold = _constant(nan_to_null(design.effects(coefficients)), 3)[F.col(FOLD)]
-        return _predict(data.rows, data.recipe, of_own_fold, len(settings), self.inverse_link)
+        return _predict(rows, data.recipe, of_own_fold, len(settings), self.inverse_link)
 
 
 class SquaredErrorRegressor(LinearRegressor):

@@ -1,0 +1,175 @@
+"""The residuals of boosting, and the histograms of them from which its splits are chosen.
+
+Several sequences of trees advance side by side. Nodes are numbered so that a split at depth d moves some cells of node
+k to node k + 2^d and leaves the rest where they are: ``moves[k + 2^d, sequence]`` is the side of a question that moves.
+A histogram holds the rows, and the residual sum, that answer yes to each question; its last column is all of them.
+
+:class:`ResidualBlock` holds the cells of one task, and :class:`ResidualTable` offers the same three steps on any number
+of blocks, with a Spark aggregation for each histogram.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ridecast.models.questions import EVERY_CELL, NO_CELL, Questions, members
+from ridecast.operators.binning import MAX_BINS, Cells
+from ridecast.operators.blocks import MAX_PARTITIONS, Arrays, map_blocks, pack, unpack
+from ridecast.operators.matrices import gather
+from ridecast.operators.reduction import reduce_batches
+from ridecast.sources.workspace import checkpoint
+
+_BUNDLE_BINS = 256
+
+# Stored residuals lag by up to this many trees, which every task applies again.
+_TREES_PER_CHECKPOINT = 5
+
+
+class Partition:
+    """Which node each cell is in, for one tree of each sequence; nodes are bit sets of cells."""
+
+    def __init__(self, sides: np.ndarray, cells: int, leaves: int, sequences: int):
+        self.sides, self.nodes = sides, 1
+        self.sets = np.empty((leaves, sequences, sides.shape[1]), sides.dtype)
+        self.sets[0] = sides[EVERY_CELL]
+        self.node_of_cell = np.zeros((sequences, cells), np.uint8)
+        self.moved = np.empty(0, bool)
+
+    def follow(self, moves: np.ndarray, nodes: int) -> Partition:
+        """Apply levels of moves until there are ``nodes`` nodes. ``moved`` marks the cells that the last one moved."""
+        while self.nodes < nodes:
+            new = slice(self.nodes, 2 * self.nodes)
+            staying, moving = self.sets[: self.nodes], self.sets[new]
+            self.sides.take(moves[new], axis=0, out=moving, mode="wrap")
+            moving &= staying
+            staying ^= moving
+            self.moved = members(np.bitwise_or.reduce(moving), self.node_of_cell.shape[1])
+            self.node_of_cell += self.moved.view(np.uint8) * np.uint8(self.nodes)
+            self.nodes *= 2
+        return self
+
+
+class ResidualBlock:
+    """Some cells, with their ``weights`` and ``residuals`` in every sequence. Its state is the mapping ``arrays``."""
+
+    def __init__(self, arrays: Arrays):
+        self.arrays = arrays
+        self._partition: Partition | None = None
+
+    @classmethod
+    def of(cls, cells: Cells, questions: Questions, weights: np.ndarray, residuals: np.ndarray) -> ResidualBlock:
+        features, bins = zip(*_bundle_features(cells.codes))
+        asked = [np.flatnonzero(np.isin(questions.feature, own)) for own in features]
+        examples = (cells.codes[np.unique(own, return_index=True)[1]] for own in bins)
+        answers = [questions.answers(codes)[own].T.astype(float) for codes, own in zip(examples, asked)]
+        answers[-1] = np.pad(answers[-1], ((0, 0), (0, 1)), constant_values=1)
+        layout = {
+            "sides": questions.sides(cells.codes),
+            "bins": np.array(bins),
+            "order": np.argsort(np.concatenate([*asked, [len(questions.feature)]])),
+            **{f"answers_{bundle}": table for bundle, table in enumerate(answers)},
+        }
+        return cls({**layout, "weights": weights, "residuals": residuals})
+
+    def roots(self) -> np.ndarray:
+        """The histogram of all cells in each sequence."""
+        sequences, cells = self.arrays["residuals"].shape
+        entries = np.arange(sequences * cells)
+        return self._histograms(sequences, entries // cells, entries, entries % cells)
+
+    def lighter_children(self, moves: np.ndarray, nodes: int) -> np.ndarray:
+        """The histogram of the cells that move in each split of the level of ``nodes`` nodes, by node and sequence."""
+        sequences, cells = self.arrays["residuals"].shape
+        partition = self._follow(moves, 2 * nodes)
+        is_split = moves[nodes : 2 * nodes].ravel() != NO_CELL
+        place = np.pad(is_split.cumsum() - 1, (len(is_split), 0))
+        entries = np.flatnonzero(partition.moved)
+        sequence = entries // cells
+        child = gather(place, gather(partition.node_of_cell, entries) * np.intp(sequences) + sequence)
+        return self._histograms(np.count_nonzero(is_split), child, entries, entries - sequence * cells)
+
+    def subtract(self, moves: np.ndarray, steps: np.ndarray) -> None:
+        """Take a finished tree, with the given values by node and sequence, off the residuals."""
+        leaves = self._follow(moves, len(moves)).node_of_cell
+        for residuals, weights, values, leaf in zip(self.arrays["residuals"], self.arrays["weights"], steps.T, leaves):
+            residuals -= weights * gather(values, leaf)
+        self._partition = None
+
+    def _follow(self, moves: np.ndarray, nodes: int) -> Partition:
+        if self._partition is None:
+            self._partition = Partition(self.arrays["sides"], self.arrays["residuals"].shape[1], *moves.shape)
+        return self._partition.follow(moves, nodes)
+
+    def _histograms(self, nodes: int, node: np.ndarray, entries: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        amounts, sums = [gather(self.arrays[name], entries) for name in ("weights", "residuals")], []
+        for bundle, bins in enumerate(self.arrays["bins"]):
+            answers = self.arrays[f"answers_{bundle}"]
+            key = gather(bins, cell)
+            key += node * len(answers)
+            table = np.concatenate([np.bincount(key, amount, nodes * len(answers)) for amount in amounts])
+            sums.append(table.reshape(2 * nodes, -1) @ answers)
+        return np.concatenate(sums, axis=1).take(self.arrays["order"], axis=1, mode="wrap").reshape(2, nodes, -1)
+
+
+class ResidualTable:
+    """Blocks of residuals as the rows of a reliable checkpoint."""
+
+    def __init__(self, blocks: DataFrame, count: int, prepare: Callable[[Cells], ResidualBlock]):
+        """``blocks`` has ``count`` rows ``(number, block)`` of packed cells."""
+        self._partitions = min(count, MAX_PARTITIONS)
+        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
+        self._blocks = blocks.repartitionById(self._partitions, "number").select("block")
+        self._rewrite(lambda packed: prepare(Cells(**unpack(packed))))
+
+    def roots(self) -> np.ndarray:
+        return self._sum(ResidualBlock.roots)
+
+    def lighter_children(self, moves: np.ndarray, nodes: int) -> np.ndarray:
+        return self._sum(lambda block: block.lighter_children(moves, nodes))
+
+    def subtract(self, moves: np.ndarray, steps: np.ndarray) -> None:
+        self._pending.append((moves, steps))
+        if len(self._pending) == _TREES_PER_CHECKPOINT:
+            self._rewrite(self._loader())
+            self._pending = []
+
+    def _loader(self) -> Callable[[bytes], ResidualBlock]:
+        pending = list(self._pending)
+
+        def load(packed: bytes) -> ResidualBlock:
+            block = ResidualBlock(unpack(packed))
+            for tree in pending:
+                block.subtract(*tree)
+            return block
+
+        return load
+
+    def _rewrite(self, load: Callable[[bytes], ResidualBlock]) -> None:
+        self._blocks = checkpoint(map_blocks(self._blocks, lambda block: (pack(load(block).arrays),), "block binary"))
+
+    def _sum(self, histograms: Callable[[ResidualBlock], np.ndarray]) -> np.ndarray:
+        load = self._loader()
+
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(histograms(load(packed.as_py())) for packed in batch["block"])
+
+        return reduce_batches(self._blocks, summarize, partitions=self._partitions)
+
+
+def _bundle_features(codes: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Groups of features with few joint values, which cost one pass together, and each cell's joint bin in them.
+
+    From the widest down, a feature joins the bundle that it enlarges least, or starts one if none has room.
+    """
+    bundles: list[tuple[list[int], np.ndarray]] = []
+    for feature in np.argsort(-codes.max(axis=0), kind="stable"):
+        options = [*bundles, ([], np.zeros(len(codes), int))]
+        joint = [np.unique(bins * MAX_BINS + codes[:, feature], return_inverse=True)[1] for _, bins in options]
+        fitting = [at for at, bins in enumerate(joint) if bins.max() < _BUNDLE_BINS] or [len(bundles)]
+        best = min(fitting, key=lambda at: (joint[at].max() + 1) / (options[at][1].max() + 1))
+        bundles[best : best + 1] = [([*options[best][0], feature], joint[best])]
+    return bundles

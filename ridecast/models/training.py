@@ -2,15 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ridecast.operators.binning import CELL, Binning, merge_folds
+from ridecast.operators.binning import Binning, merge_folds, repeatable_sum
 from ridecast.operators.folds import FOLD, Folds, with_fold
 from ridecast.operators.moments import Moments, fold_moments
-from ridecast.operators.ordering import Numbered, number_rows
 from ridecast.operators.recipe import Recipe
+from ridecast.session import spread
+from ridecast.sources.workspace import checkpoint
+
+# The fold that a model fitted on all rows holds out.
+NO_FOLD = -1
+
+
+class Labels(NamedTuple):
+    """The count, sum and sum of squares of some labels."""
+
+    n: int
+    total: float
+    squares: float
+
+    def exact_unit(self, copies: int = 1) -> float:
+        """A power of two so coarse that sums of its multiples, over this many copies of the labels, are exact.
+
+        It never exceeds a ten-millionth of a typical label. Sums over billions of rows are then rounded as usual.
+        """
+        typical = math.frexp(math.sqrt(self.squares / self.n))[1]
+        return 2.0 ** (typical - max(51 - (self.n * copies).bit_length(), 25))
+
+
+class StoredCells(NamedTuple):
+    """A checkpoint of ``total`` cells with ``width`` bin codes each, and the labels of every fold that has any."""
+
+    rows: DataFrame
+    total: int
+    width: int
+    by_fold: bool
+    folds: dict[int, Labels]
+
+    @classmethod
+    def of(cls, cells: DataFrame, width: int, by_fold: bool) -> StoredCells:
+        rows = checkpoint(cells)
+        sums = F.count("*"), F.sum("n"), repeatable_sum(F.col("total")), repeatable_sum(F.col("squares"))
+        found = sorted(rows.groupBy(FOLD).agg(*sums).collect())
+        require_rows(len(found) > by_fold)
+        folds = {fold: Labels(*labels) for fold, _, *labels in found}
+        return cls(spread(rows), sum(row[1] for row in found), width, by_fold, folds)
+
+    def held_out_folds(self) -> list[int]:
+        """What each of the models to be fitted leaves out."""
+        return list(self.folds) if self.by_fold else [NO_FOLD]
+
+    def outside(self, held_out: int) -> Labels:
+        return Labels(*map(sum, zip(*(labels for fold, labels in self.folds.items() if fold != held_out))))
 
 
 class TrainingSet:
@@ -27,7 +76,7 @@ class TrainingSet:
         self.fold_count = folds.count if folds else 1
         self._given = recipe
         self._binnings: dict[int, Binning] = {}
-        self._cells: dict[tuple[int, bool], Numbered] = {}
+        self._cells: dict[tuple[int, bool], StoredCells] = {}
 
     @cached_property
     def recipe(self) -> Recipe:
@@ -49,15 +98,14 @@ class TrainingSet:
             self._binnings[max_bins] = Binning.learn(self.rows, self.trained_recipe, max_bins)
         return self._binnings[max_bins]
 
-    def cells(self, max_bins: int, by_fold: bool) -> Numbered:
-        """The cells of :meth:`binning`, sorted and stored. Unless ``by_fold``, all are in fold 0."""
+    def cells(self, max_bins: int, by_fold: bool) -> StoredCells:
+        """The cells of :meth:`binning`, stored. Unless ``by_fold``, all are in fold 0."""
         if (max_bins, by_fold) not in self._cells:
             if (max_bins, True) in self._cells:
                 cells = merge_folds(self._cells[max_bins, True].rows)
             else:
                 cells = self.binning(max_bins).cells(self.rows if by_fold else with_fold(self.rows, None), self.label)
-            self._cells[max_bins, by_fold] = number_rows(cells, [CELL, FOLD])
-        require_rows(self._cells[max_bins, by_fold].total)
+            self._cells[max_bins, by_fold] = StoredCells.of(cells, len(self._given), by_fold)
         return self._cells[max_bins, by_fold]
 
 

@@ -7,42 +7,25 @@ of bins, however many rows there are and however often one of them repeats.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions import sql
 from ridecast.operators.folds import FOLD
-from ridecast.operators.matrices import map_matrix
+from ridecast.operators.matrices import lists_to_matrix
 from ridecast.operators.ordering import cumulative_counts
 from ridecast.operators.recipe import Recipe
 
+# A cell is named by the array of its bin codes.
 CELL = "_cell"
 MAX_BINS = 2**15
 
-# A cell is named by its bin codes as big-endian bytes, so that names sort in the order of the codes.
-_CODE_BYTES = np.dtype(">u2")
-
-
-def encode_cells(codes: np.ndarray) -> pa.Array:
-    """The name of the cell of each row of bin codes."""
-    data = pa.py_buffer(codes.astype(_CODE_BYTES).tobytes())
-    fixed = pa.binary(codes.shape[1] * _CODE_BYTES.itemsize)
-    return pa.Array.from_buffers(fixed, len(codes), [None, data]).cast(pa.binary())
-
-
-def decode_cells(names: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The bin codes of a non-empty column of cell names."""
-    return np.frombuffer(b"".join(names.to_pylist()), _CODE_BYTES).reshape(len(names), -1).astype(np.int16)
-
-
-def sortable(codes: np.ndarray) -> np.ndarray:
-    """Cell names as NumPy strings, which compare as the names do in Spark."""
-    return np.ascontiguousarray(codes, _CODE_BYTES).view(f"S{codes.shape[1] * _CODE_BYTES.itemsize}").ravel()
-
 
 class Cells(NamedTuple):
     """Cells inside a task: their bin codes and fold, and the count, sum and sum of squares of their labels."""
@@ -54,11 +37,14 @@ class Cells(NamedTuple):
     squares: np.ndarray
 
     @classmethod
-    def from_arrow(cls, table: pa.Table) -> Cells:
-        """From rows of :meth:`Binning.cells`, sorted so that the order of their arrival cannot affect a model."""
-        table = table.sort_by([(CELL, "ascending"), (FOLD, "ascending")])
+    def from_arrow(cls, table: pa.Table | pa.RecordBatch) -> Cells:
+        """From one or more rows of :meth:`Binning.cells`."""
         sums = (table[name].to_numpy().astype(float) for name in ("n", "total", "squares"))
-        return cls(decode_cells(table[CELL]), table[FOLD].to_numpy(), *sums)
+        return cls(lists_to_matrix(table[CELL], -1), table[FOLD].to_numpy(), *sums)
+
+    def ordered(self) -> Cells:
+        """Sorted, so that the order of their arrival cannot affect a model."""
+        return self.where(np.lexsort((self.fold, *self.codes.T[::-1])))
 
     def where(self, kept: np.ndarray) -> Cells:
         return Cells(*(column[kept] for column in self))
@@ -74,8 +60,7 @@ class Binning(NamedTuple):
     def learn(cls, rows: DataFrame, recipe: Recipe, max_bins: int) -> Binning:
         """Cut each number at every value or, if it has too many, at its exact quantiles.
 
-        The cuts depend neither on labels nor on partitioning. Categories come first in the resulting recipe,
-        so that cells sort by category before they sort by number.
+        The cuts depend neither on labels nor on partitioning. Categories come first in the resulting recipe.
         """
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}")
@@ -108,25 +93,35 @@ class Binning(NamedTuple):
         ]
         return np.column_stack(columns).astype(np.int16)
 
-    def cell(self) -> Column:
-        """The name of a row's cell; null if a predictor is invalid or a level untrained."""
-        return map_matrix(self.bin, self.recipe.checked_codes, "binary", encode_cells)
-
-    def cells(self, rows: DataFrame, label: str) -> DataFrame:
-        """Aggregate valid rows, which have a fold, to ``(_cell, fold, n, total, squares)``."""
+    def with_cell(self, df: DataFrame) -> DataFrame:
+        """Add each row's cell, without leaving the JVM; it is null if a predictor is invalid or a level untrained."""
+        coded = list(zip(self.recipe, self.recipe.code_cols))
+        cuts = {code: self.cuts[predictor.name] for predictor, code in coded if self.cuts.get(predictor.name)}
+        staged = self.recipe.with_codes(df)
+        if cuts:
+            # A bucket includes its lower end, but a bin its upper one.
+            splits = [[-np.inf, *np.nextafter(ends, np.inf).tolist(), np.inf] for ends in cuts.values()]
+            outputs = [f"{code}_bin" for code in cuts]
+            staged = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=outputs).transform(staged)
+        bins = (f"{code}_bin" if code in cuts else code if predictor.nominal else "0" for predictor, code in coded)
+        cell = f"IF({self.recipe.valid}, {sql.array(f'smallint({code})' for code in bins)}, NULL)"
+        return staged.selectExpr(*map(sql.quote, df.columns), f"{cell} AS {CELL}")
+
+    def cells(self, rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
+        """Aggregate valid rows, which have a fold, to ``(_cell, fold, keys..., n, total, squares)``."""
         y = F.col(label).cast("double")
-        return rows.groupBy(self.cell().alias(CELL), FOLD).agg(
-            F.count("*").alias("n"), _repeatable_sum(y).alias("total"), _repeatable_sum(y * y).alias("squares")
+        return self.with_cell(rows).groupBy(CELL, FOLD, *keys).agg(
+            F.count("*").alias("n"), repeatable_sum(y).alias("total"), repeatable_sum(y * y).alias("squares")
         )
 
 
 def merge_folds(cells: DataFrame) -> DataFrame:
     """The cells that :meth:`Binning.cells` would have given had all rows been in fold 0."""
-    sums = (_repeatable_sum(F.col(name)).alias(name) for name in ("total", "squares"))
+    sums = (repeatable_sum(F.col(name)).alias(name) for name in ("total", "squares"))
     return cells.groupBy(CELL, F.lit(0).alias(FOLD)).agg(F.sum("n").alias("n"), *sums)
 
 
-def _repeatable_sum(value: Column) -> Column:
+def repeatable_sum(value: Column) -> Column:
     """A sum that does not depend on the order of the rows; its last bit would decide between tied splits.
 
     Each half of a double's digits leaves room for millions of similar values to be added without rounding.

@@ -51,15 +51,25 @@ def deal_tasks(blocks: DataFrame, number_col: str, count: int, tasks: int) -> Da
     return dealt.withColumn("task", F.explode(F.sequence("task", F.lit(tasks - 1), F.lit(copies))))
 
 
+def recycle_memory() -> None:
+    """Call at the start of a task that makes many large NumPy temporaries."""
+    np.empty(_LARGEST_TEMPORARY_BYTES, np.uint8)
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as Python values, one at a time."""
+    recycle_memory()
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def map_blocks(blocks: DataFrame, work: Callable[..., tuple], schema: str) -> DataFrame:
     """Call ``work`` with the columns of each row as keyword arguments; it returns one row of ``schema``."""
     result_type = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        np.empty(_LARGEST_TEMPORARY_BYTES, np.uint8)
-        for batch in batches:
-            for index in range(batch.num_rows):
-                (row,) = batch.slice(index, 1).to_pylist()
-                yield pa.record_batch([[value] for value in work(**row)], result_type)
+        for row in each_row(batches):
+            yield pa.record_batch([[value] for value in work(**row)], result_type)
 
     return blocks.mapInArrow(run, schema)

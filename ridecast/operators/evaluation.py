@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.metrics import error_metrics
@@ -19,15 +19,19 @@ FOLD_METRICS_SCHEMA = "setting int, fold int, n bigint, rmse double, mae double,
 MAX_EXPLODED_SETTINGS = 8
 
 
+def required(predictions: Column) -> Column:
+    """Held-out predictions that fail the job where they are missing, since leaving a row out would flatter a model."""
+    return F.coalesce(predictions, F.raise_error("a held-out row got no prediction"))
+
+
 def metrics_by_setting(df: DataFrame, label: str, predictions: str, settings: int, folds: int) -> DataFrame:
     """The fold metrics of every ``setting``, which is a place in the array of predictions."""
-    rows = df.select(FOLD, F.col(label).cast("double").alias("y"), predictions)
+    rows = df.select(FOLD, F.col(label).cast("double").alias("y"), required(F.col(predictions)).alias(predictions))
     if settings <= MAX_EXPLODED_SETTINGS:
-        pairs = rows.select(FOLD, "y", F.posexplode_outer(predictions).alias("setting", "p")).dropna(subset=["p"])
+        pairs = rows.select(FOLD, "y", F.posexplode_outer(predictions).alias("setting", "p"))
         return pairs.groupBy("setting", FOLD).agg(*error_metrics("y", "p"))
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        batch = batch.drop_null()
         fold_of_row = batch[FOLD].to_numpy()
         y = batch["y"].to_numpy()
         p = lists_to_matrix(batch[predictions], settings)

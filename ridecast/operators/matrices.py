@@ -30,17 +30,14 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def map_matrix(
-    function: Callable[[np.ndarray], np.ndarray],
-    expressions: Sequence[str],
-    data_type: str = "array<double>",
-    to_column: Callable[[np.ndarray], pa.Array] = matrix_to_lists,
+    function: Callable[[np.ndarray], np.ndarray], expressions: Sequence[str], data_type: str = "array<double>"
 ) -> Column:
     """A column computed batch-wise from the matrix of some numeric SQL expressions; null where any is null."""
 
     def apply(rows: pa.Array) -> pa.Array:
         matrix = to_matrix(pa.RecordBatch.from_struct_array(rows))
         complete = ~np.isnan(matrix).any(axis=1)
-        results = to_column(function(matrix[complete]))
+        results = matrix_to_lists(function(matrix[complete]))
         return results.take(pa.array(complete.cumsum() - 1, mask=~complete))
 
     fields = ", ".join(f"{expression} AS x{index}" for index, expression in enumerate(expressions))
@@ -55,3 +52,10 @@ def nan_to_null(values: np.ndarray) -> list:
 def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """``values.flat[indices]`` for indices known to be in range; without the check it is about twice as fast."""
     return values.take(indices, mode="wrap")
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A bijection of 64-bit values in which every input bit affects every output bit (the SplitMix64 finaliser)."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)

@@ -19,7 +19,7 @@ from ridecast.models.poisson import Poisson
 from ridecast.models.tree import RegressionTree
 from ridecast.operators.folds import Folds
 from ridecast.operators.recipe import Recipe
-from ridecast.plans.recipes import DAILY, HOURLY, HOURLY_TREND, LOG_COUNT, TREES_YEAR, TWO_WAY
+from ridecast.plans.recipes import DAILY, HOURLY, HOURLY_TREND, LOG_COUNT, TREES, TREES_YEAR, TWO_WAY
 from ridecast.tuning.grids import even_levels, integer_levels, log_levels, regular_grid
 from ridecast.tuning.leaderboard import Family
 
@@ -47,10 +47,6 @@ LEARNING_RATES = log_levels(1e-10, 0.1, 5)
 HIDDEN_UNITS = integer_levels(1, 10, 5)
 WEIGHT_DECAYS = log_levels(1e-10, 1, 5)
 
-# Forests that are tuned draw bootstrap samples of a quarter of the rows. Every row still reaches over a hundred
-# trees; the search is about six times cheaper, and its best held-out RMSE about half a percent higher.
-SEARCH_SAMPLE_FRACTION = 0.25
-
 
 class CountModel(NamedTuple):
     """A regressor, and how its prediction becomes a number of rentals."""
@@ -64,6 +60,11 @@ def main_model() -> LeastSquares:
     return LeastSquares(HOURLY_TREND, label_col=LOG_COUNT)
 
 
+def main_forest() -> RandomForest:
+    """The forest that is used where there is no time to tune one."""
+    return RandomForest(TREES_YEAR, label_col=LOG_COUNT, trees=500, mtry=5, min_n=11)
+
+
 def linear_models() -> dict[str, CountModel]:
     """The linear models that need no tuning. The first three are baselines that do not know the hour."""
     return {
@@ -91,7 +92,7 @@ def trees(recipe: Recipe) -> Family:
 
 
 def forests(recipe: Recipe, size: int) -> Family:
-    forest = RandomForest(recipe, label_col=LOG_COUNT, trees=size, sample_fraction=SEARCH_SAMPLE_FRACTION)
+    forest = RandomForest(recipe, label_col=LOG_COUNT, trees=size)
     return Family("forest", forest, regular_grid(mtry=COLUMNS_TRIED, min_n=NODE_SIZES))
 
 
@@ -105,8 +106,20 @@ def networks(iterations: int) -> Family:
     return Family("network", NeuralNetwork(TWO_WAY, label_col=LOG_COUNT, iterations=iterations), grid)
 
 
-def bayesian_trees(chains: int = 1) -> Family:
-    return Family("bart", BayesianTrees(TREES_YEAR, label_col=LOG_COUNT, trees=1000, chains=chains))
+def bayesian_trees() -> Family:
+    return Family("bart", BayesianTrees(TREES_YEAR, label_col=LOG_COUNT, trees=1000))
+
+
+def searches() -> dict[str, tuple[Family, Folds]]:
+    """The grid and the folds of each tuned forecast, by the name of its family."""
+    listed = [
+        (elastic_nets(), TEN_FOLDS),
+        (trees(TREES), FIVE_FOLDS),
+        (forests(TREES, 1000), FIVE_FOLDS),
+        (boosted_trees(), TEN_FOLDS),
+        (networks(100), TEN_FOLDS),
+    ]
+    return {family.name: (family, folds) for family, folds in listed}
 
 
 def stack_families() -> list[Family]:

@@ -17,19 +17,13 @@ from ridecast.models.base import Regressor
 from ridecast.models.grouped import GroupedElasticNet
 from ridecast.models.linear import ElasticNet
 from ridecast.plans import families
-from ridecast.plans.output import as_forecast, deliver, one_row_per_setting
-from ridecast.plans.recipes import COMPONENT_OFFSET, HOURLY, LOG_COUNT, read_history
+from ridecast.plans.output import IN_ORDER, as_forecast, deliver, one_row_per_setting
+from ridecast.plans.recipes import COMPONENT_OFFSET, HOURLY, LOG_COUNT, TOTAL_CORRECTION, read_history
 from ridecast.plans.tables import COMPONENTS, RENTAL_HOURS, SCORING_HOURS
 from ridecast.registry import job
 from ridecast.sources.tables import write_table
 from ridecast.sources.workspace import job_folder
 
-# Delivered totals exceed the sum of their components by this much, so that they are never zero.
-TOTAL_CORRECTION = 0.0002
-
-# Sampler chains of a delivered forecast; cross-validation makes do with one per fold.
-FINAL_CHAINS = 4
-
 
 @job
 def forecast_ols_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,10 +83,10 @@ def forecast_per_area(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def forecast_bart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The posterior mean of 1,000 Bayesian additive regression trees on calendar, year and weather."""
-    model = families.bayesian_trees(FINAL_CHAINS).regressor.fit(read_history(spark, data_dir))
+    model = families.bayesian_trees().regressor.fit(read_history(spark, data_dir))
     scored = model.transform(SCORING_HOURS.read(spark, data_dir))
     folder = job_folder(spark, "forecast_bart", output_dir)
-    return deliver(write_table(as_forecast(scored), posixpath.join(folder, "rows")), folder)
+    return deliver(write_table(as_forecast(scored), posixpath.join(folder, "rows")), folder, IN_ORDER)
 
 
 @job
@@ -105,9 +99,9 @@ def forecast_ols_components(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def forecast_bart_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Casual and registered rentals, each by Bayesian additive regression trees, and their sum."""
-    forecast = _sum_of_components(spark, data_dir, families.bayesian_trees(FINAL_CHAINS).regressor)
+    forecast = _sum_of_components(spark, data_dir, families.bayesian_trees().regressor)
     folder = job_folder(spark, "forecast_bart_components", output_dir)
-    return deliver(write_table(forecast, posixpath.join(folder, "rows")), folder)
+    return deliver(write_table(forecast, posixpath.join(folder, "rows")), folder, IN_ORDER)
 
 
 def _linear_forecast(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:

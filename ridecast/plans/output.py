@@ -15,6 +15,9 @@ from ridecast.sources.csv import write_csv
 
 FORECAST_FOLDER = "forecast"
 
+# The order in which the hours to forecast were delivered.
+IN_ORDER = ("row_id",)
+
 
 def as_forecast(
     scored: DataFrame, keys: Sequence[str | Column] = ("row_id",), count: Column | None = None
@@ -31,11 +34,18 @@ def one_row_per_setting(scored: DataFrame, settings: Sequence[Mapping[str, Any]]
     return scored.select("*", F.inline_outer(F.array(*described))).drop(PREDICTIONS)
 
 
-def deliver(forecast: DataFrame, folder: str, extra: Sequence[str] = (), split_by: Sequence[str] = ()) -> DataFrame:
+def deliver(
+    forecast: DataFrame,
+    folder: str,
+    order_by: Sequence[str] = (),
+    extra: Sequence[str] = (),
+    split_by: Sequence[str] = (),
+) -> DataFrame:
     """Write ``datetime,count``, after any ``extra`` columns, as the CSV folder ``<folder>/forecast``.
 
-    Earlier output is replaced. With ``split_by``, each value of those columns gets a subfolder.
+    Earlier output is replaced. With ``order_by``, the lines follow those columns through the files in the order of
+    their names. With ``split_by``, each value of those columns gets a subfolder.
     """
-    columns = forecast.select(*split_by, *extra, "datetime", "count")
-    write_csv(columns, posixpath.join(folder, FORECAST_FOLDER), split_by)
+    ordered = forecast.orderBy(*split_by, *order_by) if order_by else forecast
+    write_csv(ordered.select(*split_by, *extra, "datetime", "count"), posixpath.join(folder, FORECAST_FOLDER), split_by)
     return forecast

@@ -49,6 +49,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # A thread that found the setting already changed leaves it to the one that changed it.
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def dropping_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Free the shuffle files of an action as soon as it ends, because a stored result takes their place."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job writes: its own subfolder of ``output_dir``, or else a new folder under the shared root.
 
@@ -64,6 +82,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Store one bit as a file of one byte or none, so that an interrupted write reads as lowered."""
     file_system, location = _locate(spark, path)
