@@ -31,8 +31,3 @@ def whole_seconds(column: str) -> Column:
 def is_full_hour(column: str) -> Column:
     """True where minutes, seconds and their fractions are all zero."""
     return F.expr(sql.epoch_seconds(sql.quote(column))) % 3600 == 0
-
-
-def month_number(column: str) -> Column:
-    """Year and month as one sortable integer, such as 202403."""
-    return F.year(column) * 100 + F.month(column)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridecast.functions.calendar import month_number
 from ridecast.operators import records
 from ridecast.plans.tables import (
     RENTAL_HOURS,
@@ -56,14 +55,14 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_resent_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Upsert the deliveries into a table by month, in which a re-sent station hour replaces its earlier version.
+    """Upsert the deliveries into a table in which a re-sent station hour replaces its earlier version.
 
     The deliveries are taken in ``batches`` ranges of ``row_id``. The highest ``row_id`` wins, so a batch may be
     replayed after a stop.
     """
     deliveries = RENTAL_HOURS.read(spark, data_dir).dropna(subset=["datetime"])
     folder = job_folder(spark, "merge_resent_hours", output_dir)
-    table = KeyedTable(spark, folder, deliveries.schema, STATION_HOUR, "row_id", month_number("datetime"))
+    table = KeyedTable(spark, folder, deliveries.schema, STATION_HOUR, "row_id")
     first, last = deliveries.agg(F.min("row_id"), F.max("row_id")).first()
     if first is not None:
         size = (last - first) // batches + 1

@@ -1,18 +1,18 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into a Parquet table, at the cost of the changes rather than of the table."""
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ridecast.sources import workspace
 from ridecast.sources.tables import read_or_empty
 
-PERIOD = "period"
+_SETTLED = "settled"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -25,59 +25,47 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 
 
 class KeyedTable:
-    """A Parquet table, at ``<folder>/current``, that holds the highest version of each key.
+    """A table below ``folder`` that yields the highest version of each key.
 
-    ``period`` is an integer derived from the key, such as its month. An upsert rewrites only the periods
-    it touches. It stages them first, because replacing a partition is not atomic: if a run stops midway,
-    the next call finishes from the staged copy. Upserts may be repeated and reordered, but not concurrent.
+    An upsert only appends its changes, and a read resolves them against the settled rows. Once the changes outweigh
+    the settled rows the two are compacted, so all compactions together write a small multiple of what was upserted.
+
+    There are two generations of the table. A compaction fills the idle one and then flips a flag, so a stop at any
+    moment leaves a whole one in use. Upserts may be repeated and reordered, but not concurrent.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], version: str, period: Column
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], version: str):
         self.spark = spark
+        self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self.version = version
-        self.period = period
-        self.path = posixpath.join(folder, "current")
-        self._staging = posixpath.join(folder, "staging")
-        self._unpublished = posixpath.join(folder, "unpublished")
+        self._flag = posixpath.join(folder, "generation")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        self._recover()
-        return self._scan(self.path).drop(PERIOD)
+        """The current rows. Filters on keys reach the files."""
+        settled, changes = (read_or_empty(self.spark, self._part(flag), self.schema) for flag in (True, False))
+        if not workspace.exists(self.spark, self._part(settled=False)):
+            return settled
+        return latest_per_key(settled.unionByName(changes), self.keys, self.version)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Add new keys, and replace rows for which ``changes`` holds a higher version. It is read twice."""
-        self._recover()
-        changes = changes.withColumn(PERIOD, self.period)
-        if not workspace.exists(self.spark, self.path):
-            self._write(self._latest(changes), self.path, "dynamic")
-            return
-        touched = [row[PERIOD] for row in changes.select(PERIOD).distinct().collect()]
-        stored = self._scan(self.path).where(F.col(PERIOD).isin(touched))
-        self._write(self._latest(changes.unionByName(stored)), self._staging, "static")
-        workspace.set_flag(self.spark, self._unpublished, True)
-        self._publish()
-
-    def _recover(self) -> None:
-        if workspace.flag_is_raised(self.spark, self._unpublished):
-            self._publish()
-
-    def _publish(self) -> None:
-        self._write(self._scan(self._staging), self.path, "dynamic")
-        workspace.set_flag(self.spark, self._unpublished, False)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        # Ranges give each period few files, yet split a period that is too large for one task.
-        return latest_per_key(rows, self.keys, self.version).repartitionByRange(PERIOD, *self.keys)
-
-    def _scan(self, path: str) -> DataFrame:
-        return read_or_empty(self.spark, path, StructType([*self.schema, StructField(PERIOD, IntegerType())]))
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PERIOD).parquet(path)
+        """Add new keys, and replace rows for which ``changes`` holds a higher version."""
+        changes.select(*self.schema.names).write.mode("append").parquet(self._part(settled=False))
+        settled, pending = (workspace.size_of(self.spark, self._part(flag)) for flag in (True, False))
+        if pending > settled:
+            self.compact()
+
+    def compact(self) -> None:
+        """Settle all changes, so that reads need no shuffle and open few files."""
+        idle = not workspace.flag_is_raised(self.spark, self._flag)
+        writer = self.read().withColumn(_SETTLED, F.lit(True)).write.partitionBy(_SETTLED)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._generation(idle))
+        workspace.set_flag(self.spark, self._flag, idle)
+
+    def _generation(self, second: bool) -> str:
+        return posixpath.join(self.folder, f"generation-{int(second)}")
+
+    def _part(self, settled: bool) -> str:
+        in_use = self._generation(workspace.flag_is_raised(self.spark, self._flag))
+        return posixpath.join(in_use, f"{_SETTLED}={str(settled).lower()}")

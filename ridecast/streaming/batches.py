@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,9 +30,16 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return a scan of them."""
-        return write_table(rows, posixpath.join(self.path, f"{BATCH}={batch_id}"))
+        return write_table(rows, self._partition(batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one."""
-        rows = read_or_empty(self.spark, self.path, StructType([*self.schema, StructField(BATCH, LongType())]))
-        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        return read_or_empty(self.spark, self.path, schema).drop(BATCH)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the others."""
+        return read_or_empty(self.spark, self._partition(batch_id), self.schema)
+
+    def _partition(self, batch_id: int) -> str:
+        return posixpath.join(self.path, f"{BATCH}={batch_id}")

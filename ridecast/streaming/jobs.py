@@ -11,7 +11,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.calendar import month_number
 from ridecast.models.linear import ElasticNet
 from ridecast.plans.deliveries import saved_main_model
 from ridecast.plans.families import RIDGE
@@ -28,7 +27,7 @@ from ridecast.plans.tables import (
 from ridecast.registry import job
 from ridecast.sources.csv import CSV_OPTIONS, read_csv
 from ridecast.sources.keyed_table import KeyedTable
-from ridecast.sources.workspace import cached, job_folder
+from ridecast.sources.workspace import job_folder
 from ridecast.streaming.batches import catch_up
 from ridecast.streaming.ingest import ingest_lines
 from ridecast.streaming.monitoring import follow_errors
@@ -67,7 +66,7 @@ def stream_latest_forecasts(
     hours = SCORING_HOURS.stream(spark, data_dir, files_per_batch).dropna(subset=["datetime"])
     scored = saved_main_model(spark, data_dir, folder).transform(hours)
     forecast = scored.select(*STATION_HOUR, "row_id", F.exp("prediction").alias("count"))
-    table = KeyedTable(spark, folder, forecast.schema, STATION_HOUR, "row_id", month_number("datetime"))
+    table = KeyedTable(spark, folder, forecast.schema, STATION_HOUR, "row_id")
     catch_up(forecast.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)), folder)
     return table.read()
 
@@ -88,7 +87,7 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep daily rental totals per service area, corrected by late rows.
 
-    The state has one entry per area and day. A batch rewrites only the months whose totals it changed.
+    The state has one entry per area and day. A batch writes only the totals that it changed.
     """
     folder = job_folder(spark, "stream_daily_demand", output_dir)
     totals = (
@@ -103,13 +102,8 @@ def stream_daily_demand(
         )
     )
     # A day's row count only grows, so it serves as the version of its totals.
-    table = KeyedTable(spark, folder, totals.schema, ["area_id", "rental_date"], "n", month_number("rental_date"))
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed)
-
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(store), folder)
+    table = KeyedTable(spark, folder, totals.schema, ["area_id", "rental_date"], "n")
+    catch_up(totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed)), folder)
     return table.read()
 
 

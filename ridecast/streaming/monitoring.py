@@ -7,33 +7,39 @@ import posixpath
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.ensemble.candidates import CANDIDATE_ID, PREDICTION, ROW_ID, pair_with_labels
+from ridecast.ensemble.candidates import CANDIDATE_ID, PREDICTION, ROW_ID
+from ridecast.functions.targets import is_finite
 from ridecast.sources.tables import read_or_empty, write_table
+from ridecast.sources.workspace import cached, setting
 from ridecast.streaming.batches import BatchTable, catch_up
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PRODUCTS = ("yy", "yp", "pp")
+
 
 def follow_errors(log: DataFrame, labelled: DataFrame, label: str, folder: str) -> DataFrame:
     """After each batch of the log, replace ``<folder>/metrics`` by each candidate's errors so far.
 
-    A copy may come any time later, so no watermark could bound a deduplication state. The pairs seen are kept
-    in a table instead, of which a batch reads only the range of row ids that it spans.
+    A copy may come any time later, so the keys seen stay in Spark's state, on disk, where a batch looks up only its
+    own. It then reads the labels of the row ids that it spans, and adds its sums to those of the batch before.
     """
     spark = log.sparkSession
     path = posixpath.join(folder, "metrics")
     labels = labelled.select(ROW_ID, F.col(label).cast("double").alias("y"))
-    shape = pair_with_labels(log, labels)
-    pairs = BatchTable(spark, posixpath.join(folder, "pairs"), shape.schema)
-    sums = BatchTable(spark, posixpath.join(folder, "sums"), _batch_sums(shape).schema)
+    fresh = log.where(is_finite(PREDICTION)).dropDuplicates([CANDIDATE_ID, ROW_ID])
+    totals = BatchTable(spark, posixpath.join(folder, "totals"), _batch_sums(fresh.join(labels, ROW_ID)).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        in_range = F.col(ROW_ID).between(*batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first())
-        seen = pairs.read(before=batch_id).where(in_range)
-        fresh = pair_with_labels(batch, labels.where(in_range)).join(seen, [CANDIDATE_ID, ROW_ID], "left_anti")
-        sums.write(_batch_sums(pairs.write(fresh, batch_id)), batch_id)
-        write_table(_metrics(sums.read()), path)
+        with cached(batch):
+            in_range = F.col(ROW_ID).between(*batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first())
+            sums = _batch_sums(batch.join(labels.where(in_range), ROW_ID))
+            so_far = totals.write(_merged(sums.unionByName(totals.read_batch(batch_id - 1))), batch_id)
+        write_table(_metrics(so_far), path)
 
-    catch_up(log.writeStream.foreachBatch(update), folder)
-    return read_or_empty(spark, path, _metrics(sums.read()).schema)
+    with setting(spark, _STATE_STORE, _ROCKSDB):
+        catch_up(fresh.writeStream.foreachBatch(update), folder)
+    return read_or_empty(spark, path, _metrics(totals.read_batch(-1)).schema)
 
 
 def _batch_sums(pairs: DataFrame) -> DataFrame:
@@ -43,28 +49,34 @@ def _batch_sums(pairs: DataFrame) -> DataFrame:
         "squared": "sum((y - p) * (y - p))",
         "absolute": "sum(abs(y - p))",
         **{f"{side}_{name}": f"{name}({side})" for side in "yp" for name in ("min", "max", "mean")},
-        **{f"scatter_{a}{b}": f"regr_sxy({a}, {b})" for a, b in ("yy", "yp", "pp")},
+        **{f"scatter_{a}{b}": f"regr_sxy({a}, {b})" for a, b in _PRODUCTS},
     }
     by_candidate = pairs.withColumnRenamed(PREDICTION, "p").groupBy(CANDIDATE_ID)
     return by_candidate.agg(*(F.expr(expression).alias(name) for name, expression in sums.items()))
 
 
-def _metrics(sums: DataFrame) -> DataFrame:
-    """Merge the batches: the scatter within them plus the scatter of their means."""
+def _merged(sums: DataFrame) -> DataFrame:
+    """One row of sums per candidate from several: the scatter within them plus the scatter of their means."""
     own = Window.partitionBy(CANDIDATE_ID)
     gaps = {
         f"{side}_gap": F.col(f"{side}_mean") - F.expr(f"sum(n * {side}_mean)").over(own) / F.sum("n").over(own)
         for side in "yp"
     }
-    yy, yp, pp = (F.expr(f"sum(scatter_{a}{b} + n * {a}_gap * {b}_gap)") for a, b in ("yy", "yp", "pp"))
-    both_vary = F.expr("min(y_min) < max(y_max) AND min(p_min) < max(p_max)")
-    return (
-        sums.withColumns(gaps)
-        .groupBy(CANDIDATE_ID)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse"),
-            (F.sum("absolute") / F.sum("n")).alias("mae"),
-            F.when(both_vary, F.try_divide(yp * yp, yy * pp)).alias("rsq"),
-        )
+    merged = {
+        **{name: f"sum({name})" for name in ("n", "squared", "absolute")},
+        **{f"{side}_{name}": f"{name}({side}_{name})" for side in "yp" for name in ("min", "max")},
+        **{f"{side}_mean": f"sum(n * {side}_mean) / sum(n)" for side in "yp"},
+        **{f"scatter_{a}{b}": f"sum(scatter_{a}{b} + n * {a}_gap * {b}_gap)" for a, b in _PRODUCTS},
+    }
+    by_candidate = sums.withColumns(gaps).groupBy(CANDIDATE_ID)
+    return by_candidate.agg(*(F.expr(expression).alias(name) for name, expression in merged.items()))
+
+
+def _metrics(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        CANDIDATE_ID,
+        "n",
+        "sqrt(squared / n) AS rmse",
+        "absolute / n AS mae",
+        "IF(y_min < y_max AND p_min < p_max, try_divide(scatter_yp * scatter_yp, scatter_yy * scatter_pp), NULL) AS rsq",
     )

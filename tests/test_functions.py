@@ -34,7 +34,6 @@ def test_calendar_fields_follow_the_wall_clock(table):
     assert values_of(times, calendar.weekday_name("x")) == ["Sun", "Sun", "Wed", None]
     assert values_of(times, calendar.whole_seconds("x")) == [1293926400, 1710037800, -1, None]
     assert values_of(times, calendar.is_full_hour("x")) == [True, False, False, None]
-    assert values_of(times, calendar.month_number("x")) == [201101, 202403, 196912, None]
 
 
 def test_labels_go_by_code_and_merging_keeps_null(table):

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark import TaskContext
@@ -13,8 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridecast.models import regions
-from ridecast.models.forest import RandomForest
+from ridecast.models import bart
 from ridecast.models.linear import ElasticNet
 from ridecast.operators.blocks import map_blocks
 from ridecast.operators.folds import Folds
@@ -22,6 +22,7 @@ from ridecast.plans import ingest, ingest_sql
 from ridecast.sources.keyed_table import KeyedTable
 from ridecast.sources.tables import local_table
 from ridecast.streaming import jobs, jobs_sql
+from ridecast.streaming.monitoring import follow_errors
 from ridecast.tuning.grids import regular_grid
 from ridecast.tuning.resumable import resumable_fold_metrics
 from tests import brute_force as bf
@@ -123,26 +124,67 @@ def test_a_stopped_merge_is_completed_by_a_rerun_with_other_batches(spark, data_
     assert_matches_sql(merged, duck, ingest_sql.LATEST_HOURS)
 
 
-def test_an_upsert_repairs_a_torn_partition_and_leaves_others_untouched(spark, tmp_path):
-    schema = StructType.fromDDL("key int, version int, value string")
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "version", F.expr("int(key DIV 10)"))
-    table.upsert(local_table(spark, [(1, 5, "kept"), (2, 1, "old"), (3, 1, "alone"), (11, 1, "far")], schema))
-    far = set(Path(table.path, "period=1").iterdir())
+def keyed_table(spark, folder):
+    table = KeyedTable(spark, str(folder), StructType.fromDDL("key int, version int, value string"), ["key"], "version")
+    return table, lambda rows: table.upsert(local_table(spark, rows, table.schema).coalesce(1))
 
-    with counting_writes(stop_after=2):
-        table.upsert(local_table(spark, [(1, 4, "stale"), (2, 2, None), (4, 1, "new")], schema))
-    for part in Path(table.path, "period=0").glob("*.parquet"):
+
+def parquet_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_torn_compaction_loses_nothing(spark, tmp_path):
+    table, upsert = keyed_table(spark, tmp_path)
+    upsert([(1, 5, "kept"), (2, 1, "old"), (3, 1, "alone"), (11, 1, "far")])
+    upsert([(1, 4, "stale"), (2, 2, None), (4, 1, "new")])
+    before = parquet_files(tmp_path)
+    with counting_writes(stop_after=1):
+        table.compact()
+    for part in parquet_files(tmp_path) - before:
         part.write_bytes(b"")
-    table.upsert(local_table(spark, [], schema))
 
     expected = [(1, 5, "kept"), (2, 2, None), (3, 1, "alone"), (4, 1, "new"), (11, 1, "far")]
     assert sorted(table.read().collect()) == expected
-    assert set(Path(table.path, "period=1").iterdir()) == far
+    table.compact()
+    assert sorted(table.read().collect()) == expected
+
+
+def test_upserts_write_in_proportion_to_their_changes(spark, tmp_path):
+    table, upsert = keyed_table(spark, tmp_path)
+
+    def rows_written(rows) -> int:
+        before = parquet_files(tmp_path)
+        upsert(rows)
+        return sum(pq.read_metadata(part).num_rows for part in parquet_files(tmp_path) - before)
+
+    batches = [[(key, 1, f"value {key**5}") for key in range(500 * n, 500 * n + 500)] for n in range(20)]
+    assert sum(map(rows_written, batches)) <= 3.5 * 10_000
+    table.compact()
+    assert rows_written([(7, 2, "late")]) == 1
+    assert table.read().count() == 10_000 and table.read().where("key = 7").first().value == "late"
+
+
+def test_a_late_prediction_needs_nothing_but_the_state_and_the_last_totals(spark, tmp_path):
+    schema = "row_id bigint, candidate_id bigint, fold int, prediction double"
+    labels = spark.range(100).selectExpr("id AS row_id", "double(id) AS label")
+    inbox, folder = str(tmp_path / "log"), str(tmp_path / "errors")
+
+    def deliver(*files):
+        for rows in files:
+            local_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        log = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        return follow_errors(log, labels, "label", folder).first()
+
+    assert deliver(*([(row, 1, 0, row + 1.0) for row in range(first, 99, 5)] for first in range(5))).n == 99
+    for part in parquet_files(tmp_path) - parquet_files(f"{folder}/totals/batch=4"):
+        part.write_bytes(b"not readable any more")
+    errors = deliver([(0, 1, 0, 1.0), (99, 1, 0, 110.0)])
+    assert (errors.n, errors.mae) == (100, pytest.approx(1.1))
 
 
 def test_training_tasks_that_fail_after_their_work_repeat_it_exactly(shop_table, monkeypatch):
     def held_out():
-        study = RandomForest(shops.RECIPE, trees=10, region_cells=700).study(shop_table, Folds(2))
+        study = bart.BayesianTrees(shops.RECIPE, trees=10, shard_rows=700).study(shop_table, Folds(2))
         return np.stack(frame(study.held_out(), "row_id")["predictions"])
 
     def map_blocks_with_losses(blocks, work, schema):
@@ -155,7 +197,7 @@ def test_training_tasks_that_fail_after_their_work_repeat_it_exactly(shop_table,
         return map_blocks(blocks, lose_first_attempt, schema)
 
     undisturbed = held_out()
-    monkeypatch.setattr(regions, "map_blocks", map_blocks_with_losses)
+    monkeypatch.setattr(bart, "map_blocks", map_blocks_with_losses)
     assert (held_out() == undisturbed).all()
 
 
