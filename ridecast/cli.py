@@ -6,8 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
-from ridecast.plans.deliveries import forecast_files
+from ridecast.plans.catalog import forecasters
+from ridecast.plans.deliveries import forecast_files, forecast_files_by_model
+from ridecast.plans.families import searches
 from ridecast.registry import all_jobs
 from ridecast.session import build_session
 
@@ -25,12 +28,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--output", help="the job keeps its files in <output>/<job>; a rerun replaces or resumes them")
     run.add_argument("--result", help="store the returned rows as a new Parquet table, instead of showing some")
     run.add_argument("--files-per-batch", type=int, help="for a streaming job, the most input files in a micro-batch")
+    run.add_argument("--family", choices=searches(), help="for a candidate log, the family whose grid is logged")
+    run.add_argument("--month", type=_month, metavar="YYYY-MM", help="for a backfill, the only month to rebuild")
     run.set_defaults(command=_run)
 
-    forecast = commands.add_parser("forecast", help="fit the main model on CSV files and write a CSV forecast")
+    forecast = commands.add_parser("forecast", help="fit models on CSV files and write CSV forecasts")
     forecast.add_argument("training", help="labelled CSV files: a file, a folder or a glob")
     forecast.add_argument("scoring", help="unlabelled CSV files")
     forecast.add_argument("output", help="the forecast replaces <output>/forecast")
+    forecast.add_argument(
+        "--model",
+        action="append",
+        choices=forecasters(),
+        help="use this instead of the main model, and write <output>/<model>/forecast; may be given several times",
+    )
     forecast.set_defaults(command=_forecast)
 
     options = parser.parse_args(arguments)
@@ -46,12 +57,17 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job, given = all_jobs()[options.job], {}
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters and options.output is None:
+        raise SystemExit(f"ridecast: {options.job} writes files, so it needs --output")
     for flag, parameter, value in (
         ("--output", "output_dir", options.output),
         ("--files-per-batch", "files_per_batch", options.files_per_batch),
+        ("--family", "family", options.family),
+        ("--month", "month", options.month),
     ):
         if value is not None:
-            if parameter not in inspect.signature(job).parameters:
+            if parameter not in parameters:
                 raise SystemExit(f"ridecast: {flag} does not apply to {options.job}")
             given[parameter] = value
     result = job(build_session(options.master), options.data, **given)
@@ -62,4 +78,12 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _forecast(options: argparse.Namespace) -> None:
-    forecast_files(build_session(options.master), options.training, options.scoring, options.output)
+    spark, paths = build_session(options.master), (options.training, options.scoring, options.output)
+    if options.model:
+        forecast_files_by_model(spark, *paths, options.model)
+    else:
+        forecast_files(spark, *paths)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")

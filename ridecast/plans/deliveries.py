@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 import posixpath
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,21 @@ from pyspark.sql import functions as F
 
 from ridecast.models.linear import LinearModel
 from ridecast.operators import records
+from ridecast.operators.joins import join_lookup
 from ridecast.operators.ordering import number_rows
+from ridecast.plans.catalog import forecasters
 from ridecast.plans.families import main_model
 from ridecast.plans.output import as_forecast, deliver
 from ridecast.plans.recipes import read_history, with_log_count
 from ridecast.plans.tables import RENTAL_LINES, SCORING_FIELDS, SCORING_LINES, TRAINING_FIELDS
 from ridecast.registry import job
+from ridecast.session import concurrently
 from ridecast.sources.csv import read_lines
 from ridecast.sources.tables import write_table
-from ridecast.sources.workspace import cached, flag_is_raised, job_folder, set_flag
+from ridecast.sources.workspace import cached, checkpoint, flag_is_raised, job_folder, set_flag
+
+# A long file path takes as much room as this many numbers.
+_PATH_VALUES = 32
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +57,48 @@ def forecast_files(spark: SparkSession, training_path: str, scoring_path: str, o
     return FileForecast(deliver(forecast, output_path), skipped_training, skipped_scoring)
 
 
+def forecast_files_by_model(
+    spark: SparkSession, training_path: str, scoring_path: str, output_path: str, models: Sequence[str]
+) -> FileForecast:
+    """As :func:`forecast_files`, with each of the named models of :func:`~ridecast.plans.catalog.forecasters`.
+
+    A model's forecast replaces ``<output_path>/<model>/forecast``. The result has a row per model and record, which
+    names the line that the record came from; ``cv_rmse`` is null unless the model was tuned.
+    """
+    known, chosen = forecasters(), list(dict.fromkeys(models))
+    if not chosen or set(chosen) - set(known):
+        raise ValueError(f"name one or more of the models {', '.join(known)}")
+    training = _read_traced(spark, training_path, TRAINING_FIELDS)
+    scoring = _read_traced(spark, scoring_path, SCORING_FIELDS)
+    skipped = [lines.where(~records.is_record()).count() for lines in (training, scoring)]
+    logger.info("skipped %d labelled and %d unlabelled lines", *skipped)
+    history = records.accepted(training).withColumnRenamed("line_id", "row_id")
+    hours = number_rows(records.accepted(scoring), ["line_id"]).rows.withColumn("record_no", F.col("position") + 1)
+
+    def run(name: str) -> DataFrame:
+        folder = posixpath.join(output_path, name)
+        fitted = known[name](history, folder)
+        keys = [F.lit(name).alias("model"), "record_no", "line_id", "file_name", "line_no"]
+        forecast = as_forecast(fitted.forecast(hours), keys, F.col("count"))
+        rows = forecast.withColumn("cv_rmse", F.lit(fitted.cv_rmse).cast("double"))
+        return deliver(write_table(rows, posixpath.join(folder, "rows")), folder, ["record_no"])
+
+    return FileForecast(functools.reduce(DataFrame.union, concurrently(spark, run, chosen)), *skipped)
+
+
+@job
+def forecast_models_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] = ("poisson", "tuned_elastic_net", "tuned_tree", "bart"),
+) -> DataFrame:
+    """Several models from raw files to one forecast file each, in input order and traceable to the input lines."""
+    folder = job_folder(spark, "forecast_models_from_csv", output_dir)
+    paths = RENTAL_LINES.path(data_dir), SCORING_LINES.path(data_dir)
+    return forecast_files_by_model(spark, *paths, folder, models).forecast
+
+
 @job
 def forecast_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job from raw files to a forecast file, run on the archived deliveries."""
@@ -88,8 +138,25 @@ def saved_main_model(spark: SparkSession, data_dir: str, folder: str) -> LinearM
 
 def _read_delivery(spark: SparkSession, path: str, fields: str) -> DataFrame:
     """The typed fields, ``reason`` and ``place`` of every line."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_archive(path):
         lines = spark.read.schema("line_id bigint, line string").parquet(path).withColumnRenamed("line_id", "place")
     else:
         lines = read_lines(spark, path).drop("file_name")
     return records.parse_lines(lines, fields).drop(records.LINE, records.BAD_COLUMN)
+
+
+def _read_traced(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """The typed fields and ``reason`` of every line, stored, with its ``line_id``, ``file_name`` and ``line_no``."""
+    if _is_archive(path):
+        lines = spark.read.schema(RENTAL_LINES.schema).parquet(path)
+    else:
+        numbered = number_rows(read_lines(spark, path), ["place"]).rows
+        firsts = numbered.groupBy("file_name").agg(F.min("position").alias("first"))
+        lines = join_lookup(numbered, firsts, ["file_name"], array_length=_PATH_VALUES).selectExpr(
+            "position + 1 AS line_id", "file_name", "int(position - first + 1) AS line_no", "line"
+        )
+    return checkpoint(records.parse_lines(lines, fields).drop(records.LINE, records.BAD_COLUMN))
+
+
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,38 @@ def test_forecast_from_split_files_keeps_their_order(spark, duck, csv_folders, r
         assert count == (rejected["source"] == name).sum() + blank_first_lines
 
 
+def test_a_tuned_model_runs_from_csv_files_to_an_ordered_forecast(spark, duck, csv_folders, scoring_records, tmp_path):
+    models = ["tuned_elastic_net", "poisson", "ols_components"]
+    forecast = deliveries.forecast_files_by_model(spark, *csv_folders, str(tmp_path), models).forecast
+    by_model = dict(list(frame(forecast, "record_no").groupby("model")))
+    for name, result in by_model.items():
+        assert list(result["record_no"]) == list(range(1, len(scoring_records) + 1))
+        assert set(result["cv_rmse"].notna()) == {name.startswith("tuned")}
+        assert_allclose(read_csv_folder(tmp_path / name / "forecast")["count"], result["count"])
+
+    history = duck.sql(ingest_sql.TRAINING_RECORDS).df()
+    best = pd.read_parquet(tmp_path / models[0] / "metrics").query("metric == 'rmse'").sort_values("mean").iloc[0]
+    rows, tuned = bf.training(history, bf.TWO_WAY), by_model[models[0]]
+    settings = {"penalty": best["penalty"], "mixture": best["mixture"]}
+    expected = bf.forecast(rows, scoring_records, bf.TWO_WAY, np.log(rows["count"]), bf.elastic_net, **settings)
+    assert_allclose(tuned["count"], np.exp(expected), rtol=1e-3)
+    for row in tuned.dropna(subset="datetime").itertuples():
+        lines = Path(row.file_name.removeprefix("file:")).read_bytes().split(b"\n")
+        assert row.datetime.encode() in lines[row.line_no - 1]
+
+
+@pytest.mark.slow
+def test_the_default_models_follow_the_hourly_profile(spark, data_dir, duck, scoring_records):
+    result = frame(deliveries.forecast_models_from_csv(spark, data_dir), "record_no")
+    rows = bf.training(duck.sql(ingest_sql.TRAINING_RECORDS).df(), bf.TREES)
+    profile = pd.Series(bf.hourly_profile(rows, bf.predictors(scoring_records)))
+    assert result["cv_rmse"].max() < 0.6 * np.log(rows["count"]).std()
+    for name in ("tuned_tree", "bart"):
+        own = result[result["model"] == name].reset_index()
+        assert list(own["line_id"]) == list(scoring_records.index)
+        assert np.log(own["count"]).corr(profile) > 0.8
+
+
 def test_every_line_gets_a_status_and_a_rerun_needs_no_history(spark, data_dir, duck, scoring_records, tmp_path):
     shutil.copytree(f"{data_dir}/scoring_lines.parquet", tmp_path / "later" / "scoring_lines.parquet")
     shutil.copytree(tmp_path / "later", tmp_path / "first")
@@ -112,6 +145,11 @@ def test_command_line(spark, data_dir, csv_folders, expected_counts, tmp_path, c
     with pytest.raises(SystemExit, match="--output does not apply"):
         cli.main(["run", "weather_row_counts", "--data", data_dir, "--output", str(tmp_path)])
 
+    with pytest.raises(SystemExit, match="needs --output"):
+        cli.main(["run", "forecast_ridge", "--data", data_dir])
+
+    cli.main(["forecast", *csv_folders, str(tmp_path), "--model", "ols_hourly"])
+    assert_allclose(read_csv_folder(tmp_path / "ols_hourly" / "forecast")["count"], expected_counts, rtol=1e-7)
     cli.main(["forecast", *csv_folders, str(tmp_path)])
     assert_allclose(read_csv_folder(tmp_path / "forecast")["count"], expected_counts, rtol=1e-7)
     assert (tmp_path / "counts").exists()

@@ -1,6 +1,7 @@
 """The tree, network and ensemble jobs at their full settings, scored on rows that they never saw."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from ridecast.plans import explanations, forecasts, heldout, tuned_forecasts, validation
+from ridecast.plans import candidate_logs, explanations, forecasts, heldout, tuned_forecasts, validation
 from tests import brute_force as bf
 from tests import exhaustive_trees
 from tests.helpers import frame, read_csv_folder
@@ -31,13 +32,14 @@ class Withheld:
         self.data_dir, self.hours = str(folder), bf.predictors(hours)
 
     def check(self, result: pd.DataFrame, names: list[str], share: float) -> None:
-        """The right rows have a forecast, and its log error is below a share of the hourly profile's."""
+        """The right rows have a forecast. It follows the hourly profile, and errs by less than a share as much."""
         assert result["row_id"].equals(self.hours["row_id"])
         assert result["count"].notna().equals(bf.encode(self.hours, self.trained, names).notna().all(axis=1))
         scored = result["count"].notna() & (self.hours["count"] > 0)
         y = np.log(self.hours["count"][scored])
         profile = bf.hourly_profile(self.trained, self.hours[scored])
         assert bf.metrics(y, np.log(result["count"][scored]))["rmse"] < share * bf.metrics(y, profile)["rmse"]
+        assert np.corrcoef(profile, np.log(result["count"][scored]))[0, 1] > 0.85
 
 
 @pytest.fixture(scope="module")
@@ -57,13 +59,19 @@ def withheld(data_dir, tmp_path_factory):
 def test_tuned_forecast_uses_the_best_of_its_whole_grid(spark, withheld, tmp_path, job, names, settings, folds, share):
     result = frame(job(spark, withheld.data_dir, str(tmp_path)), "row_id")
     withheld.check(result, names, share)
-    assert len(read_csv_folder(tmp_path / job.__name__ / "forecast")) == len(result)
+    assert_allclose(read_csv_folder(tmp_path / job.__name__ / "forecast")["count"], result["count"])
 
     errors = pd.read_parquet(tmp_path / job.__name__ / "metrics").query("metric == 'rmse'")
     assert len(errors) == settings and set(errors["n"]) == {folds}
     choice = result.iloc[:, 3:].drop_duplicates().rename(columns={"cv_rmse": "mean"})
     assert_allclose(choice, errors.sort_values(["mean", "setting"])[list(choice)][:1])
     assert errors["mean"].min() < share * bf.profile_rmse(withheld.trained)
+    if names == bf.TREES:
+        assert result["count"].dropna().between(*withheld.trained["count"].agg(["min", "max"])).all()
+    if "tree_depth" in result:
+        assert result["count"].nunique() <= 2 ** result["tree_depth"][0]
+    if "learn_rate" in result:
+        assert errors["mean"].nunique() == settings
 
 
 def test_bart_forecast(spark, withheld):
@@ -76,6 +84,13 @@ def test_bart_components(spark, withheld):
     assert_allclose(result["count"], result["casual"] + result["registered"] + 0.0002, rtol=1e-14)
 
 
+def test_forecast_from_the_sample_log(spark, data_dir, withheld):
+    for name in ("candidates.parquet", "candidate_predictions.parquet"):
+        shutil.copytree(f"{data_dir}/{name}", f"{withheld.data_dir}/{name}")
+    result = frame(candidate_logs.forecast_from_candidate_log(spark, withheld.data_dir), "row_id")
+    withheld.check(result, [*bf.HOURLY, "year"], 0.8)
+
+
 def test_stack(spark, withheld, tmp_path):
     result = frame(tuned_forecasts.forecast_stack(spark, withheld.data_dir, str(tmp_path)), "row_id")
     withheld.check(result, [*bf.HOURLY, "year"], 0.8)

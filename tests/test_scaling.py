@@ -25,7 +25,10 @@ TINY_PARTITIONS = {
 }
 
 # The jobs that cannot return anything meaningful when no row can be trained on.
-NEED_TRAINING_ROWS = r"tuned|path_selected|path_cv|bart|forest|boosting|network|_tree_|tree_grid|_stack|leaderboard"
+NEED_TRAINING_ROWS = (
+    "tuned|path_selected|path_cv|bart|forest|boosting|network|_tree_|tree_grid|_stack|leaderboard"
+    "|candidate_log|models_from_csv|importance"
+)
 
 
 def final_plan(df):
