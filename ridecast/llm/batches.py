@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Batches = Iterable[pa.RecordBatch]
+from ridecast.operators.blocks import recycle_memory
 
-# Once glibc has freed an allocation of this size it recycles smaller ones instead of mapping fresh pages.
-_LARGEST_TEMPORARY_BYTES = 16 << 20
+Batches = Iterable[pa.RecordBatch]
 
 
 def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
@@ -23,7 +22,7 @@ def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        np.empty(_LARGEST_TEMPORARY_BYTES, np.uint8)
+        recycle_memory()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), result)
         pa.default_memory_pool().release_unused()

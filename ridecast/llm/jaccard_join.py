@@ -38,7 +38,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
     smallest id that links lead to. A text that is null or has no words links with nothing. Repeated rows link like any
     copies, and sharing an id links nothing. A null id is the smallest only of a component that has no other.
     """
-    labelled = packed(docs, node=_node()).join(_label_texts(docs, threshold, shingle_words), "node", "left")
+    labelled = _with_labels(docs, _label_texts(docs, threshold, shingle_words))
     component = F.coalesce("smallest.doc_id", F.col("row.doc_id"))
     return unpacked(labelled, n_shingles=F.nvl("size", F.lit(0)), component_id=component)
 
@@ -46,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that with the smallest id, and all rows without words."""
     labels = _label_texts(docs, threshold, shingle_words)
-    labelled = packed(docs, node=_node()).join(labels, "node", "left")
+    labelled = _with_labels(docs, labels)
     first = (F.col("node") == F.col("smallest.node")) & F.col("row.doc_id").eqNullSafe(F.col("smallest.doc_id"))
     is_repeated = F.col("smallest.rows") > 1
     kept = labelled.where(F.col("smallest").isNull() | (first & ~is_repeated))
@@ -59,6 +59,10 @@ def _node() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return packed(docs, node=_node()).join(labels.hint("shuffle_hash"), "node", "left")
+
+
 def _label_texts(docs: DataFrame, similarity: float, words: int) -> DataFrame:
     """For each distinct text with words: ``node``, ``size``, and the ``smallest`` document of its component."""
     if not 0 < similarity <= 1 or words < 1:
@@ -78,7 +82,7 @@ def _label_texts(docs: DataFrame, similarity: float, words: int) -> DataFrame:
         sets = scratch.store(_shingle(texts.drop("doc_id"), hopeful, words))
         stars = _connect(sets, threshold, scratch)
         labels = smallest_in_component(catalog.join(profiles, "node").select("node", "size", "label"), stars, scratch)
-        return scratch.export(labels.drop("label")).hint("shuffle_hash")
+        return scratch.export(labels.drop("label"))
 
 
 def _reaches(common: Column, sizes: Column, threshold: Fraction) -> Column:

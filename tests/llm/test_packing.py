@@ -14,7 +14,7 @@ from ridecast.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\x0b\x1c\x85 ́aAΣİ'7.漢😀", "it's", "'ll", "<|endoftext|>", "words"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85 ́\u030caAJÉßΣİ'7.,!漢😀", "it's", "'ll", "<|endoftext|>", "words"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
