@@ -96,7 +96,8 @@ class AdditiveModel(EnsembleModel):
                 piece, block = unpack(row["piece"]), Cells(**unpack(row["block"]))
                 codes = block.codes[block.fold == piece["held_out"]]
                 if len(codes):
-                    yield votes_of(codes, piece["held_out"], predict_piece(piece, codes), piece["served"], fitted.outputs)
+                    predictions = predict_piece(piece, codes)
+                    yield votes_of(codes, piece["held_out"], predictions, piece["served"], fitted.outputs)
 
         idle_cores = cells.sparkSession.sparkContext.defaultParallelism // fitted.tasks
         slices = max(math.ceil(cells.count() / fitted.slice_cells), idle_cores, 1)

@@ -78,5 +78,5 @@ def _metrics(totals: DataFrame) -> DataFrame:
         "n",
         "sqrt(squared / n) AS rmse",
         "absolute / n AS mae",
-        "IF(y_min < y_max AND p_min < p_max, try_divide(scatter_yp * scatter_yp, scatter_yy * scatter_pp), NULL) AS rsq",
+        "IF(y_min < y_max AND p_min < p_max, try_divide(pow(scatter_yp, 2), scatter_yy * scatter_pp), NULL) AS rsq",
     )
