@@ -81,8 +81,9 @@ def embedding_groups(
 
 def _calibrate(index: MultiIndex, sample: np.ndarray, cosine: float, recall: float, seed: int) -> int:
     """The visits that reach the recall both on borderline pairs and on the sample's true links."""
-    trials = borderline_pairs(sample, cosine, _CALIBRATION_PAIRS, seed), linked_pairs(sample, cosine, _CALIBRATION_PAIRS)
-    visits = max(index.visits_needed(left, right, recall) for left, right in trials)
+    borderline = borderline_pairs(sample, cosine, _CALIBRATION_PAIRS, seed)
+    linked = linked_pairs(sample, cosine, _CALIBRATION_PAIRS)
+    visits = max(index.visits_needed(*borderline, recall), index.visits_needed(*linked, recall))
     logger.info("each vector visits %d of %d cells", visits, index.size**2)
     return visits
 

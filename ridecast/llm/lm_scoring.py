@@ -142,7 +142,8 @@ def _sum_terms(texts: DataFrame, terms: DataFrame, broadcast_words: int, scratch
             distinct, codes, offsets = _coded_words(batch)
             slots = numbers(pc.index_in(distinct, frequent.value["word"]).fill_null(-1))[codes]
             sums = [np.add.reduceat(column[slots], offsets[:-1]) for column in values]
-            pairs, repeats = np.unique(owners(offsets)[slots < 0] * len(distinct) + codes[slots < 0], return_counts=True)
+            is_rare = slots < 0
+            pairs, repeats = np.unique(owners(offsets)[is_rare] * len(distinct) + codes[is_rare], return_counts=True)
             document, word = np.divmod(pairs, len(distinct))
             rare = pa.StructArray.from_arrays([distinct.take(word), repeats], ["word", "repeats"])
             rare = list_column(rare, offsets_of(np.bincount(document, minlength=batch.num_rows)))

@@ -81,7 +81,8 @@ def nearest_neighbours(
         forest = spark.sparkContext.broadcast(ProjectionForest(sample, radius, trees, depth, seed))
         filed = scratch.store(_file(vectors, forest))
         trial = bounded_sample(asked, query_count, calibration_queries, seed)
-        routed = scratch.store(_route(spread(asked), forest, _calibrate(filed, trial, forest.value, k, target_recall), k))
+        budget = _calibrate(filed, trial, forest.value, k, target_recall)
+        routed = scratch.store(_route(spread(asked), forest, budget, k))
 
         def in_leaves(rows: DataFrame) -> DataFrame:
             return rows.select("vec_id", "embedding", F.explode("leaves").alias("cell"))
@@ -129,9 +130,9 @@ def _calibrate(filed: DataFrame, trial: pa.Table, forest: ProjectionForest, k: i
         return 1
     queries = dict(zip(trial["vec_id"].to_pylist(), matrix(trial["embedding"])))
     ids, leaves = numbers(truth["query_id"]), matrix(truth["leaves"])
-    needed = np.concatenate([forest.probes_needed(queries[ids[start]], leaves[start:stop]) for start, stop in runs(ids)])
+    needed = np.hstack([forest.probes_needed(queries[ids[start]], leaves[start:stop]) for start, stop in runs(ids)])
     budget = max(int(np.quantile(needed, target_recall, method="higher")), forest.trees)
-    logger.info("%d leaves per query give a recall of %.3f on %d queries", budget, np.mean(needed <= budget), len(trial))
+    logger.info("%d leaves per query give the trial queries a recall of %.3f", budget, np.mean(needed <= budget))
     return budget
 
 

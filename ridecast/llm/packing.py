@@ -123,8 +123,8 @@ def _cut_pieces(batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_
     counts = -(-sizes // capacity)
     document, piece = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-    columns = [batch["doc_id"].take(document), piece, piece * capacity, lengths, binary_column(ids, offsets_of(lengths))]
-    return pa.record_batch(columns, names=PIECE_COLUMNS[:5])
+    places = [batch["doc_id"].take(document), piece, piece * capacity, lengths]
+    return pa.record_batch([*places, binary_column(ids, offsets_of(lengths))], names=PIECE_COLUMNS[:5])
 
 
 def _gather(pieces: Batches, tokens: int) -> Iterator[list[pa.RecordBatch]]:

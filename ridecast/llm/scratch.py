@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
 import posixpath
 import uuid
-from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.sources.workspace import checkpoint, shared_root
+from ridecast.sources.workspace import checkpoint, dropping_shuffles, shared_root
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ROW_GROUP_BYTES = 16 << 20
+# Small row groups let many tasks share a file.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 class Scratch:
@@ -38,13 +36,13 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into this folder and return a scan of it."""
         path = posixpath.join(self.folder, uuid.uuid4().hex)
-        with _dropping_shuffles(self.spark):
-            df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+        with dropping_shuffles(self.spark):
+            df.write.options(**_PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def export(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` into a checkpoint, which outlives this folder."""
-        with _dropping_shuffles(self.spark):
+        with dropping_shuffles(self.spark):
             return checkpoint(df)
 
 
@@ -53,14 +51,3 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
-@contextlib.contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of an action as soon as it ends. Its stored result takes their place."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -120,8 +120,9 @@ def find_segments(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: i
     view = memoryview(symbols)
     contents = map(view.__getitem__, map(slice, starts.tolist(), (starts + lengths).tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts))
-    loops = np.isin(anchors[starts], _looping_anchors(grams, anchors, reach))
-    return Segments(rows, starts - offsets[rows], lengths, anchors[starts].view(np.int64), digests.view(np.int64), loops)
+    chosen = anchors[starts]
+    loops = np.isin(chosen, _looping_anchors(grams, anchors, reach))
+    return Segments(rows, starts - offsets[rows], lengths, chosen.view(np.int64), digests.view(np.int64), loops)
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -167,6 +168,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame, alphabet: Alphabet, scratch: Scr
     requests = scratch.store(wanted.groupBy(*_TEXT_KEY).agg(F.collect_list(request).alias("requests")))
     asked = texts.select(*_TEXT_KEY, "text").join(requests.hint("shuffle_hash"), _TEXT_KEY)
     schema = (
-        f"doc bigint, variant bigint, origin int, copies bigint, text {alphabet.text_type}, anchor bigint, rivals bigint"
+        f"doc bigint, variant bigint, origin int, copies bigint, text {alphabet.text_type}, "
+        "anchor bigint, rivals bigint"
     )
     return map_partitions(asked, cut_out, schema)

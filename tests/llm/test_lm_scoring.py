@@ -74,7 +74,8 @@ def test_held_out_text_like_the_training_text_scores_best(spark, vocabulary):
 
 
 def test_repeated_rows_and_null_ids_all_train(spark, vocabulary):
-    rows = score_documents(table(spark, [(1, "a b"), (1, "a b"), (None, "a")]), vocabulary, F.col("doc_id") > 5).collect()
+    docs = table(spark, [(1, "a b"), (1, "a b"), (None, "a")])
+    rows = score_documents(docs, vocabulary, F.col("doc_id") > 5).collect()
     assert sorted((row.n_tokens, row.train_tokens, row.held_out) for row in rows) == [(2, 8, 0), (3, 8, 0), (3, 8, 0)]
 
 

@@ -38,7 +38,7 @@ def test_an_item_goes_to_the_fullest_bin_with_room():
 
 
 def test_sequences_give_the_documents_back(spark):
-    texts = [*(prose(seed, seed % 60) for seed in range(300)), prose("long", 20_000), "a " * 255, "a " * 256, *ODD_TEXTS]
+    texts = [*(prose(n, n % 60) for n in range(300)), prose("long", 20_000), "a " * 255, "a " * 256, *ODD_TEXTS]
     docs = table(spark, enumerate(texts), partitions=7)
     pieces = pack_documents(docs, WORD_TOKENIZER, capacity=256, end_id=1, fan_in=2)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces).collect()}
