@@ -63,10 +63,17 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def dropping_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
-    """Free the shuffle files of an action as soon as it ends, because a stored result takes their place."""
+    """Writes that start and DataFrames that are made meanwhile free their shuffle files as soon as an action ends."""
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def replace_with_checkpoint(df: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, for a result whose shuffles are too large to wait for garbage collection."""
+    with dropping_shuffles(df.sparkSession):
+        single_use = df.select("*")
+    return checkpoint(single_use)
+
+
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job writes: its own subfolder of ``output_dir``, or else a new folder under the shared root.
 
