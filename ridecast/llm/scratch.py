@@ -8,7 +8,7 @@ import uuid
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.sources.workspace import checkpoint, dropping_shuffles, shared_root
+from ridecast.sources.workspace import dropping_shuffles, replace_with_checkpoint, shared_root
 
 # Small row groups let many tasks share a file.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
@@ -42,8 +42,7 @@ class Scratch:
 
     def export(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` into a checkpoint, which outlives this folder."""
-        with dropping_shuffles(self.spark):
-            return checkpoint(df)
+        return replace_with_checkpoint(df)
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
