@@ -21,7 +21,8 @@ from ridecast.llm.components import connected_components, local_roots, smallest_
 from ridecast.llm.multi_index import MultiIndex, borderline_pairs, linked_pairs
 from ridecast.llm.rows import packed, unpacked
 from ridecast.llm.scratch import Scratch
-from ridecast.llm.vectors import bounded_sample, compare_in_tiles, matrix, unit, usable_vectors
+from ridecast.llm.tiles import compare_in_tiles
+from ridecast.llm.vectors import bounded_sample, matrix, unit, usable_vectors
 
 _CALIBRATION_PAIRS = 4096
 _SAMPLE_ROWS_PER_CENTROID = 8

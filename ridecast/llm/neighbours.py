@@ -31,7 +31,8 @@ from ridecast.llm.batches import (
 )
 from ridecast.llm.projection_forest import ProjectionForest
 from ridecast.llm.scratch import Scratch
-from ridecast.llm.vectors import bounded_sample, compare_in_tiles, matrix, usable_vectors
+from ridecast.llm.tiles import compare_in_tiles
+from ridecast.llm.vectors import bounded_sample, matrix, usable_vectors
 from ridecast.session import spread
 from ridecast.sources.tables import local_table
 

@@ -1,22 +1,14 @@
-"""What the two vector indexes share: usable rows, bounded samples, and comparisons cut into tiles."""
+"""What the two vector indexes share: usable rows, bounded samples and matrices."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ridecast.llm.batches import numbers
-from ridecast.operators.joins import join_lookup
-from ridecast.sources.workspace import checkpoint
-
-_TILE = ["cell", "resident_part", "visitor_part"]
 
 
 def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
@@ -50,40 +42,3 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1, keepdims=True)
     scaled = vectors / np.where(largest > 0, largest, 1)
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
-
-
-def compare_in_tiles(
-    residents: DataFrame,
-    visitors: DataFrame,
-    key: str,
-    compare: Callable[[pa.Table, pa.Table], Sequence],
-    schema: str,
-    tile_rows: int,
-) -> DataFrame:
-    """Call ``compare`` so that every resident of a ``cell`` meets every visitor of that cell exactly once.
-
-    A cell with more than ``tile_rows`` rows on either side is split by a hash of ``key`` into a grid of tiles, so no
-    call sees much more than that, however many rows the cell holds. ``compare`` returns the columns of ``schema``.
-    """
-    result = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.table(list(compare(left, right)), schema=result) if len(left) and len(right) else result.empty_table()
-
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = checkpoint(parts(residents, "resident_part").join(parts(visitors, "visitor_part"), "cell"))
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = join_lookup(side, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64(key), own))
-        # Naming the columns anew keeps the two sides apart when both come from one table.
-        return placed.withColumn(other, _each_below(F.col(other))).toDF(*placed.columns)
-
-    left = tiled(residents, "resident_part", "visitor_part").groupBy(*_TILE)
-    right = tiled(visitors, "visitor_part", "resident_part").groupBy(*_TILE)
-    return left.cogroup(right).applyInArrow(run, schema)
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
