@@ -70,7 +70,10 @@ def maximise_likelihood(data: TrainingSet, columns: Sequence[int], trainings: Se
             if lengths.max() < _TOLERANCE:
                 break
         else:
-            logger.warning("the Poisson fit did not converge; some level may have only zero counts")
+            # The coefficient of a level with only zero counts falls for ever, but the likelihood has settled by now.
+            if np.einsum("fi,fi->f", steps, systems[:, -1]).max() > _TOLERANCE * max(own.n for own in trainings):
+                raise ArithmeticError(f"the Poisson fit did not converge in {MAX_ITERATIONS} iterations")
+            logger.warning("some level has only zero counts; its coefficient is arbitrarily low")
     return fits
 
 

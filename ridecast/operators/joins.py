@@ -14,15 +14,20 @@ BROADCAST_VALUES = 2_000_000
 _ROW_OVERHEAD = 5
 
 
-def join_lookup(
-    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", array_length: int = 0
-) -> DataFrame:
-    """Join a large table to a derived one with a row per key, made of short values and ``array_length`` more.
+def measured(lookup: DataFrame, array_length: int = 0) -> DataFrame:
+    """Compute and count a table with a row per key, made of short values and ``array_length`` more, ready for joins.
 
-    The lookup is computed and counted first. If it is small it is broadcast, and ``df`` is never shuffled.
-    Otherwise both sides are shuffled afresh, which lets adaptive execution split hot keys; it cannot do so when
-    one side comes straight from an aggregation on the join key.
+    If it is small it will be broadcast, and the other side is never shuffled. Otherwise both sides will be shuffled
+    afresh, which lets adaptive execution split hot keys; it cannot do so when one side comes straight from an
+    aggregation on the join key.
     """
     stored = checkpoint(lookup)
     values = stored.count() * (len(lookup.columns) + array_length + _ROW_OVERHEAD)
-    return df.join(F.broadcast(stored) if values <= BROADCAST_VALUES else stored.hint("merge"), list(keys), how)
+    return F.broadcast(stored) if values <= BROADCAST_VALUES else stored.hint("merge")
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", array_length: int = 0
+) -> DataFrame:
+    """Join a large table to a derived one, which is :func:`measured` first."""
+    return df.join(measured(lookup, array_length), list(keys), how)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from ridecast.plans import candidate_logs, explanations, forecasts, heldout, tuned_forecasts, validation
+from ridecast.plans import candidate_logs, explanations, families, forecasts, heldout, tuned_forecasts, validation
 from tests import brute_force as bf
 from tests import exhaustive_trees
 from tests.helpers import frame, read_csv_folder
@@ -164,3 +164,16 @@ def test_leaderboard(spark, data_dir, history):
     assert_allclose(winners[expected.index].loc["ols"], expected, rtol=1e-7)
     assert (winners["rmse"][["forest", "bart", "boosting", "network"]] < expected["rmse"]).all()
     assert json.loads(winners["parameters"]["boosting"])["learn_rate"] == 0.1
+
+
+@pytest.mark.parametrize(
+    ("job", "family"),
+    [(heldout.forest_heldout_predictions, "RandomForest"), (heldout.boosting_heldout_predictions, "BoostedTrees")],
+)
+def test_a_job_predicts_the_same_when_no_task_may_hold_its_input(spark, data_dir, monkeypatch, job, family):
+    regressor, results = getattr(families, family), []
+    for task_cells in (100_000, 500):
+        bounds = {"trees": 6, "task_cells": task_cells}
+        monkeypatch.setattr(families, family, lambda recipe, **settings: regressor(recipe, **settings | bounds))
+        results.append(frame(job(spark, data_dir), "row_id"))
+    assert_allclose(results[0]["prediction"], results[1]["prediction"], rtol=1e-13)
