@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridecast.operators.joins import join_lookup
-from ridecast.sources.workspace import checkpoint
+from ridecast.operators.joins import measured
 
 _TILE = ["cell", "resident_part", "visitor_part"]
 
@@ -40,10 +39,10 @@ def compare_in_tiles(
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.least(F.ceil(load / tile_rows), F.count("*")).alias(name))
 
-    grid = checkpoint(parts(residents, "resident_part").join(parts(visitors, "visitor_part"), "cell"))
+    grid = measured(parts(residents, "resident_part").join(parts(visitors, "visitor_part"), "cell"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = join_lookup(side, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64(key), own))
+        placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), own))
         # Naming the columns anew keeps the two sides apart when both come from one table.
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).toDF(*placed.columns)
 
