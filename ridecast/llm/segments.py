@@ -25,6 +25,7 @@ from ridecast.llm.words import doubling_steps, gram_hashes
 
 _TEXT_KEY = [*IDENTITY, "origin"]
 _CONTENT = ["anchor", "digest"]
+_WINDOWS_PER_STEP = 1 << 19
 
 
 class Alphabet(NamedTuple):
@@ -99,8 +100,18 @@ def sift(
     )
 
 
-def find_segments(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Segments:
-    """Cut the windows of texts, given end to end, into runs that share an anchor and are of bounded length."""
+def segments_in_steps(
+    symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int, step: int = _WINDOWS_PER_STEP
+) -> Iterator[Segments]:
+    """The segments of texts, given end to end, ``step`` windows at a time, so that a long text needs little memory."""
+    for first in range(0, len(symbols), step):
+        part = symbols[first : first + step + window - 1]
+        found = _find_segments(part, np.clip(offsets - first, 0, len(part)), window, gram)
+        yield found._replace(start=found.start + np.maximum(first - offsets[found.row], 0))
+
+
+def _find_segments(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Segments:
+    """Cut windows into runs that share an anchor and are of bounded length."""
     reach = window - gram + 1
     grams = gram_hashes(symbols, gram)
     anchors = _sliding(np.minimum, grams, reach)
@@ -143,9 +154,9 @@ def _looping_anchors(grams: np.ndarray, anchors: np.ndarray, reach: int) -> np.n
 def _segment_table(texts: DataFrame, alphabet: Alphabet, window: int, gram: int) -> DataFrame:
     def cut(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "text", alphabet.bytes_per_step):
-            found = find_segments(*alphabet.symbols(batch["text"]), window, gram)
-            source = batch.select([*_TEXT_KEY, "copies"]).take(found.row)
-            yield [*source.columns, numbers(source["origin"]) + found.start, *found[2:]]
+            for found in segments_in_steps(*alphabet.symbols(batch["text"]), window, gram):
+                source = batch.select([*_TEXT_KEY, "copies"]).take(found.row)
+                yield [*source.columns, numbers(source["origin"]) + found.start, *found[2:]]
 
     schema = (
         "doc bigint, variant bigint, origin int, copies bigint, "

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ridecast.llm.batches import offsets_of
 from ridecast.llm.bwt import build_index
-from ridecast.llm.segments import find_segments
+from ridecast.llm.segments import segments_in_steps
 from ridecast.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_kept, by_id, prose, repetitive_texts, table
@@ -42,10 +42,11 @@ def test_the_index_takes_every_byte_value_and_long_prefixes(tmp_path):
 
 
 @settings(deadline=None, max_examples=300)
-@given(STRINGS, st.integers(1, 4), st.integers(0, 5))
-def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(strings, gram, extra):
+@given(STRINGS, st.integers(1, 4), st.integers(0, 5), st.integers(1, 200))
+def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(strings, gram, extra, step):
     window, anchors, places = gram + extra, {}, []
-    for row, start, length, anchor, _, loops in zip(*find_segments(*end_to_end(strings), window, gram)):
+    steps = segments_in_steps(*end_to_end(strings), window, gram, step)
+    for row, start, length, anchor, _, loops in (segment for found in steps for segment in zip(*found)):
         starts = range(start, start + length - window + 1)
         windows = [strings[row][at : at + window] for at in starts]
         places += [(row, at) for at in starts]
