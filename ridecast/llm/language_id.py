@@ -54,8 +54,8 @@ class LanguageModel:
         def identify(texts: pa.Array) -> pa.Array:
             return shared.value.classify(texts)
 
-        judged = packed(docs, verdict=identify("text"))
-        return unpacked(judged, lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
+        classified = packed(docs, answer=identify("text"))
+        return unpacked(classified, lang_pred=F.col("answer.lang"), score=F.col("answer.score"))
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The language and score of each text of a batch."""
