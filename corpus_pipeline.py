@@ -26,8 +26,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and texts without a letter go. A document needs no label to stay, but without any label none does.
     """
-    judged = fit_language_model(docs).predict(_exposing(docs, "text"))
-    return unpacked(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
+    scored = fit_language_model(docs).predict(_exposing(docs, "text"))
+    return unpacked(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
