@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         stars = scratch.store(map_partitions(edges, _contract, "node bigint, root bigint"))
         sides = stars.unionByName(stars.select(F.col("root").alias("node"), "root"))
-        seen = sides.groupBy("node").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-        unsettled = scratch.store(seen.where("lowest < highest").select(F.col("node").alias("root"), "lowest"))
+        seen = scratch.store(sides.groupBy("node").agg(F.min("root").alias("lowest"), F.max("root").alias("highest")))
+        unsettled = seen.where("lowest < highest").select(F.col("node").alias("root"), "lowest")
         if unsettled.isEmpty():
-            return scratch.store(stars.distinct())
+            return seen.where("lowest < node").select("node", F.col("lowest").alias("root"))
         jumped = stars.join(unsettled, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
         edges = jumped.repartition("node").sortWithinPartitions("node")
 
@@ -49,7 +49,7 @@ def smallest_in_component(nodes: DataFrame, stars: DataFrame, scratch: Scratch)
     """Add to ``nodes`` (``node, label, ...``) the ``smallest`` label of the component that ``stars`` put each in."""
     rooted = scratch.store(nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = scratch.store(rooted.groupBy("root").agg(F.min("label").alias("smallest")))
-    return scratch.store(rooted.join(smallest.hint("merge"), "root").drop("root"))
+    return rooted.join(smallest.hint("merge"), "root").drop("root")
 
 
 def _contract(batches: Batches) -> Iterator[list]:

@@ -3,8 +3,9 @@
 1. A text with too many shingles of its own can resemble no other and is set aside (:mod:`ridecast.llm.shingles`).
 2. The others get signatures (:mod:`ridecast.llm.partenum`). Texts that share one are candidates, and every link is
    verified on the two whole sets.
-3. Where many texts share a signature, they are compared with a few pivots at a time, and texts that are already
-   connected are not compared again. A group of near copies thus costs about one comparison per member.
+3. Where many texts share a signature, each is first compared with one pivot, which connects most of a group of near
+   copies at about one comparison per member. Only texts that this leaves outside are compared with all the others, in
+   tiles that report spanning edges. The pairs within a group are never listed.
 
 No step can lose a connection. Texts and shingles are identified by 64-bit hashes.
 """
@@ -15,20 +16,24 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.batches import Batches, list_column, list_values, map_partitions, numbers, slices
-from ridecast.llm.components import connected_components, smallest_in_component
+from ridecast.llm.batches import Batches, list_column, list_values, map_partitions, numbers, owners, slices
+from ridecast.llm.components import connected_components, local_roots, smallest_in_component
 from ridecast.llm.partenum import Signatures
 from ridecast.llm.rows import packed, text_or_empty, unpacked
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.shingles import TEXT_BYTES_PER_STEP, count_private_shingles, shingle_sets
+from ridecast.llm.tiles import compare_in_tiles
 
 _FEATURES_PER_STEP = 1 << 17
-_PIVOT_GROWTH = 30
+_FEATURES_PER_PRODUCT = 4096
+_TILE_SETS = 512
+_TYPICAL_SET = 1024
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -127,20 +132,10 @@ def _connect(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFram
     couples = shared.where("holders = 2").select("low", F.col("bucket").bitwiseXOR(F.col("low")).alias("high"))
     members = scratch.store(_crowded_buckets(sets, shared.where("holders > 2"), threshold))
 
-    waiting = members.withColumns({"root": F.col("node"), "outside": F.lit(True)})
-    stars, pivots_per_bucket = None, 1
-    while True:
-        pivots = scratch.store(_choose_pivots(waiting, pivots_per_bucket))
-        pairs = _pairs_with_pivots(waiting, pivots, threshold)
-        if stars is None:
-            edges = _verified(pairs.union(couples), sets, threshold)
-        else:
-            edges = _verified(pairs, sets, threshold).union(stars)
-        stars = connected_components(scratch.store(edges), scratch)
-        waiting = _still_divided(waiting.join(pivots, ["bucket", "node"], "left_anti"), stars, scratch)
-        if waiting.isEmpty():
-            return stars
-        pivots_per_bucket *= _PIVOT_GROWTH
+    links = scratch.store(_verified(_pairs_with_pivots(members, threshold, scratch).union(couples), sets, threshold))
+    stars = connected_components(links, scratch)
+    late_links = scratch.store(_link_outsiders(_neighbourhoods(members, stars, threshold, scratch), sets, threshold))
+    return stars if late_links.isEmpty() else connected_components(stars.union(late_links), scratch)
 
 
 def _crowded_buckets(sets: DataFrame, crowded: DataFrame, threshold: Fraction) -> DataFrame:
@@ -160,20 +155,14 @@ def _crowded_buckets(sets: DataFrame, crowded: DataFrame, threshold: Fraction) -
     return map_partitions(sets.join(listed, "node"), choose, schema).distinct()
 
 
-def _choose_pivots(waiting: DataFrame, count: int) -> DataFrame:
-    """Per bucket, members outside its largest component; first those with least of their own, which link most."""
-    central_first = Window.partitionBy("bucket").orderBy(F.col("private") / F.col("size"), "node")
-    ranked = waiting.where("outside").withColumn("rank", F.row_number().over(central_first))
-    return ranked.where(F.col("rank") <= count)
-
-
-def _pairs_with_pivots(waiting: DataFrame, pivots: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pivots and the members of their buckets that are not yet connected to them and could share enough."""
-    beside = waiting.alias("a").join(pivots.alias("b").hint("shuffle_hash"), "bucket")
-    most = F.least(F.col("a.size") - F.col("a.private"), F.col("b.size") - F.col("b.private"))
-    possible = _reaches(most, F.col("a.size") + F.col("b.size"), threshold)
-    apart = beside.where((F.col("a.root") != F.col("b.root")) & possible)
-    return apart.select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high"))
+def _pairs_with_pivots(members: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Each bucket's member with least of its own, which tends to link most, and those that could resemble it."""
+    central = F.struct((F.col("private") / F.col("size")).alias("own_share"), "node", "size", "private")
+    pivots = scratch.store(members.groupBy("bucket").agg(F.min(central).alias("pivot")))
+    most = F.least(F.col("size") - F.col("private"), F.col("pivot.size") - F.col("pivot.private"))
+    possible = (F.col("node") != F.col("pivot.node")) & _reaches(most, F.col("size") + F.col("pivot.size"), threshold)
+    pairs = members.join(pivots.hint("shuffle_hash"), "bucket").where(possible)
+    return pairs.select(F.least("node", "pivot.node").alias("low"), F.greatest("node", "pivot.node").alias("high"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -183,12 +172,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return both.where(_reaches(common, sizes, threshold)).select("low", "high")
 
 
-def _still_divided(members: DataFrame, stars: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span several components, each marked if ``outside`` the largest of them."""
-    rooted = members.drop("root", "outside").join(stars, "node", "left")
-    placed = scratch.store(rooted.withColumn("root", F.coalesce("root", "node")))
-    parts = placed.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = parts.agg(F.count("*").alias("parts"), F.max(F.struct("count", "root"))["root"].alias("largest"))
-    divided = scratch.store(largest.where("parts > 1").drop("parts"))
-    marked = placed.join(divided, "bucket").withColumn("outside", F.col("root") != F.col("largest"))
-    return scratch.store(marked.drop("largest"))
+def _neighbourhoods(members: DataFrame, stars: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The members of buckets that span several components, gathered by the largest of these, which is their ``cell``.
+
+    A member is an ``outsider`` if it lies outside that component and could resemble the smallest set of its bucket.
+    Every link that is still missing joins an outsider to another member of its cell.
+    """
+    placed = scratch.store(members.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("members"), F.min("size").alias("least"))
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("parts"),
+        F.max(F.struct("members", "root"))["root"].alias("cell"),
+        F.min("least").alias("least"),
+    )
+    divided = placed.join(scratch.store(buckets.where("parts > 1")).hint("shuffle_hash"), "bucket")
+    hopeful = divided.where(_reaches(F.col("size") - F.col("private"), F.col("size") + F.col("least"), threshold))
+    gathered = hopeful.select("cell", "node", "root", "size").distinct()
+    return scratch.store(gathered.withColumn("outsider", F.col("root") != F.col("cell")))
+
+
+def _link_outsiders(neighbours: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges between the components that links of outsiders connect."""
+
+    def compare(residents: pa.Table, visitors: pa.Table) -> list:
+        common = _intersections(residents["features"].combine_chunks(), visitors["features"].combine_chunks())
+        sizes = numbers(residents["size"])[:, None] + numbers(visitors["size"])
+        resident, visitor = np.nonzero(common * threshold.denominator >= (sizes - common) * threshold.numerator)
+        nodes, roots = local_roots(numbers(residents["root"])[resident], numbers(visitors["root"])[visitor])
+        return [nodes[nodes != roots], roots[nodes != roots]]
+
+    everyone = neighbours.join(sets.select("node", "features"), "node")
+    weight = F.greatest(F.col("size") / _TYPICAL_SET, F.lit(1))
+    schema = "node bigint, root bigint"
+    return compare_in_tiles(everyone, everyone.where("outsider"), "node", compare, schema, _TILE_SETS, weight)
+
+
+def _intersections(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The size of the intersection of every set on the left with every set on the right, by matrix products."""
+    sides = [(numbers(features), offsets) for features, offsets in map(list_values, (left, right))]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    common = np.zeros((len(left), len(right)), np.int64)
+    columns = [(pd.Index(shared).get_indexer(features), owners(offsets)) for features, offsets in sides]
+    for first in range(0, len(shared), _FEATURES_PER_PRODUCT):
+        width = min(_FEATURES_PER_PRODUCT, len(shared) - first)
+        holds = [np.zeros((len(side), width), np.float32) for side in (left, right)]
+        for matrix, (column, row) in zip(holds, columns):
+            inside = (column >= first) & (column < first + width)
+            matrix[row[inside], column[inside] - first] = 1
+        common += (holds[0] @ holds[1].T).astype(np.int64)
+    return common
