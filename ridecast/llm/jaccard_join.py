@@ -12,7 +12,7 @@ No step can lose a connection. Texts and shingles are identified by 64-bit hashe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -36,16 +36,22 @@ _TILE_SETS = 512
 _TYPICAL_SET = 1024
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every row of ``docs`` (``doc_id, text, ...``).
 
     Documents link when the Jaccard similarity of their shingle sets is at least ``threshold``; ``component_id`` is the
     smallest id that links lead to. A text that is null or has no words links with nothing. Repeated rows link like any
     copies, and sharing an id links nothing. A null id is the smallest only of a component that has no other.
+
+    ``count_links`` adds ``n_links``, the other rows linked directly. That takes comparing all distinct texts of a
+    component with each other, in tiles, which finding the components does not.
     """
-    labelled = _with_labels(docs, _label_texts(docs, threshold, shingle_words))
+    labelled = _with_labels(docs, _label_texts(docs, threshold, shingle_words, count_links))
+    links = {"n_links": F.nvl("links", F.lit(0))} if count_links else {}
     component = F.coalesce("smallest.doc_id", F.col("row.doc_id"))
-    return unpacked(labelled, n_shingles=F.nvl("size", F.lit(0)), component_id=component)
+    return unpacked(labelled, n_shingles=F.nvl("size", F.lit(0)), component_id=component, **links)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -68,7 +74,7 @@ def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return packed(docs, node=_node()).join(labels.hint("shuffle_hash"), "node", "left")
 
 
-def _label_texts(docs: DataFrame, similarity: float, words: int) -> DataFrame:
+def _label_texts(docs: DataFrame, similarity: float, words: int, count_links: bool = False) -> DataFrame:
     """For each distinct text with words: ``node``, ``size``, and the ``smallest`` document of its component."""
     if not 0 < similarity <= 1 or words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle at least one word")
@@ -77,7 +83,8 @@ def _label_texts(docs: DataFrame, similarity: float, words: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         rows = texts.groupBy("node", "doc_id", F.octet_length("text").alias("bytes")).agg(F.count("*").alias("rows"))
         label = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node", "rows")
-        catalog = scratch.store(rows.groupBy("node").agg(F.min(label).alias("label"), F.max("bytes").alias("bytes")))
+        by_text = rows.groupBy("node", "bytes").agg(F.min(label).alias("label"), F.sum("rows").alias("copies"))
+        catalog = scratch.store(by_text)
         text_bytes = catalog.agg(F.sum("bytes")).first()[0] or 0
 
         profiles = scratch.store(count_private_shingles(texts.drop("doc_id"), text_bytes, words))
@@ -86,8 +93,9 @@ def _label_texts(docs: DataFrame, similarity: float, words: int) -> DataFrame:
         hopeful = profiles.where(_reaches(shareable, F.col("size") + shareable, threshold))
         sets = scratch.store(_shingle(texts.drop("doc_id"), hopeful, words))
         stars = _connect(sets, threshold, scratch)
-        labels = smallest_in_component(catalog.join(profiles, "node").select("node", "size", "label"), stars, scratch)
-        return scratch.export(labels.drop("label"))
+        nodes = catalog.join(profiles, "node").select("node", "size", "copies", "label")
+        labels = smallest_in_component(nodes, stars, scratch).drop("label")
+        return scratch.export(_with_link_counts(scratch.store(labels), sets, threshold) if count_links else labels)
 
 
 def _reaches(common: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -194,17 +202,39 @@ def _neighbourhoods(members: DataFrame, stars: DataFrame, threshold: Fraction, s
 def _link_outsiders(neighbours: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between the components that links of outsiders connect."""
 
-    def compare(residents: pa.Table, visitors: pa.Table) -> list:
-        common = _intersections(residents["features"].combine_chunks(), visitors["features"].combine_chunks())
-        sizes = numbers(residents["size"])[:, None] + numbers(visitors["size"])
-        resident, visitor = np.nonzero(common * threshold.denominator >= (sizes - common) * threshold.numerator)
+    def connect(residents: pa.Table, visitors: pa.Table, similar: np.ndarray) -> list:
+        resident, visitor = np.nonzero(similar)
         nodes, roots = local_roots(numbers(residents["root"])[resident], numbers(visitors["root"])[visitor])
         return [nodes[nodes != roots], roots[nodes != roots]]
 
     everyone = neighbours.join(sets.select("node", "features"), "node")
+    return _compare_sets(everyone, everyone.where("outsider"), threshold, connect, "node bigint, root bigint")
+
+
+def _with_link_counts(labels: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add ``links``: the rows that one row with this text links with, its own copies included."""
+
+    def count(residents: pa.Table, visitors: pa.Table, similar: np.ndarray) -> list:
+        return [residents["node"], similar @ numbers(visitors["copies"])]
+
+    members = sets.join(labels.select("node", "copies", F.col("smallest.node").alias("cell")), "node")
+    tiles = _compare_sets(members, members, threshold, count, "node bigint, similar bigint")
+    counted = labels.join(tiles.groupBy("node").agg(F.sum("similar").alias("similar")), "node", "left")
+    return counted.withColumn("links", F.coalesce("similar", "copies") - 1)
+
+
+def _compare_sets(
+    residents: DataFrame, visitors: DataFrame, threshold: Fraction, report: Callable[..., list], schema: str
+) -> DataFrame:
+    """Call ``report`` with the two sides of each tile and the matrix that tells which of their sets are similar."""
+
+    def compare(left: pa.Table, right: pa.Table) -> list:
+        common = _intersections(left["features"].combine_chunks(), right["features"].combine_chunks())
+        union = numbers(left["size"])[:, None] + numbers(right["size"]) - common
+        return report(left, right, common * threshold.denominator >= union * threshold.numerator)
+
     weight = F.greatest(F.col("size") / _TYPICAL_SET, F.lit(1))
-    schema = "node bigint, root bigint"
-    return compare_in_tiles(everyone, everyone.where("outsider"), "node", compare, schema, _TILE_SETS, weight)
+    return compare_in_tiles(residents, visitors, "node", compare, schema, _TILE_SETS, weight)
 
 
 def _intersections(left: pa.Array, right: pa.Array) -> np.ndarray:
