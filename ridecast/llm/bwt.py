@@ -79,8 +79,8 @@ def build_index(
             with files.rewrite() as (source, sink):
                 found = _insert(source, sink, column, symbols, _blocks(piles, block_rows), alphabet)
             column, piles = _next_column(column, symbols, *found, piles[0], lcp_limit)
-        cells = np.frombuffer(files.read(), cell).reshape(-1, 2)
-    return CollectionIndex(*cells.T)
+        halves = np.frombuffer(files.read(), cell.newbyteorder("<")).reshape(-1, 2)
+    return CollectionIndex(*halves.T)
 
 
 def _longest_first(lengths: np.ndarray) -> np.ndarray:
@@ -111,52 +111,56 @@ def _insert(
     Returns how often each symbol now occurs and, for each new row, how many rows above it have its symbol and the
     prefix that it shares with the nearest such row above and below.
     """
-    pair = np.dtype(f"u{2 * symbols.itemsize}")
+    # A row is stored as one number, with its common prefix in the upper half and its symbol in the lower.
+    pair, shift = np.dtype(f"<u{2 * symbols.itemsize}"), 8 * symbols.itemsize
+    inserted, below = column.above.astype(pair) << shift | symbols, column.below.astype(pair) << shift
     seen = np.zeros(alphabet, np.int64)
-    rank, shared = np.empty(len(symbols), np.int64), np.empty((2, len(symbols)), symbols.dtype)
+    rank, shared = np.empty(len(symbols), np.int64), np.empty((2, len(symbols)), pair)
     cuts = np.searchsorted(column.row, blocks).tolist()
     for (top, bottom), new in zip(itertools.pairwise(blocks), map(slice, cuts, cuts[1:])):
         size, at = bottom - top, column.row[new] - top
         is_old = np.ones(size, bool)
         is_old[at] = False
-        # One spare cell takes the prefix that a new last row would pass to its successor.
-        cells = np.zeros((size + 1, 2), symbols.dtype)
-        old = source.read((size - len(at)) * pair.itemsize)
-        cells.view(pair)[:size, 0][is_old] = np.frombuffer(old, pair)
-        bwt, lcp = cells.T
-        lcp[at + 1] = column.below[new]
-        bwt[at], lcp[at] = symbols[new], column.above[new]
-        sink.write(cells[:size].data)
-
-        counts, rank[new], shared[:, new] = _same_symbol_neighbours(bwt[:size], lcp, is_old, at, alphabet)
-        rank[new] += seen[symbols[new]]
+        # One spare row takes the prefix that a new last row would pass to its successor.
+        rows = np.empty(size + 1, pair)
+        rows[:size][is_old] = np.frombuffer(source.read((size - len(at)) * pair.itemsize), pair)
+        rows[1:][at] = below[new] | rows[1:][at].astype(symbols.dtype)
+        rows[at] = inserted[new]
+        sink.write(rows[:size].data)
+
+        counts, within, upper, lower = _same_symbol_neighbours(rows[:size].astype(symbols.dtype), is_old, at, alphabet)
+        rank[new] = within + seen.take(symbols[new])
+        shared[0, new], shared[1, new] = _least(rows, upper, at), _least(rows, at, lower)
         seen += counts
-    return seen, rank, shared
+    return seen, rank, (shared >> shift).astype(symbols.dtype)
 
 
 def _same_symbol_neighbours(
-    bwt: np.ndarray, lcp: np.ndarray, is_old: np.ndarray, at: np.ndarray, alphabet: int
-) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    """What :func:`_insert` returns, within one block. A neighbour in another block shares nothing."""
-    bwt = np.ascontiguousarray(bwt)
-    order = np.argsort(bwt, kind="stable")
-    first = np.searchsorted(bwt, np.arange(alphabet + 1, dtype=bwt.dtype), sorter=order)
-    slots = np.flatnonzero(~is_old.take(order, mode="wrap"))
-    symbol, slot = bwt[at], np.empty_like(slots)
-    slot[np.argsort(symbol, kind="stable")] = slots
+    bwt: np.ndarray, is_old: np.ndarray, at: np.ndarray, alphabet: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's count of each symbol and, for each new row, its rank among and its neighbours with that symbol.
+
+    A row stands in for its own missing neighbour. One in another block lies in another pile and shares no prefix.
+    """
+    order = bwt.argsort(kind="stable")
+    first = bwt.searchsorted(np.arange(alphabet + 1, dtype=bwt.dtype), sorter=order)
+    symbol, slot = bwt[at], np.empty_like(at)
+    (slot[symbol.argsort(kind="stable")],) = (~is_old.take(order, mode="wrap")).nonzero()
 
     rank = slot - first.take(symbol)
-    above = np.where(rank > 0, order[slot - 1], at)
-    below = np.where(slot + 1 < first[1:].take(symbol), order.take(slot + 1, mode="wrap"), at)
-    return np.diff(first), rank, (_common_prefix(lcp, above, at), _common_prefix(lcp, at, below))
+    upper, lower = order[slot - (rank > 0)], order[slot + (slot + 1 < first[1:].take(symbol))]
+    return first[1:] - first[:-1], rank, upper, lower
 
 
-def _common_prefix(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The least of ``lcp`` over the rows after ``upper`` up to ``lower``; 0 where the two are one row."""
+def _least(rows: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The least of the rows after ``upper`` up to ``lower``, and so their common prefix; 0 where the two are one."""
+    least = rows[lower] * (upper < lower)
     # Listed from the bottom up, the stretches between the wanted ones run backwards, and reduceat skips them.
-    bounds = np.empty((len(upper), 2), np.int64)
-    bounds[::-1, 0], bounds[::-1, 1] = upper + 1, lower + 1
-    return np.minimum.reduceat(lcp, bounds.ravel())[::2][::-1] * (upper < lower)
+    apart = (lower - upper > 1).nonzero()[0][::-1]
+    bounds = np.empty(2 * len(apart), np.int64)
+    bounds[::2], bounds[1::2] = upper[apart], lower[apart]
+    least[apart] = np.minimum.reduceat(rows[1:], bounds)[::2]
+    return least
 
 
 def _next_column(
