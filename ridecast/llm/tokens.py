@@ -10,12 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ridecast.llm.batches import list_column, list_values, offsets_of
+from ridecast.llm.batches import binary_column, list_column, list_values, offsets_of, raw_bytes
 from ridecast.llm.words import split_words
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 1000
-_WHITE_SPACE_PROBE = "  It's one,\ttwo\n\nand 34\r\nmore \x0b\x0c words. "
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = rf"^[A-Za-z\x{{C0}}-\x{{D6}}\x{{D8}}-\x{{F6}}\x{{F8}}-\x{{FF}}]+[{_CLOSING_MARKS}]*$"
+_PROBE = "  It's one,\ttwo;\n\nand: 34\r\nMORE!? \x0b\x0c Étranges Wörter... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,7 +29,7 @@ class TextEncoder:
     """A tokenizer that remembers the ids of the words it has seen, up to a fixed number of bytes.
 
     Broadcast it: each Python worker then keeps its copy, and so its memory, from one task to the next. A tokenizer
-    whose ids depend on the white space between words is given whole texts instead.
+    whose ids depend on white space or on case, or that joins closing marks to words, is given whole texts instead.
     """
 
     def __init__(self, path: str):
@@ -36,17 +38,24 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        whole = self._encode_texts([_WHITE_SPACE_PROBE]).flatten()
-        self._by_word = whole.equals(self._encode_words(pa.array(_WHITE_SPACE_PROBE.split())).flatten())
+        probe = pa.array([_PROBE])
+        self._by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end and without special tokens, and the offsets of the texts among them."""
-        if not self._by_word:
-            ids, offsets = list_values(self._encode_texts(texts.to_pylist()))
-            return ids.to_numpy(), offsets
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        ids, offsets = list_values(pa.array(encoded, self._ids.type))
+        return ids.to_numpy(), offsets
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        ids, word_offsets = list_values(self._look_up(coded.dictionary).take(coded.indices))
+        halves = _stems_and_marks(coded.dictionary).dictionary_encode()
+        ids, half_offsets = list_values(self._look_up(halves.dictionary).take(halves.indices))
+        ids, word_offsets = list_values(list_column(ids, half_offsets[::2]).take(coded.indices))
         return ids.to_numpy(), word_offsets[offsets]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
@@ -68,5 +77,12 @@ class TextEncoder:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return list_column(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
-    def _encode_texts(self, texts: list[str]) -> pa.Array:
-        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts], self._ids.type)
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts for each word. A plain word loses its capitals and its closing marks, so that its variants coincide."""
+    plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    data, offsets = raw_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
+    stems = pc.binary_length(pc.if_else(plain, pc.ascii_rtrim(words, _CLOSING_MARKS), words))
+    bounds = offsets.repeat(2)[:-1]
+    bounds[1::2] += stems.to_numpy()
+    return binary_column(data, bounds).view(pa.string())
