@@ -53,8 +53,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
     with Scratch(docs.sparkSession) as scratch:
         sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch, first_copy_stays=True)
         grouped = _group_by_prefix(_suffixes(sifted.contested, min_words), min_words, subtree_size, scratch)
+        repeats = scratch.store(_deep_repeats(grouped, min_words, subtree_size))
         later_copies = sifted.copies.where("NOT is_first").drop("is_first")
-        marked = attach_spans(docs, _deep_repeats(grouped, min_words, subtree_size).unionByName(later_copies), scratch)
+        marked = attach_spans(docs, repeats.unionByName(later_copies), scratch)
 
     cut_words = F.arrow_udf(_cut_words, "text string, n_words bigint")
     return unpacked(
