@@ -19,7 +19,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from ridecast.llm.batches import run_starts
 from ridecast.llm.scratch import open_store
+from ridecast.operators.matrices import gather
 
 _BLOCK_ROWS = 1 << 17
 _TERMINATOR = 0
@@ -128,7 +130,7 @@ def _insert(
         rows[at] = inserted[new]
         sink.write(rows[:size].data)
 
-        counts, within, upper, lower = _same_symbol_neighbours(rows[:size].astype(symbols.dtype), is_old, at, alphabet)
+        counts, within, upper, lower = _same_symbol_neighbours(rows[:size].astype(symbols.dtype), at, alphabet)
         rank[new] = within + seen.take(symbols[new])
         shared[0, new], shared[1, new] = _least(rows, upper, at), _least(rows, at, lower)
         seen += counts
@@ -136,20 +138,29 @@ def _insert(
 
 
 def _same_symbol_neighbours(
-    bwt: np.ndarray, is_old: np.ndarray, at: np.ndarray, alphabet: int
+    bwt: np.ndarray, at: np.ndarray, alphabet: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's count of each symbol and, for each new row, its rank among and its neighbours with that symbol.
 
     A row stands in for its own missing neighbour. One in another block lies in another pile and shares no prefix.
     """
-    order = bwt.argsort(kind="stable")
-    first = bwt.searchsorted(np.arange(alphabet + 1, dtype=bwt.dtype), sorter=order)
-    symbol, slot = bwt[at], np.empty_like(at)
-    (slot[symbol.argsort(kind="stable")],) = (~is_old.take(order, mode="wrap")).nonzero()
-
-    rank = slot - first.take(symbol)
-    upper, lower = order[slot - (rank > 0)], order[slot + (slot + 1 < first[1:].take(symbol))]
-    return first[1:] - first[:-1], rank, upper, lower
+    # The transform of repetitive strings comes in runs of one symbol, so the runs are sorted rather than the rows.
+    bounds = np.append(run_starts(bwt), True).nonzero()[0]
+    starts, stops = bounds[:-1], bounds[1:]
+    heads = gather(bwt, starts)
+    order = heads.argsort(kind="stable")
+    first = heads.searchsorted(np.arange(alphabet + 1, dtype=bwt.dtype), sorter=order)
+    rows_before = np.zeros(len(bounds), np.int32)
+    gather((stops - starts).astype(np.int32), order).cumsum(out=rows_before[1:])
+    slots = np.empty_like(order)
+    slots[order] = np.arange(len(order))
+
+    run, symbol = stops.searchsorted(at, side="right"), bwt[at].astype(np.intp)
+    slot, own_first = slots[run], first[symbol]
+    run_above = np.where(slot > own_first, stops[order[slot - 1]] - 1, at)
+    run_below = np.where(slot + 1 < first[symbol + 1], starts[order.take(slot + 1, mode="clip")], at)
+    upper, lower = np.where(at > starts[run], at - 1, run_above), np.where(at + 1 < stops[run], at + 1, run_below)
+    return np.diff(rows_before[first]), rows_before[slot] - rows_before[own_first] + at - starts[run], upper, lower
 
 
 def _least(rows: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:

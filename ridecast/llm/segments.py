@@ -13,12 +13,23 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.batches import Batches, list_values, map_partitions, numbers, owners, ranges, run_starts, slices
+from ridecast.llm.batches import (
+    Batches,
+    list_values,
+    map_partitions,
+    numbers,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    slices,
+)
 from ridecast.llm.rows import IDENTITY, identity, named
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.words import doubling_steps, gram_hashes
@@ -122,18 +133,20 @@ def _find_segments(symbols: np.ndarray, offsets: np.ndarray, window: int, gram:
     boundary[offsets[:-1][long_enough]] = boundary[stops[long_enough]] = True
     edges = np.flatnonzero(boundary)
     rows = np.searchsorted(offsets, edges[:-1], side="right") - 1
-    # Runs of windows that straddle two texts get no part; runs longer than the reach get several.
-    parts = np.where(edges[:-1] < stops[rows], -(-np.diff(edges) // reach), 0)
-    starts = np.repeat(edges[:-1], parts) + reach * ranges(np.zeros_like(parts), parts)
-    lengths = np.minimum(np.repeat(edges[1:], parts) - starts, reach) + window - 1
-    rows = np.repeat(rows, parts)
+    # Runs of windows that straddle two texts get no part, and runs longer than the reach get several. Periodic text is
+    # cut at whole periods, so that its parts are identical and fold into one.
+    periods = _periods(grams, anchors, reach, anchors[edges[:-1]])
+    strides = reach - reach % np.maximum(periods, 1)
+    parts = np.where(edges[:-1] < stops[rows], -(-np.diff(edges) // strides), 0)
+    run = owners(offsets_of(parts))
+    starts = edges[run] + strides[run] * ranges(np.zeros_like(parts), parts)
+    rows, lengths = rows[run], np.minimum(edges[run + 1] - starts, strides[run]) + window - 1
 
     view = memoryview(symbols)
     contents = map(view.__getitem__, map(slice, starts.tolist(), (starts + lengths).tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts))
-    chosen = anchors[starts]
-    loops = np.isin(chosen, _looping_anchors(grams, anchors, reach))
-    return Segments(rows, starts - offsets[rows], lengths, chosen.view(np.int64), digests.view(np.int64), loops)
+    names = anchors[starts].view(np.int64), digests.view(np.int64)
+    return Segments(rows, starts - offsets[rows], lengths, *names, periods[run] > 0)
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -142,13 +155,18 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _looping_anchors(grams: np.ndarray, anchors: np.ndarray, reach: int) -> np.ndarray:
-    """The anchors that occur twice in one window. No gram between the two can be the minimum of another window."""
+def _periods(grams: np.ndarray, anchors: np.ndarray, reach: int, wanted: np.ndarray) -> np.ndarray:
+    """For each wanted anchor, a distance at which it occurs twice in one window; 0 if it never does.
+
+    No gram between two such occurrences can be the minimum of another window, so they are neighbours among the minima.
+    """
     if not len(anchors):
-        return anchors
+        return np.zeros(0, np.int64)
     places = np.flatnonzero(grams == _sliding(np.maximum, np.pad(anchors, reach - 1), reach))
-    values = grams[places]
-    return values[1:][(values[1:] == values[:-1]) & (np.diff(places) < reach)]
+    values, gaps = grams[places], np.diff(places)
+    twice = (values[1:] == values[:-1]) & (gaps < reach)
+    looping, first = np.unique(values[1:][twice], return_index=True)
+    return np.append(gaps[twice][first], 0)[pd.Index(looping).get_indexer(wanted)]
 
 
 def _segment_table(texts: DataFrame, alphabet: Alphabet, window: int, gram: int) -> DataFrame:
