@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ridecast.llm.batches import binary_column, list_column, list_values, offsets_of, raw_bytes
+from ridecast.llm.batches import binary_column, list_column, list_values, numbers, offsets_of, raw_bytes
 from ridecast.llm.words import split_words
 
 _REMEMBERED_BYTES = 32 << 20
@@ -63,19 +64,25 @@ class TextEncoder:
         wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1)
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        unseen = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
-
-        calls = range(0, len(unseen), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(self._encode_words(unseen.slice(at, _WORDS_PER_CALL)) for at in calls)])
+        # Normalising and splitting, which take half of the tokenizer's time, would leave a word of a-z as it is.
+        bare = numbers(pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct)))
+        simple, other = np.flatnonzero((slots < 0) & bare), np.flatnonzero((slots < 0) & ~bare)
+        unseen = distinct.take(np.append(simple, other))
+        slots[np.append(simple, other)] = len(self._words) + np.arange(len(unseen))
+
+        by_model = _encode_words(Tokenizer(self._tokenizer.model), unseen[: len(simple)])
+        ids = pa.concat_arrays([self._ids, *by_model, *_encode_words(self._tokenizer, unseen[len(simple) :])])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
         return ids.take(slots)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_column(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        yield list_column(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
 
 def _stems_and_marks(words: pa.Array) -> pa.Array:
