@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ridecast.models import splitting
+from ridecast.models import splitting, subtrees
 from ridecast.operators.binning import Cells
 from ridecast.operators.blocks import Arrays
 from ridecast.operators.matrices import scramble
@@ -20,7 +20,7 @@ from ridecast.operators.matrices import scramble
 ALL_ROOTS = -1
 
 # Subtrees are grown together until they hold about this many cells, which is what the processor's cache takes.
-_BATCH_CELLS = 30_000
+_BATCH_CELLS = 60_000
 _NEARLY_NORMAL_MEAN = 64
 _STOCKED_SUBSETS = 4096
 
@@ -62,7 +62,7 @@ class Grove(NamedTuple):
             rule=np.pad(self.rule, (0, len(children))),
             left=np.append(self.left, children),
             tree=np.append(self.tree, self.tree[node].repeat(2)),
-            key=np.append(self.key, splitting.child_keys(self.key[node])),
+            key=np.append(self.key, subtrees.child_keys(self.key[node])),
             value=np.pad(self.value, (0, len(children)), constant_values=np.nan),
         )
         grown.feature[node], grown.rule[node], grown.left[node] = feature, rule, children[::2]
@@ -80,10 +80,10 @@ class Grove(NamedTuple):
     def is_bare(self) -> bool:
         return len(self.left) == self.trees and bool(np.isnan(self.value).all())
 
-    def choice(self, features: int) -> splitting.FeatureChoice:
+    def choice(self, features: int) -> subtrees.FeatureChoice:
         """The features that each node tries. Picking from a fixed stock of sets is cheaper than drawing."""
         stock = np.random.default_rng(0).permuted(np.tile(np.arange(features), (_STOCKED_SUBSETS, 1)), axis=1)
-        return splitting.FeatureChoice(stock[:, : self.mtry].T.copy(), self.key)
+        return subtrees.FeatureChoice(stock[:, : self.mtry].T.copy(), self.key)
 
     def labels(self, cells: Cells) -> np.ndarray:
         return np.round(cells.total / cells.n / self.label_unit) * self.label_unit
@@ -101,20 +101,20 @@ class Grove(NamedTuple):
             yield _flatten(np.ones(1), self.value[[site]], iter(()), self.min_n)
             return
         nodes, labels = np.arange(self.trees) if site == ALL_ROOTS else np.array([site]), self.labels(cells)
-        choice = self.choice(cells.codes.shape[1])
+        choice, by_feature = self.choice(cells.codes.shape[1]), np.ascontiguousarray(cells.codes.T)
         together = max(round(_BATCH_CELLS / -np.expm1(-cells.n).sum()), 1)
         for batch in np.split(nodes, range(together, len(nodes), together)):
             draws = self.bootstrap(self.tree[batch], cells)
             draws[~draws.any(axis=1)] = cells.n
             tree, cell = np.nonzero(draws)
-            roots = splitting.Level(np.bincount(tree), draws[tree, cell], draws[tree, cell] * labels[cell])
-            levels = splitting.grow(cells.codes, cell, roots, self.min_n.min(), choice=choice.of(batch))
-            yield _flatten(draws.sum(axis=1), draws @ labels, levels, self.min_n)
+            sample = subtrees.Sample(by_feature, tree, cell, draws[tree, cell] * (1 + 1j * labels[cell]))
+            levels = subtrees.grow(sample, choice.of(batch), self.min_n.min())
+            yield _flatten(draws.sum(axis=1), np.einsum("ij,j", draws, labels), levels, self.min_n)
 
-    def vote(self, subtrees: Iterator[Arrays], codes: np.ndarray) -> np.ndarray:
+    def vote(self, grown: Iterator[Arrays], codes: np.ndarray) -> np.ndarray:
         """The share of some subtrees in the forest's prediction for each cell and ``min_n``."""
         total = np.zeros((len(codes), len(self.min_n)))
-        for batch in subtrees:
+        for batch in grown:
             trees = splitting.Trees(*(batch[name] for name in splitting.Trees._fields))
             total += batch["value"].take(trees.leaves(codes, roots=batch["roots"]), axis=0).sum(axis=0, dtype=float)
         return total / self.forest_size

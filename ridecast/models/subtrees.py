@@ -1,0 +1,134 @@
+"""The subtrees of a forest that one task grows, from the same histograms that Spark aggregates for larger nodes.
+
+Drawn rows and their label total travel as the two parts of a complex number, so that one pass sums both. The sums are
+exact, so a node's split depends neither on the order of its cells nor on the nodes that are grown beside it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from ridecast.models.splitting import Splits
+from ridecast.operators.binning import MAX_BINS
+from ridecast.operators.matrices import gather, scramble
+
+# With more bins than this for each cell, sorting finds the occupied ones sooner than a table of all bins does.
+_TABLE_BINS_PER_CELL = 32
+
+
+class FeatureChoice(NamedTuple):
+    """Which features some nodes try: each node's random key picks a column of ``subsets``."""
+
+    subsets: np.ndarray
+    keys: np.ndarray
+
+    def tried(self) -> np.ndarray:
+        return self.subsets.take((self.keys % self.subsets.shape[1]).view(np.int64), axis=1)
+
+    def of(self, nodes: np.ndarray) -> FeatureChoice:
+        return self._replace(keys=self.keys[nodes])
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The random keys of the left and the right child of each node."""
+    return scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
+
+
+class Sample(NamedTuple):
+    """Drawn cells: the ``node`` that each has reached, its column ``cell`` of the bin ``codes``, and its ``amount``."""
+
+    codes: np.ndarray
+    node: np.ndarray
+    cell: np.ndarray
+    amount: np.ndarray
+
+    def codes_of(self, features: np.ndarray) -> np.ndarray:
+        """Each cell's code of the feature that is given for its node."""
+        places = gather(features * self.codes.shape[1], self.node)
+        places += self.cell
+        return gather(self.codes, places)
+
+    def within(self, chosen: np.ndarray) -> Sample:
+        """The cells of the nodes that a mask chooses, with those nodes numbered from 0."""
+        kept = np.flatnonzero(gather(chosen, self.node))
+        node = gather(chosen.cumsum() - 1, gather(self.node, kept))
+        return Sample(self.codes, node, gather(self.cell, kept), gather(self.amount, kept))
+
+    def descend(self, splits: Splits, nodes: int) -> Sample:
+        """Move the cells to the children. Those of a node without a split move to a spare node after all children."""
+        feature, rule, left = np.zeros(nodes, int), np.full(nodes, MAX_BINS), np.full(nodes, splits.n.size)
+        feature[splits.node], rule[splits.node] = splits.feature, splits.rule
+        left[splits.node] = np.arange(0, splits.n.size, 2)
+        return self._replace(node=gather(left, self.node) + (self.codes_of(feature) > gather(rule, self.node)))
+
+
+def grow(sample: Sample, choice: FeatureChoice, min_split: float) -> Iterator[Splits]:
+    """Grow a tree below each node of ``choice``, and yield the splits by depth.
+
+    The nodes of a depth are the children of the splits above, in order.
+    """
+    code_bits = int(sample.codes.max()).bit_length()
+    sums = _sum_by(sample.node, sample.amount, len(choice.keys))
+    while True:
+        is_open = np.append(sums.real >= min_split, False) & (np.bincount(sample.node, minlength=len(sums) + 1) > 1)
+        opened = np.flatnonzero(is_open)
+        if not len(opened):
+            return
+        sample, choice = sample.within(is_open), choice.of(opened)
+        splits = _best_splits(sample, sums[opened], choice.tried(), code_bits)
+        yield splits._replace(node=opened[splits.node])
+        sample, sums = sample.descend(splits, len(opened)), (splits.n + 1j * splits.total).ravel()
+        choice = choice._replace(keys=child_keys(choice.keys[splits.node]))
+
+
+def _best_splits(sample: Sample, whole: np.ndarray, tried: np.ndarray, code_bits: int) -> Splits:
+    """The best cut of every node that has one. Ties go to the feature tried last, and then to the highest cut."""
+    nodes, first_bin = len(whole), sample.node << code_bits
+    n, mean = whole.real.copy(), whole.imag / whole.real
+    top = np.full(nodes, np.finfo(float).smallest_subnormal)
+    feature, rule, best_left = np.full(nodes, -1), np.empty(nodes, int), np.empty(nodes, complex)
+    for features in tried:
+        bins, left = _histogram(first_bin + sample.codes_of(features), sample.amount, nodes << code_bits)
+        node = bins >> code_bits
+        # Taking each node's sums off its last bin makes the running sum start afresh in the next node.
+        last = np.append(np.flatnonzero(node[1:] != node[:-1]), -1)
+        left[last] -= whole
+        left.cumsum(out=left)
+
+        balance = (gather(n, node) - left.real) * left.real
+        balance[last] = np.inf
+        score = np.square(left.imag - left.real * gather(mean, node)) / balance
+        np.maximum.at(top, node, score)
+        cut = np.flatnonzero(score == gather(top, node))
+        improved = gather(node, cut)
+        feature[improved], best_left[improved] = gather(features, improved), gather(left, cut)
+        rule[improved] = (gather(bins, cut) + gather(bins, cut + 1) - 1) >> 1
+    split = np.flatnonzero(feature >= 0)
+    children = np.column_stack([best_left[split], whole[split] - best_left[split]])
+    return Splits(split, feature[split], rule[split] - (split << code_bits), children.real, children.imag)
+
+
+def _histogram(bins: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``size`` bins that occur, in order, and the sum of the amounts in each."""
+    if size <= len(bins):
+        sums = _sum_by(bins, amounts, size)
+        occupied = np.flatnonzero(sums.real > 0)
+        return occupied, gather(sums, occupied)
+    if size <= _TABLE_BINS_PER_CELL * len(bins):
+        seen, numbers = np.zeros(size, bool), np.empty(size, np.int32)
+        seen[bins] = True
+        occupied = np.flatnonzero(seen)
+        numbers[occupied] = np.arange(len(occupied), dtype=np.int32)
+        places = gather(numbers, bins)
+    else:
+        occupied, places = np.unique(bins, return_inverse=True)
+    return occupied, _sum_by(places, amounts, len(occupied))
+
+
+def _sum_by(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, complex)
+    np.add.at(sums, groups, amounts)
+    return sums
