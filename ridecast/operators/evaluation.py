@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,22 +32,27 @@ def metrics_by_setting(df: DataFrame, label: str, predictions: str, settings: in
     if settings <= MAX_EXPLODED_SETTINGS:
         pairs = rows.select(FOLD, "y", F.posexplode_outer(predictions).alias("setting", "p"))
         return pairs.groupBy("setting", FOLD).agg(*error_metrics("y", "p"))
+    return metrics_in_batches(rows, lambda batch: lists_to_matrix(batch[predictions], settings), folds)
+
+
+def metrics_in_batches(rows: DataFrame, predict: Callable[[pa.RecordBatch], np.ndarray], folds: int) -> DataFrame:
+    """Fold metrics of rows with a ``fold`` and a label ``y``; ``predict`` gives a batch a column for each setting."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         fold_of_row = batch[FOLD].to_numpy()
         y = batch["y"].to_numpy()
-        p = lists_to_matrix(batch[predictions], settings)
+        p = predict(batch)
         return np.stack([_error_sums(y[fold_of_row == fold], p[fold_of_row == fold]) for fold in range(folds)], axis=1)
 
     sums = reduce_batches(rows, summarize, _merge_error_sums)
     if sums is None:
-        return metrics_table(df.sparkSession, {})
+        return metrics_table(rows.sparkSession, {})
     scores = {
         fold: (n[0], np.sqrt(squared / n), absolute / n, yp**2 / np.where(yy * pp > 0, yy * pp, np.nan))
         for fold, (n, squared, absolute, yy, yp, pp, _, _) in enumerate(sums.swapaxes(0, 1))
         if n[0]
     }
-    return metrics_table(df.sparkSession, scores)
+    return metrics_table(rows.sparkSession, scores)
 
 
 def metrics_table(spark: SparkSession, scores: dict[int, tuple]) -> DataFrame:
