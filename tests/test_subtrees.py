@@ -1,0 +1,39 @@
+"""The subtrees of a forest against a search of every cut."""
+
+import numpy as np
+import pytest
+
+from ridecast.models import subtrees
+
+
+def gain(amounts, goes_right):
+    left, right = amounts[~goes_right].sum(), amounts[goes_right].sum()
+    return left.imag**2 / left.real + right.imag**2 / right.real - (left + right).imag ** 2 / (left + right).real
+
+
+def best_gain(codes, amounts):
+    return max((gain(amounts, row > cut) for row in codes for cut in np.unique(row)[:-1]), default=0)
+
+
+@pytest.mark.parametrize("bins", [1, 2, 64, 30_000])
+def test_every_node_gets_its_best_cut_however_sparse_the_bins(bins):
+    random, cells, min_split = np.random.default_rng(bins), 300, 6
+    codes = random.integers(bins, size=(3, cells), dtype=np.int16)
+    amounts = random.integers(1, 4, cells) * (1 + 1j * random.integers(2**20, size=cells))
+    root = random.integers(2, size=cells)
+    every_feature = subtrees.FeatureChoice(np.arange(3)[:, None], np.arange(2, dtype=np.uint64))
+
+    nodes, leaves = [np.flatnonzero(root == tree) for tree in range(2)], []
+    for level in subtrees.grow(subtrees.Sample(codes, root, np.arange(cells), amounts), every_feature, min_split):
+        leaves += [own for node, own in enumerate(nodes) if node not in level.node]
+        children = []
+        for node, feature, rule, n, total in zip(*level):
+            own = nodes[node]
+            goes_right = codes[feature, own] > rule
+            children += [own[~goes_right], own[goes_right]]
+            assert n.sum() >= min_split
+            assert gain(amounts[own], goes_right) == pytest.approx(best_gain(codes[:, own], amounts[own]))
+            assert list(n + 1j * total) == [amounts[child].sum() for child in children[-2:]]
+        nodes = children
+    for own in leaves + nodes:
+        assert amounts[own].real.sum() < min_split or best_gain(codes[:, own], amounts[own]) == 0
