@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,16 @@ def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     return df.mapInArrow(run, schema)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its code, so that executors need not have this package."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def slices(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``size`` bytes or list elements. A larger row stays whole."""
     for batch in batches:

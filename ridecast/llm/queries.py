@@ -7,6 +7,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.alignment import align_tokens, count_links, rate_links
+from ridecast.llm.collocations import mine_collocations, strongest_collocations
 from ridecast.llm.embedding_dedup import embedding_groups
 from ridecast.llm.jaccard_join import near_duplicate_groups
 from ridecast.llm.language_id import fit_language_model
@@ -18,12 +20,14 @@ from ridecast.llm.packing import pack_documents
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.substring_dedup import remove_repeated_passages
 from ridecast.llm.suffix_dedup import remove_repeated_bytes
+from ridecast.llm.token_counts import count_tokens
 from ridecast.llm.tokens import tokenizer_file
 from ridecast.llm.warc import read_warc, write_warc
 from ridecast.llm.words import single_spaced
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +116,26 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of five-word shingles and its group at a Jaccard similarity of 0.75 or more."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs, threshold=0.75, shingle_words=5).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that occur 100 times."""
+    found = mine_collocations(read_table(spark, data_dir, "documents"), max_words=5, min_count=100, nested_percent=100)
+    return strongest_collocations(found, per_language=2000)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how two tokenizations line up, and how usual in the corpus the tokens that end together are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS), link="end")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = Scratch(spark).store(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    rated = rate_links(stored, count_links(stored))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds a context of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, tokenizer_file(PACKING_TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))

@@ -55,3 +55,31 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     if(page_id = response, 'response', 'revisit') AS record_type, nullif(response, page_id) AS refers_to
 FROM hashed
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH split AS (SELECT lang, unnest(regexp_split_to_array({_LOWER_ASCII}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents),
+pieces AS (SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM split),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+places AS (SELECT *, generate_subscripts(words, 1) AS place FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[place:place + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM places JOIN range(1, 6) sizes(size) ON place + size - 1 <= len(words) GROUP BY ALL HAVING f >= 100
+),
+cuts AS (
+    SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM counts own
+    WHERE NOT EXISTS (
+        FROM counts longer WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE lang
+FROM weakest QUALIFY rank <= 2000
+"""

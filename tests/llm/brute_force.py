@@ -1,10 +1,17 @@
 """The definitions of the corpus operators, computed in the plainest way on small inputs."""
 
+import base64
+import functools
 import itertools
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from ridecast.llm.tokens import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,3 +78,72 @@ def segmentations(data, pieces):
         return [[]]
     heads = (data[:stop] for stop in range(1, len(data) + 1) if data[:stop] in pieces)
     return [[head, *rest] for head in heads for rest in segmentations(data[len(head) :], pieces)]
+
+
+def phrase_counts(rows, max_words):
+    """How often each language has each tuple of up to ``max_words`` words; the empty tuple counts its words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            tokens = re.findall(r"[^\x20\x09]+", piece)
+            for at in range(len(tokens)):
+                stops = range(at, min(at + max_words, len(tokens)) + 1)
+                counts.update(("und" if lang is None else lang, tuple(tokens[at:stop])) for stop in stops)
+    return counts
+
+
+def collocations(rows, max_words, min_count, nested_percent):
+    """Rows ``lang, phrase, a, l, r, n, score``, by language and from the strongest down."""
+    counts = phrase_counts(rows, max_words)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) >= 2 and a >= min_count}
+    nested = {
+        (lang, phrase[start:stop])
+        for (lang, phrase), a in candidates.items()
+        for start, stop in itertools.combinations(range(len(phrase) + 1), 2)
+        if stop - start < len(phrase) and 100 * a >= nested_percent * counts[lang, phrase[start:stop]]
+    }
+    found = []
+    for lang, phrase in candidates.keys() - nested:
+        a, n = counts[lang, phrase], counts[lang, ()]
+        cuts = [(counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
+        found.append((lang, " ".join(phrase), a, left, right, n, 1000 * a * n // (left * right)))
+    return sorted(found, key=lambda row: (row[0], -row[6], -row[2], row[1].encode()))
+
+
+@functools.cache
+def _aligned_tokenizers():
+    a = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    ranks = map(bytes.split, Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes().splitlines())
+    b = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    pieces = [b.id_to_piece(number).replace("▁", " ") for number in range(b.get_piece_size())]
+    b_bytes = [bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.encode() for piece in pieces]
+    return a, {int(rank): base64.b64decode(entry) for entry, rank in ranks}, b, b_bytes
+
+
+def alignment(text, link):
+    """The counts, groups and linked id pairs of one text, from the token that holds each of its bytes."""
+    a, a_bytes, b, b_bytes = _aligned_tokenizers()
+    sides = [(a.encode(" " + text, add_special_tokens=False).ids, a_bytes), (b.encode(text), b_bytes)] if text else []
+    if not text or any(b"".join(spelled[n] for n in ids) != f" {text}".encode() for ids, spelled in sides):
+        sides = [([], a_bytes), ([], b_bytes)]
+    holders = list(zip(*([(at, n) for at, n in enumerate(ids) for _ in spelled[n]] for ids, spelled in sides)))
+    cuts = [at for at in range(1, len(holders)) if all(x != y for x, y in zip(holders[at - 1], holders[at]))]
+    groups = [holders[start:stop] for start, stop in itertools.pairwise([0, *cuts, len(holders)]) if stop]
+    chosen = {"overlap": slice(None), "start": slice(1), "end": slice(-1, None)}[link]
+    links = [(x[1], y[1]) for group in groups for x, y in dict.fromkeys(group[chosen])]
+    written = ("|".join(",".join(str(n) for _, n in dict.fromkeys(side)) for side in zip(*group)) for group in groups)
+    counts = {"n_a": len(sides[0][0]), "n_b": len(sides[1][0]), "n_groups": len(groups), "n_links": len(links)}
+    return {**counts, "groups": ";".join(written), "links": links}
+
+
+def rated_alignments(texts, link):
+    rows = [alignment(text, link) for text in texts]
+    counts, highest = Counter(pair for row in rows for pair in row["links"]), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    for row in rows:
+        row["n_best"] = sum(counts[pair] == highest[pair[1]] for pair in row["links"])
+        row["count_sum"] = sum(counts[pair] for pair in row["links"])
+    return rows

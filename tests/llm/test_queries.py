@@ -1,5 +1,6 @@
 """The queries and the pipeline on the sample tables, with odd rows mixed in, and with tasks that fail once."""
 
+import hashlib
 import zlib
 from collections import Counter
 
@@ -23,8 +24,9 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, assert_other_columns_kept, by
 @pytest.fixture(scope="module")
 def corpus_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    refrain = "Row, row your boat gently down the stream. Down the hill! " * 120
     odd_rows = {
-        "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS * 2, 1)],
+        "documents": [{"doc_id": -n, "text": text} for n, text in enumerate([*ODD_TEXTS * 2, refrain], 1)],
         "pages": [{"page_id": -n, "html": text} for n, text in enumerate(ODD_TEXTS * 2, 1)],
         "embeddings": [{"vec_id": -20}],
     }
@@ -58,8 +60,9 @@ def failing_first_attempts(spark, monkeypatch):
         (queries.substring_dedup, queries_sql.UNREPEATED_WORDS),
         (queries.jaccard_groups, queries_sql.JACCARD_COMPONENTS),
         (queries.warc_round_trip, queries_sql.ARCHIVED_PAGES),
+        (queries.phrase_collocations, queries_sql.STRONGEST_COLLOCATIONS),
     ],
-    ids=["substrings", "jaccard", "warc"],
+    ids=["substrings", "jaccard", "warc", "collocations"],
 )
 def test_a_query_matches_its_sql_although_tasks_are_lost(spark, corpus_dir, query, statement):
     with duckdb.connect() as duck:
@@ -68,6 +71,28 @@ def test_a_query_matches_its_sql_although_tasks_are_lost(spark, corpus_dir, quer
         assert_matches_sql(query(spark, corpus_dir), duck, statement)
 
 
+@pytest.fixture(scope="module")
+def texts(corpus_dir):
+    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+
+
+def test_token_counts_are_the_tokenizers(spark, corpus_dir, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    counts = {n: len(tokenizer.encode(text or "", add_special_tokens=False)) for n, text in texts.items()}
+    expected = [(n, len((texts[n] or "").encode()), count, count > 2048) for n, count in counts.items()]
+    assert sorted(queries.token_counts(spark, corpus_dir).collect()) == sorted(expected)
+    assert min(counts.values()) <= 2048 < max(counts.values())
+
+
+@pytest.mark.usefixtures("failing_first_attempts")
+def test_the_alignment_of_every_document_is_the_plain_one(spark, corpus_dir, texts):
+    expected = {}
+    for n, row in zip(texts, brute_force.rated_alignments(texts.values(), "end")):
+        groups, _ = row.pop("groups"), row.pop("links")
+        expected[n] = {"doc_id": n, **row, "groups_sha256": groups and hashlib.sha256(groups.encode()).hexdigest()}
+    assert by_id(queries.tokenizer_alignment(spark, corpus_dir)) == expected
+
+
 def test_held_out_documents_get_their_language(spark, corpus_dir):
     docs = by_id(queries.read_table(spark, corpus_dir, "documents"))
     result = by_id(queries.language_id(spark, corpus_dir))
