@@ -16,7 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.llm.batches import Batches, binary_column, map_partitions, numbers, offsets_of, raw_bytes, share, slices
+from ridecast.llm.batches import (
+    Batches,
+    binary_column,
+    column_slices,
+    map_partitions,
+    numbers,
+    offsets_of,
+    raw_bytes,
+    share,
+    slices,
+)
 from ridecast.llm.rows import packed, unpacked
 from ridecast.llm.spellers import SideBySide, Tokens, load_speller
 from ridecast.operators.matrices import gather
@@ -34,7 +44,8 @@ _ALIGNMENT = {
     "links": "binary",
 }
 _TEXT_BYTES_PER_STEP = 4 << 20
-_LINK_BYTES_PER_STEP = 32 << 20
+_LINK_BYTES_PER_TALLY = 32 << 20
+_LINK_BYTES_PER_RATING = 4 << 20
 
 # What follows an id in the written groups: a token of its side, the B side, another group, or the end of the text.
 _SEPARATORS = (",", "|", ";", "")
@@ -67,10 +78,10 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, link: LinkRule = "ov
     written = pa.array(f"{number}{separator}" for number in ids for separator in _SEPARATORS)
     shared = share(docs.sparkSession, (encoder, written))
 
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         both, labels = shared.value
-        steps = slices([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_PER_STEP)
-        return pa.concat_arrays([_describe(*both.encode(step["text"]), link, labels) for step in steps])
+        for texts in column_slices(batches, _TEXT_BYTES_PER_STEP):
+            yield from (_describe(*sides, link, labels) for sides in both.encode(texts))
 
     aligned = F.arrow_udf(align, ", ".join(map(" ".join, _ALIGNMENT.items())))(F.col("text").cast("binary"))
     return unpacked(packed(spread(docs), aligned=aligned), **{name: F.col("aligned")[name] for name in _ALIGNMENT})
@@ -80,7 +91,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """How often the ``links`` of a corpus hold each ``a_id`` and ``b_id``, and whether no A id meets that B id more."""
 
     def tally(batches: Batches) -> Iterator[list]:
-        for batch in slices(batches, "links", _LINK_BYTES_PER_STEP):
+        for batch in slices(batches, "links", _LINK_BYTES_PER_TALLY):
             pairs, counts = pa.array(_pairs(batch["links"])[0]).value_counts().flatten()
             yield [*numbers(pairs).view("<u4").reshape(-1, 2).T, counts]
 
@@ -164,12 +175,13 @@ def _ratings(links: Column, counts: DataFrame) -> Column:
     columns = [np.append(numbers(table[name]), filler) for name, filler in fillers.items()]
     shared = counts.sparkSession.sparkContext.broadcast(columns)
 
-    def rate(column: pa.Array) -> pa.Array:
-        (known, *values), (pairs, offsets) = shared.value, _pairs(column)
-        coded = pa.array(pairs).dictionary_encode()
-        places = known.searchsorted(numbers(coded.dictionary))
-        places[known[places] != numbers(coded.dictionary)] = -1
-        sums = [np.diff(offsets_of(own[places].take(numbers(coded.indices)))[offsets]) for own in values]
-        return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, *values = shared.value
+        for pairs, offsets in map(_pairs, column_slices(batches, _LINK_BYTES_PER_RATING)):
+            coded = pa.array(pairs).dictionary_encode()
+            places = known.searchsorted(numbers(coded.dictionary))
+            places[known[places] != numbers(coded.dictionary)] = -1
+            sums = [np.diff(offsets_of(own[places].take(numbers(coded.indices)))[offsets]) for own in values]
+            yield pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
     return F.arrow_udf(rate, "n_best bigint, count_sum bigint")(links)

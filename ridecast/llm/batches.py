@@ -50,6 +50,12 @@ def slices(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, stop - start)
 
 
+def column_slices(columns: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+    """As :func:`slices`, for the batches of a function of one column."""
+    recycle_memory()
+    return (part["value"] for part in slices((pa.record_batch({"value": column}) for column in columns), "value", size))
+
+
 def whole_groups(batches: Batches, key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by a numeric ``key``, at the first change of key after every ``rows`` rows."""
     held: list[pa.RecordBatch] = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ridecast.llm.batches import binary_column, list_column, list_values, numbers, offsets_of, raw_bytes
+from ridecast.llm.batches import binary_column, list_column, list_values, numbers, offsets_of, raw_bytes, runs
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 48 << 20
+_CACHED_TEXT_BYTES = 128 << 10
 _WORDS_PER_CALL = 1000
 _SPACE = ord(" ")
 _PIECE_SPACE = "▁"
@@ -109,8 +110,8 @@ class SideBySide:
         self._words = pa.array([], pa.binary())
         self._ids = [pa.array([], _IDS) for _ in spellers]
 
-    def encode(self, texts: pa.Array) -> list[Tokens]:
-        """Each tokenizer's tokens for a space and each binary text.
+    def encode(self, texts: pa.Array) -> Iterator[list[Tokens]]:
+        """Each tokenizer's tokens for a space and each binary text, a few texts at a time.
 
         A text has none if it is null or empty, or if the tokens of any of the tokenizers do not spell it.
         """
@@ -120,13 +121,18 @@ class SideBySide:
         by_word = all(speller.by_word for speller in self.spellers)
         bounds = _word_bounds(data, offsets) if by_word else np.unique(offsets)
         coded, first_words = binary_column(data, bounds).dictionary_encode(), bounds.searchsorted(offsets)
-
-        sides, faithful = [], np.ones(len(texts), bool)
-        for speller, known in zip(self.spellers, self._look_up(coded.dictionary)):
-            ids, word_offsets = list_values(known.take(coded.indices))
+        known, words = self._look_up(coded.dictionary), list_column(coded.indices, first_words)
+        for start, stop in runs(offsets[:-1] // _CACHED_TEXT_BYTES):
+            yield self._assemble(spaced[start:stop], words[start:stop], known)
+
+    def _assemble(self, texts: pa.Array, words: pa.Array, known: Sequence[pa.Array]) -> list[Tokens]:
+        """The tokens of texts whose ``words`` are places in each tokenizer's ``known`` lists of ids."""
+        (places, first_words), sides, faithful = list_values(words), [], np.ones(len(texts), bool)
+        for speller, own in zip(self.spellers, known):
+            ids, word_offsets = list_values(own.take(places))
             spelled, starts = raw_bytes(speller.spellings.take(ids))
             sides.append(Tokens(numbers(ids), np.diff(starts).astype(np.int32), word_offsets[first_words]))
-            faithful &= numbers(pc.equal(binary_column(spelled, starts[sides[-1].offsets]), spaced))
+            faithful &= numbers(pc.equal(binary_column(spelled, starts[sides[-1].offsets]), texts))
         return [tokens.only(faithful) for tokens in sides]
 
     def _look_up(self, distinct: pa.Array) -> list[pa.Array]:
