@@ -28,6 +28,13 @@ Settings = Sequence[SimpleNamespace]
 AS_CONFIGURED: Grid = ({},)
 
 
+class Part(NamedTuple):
+    """The ``places`` of some settings that share their work, and its rough ``cost`` in nanoseconds per row and fold."""
+
+    places: Sequence[int]
+    cost: float
+
+
 class RegressionModel(Stage, Model):
     """A fitted recipe and model, for one or several settings.
 
@@ -59,6 +66,10 @@ class Regressor(Stage, Estimator):
         """Bind the regressor to a table, to fit or cross-validate any number of settings on it."""
         return Study(self, TrainingSet(self.training_rows(df), self.settings.recipe, self.settings.label_col, folds))
 
+    def identity(self) -> tuple:
+        """Plain data that differs between any two regressors that could fit different models."""
+        return type(self).__name__, sorted(vars(self.settings).items())
+
     def training_rows(self, df: DataFrame) -> DataFrame:
         """The rows that this regressor learns from."""
         return df.where(self.settings.recipe.is_valid() & is_finite(self.settings.label_col))
@@ -76,6 +87,10 @@ class Regressor(Stage, Estimator):
         predicted = self.predict_held_out(data, settings, data.rows)
         return metrics_by_setting(predicted, data.label, PREDICTIONS, len(settings), data.fold_count)
 
+    def divide(self, settings: Settings, folds: int) -> list[Part]:
+        """The family's part of :meth:`Study.parts`. By default the settings share a few cheap passes."""
+        return [Part(range(len(settings)), 10.0 * len(settings))]
+
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         return self.study(dataset).fit()
 
@@ -104,11 +119,31 @@ class Study(NamedTuple):
         data = self._folded()
         return self.regressor.predict_held_out(data, self._resolve(grid), data.rows if rows is None else rows)
 
-    def fold_metrics(self, grid: Grid = AS_CONFIGURED, metrics: Sequence[str] = METRICS) -> DataFrame:
-        """For each ``setting`` (its place in the grid) and ``fold``: the ``n`` held-out rows and their metrics."""
-        scores = self.regressor.score_held_out(self._folded(), self._resolve(grid), metrics)
+    def fold_metrics(
+        self, grid: Grid = AS_CONFIGURED, metrics: Sequence[str] = METRICS, scale: str | None = None
+    ) -> DataFrame:
+        """For each ``setting`` (its place in the grid) and ``fold``: the ``n`` held-out rows and their metrics.
+
+        ``scale`` names a SQL function, such as ``ln``, that is applied to labels and predictions before they are
+        compared. A prediction outside its domain has an infinite error.
+        """
+        if scale is None:
+            scores = self.regressor.score_held_out(self._folded(), self._resolve(grid), metrics)
+        else:
+            predictions = f"transform({PREDICTIONS}, p -> nvl({scale}(p), double('inf'))) AS {PREDICTIONS}"
+            rescaled = self.held_out(grid).selectExpr(FOLD, f"{scale}({sql.quote(self.data.label)}) AS y", predictions)
+            scores = metrics_by_setting(rescaled, "y", PREDICTIONS, len(grid), self.data.fold_count)
         return scores.select("setting", FOLD, "n", *metrics)
 
+    def identity(self, grid: Grid) -> tuple:
+        """Plain data that names all that the results for a grid depend on."""
+        points = [sorted(point.items()) for point in grid]
+        return self.data.fingerprint, self.data.folds, self.regressor.identity(), points
+
+    def parts(self, grid: Grid) -> list[Part]:
+        """Cut a grid into parts that cost no more to cross-validate one by one than together."""
+        return self.regressor.divide(self._resolve(grid), self._folded().fold_count)
+
     def _folded(self) -> TrainingSet:
         if self.data.folds is None:
             raise ValueError("cross-validation needs a study with folds")

@@ -6,10 +6,11 @@ scoring brings the distinct cells of the input and the pieces together, and join
 
 from __future__ import annotations
 
+import functools
 import math
 import posixpath
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import ClassVar
 
 import numpy as np
@@ -27,6 +28,7 @@ from ridecast.operators.folds import FOLD
 from ridecast.operators.joins import join_lookup
 from ridecast.operators.matrices import matrix_to_lists
 from ridecast.operators.stage import Setting
+from ridecast.session import concurrently
 from ridecast.sources.workspace import checkpoint
 
 VOTE_SCHEMA = f"{CELL} array<smallint>, {FOLD} int, {PREDICTIONS} array<double>"
@@ -38,18 +40,19 @@ class EnsembleModel(RegressionModel):
 
     cuts = Setting({}, "upper ends of the bins of each numeric predictor")
     outputs = Setting(1, "number of settings that were fitted")
-    slice_cells = Setting(32_768, "cells that one task scores at a time")
 
     pieces: DataFrame
 
+    @property
+    def binning(self) -> Binning:
+        return Binning(self.settings.recipe, self.settings.cuts)
+
     @abstractmethod
     def vote(self, cells: DataFrame) -> DataFrame:
-        """Rows of ``VOTE_SCHEMA`` for the result of :func:`cells_to_score`."""
+        """A row of ``VOTE_SCHEMA`` for each row of :func:`cells_to_score`."""
 
     def predict_all(self, df: DataFrame) -> DataFrame:
-        binned = Binning(self.settings.recipe, self.settings.cuts).with_cell(df)
-        votes = self.vote(cells_to_score(binned.withColumn(FOLD, F.lit(NO_FOLD))))
-        return _attach(binned, votes, self.settings.outputs, [CELL]).drop(CELL)
+        return _with_votes(df, {PREDICTIONS: self})
 
     def save_data(self, path: str) -> None:
         self.pieces.write.parquet(posixpath.join(path, "pieces"))
@@ -66,13 +69,14 @@ class EnsembleRegressor(Regressor):
 
     @abstractmethod
     def vote_held_out(self, data: TrainingSet, settings: Settings, cells: DataFrame) -> DataFrame:
-        """Rows of ``VOTE_SCHEMA`` for the result of :func:`cells_to_score`, each by the model without its fold."""
+        """A row of ``VOTE_SCHEMA`` for each row of :func:`cells_to_score`, by the model without its fold."""
 
     def predict_held_out(self, data: TrainingSet, settings: Settings, rows: DataFrame) -> DataFrame:
         binned = data.binning(self.settings.max_bins).with_cell(rows)
         votes = self.vote_held_out(data, settings, cells_to_score(binned))
-        predicted = _attach(binned, votes, len(settings), [CELL, FOLD])
-        return predicted.withColumn(PREDICTIONS, F.when(F.isnotnull(CELL), required(F.col(PREDICTIONS)))).drop(CELL)
+        joined = join_lookup(binned, votes, [CELL, FOLD], "left", array_length=len(settings))
+        predictions = F.when(F.isnotnull(CELL), required(F.col(PREDICTIONS))).alias(PREDICTIONS)
+        return joined.select(*map(sql.quote, rows.columns), predictions)
 
 
 class AdditiveModel(EnsembleModel):
@@ -82,6 +86,7 @@ class AdditiveModel(EnsembleModel):
     """
 
     tasks = Setting(1, "number of pieces")
+    slice_cells = Setting(32_768, "cells that one task scores at a time")
 
     @staticmethod
     @abstractmethod
@@ -105,7 +110,9 @@ class AdditiveModel(EnsembleModel):
         pieces = self.pieces.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         units = min(slices * fitted.tasks, MAX_PARTITIONS)
         blocks, pieces = (side.repartition(units, "number", "task") for side in (blocks, pieces))
-        return blocks.join(pieces.hint("merge"), ["number", "task"]).mapInArrow(score, VOTE_SCHEMA)
+        votes = blocks.join(pieces.hint("merge"), ["number", "task"]).mapInArrow(score, VOTE_SCHEMA)
+        sums = sql.array(f"sum({PREDICTIONS}[{at}])" for at in range(fitted.outputs))
+        return votes.groupBy(CELL, FOLD).agg(F.expr(sums).alias(PREDICTIONS))
 
 
 class AdditiveRegressor(EnsembleRegressor):
@@ -131,6 +138,16 @@ class AdditiveRegressor(EnsembleRegressor):
         return model
 
 
+def predict_together(df: DataFrame, models: Sequence[RegressionModel]) -> DataFrame:
+    """Add the ``predictions`` of several models, end to end. The rows are joined once, however many are ensembles."""
+    named = {f"_model_{at}": model for at, model in enumerate(models)}
+    ensembles = {name: model for name, model in named.items() if isinstance(model, EnsembleModel)}
+    scored = _with_votes(df, ensembles) if ensembles else df
+    for name in sorted(named.keys() - ensembles.keys()):
+        scored = named[name].predict_all(scored).withColumnRenamed(PREDICTIONS, name)
+    return scored.withColumn(PREDICTIONS, F.concat(F.array().cast("array<double>"), *named)).drop(*named)
+
+
 def cells_to_score(binned: DataFrame) -> DataFrame:
     """The distinct cells and folds of some rows, stored, in the form of training cells that hold no rows."""
     distinct = binned.select(CELL, FOLD).dropna().distinct()
@@ -161,12 +178,26 @@ def votes_of(
     return pa.record_batch({CELL: matrix_to_lists(codes), FOLD: folds, PREDICTIONS: matrix_to_lists(votes)})
 
 
-def sum_votes(votes: DataFrame, outputs: int, keys: Sequence[str]) -> DataFrame:
-    sums = sql.array(f"sum({PREDICTIONS}[{at}])" for at in range(outputs))
-    return votes.groupBy(*keys).agg(F.expr(sums).alias(PREDICTIONS))
-
+def _with_votes(df: DataFrame, models: Mapping[str, EnsembleModel]) -> DataFrame:
+    """Add each model's predictions under its name.
 
-def _attach(binned: DataFrame, votes: DataFrame, outputs: int, keys: list[str]) -> DataFrame:
-    """Give each row the sum of the votes for its cell."""
-    joined = join_lookup(binned, sum_votes(votes, outputs, keys), keys, "left", array_length=outputs)
-    return joined.select(*map(sql.quote, binned.columns), PREDICTIONS)
+    Models with the same bins share their cells. Every model votes once on each distinct cell, the votes are lined up by
+    the combinations of cells that occur, and only that table is joined to the rows.
+    """
+    binnings = [model.binning for model in models.values()]
+    key_of = {name: f"{CELL}_{binnings.index(model.binning)}" for name, model in models.items()}
+    binned, keys = df, sorted(set(key_of.values()))
+    for key, binning in dict(zip(key_of.values(), binnings)).items():
+        binned = binning.with_cell(binned).withColumnRenamed(CELL, key)
+    combinations = [checkpoint(binned.select(*keys).dropna().distinct())] if len(keys) > 1 else []
+    source = [*combinations, binned][0].withColumn(FOLD, F.lit(NO_FOLD))
+    cells = {key: cells_to_score(source.withColumnRenamed(key, CELL)) for key in keys}
+
+    def votes(name: str) -> DataFrame:
+        own = models[name].vote(cells[key_of[name]])
+        return own.select(F.col(CELL).alias(key_of[name]), F.col(PREDICTIONS).alias(name))
+
+    tables = [*combinations, *concurrently(df.sparkSession, votes, models)]
+    lookup = functools.reduce(lambda left, right: left.join(right.hint("merge"), right.columns[0]), tables)
+    joined = join_lookup(binned, lookup, keys, "left", sum(model.settings.outputs for model in models.values()))
+    return joined.select(*map(sql.quote, df.columns), *models)

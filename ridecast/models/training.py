@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from functools import cached_property
-from typing import NamedTuple
+import threading
+from collections.abc import Callable
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions import sql
 from ridecast.operators.binning import Binning, merge_folds, repeatable_sum
 from ridecast.operators.folds import FOLD, Folds, with_fold
 from ridecast.operators.moments import Moments, fold_moments
@@ -62,11 +65,25 @@ class StoredCells(NamedTuple):
         return Labels(*map(sum, zip(*(labels for fold, labels in self.folds.items() if fold != held_out))))
 
 
+def _once(summary: Callable) -> Callable:
+    """Compute a summary of a training set when it is first needed, however many threads need it at that moment."""
+
+    @functools.wraps(summary)
+    def remembered(data: TrainingSet, *arguments: object) -> Any:
+        key = summary.__name__, *arguments
+        with data.locks.setdefault(key, threading.Lock()):
+            if key not in data.summaries:
+                data.summaries[key] = summary(data, *arguments)
+            return data.summaries[key]
+
+    return remembered
+
+
 class TrainingSet:
     """Rows with valid predictors, a finite label and a ``fold``, which is 0 if there are no ``folds``.
 
     Every summary costs a pass over the rows, and is computed when first needed and only once. Cross-validation
-    and the refit that follows it therefore share their passes.
+    and the refit that follows it therefore share their passes, and so do families with the same recipe.
     """
 
     def __init__(self, rows: DataFrame, recipe: Recipe, label: str, folds: Folds | None):
@@ -74,39 +91,51 @@ class TrainingSet:
         self.label = label
         self.folds = folds
         self.fold_count = folds.count if folds else 1
+        self.summaries: dict[tuple, Any] = {}
+        self.locks: dict[tuple, threading.Lock] = {}
         self._given = recipe
-        self._binnings: dict[int, Binning] = {}
-        self._cells: dict[tuple[int, bool], StoredCells] = {}
 
-    @cached_property
+    @property
+    @_once
     def recipe(self) -> Recipe:
         """The recipe with its declared levels, and the levels that occur for its other categories."""
         return self._given.learn_levels(self.rows)
 
-    @cached_property
+    @property
+    @_once
     def trained_recipe(self) -> Recipe:
         """The recipe with only the levels that occur."""
         return self._given.learn_levels(self.rows, keep_declared=False)
 
-    @cached_property
+    @property
+    @_once
     def moments(self) -> list[Moments]:
         """Each fold's moments of all terms of :attr:`recipe` and the label."""
         return fold_moments(self.rows, self.recipe, self.label, self.fold_count)
 
+    @property
+    @_once
+    def fingerprint(self) -> tuple:
+        """A summary of everything that a model reads, independent of the order of the rows."""
+        ids = [self.folds.id_col] if self.folds else []
+        digest = F.xxhash64(*map(sql.quote, [*ids, self.label]), *(F.expr(p.expression) for p in self._given))
+        return tuple(self.rows.agg(F.count("*"), F.sum(digest.cast("decimal(28, 0)"))).first())
+
+    @_once
     def binning(self, max_bins: int) -> Binning:
-        if max_bins not in self._binnings:
-            self._binnings[max_bins] = Binning.learn(self.rows, self.trained_recipe, max_bins)
-        return self._binnings[max_bins]
+        return Binning.learn(self.rows, self.trained_recipe, max_bins)
 
     def cells(self, max_bins: int, by_fold: bool) -> StoredCells:
         """The cells of :meth:`binning`, stored. Unless ``by_fold``, all are in fold 0."""
-        if (max_bins, by_fold) not in self._cells:
-            if (max_bins, True) in self._cells:
-                cells = merge_folds(self._cells[max_bins, True].rows)
-            else:
-                cells = self.binning(max_bins).cells(self.rows if by_fold else with_fold(self.rows, None), self.label)
-            self._cells[max_bins, by_fold] = StoredCells.of(cells, len(self._given), by_fold)
-        return self._cells[max_bins, by_fold]
+        return self._cells(max_bins, by_fold)
+
+    @_once
+    def _cells(self, max_bins: int, by_fold: bool) -> StoredCells:
+        if folded := self.summaries.get(("_cells", max_bins, True)):
+            cells = merge_folds(folded.rows)
+        else:
+            cells = self.binning(max_bins).cells(self.rows if by_fold else with_fold(self.rows, None), self.label)
+        return StoredCells.of(cells, len(self._given), by_fold)
 
 
 def require_rows(count: float) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,17 +31,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def cores(df: DataFrame) -> int:
+    """The number of cores in the cluster that a DataFrame is computed on."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few files. A larger scan is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores(df)) if 2 * df.rdd.getNumPartitions() <= cores(df) else df
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Run independent Spark actions side by side, so that one's narrow stages overlap with another's wide ones.
 
-    The threads inherit the caller's job group and scheduler pool. Results come in the order of ``items``.
+    They start, and their results come, in the order of ``items``. Once one has failed no further one starts. The
+    threads inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        for waiting in wait(futures, return_when=FIRST_EXCEPTION).not_done:
+            waiting.cancel()
+        return [future.result() for future in futures if not future.cancelled()]

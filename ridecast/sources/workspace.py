@@ -69,9 +69,11 @@ def dropping_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
 
 def replace_with_checkpoint(df: DataFrame) -> DataFrame:
     """As :func:`checkpoint`, for a result whose shuffles are too large to wait for garbage collection."""
-    with dropping_shuffles(df.sparkSession):
-        single_use = df.select("*")
-    return checkpoint(single_use)
+    single_use = df.select("*")
+    stored = checkpoint(single_use)
+    # The plan has just run, so this starts no job. No setting of the session is touched, which threads would share.
+    single_use.rdd.cleanShuffleDependencies()
+    return stored
 
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:

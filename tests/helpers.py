@@ -1,13 +1,20 @@
-"""Comparisons of query results."""
+"""Comparisons of query results, and ways to watch or disturb the jobs that compute them."""
 
 import contextlib
 import math
+import tempfile
+import uuid
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ridecast.kernels.runner import Kernel
+from ridecast.operators.folds import Folds
+
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -25,6 +32,14 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def held_out_values(regressor, table, grid=({},)):
+    return np.stack(frame(regressor.study(table, Folds(3)).held_out(grid), "row_id")["predictions"]).T
+
+
+def fitted_values(regressor, table, grid=({},)):
+    return np.stack(frame(regressor.study(table).fit(grid).predict_all(table), "row_id")["predictions"]).T
+
+
 def assert_same_rows(actual, expected, rel=1e-9):
     """Rows are equal in any order, with floats compared approximately and null distinct from NaN."""
     actual, expected = (sorted(map(_flat, rows), key=_sort_key) for rows in (actual, expected))
@@ -68,6 +83,57 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def spark_jobs(spark):
+    """A list that afterwards holds the ids of the jobs that ran meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted by a test")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextlib.contextmanager
+def kernel_calls(name: str):
+    """A list of the data and the items that a kernel is applied to meanwhile."""
+    apply, calls = Kernel.apply, []
+
+    def recorded(kernel, data, items, *arguments):
+        if kernel.name == name:
+            calls.append((data, items))
+        return apply(kernel, data, items, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Kernel, "apply", recorded)
+        yield calls
+
+
+@contextlib.contextmanager
+def losing_tasks(family: str):
+    """The first task of every kernel of a family fails once, while the other tasks of its stage go on."""
+    apply_sorted = Kernel.apply_sorted
+
+    def lose_once(batches):
+        context = TaskContext.get()
+        if context.partitionId() == 0 and not (marker := Path(folder, f"lost-{context.stageId()}")).exists():
+            marker.touch()
+            raise RuntimeError("lost on purpose")
+        return batches
+
+    def with_loss(kernel, rows):
+        if kernel.name.startswith(family):
+            rows = rows.mapInArrow(lose_once, rows.schema)
+        return apply_sorted(kernel, rows)
+
+    with tempfile.TemporaryDirectory() as folder, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Kernel, "apply_sorted", with_loss)
+        yield
+        assert any(Path(folder).iterdir())
+
+
 def _flat(row) -> list:
     return [item for value in row for item in (value if isinstance(value, list) else [value])]
 
