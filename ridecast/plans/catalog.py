@@ -19,8 +19,8 @@ from ridecast.plans import families
 from ridecast.plans.recipes import COMPONENT_OFFSET, TOTAL_CORRECTION, with_log_count
 from ridecast.plans.tables import COMPONENTS
 from ridecast.sources.tables import write_table
-from ridecast.tuning.leaderboard import Family
 from ridecast.tuning.search import tune
+from ridecast.tuning.units import Family
 
 
 class Forecaster(NamedTuple):

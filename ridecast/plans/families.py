@@ -21,7 +21,7 @@ from ridecast.operators.folds import Folds
 from ridecast.operators.recipe import Recipe
 from ridecast.plans.recipes import DAILY, HOURLY, HOURLY_TREND, LOG_COUNT, TREES, TREES_YEAR, TWO_WAY
 from ridecast.tuning.grids import even_levels, integer_levels, log_levels, regular_grid
-from ridecast.tuning.leaderboard import Family
+from ridecast.tuning.units import Family
 
 FIVE_FOLDS = Folds(5)
 TEN_FOLDS = Folds(10)

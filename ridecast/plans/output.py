@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from ridecast.functions.calendar import format_timestamp
 from ridecast.models.base import PREDICTIONS
 from ridecast.sources.csv import write_csv
+from ridecast.sources.tables import write_table
+from ridecast.tuning.search import Tuned
 
 FORECAST_FOLDER = "forecast"
 
@@ -49,3 +52,14 @@ def deliver(
     ordered = forecast.orderBy(*split_by, *order_by) if order_by else forecast
     write_csv(ordered.select(*split_by, *extra, "datetime", "count"), posixpath.join(folder, FORECAST_FOLDER), split_by)
     return forecast
+
+
+def deliver_tuned(tuned: Tuned, hours: DataFrame, folder: str, count: Column | None = None) -> DataFrame:
+    """Deliver a tuned model's forecast beside the ``metrics`` of all settings.
+
+    Every row repeats the winning setting, with its names in snake case, and its mean held-out error ``cv_rmse``.
+    """
+    write_table(tuned.metrics.coalesce(1), posixpath.join(folder, "metrics"))
+    choice = {re.sub("(?=[A-Z])", "_", name).lower(): F.lit(value) for name, value in tuned.point.items()}
+    forecast = as_forecast(tuned.model.transform(hours), count=count).withColumns(choice | {"cv_rmse": F.lit(tuned.score)})
+    return deliver(write_table(forecast, posixpath.join(folder, "rows")), folder, IN_ORDER)

@@ -2,49 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-import posixpath
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.models.base import Grid, Regressor
-from ridecast.operators.evaluation import FOLD_METRICS_SCHEMA
 from ridecast.operators.folds import Folds
-from ridecast.sources.tables import write_table
-from ridecast.sources.workspace import flag_is_raised, set_flag
-
-logger = logging.getLogger(__name__)
+from ridecast.tuning.store import ResultStore
 
 
 def resumable_fold_metrics(
     regressor: Regressor, df: DataFrame, folds: Folds, grid: Grid, folder: str, settings_per_step: int = 25
 ) -> DataFrame:
-    """As :meth:`Study.fold_metrics`, computing only the steps that ``folder`` does not hold yet.
-
-    A step is stored under a digest of the training rows, the regressor, the folds and the step's settings, so
-    results of another search are never picked up. It counts as finished once its flag is raised.
-    """
-    spark, study = df.sparkSession, regressor.study(df, folds)
-    search = (_fingerprint(regressor, df, folds), type(regressor).__name__, sorted(vars(regressor.settings).items()))
-    paths = []
+    """As :meth:`Study.fold_metrics`, computing only the steps that ``folder`` does not hold yet."""
+    store, study, steps = ResultStore(df.sparkSession, folder), regressor.study(df, folds), []
     for first in range(0, len(grid), settings_per_step):
         points = grid[first : first + settings_per_step]
-        identity = repr((search, folds, first, [sorted(point.items()) for point in points]))
-        path = posixpath.join(folder, hashlib.sha256(identity.encode()).hexdigest()[:32])
-        finished = posixpath.join(path, "_FINISHED")
-        if flag_is_raised(spark, finished):
-            logger.info("reusing the results of settings %d to %d", first, first + len(points) - 1)
-        else:
-            write_table(study.fold_metrics(points).withColumn("setting", F.col("setting") + first), path)
-            set_flag(spark, finished, True)
-        paths.append(path)
-    return spark.read.schema(FOLD_METRICS_SCHEMA).parquet(*paths)
-
-
-def _fingerprint(regressor: Regressor, df: DataFrame, folds: Folds) -> tuple:
-    """A summary of everything that the regressor reads, independent of the order of the rows."""
-    settings = regressor.settings
-    digest = F.xxhash64(folds.id_col, settings.label_col, *(F.expr(p.expression) for p in settings.recipe))
-    return tuple(regressor.training_rows(df).agg(F.count("*"), F.sum(digest.cast("decimal(28, 0)"))).first())
+        metrics = store.table("metrics", study.identity(points), functools.partial(study.fold_metrics, points))
+        steps.append(metrics.withColumn("setting", F.col("setting") + first))
+    return functools.reduce(DataFrame.union, steps)

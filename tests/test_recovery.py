@@ -14,7 +14,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridecast.ensemble.stacking import fit_stack
 from ridecast.models import bart
+from ridecast.models.boosting import BoostedTrees
 from ridecast.models.linear import ElasticNet
 from ridecast.operators.blocks import map_blocks
 from ridecast.operators.folds import Folds
@@ -24,7 +26,9 @@ from ridecast.sources.tables import local_table
 from ridecast.streaming import jobs, jobs_sql
 from ridecast.streaming.monitoring import follow_errors
 from ridecast.tuning.grids import regular_grid
+from ridecast.tuning.leaderboard import leaderboard
 from ridecast.tuning.resumable import resumable_fold_metrics
+from ridecast.tuning.units import Family
 from tests import brute_force as bf
 from tests import shops
 from tests.helpers import assert_matches_sql, assert_same_rows, frame
@@ -227,3 +231,34 @@ def test_a_search_resumes_only_from_its_own_results(shop_table, tmp_path):
         with counting_writes() as paths:
             search(**changes)
         assert len(paths) == steps
+
+
+def test_a_stopped_stack_repeats_no_finished_family(shop_table, tmp_path, monkeypatch):
+    net = Family("net", ElasticNet(shops.RECIPE), regular_grid(penalty=(0.01, 1.0)))
+    boosted = Family("boosted", BoostedTrees(shops.RECIPE.without("town"), trees=10))
+
+    def forecast(*families):
+        return frame(fit_stack(shop_table, families, Folds(2), str(tmp_path)).model.transform(shop_table), "row_id")
+
+    def stop(*_):
+        raise Stopped("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(BoostedTrees, "predict_held_out", stop)
+        forecast(net, boosted)
+    monkeypatch.setattr(ElasticNet, "predict_held_out", stop)
+    resumed = forecast(net, boosted)
+    assert bf.metrics(resumed["signal"], resumed["prediction"])["rmse"] < 2 * shops.NOISE
+
+    for family, step in [(BoostedTrees, "predict_held_out"), (BoostedTrees, "fit_settings"), (ElasticNet, "fit_settings")]:
+        monkeypatch.setattr(family, step, stop)
+    assert np.allclose(forecast(net, boosted)["prediction"], resumed["prediction"], rtol=1e-9)
+
+
+def test_a_leaderboard_that_gains_a_family_scores_only_that(shop_table, tmp_path):
+    families = [Family(f"net {penalty}", ElasticNet(shops.RECIPE, penalty=penalty)) for penalty in (1.0, 0.01)]
+    leaderboard(shop_table, families[:1], Folds(3), str(tmp_path))
+    with counting_writes() as paths:
+        board = leaderboard(shop_table, families, Folds(3), str(tmp_path))
+    assert len(paths) == 1
+    assert_same_rows(board.collect(), leaderboard(shop_table, families, Folds(3)).collect())
