@@ -1,16 +1,19 @@
-"""The command line: list the jobs, run one, or forecast straight from CSV files."""
+"""The command line: list the jobs, run one, or forecast straight from CSV files or from any table."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 
 from ridecast.plans.catalog import forecasters
+from ridecast.plans.custom import forecast_table
 from ridecast.plans.deliveries import forecast_files, forecast_files_by_model
 from ridecast.plans.families import searches
+from ridecast.plans.output import FORECAST_FOLDER
 from ridecast.registry import all_jobs
 from ridecast.session import build_session
 
@@ -30,6 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--files-per-batch", type=int, help="for a streaming job, the most input files in a micro-batch")
     run.add_argument("--family", choices=searches(), help="for a candidate log, the family whose grid is logged")
     run.add_argument("--month", type=_month, metavar="YYYY-MM", help="for a backfill, the only month to rebuild")
+    run.add_argument("--coverage", type=float, help="for a forecast with ranges, the share of counts that they hold")
     run.set_defaults(command=_run)
 
     forecast = commands.add_parser("forecast", help="fit models on CSV files and write CSV forecasts")
@@ -44,6 +48,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     forecast.set_defaults(command=_forecast)
 
+    table = commands.add_parser("table", help="forecast a positive column of any Parquet table from all its others")
+    table.add_argument("labelled", help="the table to learn from")
+    table.add_argument("scoring", help="the table to forecast")
+    table.add_argument("output", help="the forecast replaces <output>/forecast")
+    table.add_argument("--id", required=True, help="the column that names a row")
+    table.add_argument("--outcome", required=True, help="the column to forecast")
+    table.add_argument("--ignore", action="append", default=[], help="no predictor; may be given several times")
+    table.set_defaults(command=_table)
+
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridecast").setLevel(logging.INFO)
@@ -65,6 +78,7 @@ def _run(options: argparse.Namespace) -> None:
         ("--files-per-batch", "files_per_batch", options.files_per_batch),
         ("--family", "family", options.family),
         ("--month", "month", options.month),
+        ("--coverage", "coverage", options.coverage),
     ):
         if value is not None:
             if parameter not in parameters:
@@ -85,5 +99,11 @@ def _forecast(options: argparse.Namespace) -> None:
         forecast_files(spark, *paths)
 
 
+def _table(options: argparse.Namespace) -> None:
+    tables = map(build_session(options.master).read.parquet, (options.labelled, options.scoring))
+    path = posixpath.join(options.output, FORECAST_FOLDER)
+    forecast_table(*tables, options.id, options.outcome, options.ignore, path)
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")

@@ -30,7 +30,7 @@ _LOADING = threading.Lock()
 
 
 class Kernel:
-    """A subclass of ``Kernel.java`` by its ``name``, such as ``Forest.Grow``, with integer or integer-array settings."""
+    """A subclass of ``Kernel.java`` by its ``name``, such as ``Forest.Grow``, with settings made of integers."""
 
     def __init__(self, name: str, schema: str, **settings: int | np.ndarray):
         self.name, self.schema = name, schema

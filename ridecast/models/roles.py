@@ -94,7 +94,7 @@ class TableRegressor(Stage, Estimator):
 
 
 def find_roles(df: DataFrame, excluded: Iterable[str]) -> dict[str, str]:
-    """The role of every column but the ``excluded``, by name. A misspelt name could leak the outcome, and is refused."""
+    """The role of every column but the ``excluded``, by name. A misspelt one could leak the outcome, and raises."""
     excluded = set(excluded)
     if unknown := sorted(excluded - set(df.columns)):
         raise ValueError(f"the table has no columns {unknown}")
@@ -127,5 +127,5 @@ def _neutral(column: str, data_type: DataType) -> str:
 def _predictors(name: str, role: str, column: str) -> list[Predictor]:
     weekday = nominal(f"weekday({name})", f"dayofweek({column})", levels=range(1, 8))
     hour = nominal(f"hour({name})", f"hour({column})", levels=range(24))
-    by_role = {NUMBER: [numeric(name, column)], CATEGORY: [nominal(name, column)], DAY: [weekday], TIME: [weekday, hour]}
-    return by_role[role]
+    number, category = numeric(name, column), nominal(name, column)
+    return {NUMBER: [number], CATEGORY: [category], DAY: [weekday], TIME: [weekday, hour]}[role]

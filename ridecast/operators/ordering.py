@@ -15,6 +15,9 @@ from ridecast.sources.workspace import checkpoint
 # monotonically_increasing_id holds the partition in its upper bits and the row's place in the lower 33.
 _PLACE_BITS = 33
 
+# Gaps between values are looked for among so many stretches of equal width, which bounds what is collected.
+_STRETCHES = 2**14
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -35,6 +38,21 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     return Numbered(ranged.withColumn(name, position), offsets[-1])
 
 
+def covering_ranges(df: DataFrame, key: str, most: int = 32) -> Column:
+    """A condition on the integer ``key`` that holds for all its values in ``df``, made of at ``most`` so many ranges.
+
+    It leaves out the widest gaps between the values, so a scan that is clustered by the key can skip them.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.expr(f"{sql.quote(key)} DIV {(high - low) // _STRETCHES + 1}")
+    spans = df.dropna(subset=[key]).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    gaps = [(before[2], after[1]) for before, after in itertools.pairwise(sorted(spans))]
+    ends = [low, *itertools.chain(*sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])), high]
+    return F.expr(" OR ".join(f"{sql.quote(key)} BETWEEN {a}L AND {b}L" for a, b in zip(ends[::2], ends[1::2])))
+
+
 def cumulative_counts(df: DataFrame, group: str, value: str) -> DataFrame:
     """The exact distribution of a column within each group, with one row for each group and distinct value.
 

@@ -61,5 +61,6 @@ def deliver_tuned(tuned: Tuned, hours: DataFrame, folder: str, count: Column | N
     """
     write_table(tuned.metrics.coalesce(1), posixpath.join(folder, "metrics"))
     choice = {re.sub("(?=[A-Z])", "_", name).lower(): F.lit(value) for name, value in tuned.point.items()}
-    forecast = as_forecast(tuned.model.transform(hours), count=count).withColumns(choice | {"cv_rmse": F.lit(tuned.score)})
+    choice["cv_rmse"] = F.lit(tuned.score)
+    forecast = as_forecast(tuned.model.transform(hours), count=count).withColumns(choice)
     return deliver(write_table(forecast, posixpath.join(folder, "rows")), folder, IN_ORDER)

@@ -47,6 +47,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_table(spark, [], schema)
 
 
+def union_of(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all tables. They are paired off, since adding hundreds one by one takes quadratic time to plan."""
+    half = len(tables) // 2
+    return union_of(tables[:half]).union(union_of(tables[half:])) if half else tables[0]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held in the plan itself, so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridecast.ensemble.candidates import CANDIDATE_ID, PREDICTION, ROW_ID
 from ridecast.functions.targets import is_finite
+from ridecast.operators.ordering import covering_ranges
 from ridecast.sources.tables import read_or_empty, write_table
 from ridecast.sources.workspace import cached, setting
 from ridecast.streaming.batches import BatchTable, catch_up
@@ -22,7 +23,8 @@ def follow_errors(log: DataFrame, labelled: DataFrame, label: str, folder: str)
     """After each batch of the log, replace ``<folder>/metrics`` by each candidate's errors so far.
 
     A copy may come any time later, so the keys seen stay in Spark's state, on disk, where a batch looks up only its
-    own. It then reads the labels of the row ids that it spans, and adds its sums to those of the batch before.
+    own. It then reads the labels of the ranges of row ids that it touches, so a late row costs one more row group
+    rather than all those since, and adds its sums to those of the batch before.
     """
     spark = log.sparkSession
     path = posixpath.join(folder, "metrics")
@@ -32,8 +34,7 @@ def follow_errors(log: DataFrame, labelled: DataFrame, label: str, folder: str)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            in_range = F.col(ROW_ID).between(*batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first())
-            sums = _batch_sums(batch.join(labels.where(in_range), ROW_ID))
+            sums = _batch_sums(batch.join(labels.where(covering_ranges(batch, ROW_ID)), ROW_ID))
             so_far = totals.write(_merged(sums.unionByName(totals.read_batch(batch_id - 1))), batch_id)
         write_table(_metrics(so_far), path)
 

@@ -55,7 +55,7 @@ def shared_rows(df: DataFrame, families: Sequence[Family]) -> DataFrame:
 
 
 def plan_units(df: DataFrame, families: Sequence[Family], folds: Folds) -> list[Unit]:
-    """All work on the shared rows, by falling cost. Families with the same recipe share its levels, bins and moments."""
+    """All work on the shared rows, by falling cost. Families with the same recipe share their summaries."""
     rows, data, units = shared_rows(df, families), {}, []
     for family in families:
         study = family.regressor.study(rows, folds)
@@ -71,12 +71,13 @@ def score_units(units: Sequence[Unit], folder: str | None = None, scale: str | N
     finished, and a later run with the same rows and settings reads them instead.
     """
     spark = units[0].study.data.rows.sparkSession
+    store = folder and ResultStore(spark, folder)
 
     def score(unit: Unit) -> list[tuple]:
         compute = functools.partial(unit.study.fold_metrics, unit.points, scale=scale)
-        metrics = ResultStore(spark, folder).table("metrics", (unit.identity(), scale), compute) if folder else compute()
+        metrics = store.table("metrics", (unit.identity(), scale), compute) if store else compute()
         in_grid = F.expr(sql.literal(list(unit.places)))[F.col("setting")]
         return [(unit.family.name, *row) for row in metrics.withColumn("setting", in_grid).collect()]
 
-    rows = (row for own in concurrently(spark, score, units, UNITS_AT_ONCE) for row in own)
-    return local_table(spark, sorted(rows, key=lambda row: row[:3]), f"family string, {FOLD_METRICS_SCHEMA}").coalesce(1)
+    rows = sorted(row for own in concurrently(spark, score, units, UNITS_AT_ONCE) for row in own)
+    return local_table(spark, rows, f"family string, {FOLD_METRICS_SCHEMA}").coalesce(1)

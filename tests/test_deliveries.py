@@ -153,3 +153,11 @@ def test_command_line(spark, data_dir, csv_folders, expected_counts, tmp_path, c
     cli.main(["forecast", *csv_folders, str(tmp_path)])
     assert_allclose(read_csv_folder(tmp_path / "forecast")["count"], expected_counts, rtol=1e-7)
     assert (tmp_path / "counts").exists()
+
+
+def test_any_table_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    parts, roles = f"{sample_dir}/part.parquet", ["--id", "p_partkey", "--outcome", "p_size", "--ignore", "p_name"]
+    cli.main(["table", parts, parts, str(tmp_path), *roles])
+    written = read_csv_folder(tmp_path / "forecast")
+    assert sorted(written["id"]) == sorted(pd.read_parquet(parts)["p_partkey"]) and (written["forecast"] > 0).all()

@@ -42,7 +42,7 @@ def best_tree(codes: np.ndarray, weights: np.ndarray, y: np.ndarray, min_n: int)
     fitted = np.full(len(y), np.average(y, weights=weights))
     cuts = [column > cut for column in codes.T for cut in np.unique(column)[:-1]]
     if cuts and weights.sum() >= min_n:
-        right = max(cuts, key=lambda cut: sum((weights * y)[own].sum() ** 2 / weights[own].sum() for own in (cut, ~cut)))
+        right = max(cuts, key=lambda cut: sum((weights * y @ own) ** 2 / (weights @ own) for own in (cut, ~cut)))
         for side in (right, ~right):
             fitted[side] = best_tree(codes[side], weights[side], y[side], min_n)
     return fitted
@@ -68,7 +68,8 @@ def test_only_nodes_of_min_n_draws_split_and_each_gets_its_best_cut(spark, bins)
     weights = bootstrap(codes, rows, model.sites.first().trees[0].seed)
     drawn = weights > 0
     for values, min_n in zip(fitted[drawn].T, (2, 12)):
-        assert_allclose(values, best_tree(codes[drawn], weights[drawn], cells["label"].to_numpy()[drawn], min_n), atol=1e-6)
+        expected = best_tree(codes[drawn], weights[drawn], cells["label"].to_numpy()[drawn], min_n)
+        assert_allclose(values, expected, atol=1e-6)
 
 
 @pytest.mark.parametrize(("task_cells", "wave_bytes"), [(60, 2**29), (400, 2**15)])
@@ -84,8 +85,8 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(shop_table, monkeypat
 
 def test_leaving_unasked_branches_unsplit_changes_no_prediction(shop_table):
     study = RandomForest(shops.RECIPE, trees=5, min_n=2).study(shop_table, Folds(3))
-    everywhere = study.data.rows.withColumn("fold", F.explode(F.lit([0, 1, 2])))
-    few, many = (frame(study.held_out(rows=rows), "row_id") for rows in (study.data.rows.where("shelf = 1"), everywhere))
+    asked = study.data.rows.where("shelf = 1"), study.data.rows.withColumn("fold", F.explode(F.lit([0, 1, 2])))
+    few, many = (frame(study.held_out(rows=rows), "row_id") for rows in asked)
     paired = few.merge(many, on=["row_id", "fold"])
     assert_allclose(np.stack(paired["predictions_x"]), np.stack(paired["predictions_y"]), rtol=1e-13)
 

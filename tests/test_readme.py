@@ -13,7 +13,7 @@ def test_every_job_is_listed():
 
 
 def test_the_library_example_runs(shop_table, tmp_path):
-    names = {"sales": shop_table, "next_week": shop_table.drop("label"), "folder": tmp_path}
+    names = {"sales": shop_table.drop("signal"), "next_week": shop_table.drop("label"), "folder": tmp_path}
     exec(re.findall(r"```python\n(.*?)```", README, re.DOTALL)[-1], names)
     assert names["forecast"].stat.corr("prediction", "signal") > 0.99
     assert (tmp_path / "model" / "stages").exists()

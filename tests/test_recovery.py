@@ -250,8 +250,9 @@ def test_a_stopped_stack_repeats_no_finished_family(shop_table, tmp_path, monkey
     resumed = forecast(net, boosted)
     assert bf.metrics(resumed["signal"], resumed["prediction"])["rmse"] < 2 * shops.NOISE
 
-    for family, step in [(BoostedTrees, "predict_held_out"), (BoostedTrees, "fit_settings"), (ElasticNet, "fit_settings")]:
-        monkeypatch.setattr(family, step, stop)
+    for family in (BoostedTrees, ElasticNet):
+        monkeypatch.setattr(family, "predict_held_out", stop)
+        monkeypatch.setattr(family, "fit_settings", stop)
     assert np.allclose(forecast(net, boosted)["prediction"], resumed["prediction"], rtol=1e-9)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridecast.models.forest import RandomForest
 from ridecast.operators import blocks, joins
+from ridecast.operators.ordering import covering_ranges
 from ridecast.plans import candidates, exploration, features, forecasts
 from ridecast.registry import all_jobs
 from ridecast.sources import workspace
@@ -85,6 +86,15 @@ def test_every_task_of_every_block_is_dealt_once_and_evenly(spark, monkeypatch,
     assert list(rows["partition"].value_counts()) == sizes
 
 
+def test_a_late_id_adds_a_narrow_range_to_the_scan(spark, shop_table):
+    batch = spark.range(9000, 9500).union(spark.range(-100, -99)).union(spark.range(2**62, 2**62 + 1)).toDF("row_id")
+    wide, narrow = covering_ranges(batch, "row_id"), covering_ranges(batch.where("row_id < 9500"), "row_id", most=2)
+    assert batch.where(~wide).isEmpty()
+    assert list(frame(shop_table.where(narrow), "row_id")["row_id"]) == [-100, *range(9000, 9500, 7)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(row_id,-100)" in physical_plan(shop_table.where(narrow))
+    assert shop_table.where(covering_ranges(batch.limit(0), "row_id")).isEmpty()
+
+
 def test_checkpoints_and_output_go_to_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert workspace.job_folder(spark, "job").startswith(root)
