@@ -1,25 +1,23 @@
-"""A byte-level BPE tokenizer restated as a deterministic transducer that emits numbers of tokens.
+"""BPE tokenizers restated as deterministic transducers that emit numbers of tokens.
 
-Two machines are composed. The first cuts characters into words as the tokenizer's pattern does, holding back at most
-two of them. The second holds the bytes of the open word that follow its last certain token boundary. The token around
-the newest byte must begin where the rest is a prefix of some vocabulary entry, and the bytes before that place are
-merged as they would be alone. A boundary that all those cases share is certain whatever follows, so the tokens before
-it are emitted and forgotten. That keeps the states finite (Berglund and van der Merwe, "Formalizing BPE Tokenization").
+For a byte-level tokenizer two machines are composed. The first cuts characters into words as the tokenizer's pattern
+does, holding back at most two of them. The second, :mod:`ridecast.llm.bpe_merges`, holds the bytes of the open word
+that follow its last certain token boundary. A SentencePiece model has no words, and needs the second alone.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
-import math
 import re
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from ridecast.llm.bpe_merges import Merges
 from ridecast.llm.spellers import byte_alphabet
 
 # Surrogates occur in no text, so they can stand for the end of one and for a special token.
@@ -70,8 +68,7 @@ class BpeTransducer:
 
         self._caseless = steps == _CASELESS_STEPS
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
-        self._prefixes = {entry[:stop] for entry in model["vocab"] for stop in range(1, len(entry) + 1)}
+        self._merges = Merges({tuple(merge): rank for rank, merge in enumerate(merges)}, model["vocab"])
         specials = sorted((token["content"] for token in file["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, [*specials, SPECIAL_TOKEN])))
         self.forget()
@@ -79,7 +76,7 @@ class BpeTransducer:
     def forget(self) -> None:
         """Drop what has been worked out so far."""
         self._readings: dict[tuple[_Reader, str], tuple[_Reader, list[str]]] = {}
-        self._boundaries: dict[str, int] = {"": 1}
+        self._merges.forget()
 
     def symbols(self, text: str) -> str:
         """The input for one text: special tokens as one symbol, accents composed if need be, and an end."""
@@ -94,9 +91,9 @@ class BpeTransducer:
         reader, (*closed, rest) = self._readings.get((reader, symbol)) or self._read_symbol(reader, symbol)
         emitted = int(symbol == SPECIAL_TOKEN)
         for word_end in closed:
-            emitted += len(self._merge(pending + word_end, self._ending))
+            emitted += len(self._merges.tokens(pending + word_end, self._ending))
             pending = ""
-        settled, pending = self._settle(pending + rest)
+        settled, pending = self._merges.settle(pending + rest)
         return (reader, pending), emitted + settled
 
     def _read_symbol(self, reader: _Reader, symbol: str) -> tuple[_Reader, list[str]]:
@@ -136,34 +133,45 @@ class BpeTransducer:
         words[-1] += character
         return _Reader(kind)
 
-    def _settle(self, pending: str) -> tuple[int, str]:
-        """The number of tokens that are certain at the start of an unfinished word, and the bytes after them."""
-        common = -1 if pending else 1
-        for begin in range(len(pending)):
-            if pending[begin:] in self._prefixes:
-                common &= self._boundaries.get(pending[:begin]) or self._find_boundaries(pending[:begin])
-                if common == 1:
-                    break
-        return common.bit_count() - 1, pending[common.bit_length() - 1 :]
-
-    def _find_boundaries(self, stem: str) -> int:
-        """A bit for each place, both ends included, at which the tokens of the first part of a word meet."""
-        places = itertools.accumulate(map(len, self._merge(stem, "")), initial=0)
-        return self._boundaries.setdefault(stem, sum(1 << place for place in places))
-
-    def _merge(self, word: str, ending: str) -> list[str]:
-        """Join the neighbours of lowest rank, the leftmost first, for as long as any have a rank."""
-        tokens, rank_of = [*word[:-1], word[-1] + ending] if word else [], self._ranks.get
-        ranks = [rank_of(pair, math.inf) for pair in itertools.pairwise(tokens)]
-        while ranks and (lowest := min(ranks)) < math.inf:
-            at = ranks.index(lowest)
-            tokens[at] += tokens.pop(at + 1)
-            del ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((tokens[at - 1], tokens[at]), math.inf)
-            if at < len(ranks):
-                ranks[at] = rank_of((tokens[at], tokens[at + 1]), math.inf)
-        return tokens
+
+class PieceTransducer:
+    """The transitions of a SentencePiece BPE model with byte fallback. A state is the characters that are pending."""
+
+    start = ""
+
+    def __init__(self, path: str):
+        self._model = model = SentencePieceProcessor(model_file=path)
+        special = model.is_byte, model.is_control, model.is_unknown
+        ordinary = (number for number in range(model.get_piece_size()) if not any(test(number) for test in special))
+        scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+        pairs = ((piece[:cut], piece[cut:]) for piece in scores for cut in range(1, len(piece)))
+        self._merges = Merges({(a, b): -scores[a + b] for a, b in pairs if a in scores and b in scores}, scores)
+        self._characters = {piece for piece in scores if len(piece) == 1}
+
+        # A unigram model, or a piece that is matched before merging, shows in how the pieces themselves are cut.
+        counts = [len(self._merges.tokens(model.normalize(piece))) for piece in scores]
+        agrees = counts == list(map(len, model.encode(list(scores), num_threads=1)))
+        if not agrees or not model.is_byte(model.piece_to_id("<0x00>")):
+            raise ValueError(f"{path} is no kind of tokenizer that can be compiled")
+
+    def forget(self) -> None:
+        """Drop what has been worked out so far."""
+        self._merges.forget()
+
+    def symbols(self, text: str) -> str:
+        """The input for one text: its characters as the model normalises them, and an end."""
+        return self._model.normalize(text) + END_OF_TEXT
+
+    def step(self, pending: str, symbol: str) -> tuple[str, int]:
+        """The state after one more symbol, and the number of tokens that this transition emits."""
+        if symbol in self._characters:
+            return self._merges.settle(pending + symbol)[::-1]
+        return "", len(self._merges.tokens(pending)) + (0 if symbol == END_OF_TEXT else len(symbol.encode()))
+
+
+def compile_tokenizer(path: str) -> BpeTransducer | PieceTransducer:
+    """The transducer of the tokenizer in a ``.json`` or a ``.model`` file."""
+    return BpeTransducer(path) if path.endswith(".json") else PieceTransducer(path)
 
 
 def _steps(stage: dict | None) -> Iterator[dict]:

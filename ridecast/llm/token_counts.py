@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.batches import numbers, share, slices
-from ridecast.llm.bpe_transducer import END_OF_TEXT, BpeTransducer
+from ridecast.llm.bpe_transducer import END_OF_TEXT, compile_tokenizer
 from ridecast.llm.state_scan import TransitionTable, scan
 from ridecast.session import spread
 
@@ -29,7 +29,7 @@ class TokenCounter:
     """
 
     def __init__(self, path: str, chunk_symbols: int = 128, window_chunks: int = 8192, max_states: int = 600_000):
-        self._transducer = BpeTransducer(path)
+        self._transducer = compile_tokenizer(path)
         self._chunk_symbols, self._window, self._max_states = chunk_symbols, chunk_symbols * window_chunks, max_states
         self._table: TransitionTable | None = None
 
@@ -56,12 +56,14 @@ class TokenCounter:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens``: the UTF-8 size of ``text``, and the ids that a ``tokenizers`` file gives it.
+    """Add ``n_bytes`` and ``n_tokens``: the UTF-8 size of ``text``, and the number of ids that a tokenizer gives it.
 
-    No token is added at either end, and a special token's string within a text is one token. A null or empty text has
-    zeros. A text of any length is counted in full, a window at a time, and bytes that are no UTF-8 count as U+FFFD.
-    Every row is counted on its own, repeated ones too. The two columns replace any of the same name, no other column
-    is read, and an empty table stays empty.
+    That is a BPE tokenizer in a ``tokenizers`` or a SentencePiece file. No token is added at either end. As in their
+    libraries, a special token's string within a text is one token for the former and plain text for the latter.
+
+    A null or empty text has zeros. A text of any length is counted in full, a window at a time, and bytes that are no
+    UTF-8 count as U+FFFD. Every row is counted on its own, repeated ones too. The two columns replace any of the same
+    name, no other column is read, and an empty table stays empty.
     """
     counter = share(docs.sparkSession, TokenCounter(tokenizer_path))
 

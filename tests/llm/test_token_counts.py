@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ridecast.llm.state_scan import TransitionTable, scan
@@ -18,18 +19,21 @@ from tests.llm.corpora import ODD_TEXTS, assert_other_columns_kept, prose, table
 WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
 FRAGMENTS = [
     *"  \n\t\x0b\x1c\x85\xa0́̌가aAJÉßΣİ''strevlmd77½.,!漢😀",
-    *("it's", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "international", "ization"),
+    *("it's", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "<s>", "▁"),
+    *("international", "ization"),
 ]
 
 
 def library_counts(tokenizer, texts):
-    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    options = {"add_special_tokens": False} if isinstance(tokenizer, Tokenizer) else {}
+    return [len(tokenizer.encode(text or "", **options)) for text in texts]
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def counters(request):
     path = tokenizer_file(request.param)
-    return Tokenizer.from_file(path), TokenCounter(path), TokenCounter(path, chunk_symbols=3, window_chunks=5)
+    tokenizer = Tokenizer.from_file(path) if path.endswith(".json") else SentencePieceProcessor(model_file=path)
+    return tokenizer, TokenCounter(path), TokenCounter(path, chunk_symbols=3, window_chunks=5)
 
 
 @settings(deadline=None, max_examples=500)
@@ -45,7 +49,8 @@ def test_words_that_span_many_chunks_need_few_states(counters):
     assert counter.count(periodic).tolist() == library_counts(tokenizer, periodic)
     assert len(counter._table.states) < 2000
 
-    entries = sorted(entry.removesuffix("</w>") for entry in tokenizer.get_vocab() if entry.isascii())
+    vocabulary = tokenizer.get_vocab() if isinstance(tokenizer, Tokenizer) else tokenizer.id_to_piece([*range(32_000)])
+    entries = sorted(entry.removesuffix("</w>") for entry in vocabulary if entry.isascii())
     glued = ["".join(random.Random(seed).choices(entries, k=3000)) for seed in range(3)]
     assert counter.count(glued).tolist() == library_counts(tokenizer, glued)
 
