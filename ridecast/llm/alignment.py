@@ -13,6 +13,7 @@ from typing import Literal, NamedTuple, get_args
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ridecast.llm.batches import (
     Batches,
     binary_column,
     column_slices,
+    list_column,
     map_partitions,
     numbers,
     offsets_of,
@@ -43,7 +45,7 @@ _ALIGNMENT = {
     "groups": "string",
     "links": "binary",
 }
-_TEXT_BYTES_PER_STEP = 4 << 20
+_PARTS_PER_STEP = 32
 _LINK_BYTES_PER_TALLY = 32 << 20
 _LINK_BYTES_PER_RATING = 4 << 20
 
@@ -60,7 +62,9 @@ class Alignment(NamedTuple):
     b_linked: np.ndarray
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str, link: LinkRule = "overlap") -> DataFrame:
+def align_tokens(
+    docs: DataFrame, a_path: str, b_path: str, link: LinkRule = "overlap", step_bytes: int = 4 << 20
+) -> DataFrame:
     """Tokenize a space and each ``text`` with the tokenizers A and B, and align the results.
 
     Every row gets the counts ``n_a, n_b, n_groups, n_links``, its ``groups`` of ids as ``a1,a2|b1;a3|b2,b3``, and its
@@ -68,8 +72,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, link: LinkRule = "ov
     ``overlap``, or only if they ``start`` or ``end`` together. These columns replace any of the same name.
 
     A text that is null or empty, or that the tokens of either side do not spell exactly, has zeros and empty values.
-    Rows are aligned one by one, repeated ones too, and ids are not read. A long text is aligned whole, in about a
-    hundred times its size of memory. An empty table stays empty.
+    Rows are aligned one by one, repeated ones too, and ids are not read. A task works on ``step_bytes`` of text at a
+    time; a longer text is aligned in full, in parts cut where both sides end a token. An empty table stays empty.
     """
     if link not in get_args(LinkRule):
         raise ValueError(f"link must be one of {get_args(LinkRule)}")
@@ -80,8 +84,17 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, link: LinkRule = "ov
 
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         both, labels = shared.value
-        for texts in column_slices(batches, _TEXT_BYTES_PER_STEP):
-            yield from (_describe(*sides, link, labels) for sides in both.encode(texts))
+
+        def describe(texts: pa.Array) -> Iterator[pa.StructArray]:
+            return (_describe(*sides, link, labels) for sides in both.encode(texts))
+
+        for texts in column_slices(batches, step_bytes):
+            # A text that is longer than a step is the last of its step.
+            short = len(texts) - ((pc.binary_length(texts)[-1].as_py() or 0) > step_bytes)
+            yield from describe(texts[:short]) if short else ()
+            if short < len(texts):
+                parts = column_slices([both.cut(texts[short:], step_bytes // _PARTS_PER_STEP)], step_bytes)
+                yield _as_one_text(pa.concat_arrays([found for some in parts for found in describe(some)]))
 
     aligned = F.arrow_udf(align, ", ".join(map(" ".join, _ALIGNMENT.items())))(F.col("text").cast("binary"))
     return unpacked(packed(spread(docs), aligned=aligned), **{name: F.col("aligned")[name] for name in _ALIGNMENT})
@@ -149,6 +162,14 @@ def _describe(a: Tokens, b: Tokens, link: LinkRule, labels: pa.Array) -> pa.Stru
     return pa.StructArray.from_arrays(columns, list(_ALIGNMENT))
 
 
+def _as_one_text(parts: pa.StructArray) -> pa.StructArray:
+    """The alignment of a text from those of its parts. If any of them has no tokens, neither has the text."""
+    *counts, groups, links = (parts if numbers(parts.field("n_a")).all() else parts[:0]).flatten()
+    whole = np.array([0, len(groups)])
+    joined = pc.binary_join(list_column(groups, whole), ";"), pc.binary_join(list_column(links, whole), b"")
+    return pa.StructArray.from_arrays([*(numbers(own).sum(keepdims=True) for own in counts), *joined], list(_ALIGNMENT))
+
+
 def _write_groups(a: Tokens, b: Tokens, found: Alignment, labels: pa.Array) -> pa.Array:
     sizes = np.column_stack([np.diff(found.a_offsets), np.diff(found.b_offsets)])
     is_a, texts = np.tile([True, False], len(sizes)).repeat(sizes.ravel()), a.offsets + b.offsets

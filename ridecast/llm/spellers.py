@@ -12,7 +12,16 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ridecast.llm.batches import binary_column, list_column, list_values, numbers, offsets_of, raw_bytes, runs
+from ridecast.llm.batches import (
+    binary_column,
+    list_column,
+    list_values,
+    numbers,
+    offsets_of,
+    raw_bytes,
+    run_starts,
+    runs,
+)
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 48 << 20
@@ -125,6 +134,13 @@ class SideBySide:
         for start, stop in runs(offsets[:-1] // _CACHED_TEXT_BYTES):
             yield self._assemble(spaced[start:stop], words[start:stop], known)
 
+    def cut(self, text: pa.Array, size: int) -> pa.Array:
+        """One binary text as parts of about ``size`` bytes, each without the space before it, that have its tokens."""
+        data, offsets = raw_bytes(pc.binary_join_element_wise(b"", text, b" "))
+        bounds = _word_bounds(data, offsets) if all(speller.by_word for speller in self.spellers) else offsets
+        chosen = bounds[:-1][run_starts(bounds[:-1] // size)]
+        return pc.binary_slice(binary_column(data, np.append(chosen, len(data))), 1, len(data))
+
     def _assemble(self, texts: pa.Array, words: pa.Array, known: Sequence[pa.Array]) -> list[Tokens]:
         """The tokens of texts whose ``words`` are places in each tokenizer's ``known`` lists of ids."""
         (places, first_words), sides, faithful = list_values(words), [], np.ones(len(texts), bool)
