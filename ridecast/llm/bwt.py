@@ -13,7 +13,7 @@ import contextlib
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -59,30 +59,47 @@ class _Column(NamedTuple):
     below: np.ndarray
 
 
-def build_index(
-    data: np.ndarray, offsets: np.ndarray, lcp_limit: int, folder: str, block_rows: int = _BLOCK_ROWS
-) -> CollectionIndex:
-    """Index the strings that ``offsets`` cut from the bytes ``data``, counting common prefixes up to ``lcp_limit``.
+def build_indexes(
+    collections: Sequence[tuple[np.ndarray, np.ndarray]], lcp_limit: int, folder: str, block_rows: int = _BLOCK_ROWS
+) -> Iterator[CollectionIndex]:
+    """Index collections, each some bytes and the offsets of its strings, counting common prefixes up to ``lcp_limit``.
 
-    The files of the passes are written to a new subfolder of ``folder``, which is removed afterwards.
+    Their indexes lie end to end in one file, so a pass makes one file however many collections it serves. The files
+    are written to a new subfolder of ``folder``, which is removed afterwards.
     """
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
-    alphabet, lengths = int(codes[-1]) + 1, np.diff(offsets)
-    cell = np.min_scalar_type(max(alphabet, lcp_limit + 1))
-    text = np.insert(codes.astype(cell)[data], offsets[:-1], _TERMINATOR)
-    fronts = (offsets[:-1] + np.arange(len(lengths)))[_longest_first(lengths)]
-
-    column = _Column(*np.empty((2, 0), np.int64), *np.empty((2, 0), cell))
-    piles = np.zeros(1, np.int64)
+    builders = [_Builder(data, offsets, lcp_limit, block_rows) for data, offsets in collections]
     with _Generations(folder) as files:
-        for place, ending in reversed(list(enumerate(np.bincount(lengths)))):
-            column, piles = _admit(column, piles[0], ending), piles + ending
-            symbols = text[fronts[column.string] + place]
+        for place in reversed(range(max(builder.columns for builder in builders))):
             with files.rewrite() as (source, sink):
-                found = _insert(source, sink, column, symbols, _blocks(piles, block_rows), alphabet)
-            column, piles = _next_column(column, symbols, *found, piles[0], lcp_limit)
-        halves = np.frombuffer(files.read(), cell.newbyteorder("<")).reshape(-1, 2)
-    return CollectionIndex(*halves.T)
+                for builder in builders:
+                    if place < builder.columns:
+                        builder.insert_column(place, source, sink)
+        with files.open() as source:
+            yield from (builder.read(source) for builder in builders)
+
+
+class _Builder:
+    """What one collection keeps in memory between passes: its text, and the next suffix of each string."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lcp_limit: int, block_rows: int):
+        codes, lengths = np.cumsum(np.bincount(data, minlength=256) > 0), np.diff(offsets)
+        self._alphabet, self._lcp_limit, self._block_rows = int(codes[-1]) + 1, lcp_limit, block_rows
+        cell = np.min_scalar_type(max(self._alphabet, lcp_limit + 1))
+        self._text = np.insert(codes.astype(cell)[data], offsets[:-1], _TERMINATOR)
+        self._fronts = (offsets[:-1] + np.arange(len(lengths)))[_longest_first(lengths)]
+        self._column = _Column(*np.empty((2, 0), np.int64), *np.empty((2, 0), cell))
+        self._piles, self._ending = np.zeros(1, np.int64), np.bincount(lengths)
+        self.columns = len(self._ending)
+
+    def insert_column(self, place: int, source: pa.NativeFile, sink: pa.NativeFile) -> None:
+        column, piles = _admit(self._column, self._piles[0], self._ending[place]), self._piles + self._ending[place]
+        symbols = self._text[self._fronts[column.string] + place]
+        found = _insert(source, sink, column, symbols, _blocks(piles, self._block_rows), self._alphabet)
+        self._column, self._piles = _next_column(column, symbols, *found, piles[0], self._lcp_limit)
+
+    def read(self, source: pa.NativeFile) -> CollectionIndex:
+        halves = np.frombuffer(source.read(2 * self._text.nbytes), self._text.dtype.newbyteorder("<"))
+        return CollectionIndex(*halves.reshape(-1, 2).T)
 
 
 def _longest_first(lengths: np.ndarray) -> np.ndarray:
@@ -211,14 +228,13 @@ class _Generations:
     @contextlib.contextmanager
     def rewrite(self) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:
         old, new = self._path(self._number), self._path(self._number + 1)
-        with self._store.open_input_stream(old) as source, self._store.open_output_stream(new) as sink:
+        with self.open() as source, self._store.open_output_stream(new) as sink:
             yield source, sink
         self._store.delete_file(old)
         self._number += 1
 
-    def read(self) -> bytes:
-        with self._store.open_input_stream(self._path(self._number)) as source:
-            return source.readall()
+    def open(self) -> pa.NativeFile:
+        return self._store.open_input_stream(self._path(self._number))
 
     def _path(self, number: int) -> str:
         return posixpath.join(self._folder, f"pass-{number}")

@@ -5,14 +5,19 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecast.sources.workspace import dropping_shuffles, replace_with_checkpoint, shared_root
 
 # Small row groups let many tasks share a file.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
+# The hash table of a join cannot spill. Its rows and the elements of their arrays are reckoned at so many bytes.
+MAX_HASH_TABLE_BYTES = 128 << 20
+_ROW_BYTES, _ELEMENT_BYTES = 128, 32
+
 
 class Scratch:
     """A new folder under the shared root. It goes when its ``with`` block ends, or else with the application."""
@@ -45,8 +50,22 @@ class Scratch:
         return replace_with_checkpoint(df)
 
 
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Measure the smaller side of a join. It is hashed if a task's share is small, which spares sorting the other."""
+    elements = (F.size(name) for name, kind in stored.dtypes if kind.startswith("array"))
+    size = stored.agg(F.sum(_ROW_BYTES + _ELEMENT_BYTES * sum(elements, F.lit(0).cast("bigint")))).first()[0] or 0
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.hint("shuffle_hash" if size <= tasks * MAX_HASH_TABLE_BYTES else "merge")
+
+
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which a task reaches a location that Spark names."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    try:
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    except (ArrowException, OSError) as error:
+        raise ValueError(
+            f"tasks write to {location} through PyArrow, which cannot open it and does not see Hadoop's settings; "
+            "use a mounted folder, or give the executors a scheme and credentials that PyArrow knows"
+        ) from error

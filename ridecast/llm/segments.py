@@ -2,8 +2,8 @@
 
 The anchor of a window is the smallest hash among the shorter grams inside it (its minimizer), so equal windows have
 equal anchors. Consecutive windows with one anchor form a segment. A segment whose anchor occurs nowhere else holds no
-repeated window, and identical segments, recognised by anchor and a 64-bit digest, are folded into one. Only segments
-that share an anchor and yet differ need a suffix index, and only their text is ever fetched.
+repeated window, and identical segments, recognised by anchor and a 64-bit digest, are folded into one that
+stands for all its copies. Only the text of the segments that a suffix index will get is ever fetched.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from ridecast.llm.batches import (
     slices,
 )
 from ridecast.llm.rows import IDENTITY, identity, named
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.words import doubling_steps, gram_hashes
 
 _TEXT_KEY = [*IDENTITY, "origin"]
@@ -63,9 +63,9 @@ class Segments(NamedTuple):
 class Sifted:
     """What the sieve leaves.
 
-    ``copies`` has ``doc, variant, start, length, is_first`` for every occurrence of a segment that occurs more than
-    once. ``contested`` has ``doc, variant, origin, copies, text, anchor, rivals`` for the first occurrence of each
-    segment that may share a window with a different segment or with itself; ``rivals`` segments have its anchor.
+    ``copies`` has ``doc, variant, start, length`` for every occurrence of a segment that occurs more than once, and the
+    place of its ``first`` one. ``contested`` has ``doc, variant, origin, copies, text, anchor, rivals`` for the first
+    occurrence of each segment that is to be indexed; ``rivals`` distinct segments have its anchor.
     """
 
     copies: DataFrame
@@ -78,18 +78,17 @@ def whole_texts(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     return docs.where(F.col("text").isNotNull()).select(*named(columns))
 
 
-def sift(
-    texts: DataFrame, alphabet: Alphabet, window: int, gram: int, scratch: Scratch, first_copy_stays: bool
-) -> Sifted:
+def sift(texts: DataFrame, alphabet: Alphabet, window: int, gram: int, scratch: Scratch, index_all: bool) -> Sifted:
     """Sieve ``texts`` for repeated windows of ``window`` symbols, with anchors of ``gram`` symbols.
 
-    Unless the ``first_copy_stays``, nothing is left to contest among segments that all have copies.
+    With ``index_all``, every segment whose anchor recurs is contested. Without, an anchor's segments are only if one of
+    them has no copy and may share a window with another or with itself.
     """
     with Scratch(texts.sparkSession) as passing:
         segments = passing.store(_segment_table(texts, alphabet, window, gram))
         sightings = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("loops").cast("int")).alias("seen"))
         recurring = passing.store(sightings.where("seen > 1").select("anchor"))
-        shared = scratch.store(segments.join(recurring.hint("shuffle_hash"), "anchor", "left_semi"))
+        shared = scratch.store(segments.join(as_lookup(recurring), "anchor", "left_semi"))
 
     place = F.struct(*IDENTITY, "start", "origin", "length")
     folded = shared.groupBy(*_CONTENT).agg(
@@ -97,16 +96,16 @@ def sift(
     )
     distinct = scratch.store(folded)
     repeated = distinct.where("copies > 1").select(*_CONTENT, "first")
-    copies = shared.join(repeated.hint("shuffle_hash"), _CONTENT)
+    copies = shared.join(as_lookup(repeated), _CONTENT)
 
     anchors = distinct.groupBy("anchor").agg(
         F.count("*").alias("rivals"), F.max("loops").alias("loops"), F.min("copies").alias("fewest")
     )
-    undecided = anchors if first_copy_stays else anchors.where("fewest = 1")
-    disputed = scratch.store(undecided.where("rivals > 1 OR loops").select("anchor", "rivals"))
-    wanted = distinct.join(disputed.hint("shuffle_hash"), "anchor").select("first.*", "copies", "anchor", "rivals")
+    undecided = anchors if index_all else anchors.where("fewest = 1 AND (rivals > 1 OR loops)")
+    disputed = scratch.store(undecided.select("anchor", "rivals"))
+    wanted = distinct.join(as_lookup(disputed), "anchor").select("first.*", "copies", "anchor", "rivals")
     return Sifted(
-        copies.select(*IDENTITY, "start", "length", (place == F.col("first")).alias("is_first")),
+        copies.select(*IDENTITY, "start", "length", "first"),
         scratch.store(_fetch(texts, wanted, alphabet, scratch).distinct()),
     )
 
@@ -195,7 +194,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame, alphabet: Alphabet, scratch: Scr
 
     request = F.struct("start", "length", "copies", "anchor", "rivals")
     requests = scratch.store(wanted.groupBy(*_TEXT_KEY).agg(F.collect_list(request).alias("requests")))
-    asked = texts.select(*_TEXT_KEY, "text").join(requests.hint("shuffle_hash"), _TEXT_KEY)
+    asked = texts.select(*_TEXT_KEY, "text").join(as_lookup(requests), _TEXT_KEY)
     schema = (
         f"doc bigint, variant bigint, origin int, copies bigint, text {alphabet.text_type}, "
         "anchor bigint, rivals bigint"

@@ -20,7 +20,7 @@ from ridecast.llm.batches import (
     slices,
 )
 from ridecast.llm.rows import IDENTITY, identity, packed
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 
 SPANS_TYPE = "array<struct<start int, stop int>>"
 _SPANS_PER_STEP = 1 << 20
@@ -33,7 +33,7 @@ def attach_spans(docs: DataFrame, found: DataFrame, scratch: Scratch) -> DataFra
     """
     listed = found.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "length")).alias("found"))
     merged = scratch.export(map_partitions(listed, _merge_lists, f"doc bigint, variant bigint, spans {SPANS_TYPE}"))
-    joined = packed(docs, **identity()).join(merged.hint("shuffle_hash"), IDENTITY, "left")
+    joined = packed(docs, **identity()).join(as_lookup(merged), IDENTITY, "left")
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     return joined.select("row", spans.alias("spans"), removed.alias("n_removed"))

@@ -1,9 +1,12 @@
 """Removing later occurrences of repeated passages, with prefix-partitioned suffix trees over words.
 
-The sieve of :mod:`ridecast.llm.segments` sets aside text that cannot repeat and folds identical stretches. The suffixes
-of what is left are grouped by prefixes of variable length, as in ERA (Mansour et al.): a prefix is lengthened until its
-group fits in memory. Each group is one subtree. Its deep internal nodes are repeats that cannot be extended to the
-right, and uniting those that overlap in a document extends them to the left, into maximal repeats.
+The sieve of :mod:`ridecast.llm.segments` only sets aside text that cannot repeat. All suffixes of the rest are grouped
+by prefixes of variable length, as in ERA (Mansour et al.): a prefix is lengthened until its group fits in memory. Each
+group is one subtree. Its deep internal nodes are repeats that cannot be extended to the right, and uniting those that
+overlap in a document extends them to the left, into maximal repeats. Nothing else decides what is removed.
+
+A stretch with many copies is shuffled once, with their number as its weight. In its subtree one further leaf stands for
+all later copies, and what the tree finds for that leaf is then handed to each of them.
 """
 
 from __future__ import annotations
@@ -16,9 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.batches import Batches, list_column, map_partitions, numbers, offsets_of, ranges, whole_groups
+from ridecast.llm.batches import (
+    Batches,
+    list_column,
+    map_partitions,
+    numbers,
+    offsets_of,
+    ranges,
+    run_starts,
+    whole_groups,
+)
 from ridecast.llm.rows import IDENTITY, unpacked
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.segments import Alphabet, sift, whole_texts
 from ridecast.llm.spans import attach_spans, span_bounds, without
 from ridecast.llm.suffix_trees import build_tree
@@ -45,17 +57,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
     other white space stays.
 
     A null text stays null and has no words. Null ids come last, and texts that share an id are ordered by their hash.
-    Repeated rows are one document, so neither precedes the other. ``subtree_size`` bounds the suffixes of one subtree
-    and does not affect the result.
+    Repeated rows are one document, so neither precedes the other. A long text is searched whole, a bounded part at a
+    time, and an empty table stays empty. ``subtree_size`` bounds the suffixes of one subtree and changes no result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     with Scratch(docs.sparkSession) as scratch:
-        sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch, first_copy_stays=True)
+        sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch, index_all=True)
         grouped = _group_by_prefix(_suffixes(sifted.contested, min_words), min_words, subtree_size, scratch)
         repeats = scratch.store(_deep_repeats(grouped, min_words, subtree_size))
-        later_copies = sifted.copies.where("NOT is_first").drop("is_first")
-        marked = attach_spans(docs, repeats.unionByName(later_copies), scratch)
+        marked = attach_spans(docs, _for_every_copy(repeats, sifted.copies), scratch)
 
     cut_words = F.arrow_udf(_cut_words, "text string, n_words bigint")
     return unpacked(
@@ -68,11 +79,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
 
 
 def _suffixes(segments: DataFrame, window: int) -> DataFrame:
-    """Every suffix of a segment that holds a whole window. A space ends each word, so that bytes sort like words."""
+    """Every suffix of a segment that holds a whole window. A space ends each word, so that bytes sort like words.
+
+    The longest carries the segment's ``weight``: in a copy, the shorter ones cover nothing that it does not.
+    """
     counted = segments.withColumn("words", F.size(F.split("text", " ")))
     skipping = counted.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("words") - window)))
     suffix = F.expr("concat(substring_index(text, ' ', skipped - words), ' ')")
-    return skipping.select(*IDENTITY, (F.col("origin") + F.col("skipped")).alias("start"), suffix.alias("suffix"))
+    figures = "origin + skipped AS start", "IF(skipped = 0, copies, 1) AS weight"
+    return skipping.select(*IDENTITY, *map(F.expr, figures), suffix.alias("suffix"))
 
 
 def _group_by_prefix(suffixes: DataFrame, window: int, limit: int, scratch: Scratch) -> DataFrame:
@@ -93,7 +108,7 @@ def _group_by_prefix(suffixes: DataFrame, window: int, limit: int, scratch: Scra
 
 def _split_common_windows(grouped: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """Deal out groups that agree on a whole window. Each part gets the earliest suffix, which all others repeat."""
-    leaf = F.struct(*_PLACE, "suffix")
+    leaf = F.struct(*_PLACE, "weight", "suffix")
     sizes = grouped.groupBy("subtree").agg(F.ceil(F.count("*") / limit).alias("parts")).where("parts > 1")
     marked = join_lookup(grouped, sizes, ["subtree"], "left")
     earliest = scratch.store(marked.where("parts > 1").groupBy("subtree", "parts").agg(F.min(leaf).alias("leaf")))
@@ -104,17 +119,28 @@ def _split_common_windows(grouped: DataFrame, limit: int, scratch: Scratch) -> D
 
 
 def _deep_repeats(grouped: DataFrame, window: int, limit: int) -> DataFrame:
-    """The spans that repeat earlier text. Small subtrees are built together, under one root."""
+    """The spans that repeat earlier text, at a place or ``in_copies`` of it. Small subtrees share one root."""
 
     def search(batches: Batches) -> Iterator[list]:
-        for leaves in whole_groups(batches, "subtree", limit):
-            leaves = leaves.sort_by("suffix")
-            places = leaves.select(_PLACE)
+        for suffixes in whole_groups(batches, "subtree", limit):
+            order = numbers(pc.sort_indices(suffixes["suffix"]))
+            order = order.repeat(np.minimum(numbers(suffixes["weight"])[order], 2))
+            leaves = suffixes.take(order)
+            places = leaves.select(_PLACE).append_column("in_copies", pa.array(~run_starts(order)))
             matches = build_tree(leaves["suffix"]).earlier_matches(_dense_rank(places))
             yield [*places.filter(matches >= window).columns, matches[matches >= window]]
 
     dealt = grouped.repartition("subtree").sortWithinPartitions("subtree")
-    return map_partitions(dealt, search, "doc bigint, variant bigint, start int, length int")
+    return map_partitions(dealt, search, "doc bigint, variant bigint, start int, in_copies boolean, length int")
+
+
+def _for_every_copy(repeats: DataFrame, copies: DataFrame) -> DataFrame:
+    """The spans of single leaves, and those of the leaves that stand for later copies at each of these."""
+    first = F.struct(*(F.col("first")[name].alias(name) for name in _PLACE))
+    later = copies.select(*_PLACE, first.alias("first")).where(F.struct(*_PLACE) != F.col("first"))
+    found = repeats.where("in_copies").select(F.struct(*_PLACE).alias("first"), "length")
+    handed_on = later.join(as_lookup(found), "first").drop("first")
+    return repeats.where("NOT in_copies").drop("in_copies").unionByName(handed_on)
 
 
 def _dense_rank(places: pa.RecordBatch) -> np.ndarray:

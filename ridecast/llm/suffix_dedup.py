@@ -9,6 +9,7 @@ indexes its collections (:mod:`ridecast.llm.bwt`), and neighbouring suffixes wit
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -27,12 +28,16 @@ from ridecast.llm.batches import (
     raw_bytes,
     whole_groups,
 )
-from ridecast.llm.bwt import build_index
+from ridecast.llm.bwt import CollectionIndex, build_indexes
 from ridecast.llm.rows import IDENTITY, unpacked
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, open_store
 from ridecast.llm.segments import Alphabet, sift, whole_texts
 from ridecast.llm.spans import attach_spans, merge_spans
 from ridecast.operators.blocks import MAX_PARTITIONS
+from ridecast.session import cores
+
+# A task indexes about so many collections in the same passes, which is about 50 MB of text.
+COLLECTIONS_PER_FILE = 48
 
 
 def _byte_excerpts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -50,12 +55,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, collection_size
     row (``doc_id, text, ...``) are added ``n_bytes``, ``n_removed``, the maximal removed ``spans`` of its UTF-8 bytes,
     and the bytes that are ``kept``, which may end inside a character. They replace columns of those names.
 
-    A null text is empty. Every row is a document, whatever its id, so repeated rows remove each other.
+    A null text is empty. Every row is a document, whatever its id, so repeated rows remove each other. A long text is
+    searched whole, a bounded part at a time, and an empty table stays empty.
     ``collection_size`` bounds the segments in one index, within a factor of two, and does not affect the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     with Scratch(docs.sparkSession) as scratch:
+        # Fails now, rather than after the sieve, if tasks could not write to the shared folder.
+        open_store(scratch.folder)
         found = functools.reduce(DataFrame.unionByName, _find_repeats(docs, min_bytes, collection_size, scratch))
         marked = attach_spans(docs, found, scratch)
 
@@ -79,8 +87,8 @@ def _find_repeats(docs: DataFrame, window: int, collection_size: int, scratch: S
     """
     texts, reach = whole_texts(docs, BYTES), max(window // 2, 1)
     while True:
-        sifted = sift(texts, BYTES, window, window - reach + 1, scratch, first_copy_stays=False)
-        yield sifted.copies.drop("is_first")
+        sifted = sift(texts, BYTES, window, window - reach + 1, scratch, index_all=False)
+        yield sifted.copies.drop("first")
         crowded = (F.col("rivals") > collection_size) & F.lit(reach > 1)
         yield _index_collections(sifted.contested.where(~crowded), window, collection_size, scratch.folder)
         texts, reach = sifted.contested.where(crowded), max(reach // 4, 1)
@@ -90,18 +98,24 @@ def _find_repeats(docs: DataFrame, window: int, collection_size: int, scratch: S
 
 def _index_collections(segments: DataFrame, window: int, collection_size: int, folder: str) -> DataFrame:
     def repeats(batches: Batches) -> Iterator[list]:
-        for collection in whole_groups(batches, "anchor", collection_size):
-            data, offsets = raw_bytes(collection["text"])
-            index = build_index(data, offsets, window, folder)
-            like_above = index.lcp >= window
-            repeated = like_above | np.append(like_above[1:], False)
-            segment, start = (column[repeated] for column in index.suffixes(np.diff(offsets)))
-            segment, start, stop = merge_spans(segment, start, start + window)
-            source = collection.select([*IDENTITY, "origin"]).take(segment)
-            yield [source["doc"], source["variant"], numbers(source["origin"]) + start, stop - start]
-
-    # Indexing costs far more per byte than Spark assumes, so each task gets a little less than one collection.
-    tasks = min(max(math.ceil(1.1 * segments.count() / collection_size), 1), MAX_PARTITIONS)
+        collections = whole_groups(batches, "anchor", collection_size)
+        while together := list(itertools.islice(collections, 2 * COLLECTIONS_PER_FILE)):
+            indexes = build_indexes([raw_bytes(own["text"]) for own in together], window, folder)
+            yield from (_repeated_spans(own, index, window) for index, own in zip(indexes, together))
+
+    # Indexing costs far more per byte than Spark assumes. Every core gets work, and a task fills one series of files.
+    count = 1.1 * segments.count() / collection_size
+    tasks = min(math.ceil(max(min(count, cores(segments)), count / COLLECTIONS_PER_FILE, 1)), MAX_PARTITIONS)
     dealt = segments.select("anchor", *IDENTITY, "origin", "text").repartition(tasks, "anchor")
     schema = "doc bigint, variant bigint, start int, length int"
     return map_partitions(dealt.sortWithinPartitions("anchor"), repeats, schema)
+
+
+def _repeated_spans(collection: pa.RecordBatch, index: CollectionIndex, window: int) -> list:
+    """The spans of the suffixes that share a whole window with a neighbour in the index."""
+    like_above = index.lcp >= window
+    repeated = like_above | np.append(like_above[1:], False)
+    segment, start = (column[repeated] for column in index.suffixes(np.diff(raw_bytes(collection["text"])[1])))
+    segment, start, stop = merge_spans(segment, start, start + window)
+    source = collection.select([*IDENTITY, "origin"]).take(segment)
+    return [source["doc"], source["variant"], numbers(source["origin"]) + start, stop - start]

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridecast.llm.batches import offsets_of
-from ridecast.llm.bwt import build_index
+from ridecast.llm.bwt import build_indexes
+from ridecast.llm.scratch import open_store
 from ridecast.llm.segments import segments_in_steps
 from ridecast.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
@@ -21,24 +22,32 @@ def end_to_end(strings):
     return np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(string) for string in strings])
 
 
-def assert_index_is_sorted_suffixes(strings, limit, block_rows, folder):
-    data, offsets = end_to_end(strings)
-    index = build_index(data, offsets, limit, folder.as_uri(), block_rows)
-    expected = sorted((text[at:], -len(text), n, at) for n, text in enumerate(strings) for at in range(len(text) + 1))
-    assert list(zip(*index.suffixes(np.diff(offsets)))) == [row[2:] for row in expected]
-    shared = [len(os.path.commonprefix([above[0], row[0]])) for above, row in zip(expected, expected[1:])]
-    assert index.lcp.tolist() == [0, *(min(length, limit) for length in shared)]
+def assert_indexes_are_sorted_suffixes(collections, limit, block_rows, folder):
+    indexes = build_indexes(list(map(end_to_end, collections)), limit, folder.as_uri(), block_rows)
+    for texts, index in zip(collections, indexes, strict=True):
+        expected = sorted((text[at:], -len(text), n, at) for n, text in enumerate(texts) for at in range(len(text) + 1))
+        assert list(zip(*index.suffixes(np.array(list(map(len, texts)))))) == [row[2:] for row in expected]
+        shared = [len(os.path.commonprefix([above[0], row[0]])) for above, row in zip(expected, expected[1:])]
+        assert index.lcp.tolist() == [0, *(min(length, limit) for length in shared)]
+        passes = 1 + max(len(text) for own in collections for text in own)
+        assert [file.name for file in folder.glob("*/*")] == [f"pass-{passes}"]
     assert not list(folder.iterdir())
 
 
 @settings(deadline=None, max_examples=150)
-@given(STRINGS, st.integers(1, 6), st.integers(1, 40))
-def test_the_index_equals_sorted_suffixes(tmp_path_factory, strings, limit, block_rows):
-    assert_index_is_sorted_suffixes(strings, limit, block_rows, tmp_path_factory.mktemp("passes"))
+@given(st.lists(STRINGS, min_size=1, max_size=3), st.integers(1, 6), st.integers(1, 40))
+def test_indexes_that_share_their_files_equal_sorted_suffixes(tmp_path_factory, collections, limit, block_rows):
+    assert_indexes_are_sorted_suffixes(collections, limit, block_rows, tmp_path_factory.mktemp("passes"))
 
 
 def test_the_index_takes_every_byte_value_and_long_prefixes(tmp_path):
-    assert_index_is_sorted_suffixes([bytes(range(256)) * 2, bytes(range(256)) + b"\0" * 60], 300, 64, tmp_path)
+    collections = [[bytes(range(256)) * 2, bytes(range(256)) + b"\0" * 60], [b"plain"]]
+    assert_indexes_are_sorted_suffixes(collections, 300, 64, tmp_path)
+
+
+def test_a_folder_that_only_spark_can_reach_is_refused():
+    with pytest.raises(ValueError, match="does not see Hadoop's settings"):
+        open_store("viewfs://cluster/work")
 
 
 @settings(deadline=None, max_examples=300)
