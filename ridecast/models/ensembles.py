@@ -34,6 +34,9 @@ from ridecast.sources.workspace import checkpoint
 VOTE_SCHEMA = f"{CELL} array<smallint>, {FOLD} int, {PREDICTIONS} array<double>"
 PIECE_SCHEMA = "task int, piece binary"
 
+# A row group is read as one batch, and by default gets a hundred pieces before its size is looked at.
+_LARGE_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
+
 
 class EnsembleModel(RegressionModel):
     """A fitted ensemble; ``pieces`` is the distributed part, and is saved as a Parquet table."""
@@ -55,7 +58,7 @@ class EnsembleModel(RegressionModel):
         return _with_votes(df, {PREDICTIONS: self})
 
     def save_data(self, path: str) -> None:
-        self.pieces.write.parquet(posixpath.join(path, "pieces"))
+        self.pieces.write.options(**_LARGE_ROWS).parquet(posixpath.join(path, "pieces"))
 
     def load_data(self, spark: SparkSession, path: str) -> None:
         self.pieces = spark.read.parquet(posixpath.join(path, "pieces"))
