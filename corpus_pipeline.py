@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given, with ``n_chars`` following any change of ``text``. An empty table passes
-through every stage. What else each stage does with null, empty and repeated rows is stated in its docstring.
+through every stage, a text of any length is processed whole, ids may be null, and further columns of any name are
+carried along. What else each stage does with null, empty and repeated rows is stated in its docstring.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.jaccard_join import drop_near_duplicates
 from ridecast.llm.language_id import UNDETERMINED, fit_language_model
-from ridecast.llm.queries import read_table, training_mix, training_pieces
+from ridecast.llm.mixing import with_epochs
+from ridecast.llm.queries import MAX_EPOCHS, read_table, training_mix, training_pieces
 from ridecast.llm.rows import packed, unpacked
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.substring_dedup import remove_repeated_passages
@@ -46,8 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, repeats included: a row per piece, with its token ids and its place."""
-    return training_pieces(docs)
+    """Tokenize and pack every row: a row per ``doc_id``, ``epoch`` and ``piece``, with its token ids and its place.
+
+    The epochs are packed apart, so no sequence holds a document twice. A null or empty text is the end token alone.
+    """
+    return training_pieces(with_epochs(docs.select("doc_id", "text"), MAX_EPOCHS), apart_by="epoch")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ out. That one cut per source is the whole plan, so applying it sorts no text.
 
 A null text has no words, and a null source is a source of its own, ordered last. Ids only feed the key, so they may
 be null or shared. Repeated rows count once each; if the cut falls on them they share its words equally, rounded down.
+A long text is counted whole and may be the one that is cut. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ class Mix:
         """The mixed corpus: an input row for each time that it is taken, with its ``epoch`` from 0.
 
         The document at a source's cut keeps only the words that fit the budget. Documents without words are left out.
+        ``epoch`` replaces a column of that name.
         """
         worded = packed(self.docs.where(F.col("text").rlike(NOT_SPACE)), **_placement(self.seed))
         placed = join_lookup(worded, self.cuts, ["origin"])
@@ -81,6 +83,16 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
     return Mix(docs, sizes, cuts, seed)
 
 
+def with_epochs(mixed: DataFrame, epochs: int) -> DataFrame:
+    """Restore the ``epoch`` of a mixed corpus (``doc_id, text``) that was stored without it.
+
+    The copies of a document begin alike, and a shortened one sorts next to the others, so up to ``epochs`` of them get
+    different numbers. That holds even where ids are null or shared, and the first word keeps such rows spread out.
+    """
+    alike = Window.partitionBy("doc_id", F.regexp_substr("text", F.lit(f"{NOT_SPACE}+"))).orderBy(F.desc("text"))
+    return mixed.withColumn("epoch", (F.row_number().over(alike) - 1) % epochs)
+
+
 def _placement(seed: int) -> dict[str, Column]:
     """A row's source, in a struct so that null joins like any other value, and its place in that source's order."""
     return {"origin": F.struct("source"), "key": F.xxhash64(F.lit(seed), "doc_id", "text")}

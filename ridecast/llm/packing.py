@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.batches import (
@@ -28,7 +28,7 @@ from ridecast.llm.batches import (
     slices,
 )
 from ridecast.llm.rows import text_or_empty
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.tokens import TextEncoder
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
@@ -37,10 +37,6 @@ PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "of
 _COUNTER_BITS = 36
 _TEXT_BYTES_PER_STEP = 4 << 20
 
-# Best fit leaves at most one bin half empty, and two fuller bins never fit together. A group therefore loses next to
-# nothing by passing on only its emptiest bins and finishing the rest as they are, which bounds every merge.
-_PASSED_ON = 1024
-
 
 def pack_documents(
     docs: DataFrame,
@@ -50,13 +46,18 @@ def pack_documents(
     full_share: float = 0.995,
     fan_in: int = 16,
     group_tokens: int = 4_000_000,
+    apart_by: str | None = None,
 ) -> DataFrame:
     """Cut ``docs`` (``doc_id, text``) into pieces and place them in sequences of at most ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; only one longer than ``capacity`` is cut. There is a row of
     ``PIECE_COLUMNS`` per piece, with ``ids`` as little-endian unsigned 32-bit integers and offsets gapless from 0.
-    A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id. Other
-    columns are ignored. The result is stored in the shared folder until the application ends.
+    Rows that differ in the integer column ``apart_by``, such as an epoch, never share a sequence; it is returned too,
+    with null as 0. Other columns are ignored. The result is stored in the shared folder until the application ends.
+
+    A null or empty text is the end id alone, and a long one is tokenized whole. Every row is packed, also a repeated
+    one or one with a null id. Of equally long pieces the earlier is placed first, and of equally full bins the earlier
+    is chosen. An empty table gives no rows.
     """
     if capacity < 1 or fan_in < 2:
         raise ValueError("packing needs a capacity of at least 1 and a fan-in of at least 2")
@@ -68,22 +69,27 @@ def pack_documents(
         pieces = (_cut_pieces(batch, encoder.value, capacity, end_id) for batch in texts)
         next_id = TaskContext.get().partitionId() << _COUNTER_BITS
         for group in _gather(pieces, group_tokens):
-            bins, offsets, fills = best_fit(np.concatenate([numbers(batch["length"]) for batch in group]), capacity)
-            placement = np.stack([next_id + bins, offsets, _stay_open(fills, full)[bins]])
+            lengths, lanes = (np.concatenate([numbers(batch[name]) for batch in group]) for name in ("length", "lane"))
+            placement = np.empty((3, len(lengths)), np.int64)
+            for own in lanes == np.unique(lanes)[:, None]:
+                bins, offsets, fills = best_fit(lengths[own], capacity)
+                placement[:, own] = next_id + bins, offsets, fills[bins] < full
+                next_id += len(fills)
             for batch, (ids, places, is_open) in zip(group, np.hsplit(placement, np.cumsum(list(map(len, group))))):
                 yield [*batch.columns, ids, places, is_open.astype(bool)]
-            next_id += len(fills)
 
     scratch = Scratch(docs.sparkSession)
     schema = (
-        "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint, "
-        "open boolean"
+        "doc_id bigint, piece int, start bigint, length bigint, ids binary, lane int, sequence_id bigint, "
+        "offset bigint, open boolean"
     )
-    pieces = scratch.store(map_partitions(docs.select("doc_id", text_or_empty()), pack_partition, schema))
-    residual = pieces.where("open").groupBy("sequence_id").agg(F.sum("length").alias("fill"))
-    moves = _merge_residuals(residual, scratch, capacity, full, fan_in)
-    moved = _relocate(pieces.where("open"), moves).select(*PIECE_COLUMNS)
-    return pieces.where("NOT open").select(*PIECE_COLUMNS).unionByName(moved)
+    lane = F.nvl(F.col(apart_by).cast("int"), F.lit(0)) if apart_by else F.lit(0)
+    texts = docs.select("doc_id", text_or_empty(), lane.alias("lane"))
+    pieces = scratch.store(map_partitions(texts, pack_partition, schema))
+    residual = pieces.where("open").groupBy("lane", "sequence_id").agg(F.sum("length").alias("fill"))
+    moved = _relocate(pieces.where("open"), _merge_residuals(residual, scratch, capacity, full, fan_in))
+    columns = [*PIECE_COLUMNS, F.col("lane").alias(apart_by)] if apart_by else PIECE_COLUMNS
+    return pieces.where("NOT open").select(*columns).unionByName(moved.select(*columns))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -124,7 +130,8 @@ def _cut_pieces(batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_
     document, piece = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
     places = [batch["doc_id"].take(document), piece, piece * capacity, lengths]
-    return pa.record_batch([*places, binary_column(ids, offsets_of(lengths))], names=PIECE_COLUMNS[:5])
+    columns = [*places, binary_column(ids, offsets_of(lengths)), batch["lane"].take(document)]
+    return pa.record_batch(columns, names=[*PIECE_COLUMNS[:5], "lane"])
 
 
 def _gather(pieces: Batches, tokens: int) -> Iterator[list[pa.RecordBatch]]:
@@ -139,14 +146,8 @@ def _gather(pieces: Batches, tokens: int) -> Iterator[list[pa.RecordBatch]]:
         yield group
 
 
-def _stay_open(fills: np.ndarray, full: float) -> np.ndarray:
-    emptiest = np.zeros(len(fills), bool)
-    emptiest[np.argsort(fills, kind="stable")[:_PASSED_ON]] = True
-    return emptiest & (fills < full)
-
-
 def _merge_residuals(bins: DataFrame, scratch: Scratch, capacity: int, full: float, fan_in: int) -> DataFrame:
-    """For each underfull bin ``sequence_id``: the sequence that it ends up in, ``target``, and its ``shift`` there."""
+    """For each underfull bin ``sequence_id`` that moves: the ``target`` that it ends up in, and its ``shift``."""
 
     def repack(group: pa.Table) -> pa.Table:
         group = group.sort_by("sequence_id")
@@ -155,31 +156,43 @@ def _merge_residuals(bins: DataFrame, scratch: Scratch, capacity: int, full: flo
         # A merged bin goes by the id of its first item, whose row stands for it in the next round.
         leaders = np.empty(len(fills), np.int64)
         leaders[merged[shifts == 0]] = ids[shifts == 0]
-        passed_on = (shifts == 0) & _stay_open(fills, full)[merged]
-        return pa.table(
-            {"sequence_id": ids, "target": leaders[merged], "shift": shifts, "fill": fills[merged], "open": passed_on}
-        )
+        return pa.table({"sequence_id": ids, "target": leaders[merged], "shift": shifts, "merged": fills[merged]})
 
-    schema = "sequence_id bigint, target bigint, shift bigint, fill bigint, open boolean"
+    schema = "sequence_id bigint, target bigint, shift bigint, merged bigint"
     partition = F.shiftright("sequence_id", _COUNTER_BITS)
     bins = scratch.store(bins)
     last_partition = bins.agg(F.max(partition)).first()[0] or 0
-    rounds, span = [], 1
-    while not rounds or span <= last_partition:
-        span *= fan_in
-        siblings = bins.withColumn("node", F.floor(partition / span)).groupBy("node")
+    rounds, span = [], fan_in
+    while True:
+        siblings = _contenders(bins.withColumn("node", F.floor(partition / span)), capacity).groupBy("lane", "node")
         outcome = scratch.store(siblings.applyInArrow(repack, schema))
-        rounds.append(outcome.select("sequence_id", "target", "shift"))
-        bins = outcome.where("open").select("sequence_id", "fill")
-    return functools.reduce(_chain_moves, rounds)
+        rounds.append(outcome.where("shift > 0").select("sequence_id", "target", "shift"))
+        if span > last_partition:
+            return scratch.store(functools.reduce(_chain_moves, rounds))
+        refilled = bins.join(outcome, "sequence_id", "left").withColumn("fill", F.coalesce("merged", "fill"))
+        still_open = refilled.where((F.nvl("shift", F.lit(0)) == 0) & (F.col("fill") < full))
+        bins, span = scratch.store(still_open.select("lane", "sequence_id", "fill")), span * fan_in
+
+
+def _contenders(bins: DataFrame, capacity: int) -> DataFrame:
+    """The bins of each ``lane`` and ``node`` that best fit could touch. The others wait, open, for the next round.
+
+    Two bins that are over half full never fit together, and best fit leaves at most one that is not. So a node has few
+    small bins, and no more than that many large ones of any one fill can receive them. This bounds a merge without
+    changing its outcome, however many bins stay underfull.
+    """
+    small = bins.where(2 * F.col("fill") <= capacity).groupBy("lane", "node").count()
+    alike = Window.partitionBy("lane", "node", "fill").orderBy("sequence_id")
+    ranked = bins.withColumn("rank", F.row_number().over(alike))
+    return ranked.where(F.col("rank") <= (small.agg(F.max("count")).first()[0] or 0))
 
 
 def _chain_moves(earlier: DataFrame, later: DataFrame) -> DataFrame:
     followed = _relocate(earlier.toDF("origin", "sequence_id", "offset"), later)
-    return followed.select("origin", "sequence_id", "offset").toDF(*earlier.columns)
+    return followed.select("origin", "sequence_id", "offset").toDF(*earlier.columns).union(later)
 
 
 def _relocate(placed: DataFrame, moves: DataFrame) -> DataFrame:
     """Rows with a ``sequence_id`` and an ``offset``, after their bins have been moved into others."""
     moved = {"sequence_id": F.coalesce("target", "sequence_id"), "offset": F.col("offset") + F.nvl("shift", F.lit(0))}
-    return placed.join(moves.hint("shuffle_hash"), "sequence_id", "left").withColumns(moved)
+    return placed.join(as_lookup(moves), "sequence_id", "left").withColumns(moved)

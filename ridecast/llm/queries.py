@@ -28,6 +28,7 @@ from ridecast.llm.words import single_spaced
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+MAX_EPOCHS = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,14 +42,14 @@ def held_out(folds: int) -> Column:
 
 def training_mix(docs: DataFrame) -> Mix:
     """Sources weighing 3, 1, 2 in turn share one and a half times the corpus, and none is read more than twice."""
-    return plan_mix(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
+    return plan_mix(docs, weights=(3, 1, 2), budget=1.5, max_epochs=MAX_EPOCHS)
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, apart_by: str | None = None) -> DataFrame:
     """Documents, each ended by id 1, packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), capacity=4096, end_id=1)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), capacity=4096, end_id=1, apart_by=apart_by)
+    checksum, lane = F.crc32("ids").alias("ids_crc32"), [apart_by] if apart_by else []
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids", *lane)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,39 @@ def smallest_reachable(labels, links):
     return smallest
 
 
+def best_fit(lengths, capacity):
+    """The fills of the bins when each item, longest first, goes to the fullest bin that has room."""
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= capacity), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    return fills
+
+
+def packed_up_a_tree(partitions, capacity, full, fan_in):
+    """The fills of all sequences when every underfull bin is packed again with those of the neighbouring partitions."""
+    finished, groups = [], [best_fit(lengths, capacity) for lengths in partitions]
+    while len(groups) > 1:
+        finished += [fill for group in groups for fill in group if fill >= full]
+        siblings = (itertools.chain(*groups[first : first + fan_in]) for first in range(0, len(groups), fan_in))
+        groups = [best_fit([fill for fill in fills if fill < full], capacity) for fills in siblings]
+    return sorted(finished + groups[0])
+
+
+def mix_targets(sizes, weights, budget, epochs):
+    """Each source's share of the budget, with what exceeds its epochs shared out again until nothing does."""
+    capped = set()
+    while True:
+        rest = budget * sum(sizes) - sum(epochs * sizes[at] for at in capped)
+        weight = sum(own for at, own in enumerate(weights) if at not in capped)
+        targets = [epochs * size if at in capped else rest * weights[at] / weight for at, size in enumerate(sizes)]
+        if not (over := {at for at, size in enumerate(sizes) if targets[at] > epochs * size}):
+            return targets
+        capped |= over
+
+
 def segmentations(data, pieces):
     """Every way to spell ``data`` with ``pieces``."""
     if not data:

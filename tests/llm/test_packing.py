@@ -1,5 +1,6 @@
 """Tokenizing by word, best fit, and the round trip from documents to sequences."""
 
+import functools
 import math
 
 import numpy as np
@@ -7,11 +8,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ridecast.llm.packing import assemble_sequences, best_fit, pack_documents
 from ridecast.llm.tokens import TextEncoder, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, prose, table
+from ridecast.sources.tables import local_table
+from tests.helpers import session_settings
+from tests.llm import brute_force
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, table
 
 WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
 FRAGMENTS = [*" \n\t\x0b\x1c\x85 ́\u030caAJÉßΣİ'7.,!漢😀", "it's", "'ll", "<|endoftext|>", "words"]
@@ -62,5 +67,28 @@ def test_underfull_bins_merge_up_the_tree(spark):
         assert sorted(offsets) == list(range(0, 4 * len(offsets), 4))
 
 
+def test_thousands_of_underfull_bins_merge_as_if_all_were_passed_on(spark):
+    random = np.random.default_rng(0)
+    partitions = [random.integers(17, 28, 1500), [4], [3, 2], random.integers(1, 32, 200), [7], [20] * 1100 + [27], [5]]
+    parts = (local_table(spark, [(0, "a " * (length - 1)) for length in own], DOCUMENTS) for own in partitions)
+    docs = functools.reduce(DataFrame.union, (part.coalesce(1).checkpoint() for part in parts))
+    with session_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        pieces = pack_documents(docs, WORD_TOKENIZER, capacity=32, end_id=1, fan_in=2).toPandas()
+    fills = pieces.groupby("sequence_id")["length"].sum()
+    assert sorted(fills) == brute_force.packed_up_a_tree(partitions, capacity=32, full=32, fan_in=2)
+    ordered = pieces.sort_values("offset")
+    assert (ordered["offset"] + ordered["length"]).equals(ordered.groupby("sequence_id")["length"].cumsum())
+
+
+def test_rows_that_are_kept_apart_share_no_sequence(spark):
+    rows = [(n, prose(n, 5), epoch) for n in range(40) for epoch in (None, 1)]
+    docs = table(spark, rows, f"{DOCUMENTS}, epoch int", partitions=9)
+    pieces = pack_documents(docs, WORD_TOKENIZER, capacity=4096, end_id=1, fan_in=2, apart_by="epoch").toPandas()
+    assert sorted(map(tuple, pieces.groupby("sequence_id")["epoch"].agg(["min", "max", "size"]).values)) == [
+        (0, 0, 40),
+        (1, 1, 40),
+    ]
+
+
 def test_an_empty_table(spark):
     assert pack_documents(table(spark, []), WORD_TOKENIZER, capacity=16, end_id=1).collect() == []

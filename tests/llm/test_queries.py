@@ -25,10 +25,11 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, assert_other_columns_kept, by
 def corpus_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     refrain = "Row, row your boat gently down the stream. Down the hill! " * 120
+    vector = pq.read_table(f"{sample_dir}/embeddings.parquet")["embedding"][1].as_py()
     odd_rows = {
         "documents": [{"doc_id": -n, "text": text} for n, text in enumerate([*ODD_TEXTS * 2, refrain], 1)],
         "pages": [{"page_id": -n, "html": text} for n, text in enumerate(ODD_TEXTS * 2, 1)],
-        "embeddings": [{"vec_id": -20}],
+        "embeddings": [{"vec_id": -20}, *({"vec_id": -n, "embedding": [n * x for x in vector]} for n in (1, 2))],
     }
     for name, rows in odd_rows.items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
@@ -76,6 +77,57 @@ def texts(corpus_dir):
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
 
 
+def test_repeated_bytes_are_those_of_brute_force(spark, corpus_dir, texts):
+    expected = []
+    for (n, text), mask in zip(texts.items(), brute_force.repeated_bytes(texts.values(), 200)):
+        kept = np.frombuffer((text or "").encode(), np.uint8)[~mask]
+        spans = np.count_nonzero(np.diff(mask.astype(int), prepend=0) == 1)
+        expected.append((n, len(mask), mask.sum(), spans, hashlib.sha256(kept).hexdigest()))
+    assert sorted(queries.suffix_array_dedup(spark, corpus_dir).collect()) == sorted(expected)
+
+
+def test_pieces_hold_the_tokenizers_ids_in_no_more_sequences_than_best_fit_needs(spark, corpus_dir, texts):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for n, text in texts.items():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        parts = enumerate(np.split(ids, range(4096, len(ids), 4096)))
+        expected += [(n, piece, 4096 * piece, len(part), zlib.crc32(part)) for piece, part in parts]
+    pieces = queries.best_fit_packing(spark, corpus_dir).collect()
+    assert sorted(row[:5] for row in pieces) == sorted(expected)
+    assert len({row.sequence_id for row in pieces}) <= len(brute_force.best_fit([row[3] for row in expected], 4096))
+
+
+def test_embedding_groups_are_those_of_all_cosines(spark, corpus_dir):
+    rows = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pandas().dropna(subset="embedding")
+    vectors = np.stack(rows["embedding"]).astype(float)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(rows), dtype=bool)
+    components = brute_force.smallest_reachable(rows["vec_id"], np.argwhere(linked))
+    expected = [(n, links, root, n == root) for n, links, root in zip(rows["vec_id"], linked.sum(axis=1), components)]
+    assert linked.any()
+    assert sorted(queries.embedding_near_dedup(spark, corpus_dir).collect()) == sorted([*expected, (-20, 0, -20, True)])
+
+
+def test_word_scores_come_from_six_sevenths_of_the_documents(spark, corpus_dir, texts):
+    tokens = {n: [*brute_force.words(brute_force.lower_ascii(text)), None] for n, text in texts.items()}
+    held_out = {n: zlib.crc32(b"%d" % n) % 7 == 2 for n in texts}
+    counts = Counter(token for n in texts if not held_out[n] for token in tokens[n])
+    total, result = counts.total(), by_id(queries.lattice_scores(spark, corpus_dir))
+    for n, own in tokens.items():
+        base = np.log10([(counts[token] + 1) / (total + len(counts) + 1) for token in own]).sum()
+        found = [result[n][name] for name in ("held_out", "n_tokens", "n_known", "train_tokens", "base_score")]
+        assert found == [held_out[n], len(own), sum(token in counts for token in own), total, pytest.approx(base)]
+
+
+def test_every_source_is_mixed_to_its_target(spark, corpus_dir, texts):
+    mix = queries.source_mixing(spark, corpus_dir).toPandas()
+    assert dict(zip(mix["doc_id"], mix["size"])) == {n: len(brute_force.words(text)) for n, text in texts.items()}
+    sources = mix.groupby("source", dropna=False).agg({"size": "sum", "target": "mean", "taken": "sum"})
+    targets = brute_force.mix_targets(list(sources["size"]), np.resize([3, 1, 2], len(sources)), 1.5, 2)
+    assert list(sources["target"]) == pytest.approx(targets)
+    assert list(sources["taken"]) == pytest.approx(targets, abs=0.51) and (mix["taken"] <= 2 * mix["size"]).all()
+
+
 def test_token_counts_are_the_tokenizers(spark, corpus_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     counts = {n: len(tokenizer.encode(text or "", add_special_tokens=False)) for n, text in texts.items()}
@@ -102,7 +154,7 @@ def test_held_out_documents_get_their_language(spark, corpus_dir):
 
 
 def test_every_twentieth_embedding_gets_nine_in_ten_of_its_neighbours(spark, corpus_dir):
-    rows = pq.read_table(f"{corpus_dir}/embeddings.parquet").drop_null().to_pandas().set_index("vec_id")["embedding"]
+    rows = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pandas().set_index("vec_id")["embedding"].dropna()
     vectors, found = np.stack(rows).astype(float), queries.approximate_neighbours(spark, corpus_dir).collect()
     ranked = {n: rows.index[np.argsort(-vectors @ rows[n])].drop(n) for n in rows.index if n % 20 == 0}
     assert Counter(row.query_id for row in found) == dict.fromkeys(ranked, 20)
@@ -141,6 +193,17 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     checksums = [zlib.crc32(ids[at : at + 4096]) for ids in encoded for at in range(0, len(ids), 4096)]
     assert Counter(row["ids_crc32"] for row in pieces) == Counter(checksums)
     assert len({row["sequence_id"] for row in pieces}) <= sum(map(len, encoded)) / 4096 + 2
+    assert len({(row["doc_id"], row["epoch"], row["piece"]) for row in pieces}) == len(pieces)
+    assert len({(row["doc_id"], row["sequence_id"]) for row in pieces}) == len(pieces)
+
+
+def test_a_megabyte_of_text_without_an_id_passes_through_the_pipeline(spark, corpus_dir, tmp_path):
+    docs = pq.read_table(f"{corpus_dir}/documents.parquet")
+    words = [word for row in docs.to_pylist() if row["lang"] == "en" for word in brute_force.words(row["text"])]
+    long = {"text": " ".join(np.random.default_rng(0).choice(words, 150_000)), "source": "a source of its own"}
+    pq.write_table(pa.concat_tables([docs, docs.from_pylist([long], docs.schema)]), tmp_path / "documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id IS NULL AND epoch = 0").orderBy("piece").collect()
+    assert len(pieces) > 10 and [row.start for row in pieces] == list(range(0, 4096 * len(pieces), 4096))
 
 
 def test_an_empty_table_passes_through_the_pipeline(spark, corpus_dir, tmp_path):
