@@ -5,14 +5,15 @@
    verified on the two whole sets.
 3. Where many texts share a signature, each is first compared with one pivot, which connects most of a group of near
    copies at about one comparison per member. Only texts that this leaves outside are compared with all the others, in
-   tiles that report spanning edges. The pairs within a group are never listed.
+   tiles that report spanning edges. The pairs within a group are never listed, and groups that overlap much, as those
+   of templated pages do, are merged first, so that no text is compared with the same others again and again.
 
-No step can lose a connection. Texts and shingles are identified by 64-bit hashes.
+No step can lose a connection. Texts are told apart by 128 bits of hash, and the shingles of two texts by 64.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -26,7 +27,7 @@ from ridecast.llm.batches import Batches, list_column, list_values, map_partitio
 from ridecast.llm.components import connected_components, local_roots, smallest_in_component
 from ridecast.llm.partenum import Signatures
 from ridecast.llm.rows import packed, text_or_empty, unpacked
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.shingles import TEXT_BYTES_PER_STEP, count_private_shingles, shingle_sets
 from ridecast.llm.tiles import compare_in_tiles
 
@@ -35,6 +36,9 @@ _FEATURES_PER_PRODUCT = 4096
 _TILE_SETS = 512
 _TYPICAL_SET = 1024
 
+# A trillion texts have about 30,000 coinciding 64-bit hashes. Far more can only have been made on purpose.
+_MAX_AMBIGUOUS_HASHES = 1 << 20
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = False
@@ -43,12 +47,13 @@ def near_duplicate_groups(
 
     Documents link when the Jaccard similarity of their shingle sets is at least ``threshold``; ``component_id`` is the
     smallest id that links lead to. A text that is null or has no words links with nothing. Repeated rows link like any
-    copies, and sharing an id links nothing. A null id is the smallest only of a component that has no other.
+    copies, and sharing an id links nothing. A null id is the smallest only of a component that has no other. A long
+    text is shingled whole, the two columns replace any of the same name, and an empty table stays empty.
 
     ``count_links`` adds ``n_links``, the other rows linked directly. That takes comparing all distinct texts of a
     component with each other, in tiles, which finding the components does not.
     """
-    labelled = _with_labels(docs, _label_texts(docs, threshold, shingle_words, count_links))
+    labelled = _with_labels(docs, *_label_texts(docs, threshold, shingle_words, count_links))
     links = {"n_links": F.nvl("links", F.lit(0))} if count_links else {}
     component = F.coalesce("smallest.doc_id", F.col("row.doc_id"))
     return unpacked(labelled, n_shingles=F.nvl("size", F.lit(0)), component_id=component, **links)
@@ -56,8 +61,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that with the smallest id, and all rows without words."""
-    labels = _label_texts(docs, threshold, shingle_words)
-    labelled = _with_labels(docs, labels)
+    node, labels = _label_texts(docs, threshold, shingle_words)
+    labelled = _with_labels(docs, node, labels)
     first = (F.col("node") == F.col("smallest.node")) & F.col("row.doc_id").eqNullSafe(F.col("smallest.doc_id"))
     is_repeated = F.col("smallest.rows") > 1
     kept = labelled.where(F.col("smallest").isNull() | (first & ~is_repeated))
@@ -66,36 +71,56 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return unpacked(kept)
 
 
-def _node() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+def _hashes() -> tuple[Column, Column]:
+    text = F.coalesce("text", F.lit(""))
+    return F.xxhash64(text), F.xxhash64(F.lit(1), text)
+
+
+def _node(first: Column, second: Column, ambiguous: Sequence[int]) -> Column:
+    """A text goes by its first hash, or by its second if a different text has the same first."""
+    return F.when(first.isin(ambiguous), second).otherwise(first) if ambiguous else first
+
+
+def _catalog(docs: DataFrame, scratch: Scratch) -> tuple[Column, DataFrame]:
+    """The node of a text, and for each node its ``bytes``, its ``copies`` and the ``label`` of its smallest id."""
+    first, second = _hashes()
+    size = F.nvl(F.octet_length("text"), F.lit(0))
+    hashed = docs.select(first.alias("first"), second.alias("second"), size.alias("bytes"), "doc_id")
+    rows = hashed.groupBy(*hashed.columns).agg(F.count("*").alias("rows"))
+    label = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "rows")).alias("label")
+    distinct = scratch.store(rows.groupBy("first", "second", "bytes").agg(label, F.sum("rows").alias("copies")))
+    clashes = distinct.groupBy("first").count().where("count > 1").limit(_MAX_AMBIGUOUS_HASHES + 1).collect()
+    if len(ambiguous := [row["first"] for row in clashes]) > _MAX_AMBIGUOUS_HASHES:
+        raise ValueError(f"more than {_MAX_AMBIGUOUS_HASHES} hashes are shared by different texts")
+    named = distinct.withColumn("node", _node(F.col("first"), F.col("second"), ambiguous))
+    label = F.struct("label.unnamed", "label.doc_id", "node", "label.rows")
+    return _node(first, second, ambiguous), named.select("node", "bytes", "copies", label.alias("label"))
 
 
-def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return packed(docs, node=_node()).join(labels.hint("shuffle_hash"), "node", "left")
+def _with_labels(docs: DataFrame, node: Column, labels: DataFrame) -> DataFrame:
+    return packed(docs, node=node).join(as_lookup(labels), "node", "left")
 
 
-def _label_texts(docs: DataFrame, similarity: float, words: int, count_links: bool = False) -> DataFrame:
-    """For each distinct text with words: ``node``, ``size``, and the ``smallest`` document of its component."""
+def _label_texts(docs: DataFrame, similarity: float, words: int, count_links: bool = False) -> tuple[Column, DataFrame]:
+    """The node of a text, and for each one with words: ``node``, ``size`` and its component's ``smallest`` document."""
     if not 0 < similarity <= 1 or words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle at least one word")
     threshold = Fraction(similarity).limit_denominator(10_000)
-    texts = docs.select("doc_id", _node().alias("node"), text_or_empty())
     with Scratch(docs.sparkSession) as scratch:
-        rows = texts.groupBy("node", "doc_id", F.octet_length("text").alias("bytes")).agg(F.count("*").alias("rows"))
-        label = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node", "rows")
-        by_text = rows.groupBy("node", "bytes").agg(F.min(label).alias("label"), F.sum("rows").alias("copies"))
-        catalog = scratch.store(by_text)
+        node, catalog = _catalog(docs, scratch)
+        texts = docs.select(node.alias("node"), text_or_empty())
         text_bytes = catalog.agg(F.sum("bytes")).first()[0] or 0
 
-        profiles = scratch.store(count_private_shingles(texts.drop("doc_id"), text_bytes, words))
+        profiles = scratch.store(count_private_shingles(texts, text_bytes, words))
         # The best partner that a text could have consists of exactly the shingles that it shares.
         shareable = F.col("size") - F.col("private")
         hopeful = profiles.where(_reaches(shareable, F.col("size") + shareable, threshold))
-        sets = scratch.store(_shingle(texts.drop("doc_id"), hopeful, words))
+        sets = scratch.store(_shingle(texts, node, hopeful, words))
         stars = _connect(sets, threshold, scratch)
         nodes = catalog.join(profiles, "node").select("node", "size", "copies", "label")
         labels = smallest_in_component(nodes, stars, scratch).drop("label")
-        return scratch.export(_with_link_counts(scratch.store(labels), sets, threshold) if count_links else labels)
+        counted = _with_link_counts(scratch.store(labels), sets, threshold) if count_links else labels
+        return node, scratch.export(counted)
 
 
 def _reaches(common: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -103,7 +128,7 @@ def _reaches(common: Column, sizes: Column, threshold: Fraction) -> Column:
     return common.cast("bigint") * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
-def _shingle(texts: DataFrame, profiles: DataFrame, words: int) -> DataFrame:
+def _shingle(texts: DataFrame, node: Column, profiles: DataFrame, words: int) -> DataFrame:
     """The shingle set of each profiled text, once however many copies it has."""
 
     def build(batches: Batches) -> Iterator[list]:
@@ -112,7 +137,7 @@ def _shingle(texts: DataFrame, profiles: DataFrame, words: int) -> DataFrame:
             yield [batch["node"], batch["size"], batch["private"], list_column(features.view(np.int64), offsets)]
 
     # Folding on the text alone takes a shuffle of its own, which leaves Spark free to split a skewed join.
-    distinct = texts.join(profiles.hint("shuffle_hash"), "node").drop("node").distinct().withColumn("node", _node())
+    distinct = texts.join(as_lookup(profiles), "node").drop("node").distinct().withColumn("node", node)
     return map_partitions(distinct, build, "node bigint, size bigint, private bigint, features array<bigint>")
 
 
@@ -157,7 +182,7 @@ def _crowded_buckets(sets: DataFrame, crowded: DataFrame, threshold: Fraction) -
             chosen = batch.select(["node", "size", "private"]).take(row)
             yield chosen.add_column(0, "bucket", buckets.take(pc.index_in(values, known))).drop_null().columns
 
-    held = _signed(sets, threshold).join(crowded.hint("shuffle_hash"), "signature").groupBy("node")
+    held = _signed(sets, threshold).join(as_lookup(crowded), "signature").groupBy("node")
     listed = held.agg(F.collect_list(F.struct("signature", "holders", "bucket")).alias("crowded"))
     schema = "bucket bigint, node bigint, size bigint, private bigint"
     return map_partitions(sets.join(listed, "node"), choose, schema).distinct()
@@ -169,12 +194,12 @@ def _pairs_with_pivots(members: DataFrame, threshold: Fraction, scratch: Scratch
     pivots = scratch.store(members.groupBy("bucket").agg(F.min(central).alias("pivot")))
     most = F.least(F.col("size") - F.col("private"), F.col("pivot.size") - F.col("pivot.private"))
     possible = (F.col("node") != F.col("pivot.node")) & _reaches(most, F.col("size") + F.col("pivot.size"), threshold)
-    pairs = members.join(pivots.hint("shuffle_hash"), "bucket").where(possible)
+    pairs = members.join(as_lookup(pivots), "bucket").where(possible)
     return pairs.select(F.least("node", "pivot.node").alias("low"), F.greatest("node", "pivot.node").alias("high"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    features = sets.select("node", "features").hint("shuffle_hash")
+    features = sets.select("node", "features").hint("merge")
     both = pairs.distinct().join(features.toDF("low", "a"), "low").join(features.toDF("high", "b"), "high")
     common, sizes = F.size(F.array_intersect("a", "b")), F.size("a").cast("bigint") + F.size("b")
     return both.where(_reaches(common, sizes, threshold)).select("low", "high")
@@ -193,10 +218,33 @@ def _neighbourhoods(members: DataFrame, stars: DataFrame, threshold: Fraction, s
         F.max(F.struct("members", "root"))["root"].alias("cell"),
         F.min("least").alias("least"),
     )
-    divided = placed.join(scratch.store(buckets.where("parts > 1")).hint("shuffle_hash"), "bucket")
+    divided = placed.join(as_lookup(scratch.store(buckets.where("parts > 1"))), "bucket")
     hopeful = divided.where(_reaches(F.col("size") - F.col("private"), F.col("size") + F.col("least"), threshold))
     gathered = hopeful.select("cell", "node", "root", "size").distinct()
-    return scratch.store(gathered.withColumn("outsider", F.col("root") != F.col("cell")))
+    return _merge_overlapping(scratch.store(gathered.withColumn("outsider", F.col("root") != F.col("cell"))), scratch)
+
+
+def _merge_overlapping(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make one cell of a cluster of cells that share members, if that takes fewer comparisons than all of them do.
+
+    No cluster therefore costs more than comparing each of its pairs once, and a long chain of cells stays apart.
+    """
+    homes = cells.groupBy("node").agg(F.min("cell").alias("home"))
+    overlaps = scratch.store(cells.join(homes, "node").where("cell <> home").select("cell", "home").distinct())
+    if overlaps.isEmpty():
+        return cells
+    clusters = connected_components(overlaps, scratch).toDF("cell", "cluster")
+    placed = scratch.store(cells.join(clusters, "cell", "left").withColumn("cluster", F.coalesce("cluster", "cell")))
+
+    by_cell = placed.groupBy("cluster", "cell").agg(F.expr("double(count(*)) * count_if(outsider) AS pairs"))
+    apart = by_cell.groupBy("cluster").agg(F.sum("pairs").alias("pairs"))
+    parts = placed.select("cluster", "root", "node").distinct().groupBy("cluster", "root").count()
+    whole = parts.groupBy("cluster").agg(F.expr("double(sum(count)) AS members"), F.expr("max((count, root)) AS main"))
+    cheaper = whole.join(apart, "cluster").where("members * (members - main.count) < pairs")
+    mains = scratch.store(cheaper.selectExpr("cluster", "main.root AS main"))
+    merged = placed.join(as_lookup(mains), "cluster", "left")
+    columns = "nvl2(main, cluster, cell) AS cell", "node", "root", "size", "root <> nvl(main, cell) AS outsider"
+    return scratch.store(merged.selectExpr(*columns).distinct())
 
 
 def _link_outsiders(neighbours: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -208,7 +256,9 @@ def _link_outsiders(neighbours: DataFrame, sets: DataFrame, threshold: Fraction)
         return [nodes[nodes != roots], roots[nodes != roots]]
 
     everyone = neighbours.join(sets.select("node", "features"), "node")
-    return _compare_sets(everyone, everyone.where("outsider"), threshold, connect, "node bigint, root bigint")
+    inside, outside, schema = everyone.where("NOT outsider"), everyone.where("outsider"), "node bigint, root bigint"
+    among_outsiders = _compare_sets(outside, outside, threshold, connect, schema, symmetric=True)
+    return _compare_sets(inside, outside, threshold, connect, schema).union(among_outsiders)
 
 
 def _with_link_counts(labels: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -224,7 +274,12 @@ def _with_link_counts(labels: DataFrame, sets: DataFrame, threshold: Fraction) -
 
 
 def _compare_sets(
-    residents: DataFrame, visitors: DataFrame, threshold: Fraction, report: Callable[..., list], schema: str
+    residents: DataFrame,
+    visitors: DataFrame,
+    threshold: Fraction,
+    report: Callable[..., list],
+    schema: str,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Call ``report`` with the two sides of each tile and the matrix that tells which of their sets are similar."""
 
@@ -234,7 +289,7 @@ def _compare_sets(
         return report(left, right, common * threshold.denominator >= union * threshold.numerator)
 
     weight = F.greatest(F.col("size") / _TYPICAL_SET, F.lit(1))
-    return compare_in_tiles(residents, visitors, "node", compare, schema, _TILE_SETS, weight)
+    return compare_in_tiles(residents, visitors, "node", compare, schema, _TILE_SETS, weight, symmetric)
 
 
 def _intersections(left: pa.Array, right: pa.Array) -> np.ndarray:

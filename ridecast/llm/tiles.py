@@ -23,12 +23,14 @@ def compare_in_tiles(
     schema: str,
     tile_rows: int,
     weight: Column | None = None,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Call ``compare`` so that every resident of a ``cell`` meets every visitor of that cell exactly once.
 
     A cell with more than ``tile_rows`` rows on either side is split by a hash of ``key`` into a grid of tiles, so no
     call sees much more than that, however many rows the cell holds. A large row may count as ``weight`` rows.
-    ``compare`` returns the columns of ``schema``.
+    ``compare`` returns the columns of ``schema``. If both sides are the same rows and the comparison is
+    ``symmetric``, only the tiles on and above the diagonal are made.
     """
     result = to_arrow_schema(StructType.fromDDL(schema))
     load = F.count("*") if weight is None else F.sum(weight)
@@ -43,8 +45,9 @@ def compare_in_tiles(
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), own))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # Naming the columns anew keeps the two sides apart when both come from one table.
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).toDF(*placed.columns)
+        return (copies.where("resident_part <= visitor_part") if symmetric else copies).toDF(*placed.columns)
 
     left = tiled(residents, "resident_part", "visitor_part").groupBy(*_TILE)
     right = tiled(visitors, "visitor_part", "resident_part").groupBy(*_TILE)
