@@ -45,10 +45,11 @@ def embedding_groups(
     Rows link if they are found to have a cosine of at least ``min_cosine`` in double precision. ``target_recall`` is
     the share found among pairs right at that cosine; closer pairs are found more often. The codebooks see at most
     ``sample_rows`` vectors and aim at ``cell_rows`` to a cell. ``component_id`` is the smallest id that links lead to,
-    and a row is ``kept`` if that is its own.
+    and a row is ``kept`` if that is its own. A ``target_recall`` of 1 finds every link, with a grid of a single cell.
 
     Rows that :func:`~ridecast.llm.vectors.usable_vectors` leaves out link with nothing and are kept. Repeated rows
-    link like any copies, and sharing an id links nothing. Results replace columns of the same name.
+    link like any copies, and sharing an id links nothing. Results replace columns of the same name, and an empty
+    table stays empty.
     """
     if not 0 < min_cosine <= 1 or not 0 < target_recall <= 1:
         raise ValueError("the cosine and the target recall must be above 0 and at most 1")
@@ -60,7 +61,7 @@ def embedding_groups(
         if total := nodes.count():
             sample = unit(matrix(bounded_sample(nodes, total, sample_rows, seed)["embedding"]))
             size = min(math.sqrt(total / cell_rows), len(sample) / _SAMPLE_ROWS_PER_CENTROID)
-            index = MultiIndex(sample, math.ceil(size))
+            index = MultiIndex(sample, 1 if target_recall == 1 else math.ceil(size))
             visits = _calibrate(index, sample, min_cosine, target_recall, seed)
             placed = scratch.store(_place(nodes.drop("vec_id"), index, visits))
             found = found.unionByName(scratch.store(_link(placed, min_cosine, tile_rows)))

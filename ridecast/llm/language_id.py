@@ -47,6 +47,8 @@ class LanguageModel:
 
         ``score`` is the winner's share of all positive responses; ties go to the first language in code point order.
         A null text, a text without a letter and any text given to a model that learned nothing get ``und`` and 0.
+        A very long text holds most n-grams of every language, so its score is lower. The two columns replace any of
+        the same name, and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -52,7 +52,7 @@ def score_documents(
     In adapting, the vocabulary's weights count as ``prior_strength`` observed pieces.
 
     Every input row has a result row and counts in training, also a repeated one or one with a null id. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows. A long text is scored whole; its cost follows its distinct words.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", held_out.alias("held_out"), text_or_empty())

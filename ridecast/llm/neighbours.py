@@ -60,9 +60,10 @@ def nearest_neighbours(
 
     Scores are inner products in double precision, ties go to the smaller id, and a row with the query's own id is no
     candidate. The trees see at most ``sample_rows`` vectors, and ``calibration_queries`` set the search effort.
+    A ``target_recall`` of 1 gives the exact answer: the forest is then a single leaf, which is compared in tiles.
 
     Rows that :func:`~ridecast.llm.vectors.usable_vectors` leaves out take no part, and repeated rows count once. An
-    id with several vectors scores by the best of them. Other columns are ignored.
+    id with several vectors scores by the best of them. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be at least 1, and the target recall above 0 and at most 1")
@@ -79,7 +80,8 @@ def nearest_neighbours(
         sample = matrix(bounded_sample(vectors, total, sample_rows, seed)["embedding"])
         # With about sqrt(total) leaves, walking the trees and scanning a leaf grow alike.
         depth = int(math.log2(max(min(math.sqrt(total), len(sample) / _SAMPLE_ROWS_PER_LEAF), 1)))
-        forest = spark.sparkContext.broadcast(ProjectionForest(sample, radius, trees, depth, seed))
+        shape = (1, 0) if target_recall == 1 else (trees, depth)
+        forest = spark.sparkContext.broadcast(ProjectionForest(sample, radius, *shape, seed))
         filed = scratch.store(_file(vectors, forest))
         trial = bounded_sample(asked, query_count, calibration_queries, seed)
         budget = _calibrate(filed, trial, forest.value, k, target_recall)

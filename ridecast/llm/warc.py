@@ -49,7 +49,8 @@ def write_warc(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is the response and the
     others revisit it. Null ids rank lowest, and exact repeats of the response's row are responses too. Null html is
-    an empty payload. Spaces and control characters in a URL are percent-encoded. Other columns are ignored.
+    an empty payload. Spaces and control characters in a URL are percent-encoded. Other columns are ignored. A long
+    page is one record, even if it outgrows ``max_file_bytes``, and an empty table writes no file.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))

@@ -107,3 +107,15 @@ def test_groups_among_odd_rows(spark):
     expected = {5: (2, 3, False), 4: (3, 3, False), 3: (1, 3, True)}
     for row in result:
         assert (row.n_links, row.component_id, row.kept) == expected.get(row.vec_id, (0, row.vec_id, True))
+
+
+def test_a_target_recall_of_one_is_exact_even_without_any_structure(spark):
+    vectors = np.random.default_rng(0).normal(size=(900, 6)).astype(np.float32).astype(float)
+    embeddings, products = table(spark, enumerate(vectors.tolist()), EMBEDDINGS), vectors @ vectors.T
+    found = nearest_neighbours(embeddings, embeddings, k=5, target_recall=1, calibration_queries=1, tile_rows=400)
+    expected = np.argsort(np.where(np.eye(900), np.inf, -products), axis=1)[:, :5]
+    assert [row.vec_id for row in found.orderBy("query_id", "rank").collect()] == expected.ravel().tolist()
+
+    groups = by_id(embedding_groups(embeddings, target_recall=1, cell_rows=4, tile_rows=400), "vec_id")
+    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    assert [groups[n]["n_links"] for n in range(900)] == list((cosines >= 0.95).sum(axis=1) - 1)
