@@ -5,6 +5,9 @@ by prefixes of variable length, as in ERA (Mansour et al.): a prefix is lengthen
 group is one subtree. Its deep internal nodes are repeats that cannot be extended to the right, and uniting those that
 overlap in a document extends them to the left, into maximal repeats. Nothing else decides what is removed.
 
+Equal windows have equal anchors, so a stretch normally travels whole, by its anchor, and the task that gets it divides
+its suffixes by prefix. The suffixes of an anchor that is too common for one task are divided by prefix in the shuffle.
+
 A stretch with many copies is shuffled once, with their number as its weight. In its subtree one further leaf stands for
 all later copies, and what the tree finds for that leaf is then handed to each of them.
 """
@@ -25,15 +28,15 @@ from ridecast.llm.batches import (
     map_partitions,
     numbers,
     offsets_of,
+    owners,
     ranges,
-    run_starts,
     whole_groups,
 )
 from ridecast.llm.rows import IDENTITY, unpacked
 from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.segments import Alphabet, sift, whole_texts
 from ridecast.llm.spans import attach_spans, span_bounds, without
-from ridecast.llm.suffix_trees import build_tree
+from ridecast.llm.suffix_trees import build_tree, sort_suffixes, split_by_prefix
 from ridecast.llm.words import split_words, word_hashes
 from ridecast.operators.joins import join_lookup
 
@@ -58,14 +61,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
 
     A null text stays null and has no words. Null ids come last, and texts that share an id are ordered by their hash.
     Repeated rows are one document, so neither precedes the other. A long text is searched whole, a bounded part at a
-    time, and an empty table stays empty. ``subtree_size`` bounds the suffixes of one subtree and changes no result.
+    time, and an empty table stays empty. ``subtree_size``, about the suffixes of one subtree, changes no result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     with Scratch(docs.sparkSession) as scratch:
         sifted = sift(whole_texts(docs, WORDS), WORDS, min_words, -(-min_words // 3), scratch, index_all=True)
-        grouped = _group_by_prefix(_suffixes(sifted.contested, min_words), min_words, subtree_size, scratch)
-        repeats = scratch.store(_deep_repeats(grouped, min_words, subtree_size))
+        dealt = _deal(sifted.contested, min_words, subtree_size, scratch)
+        repeats = scratch.store(_deep_repeats(dealt, min_words, subtree_size))
         marked = attach_spans(docs, _for_every_copy(repeats, sifted.copies), scratch)
 
     cut_words = F.arrow_udf(_cut_words, "text string, n_words bigint")
@@ -78,14 +81,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, subtree_size:
     )
 
 
+def _deal(segments: DataFrame, window: int, limit: int, scratch: Scratch) -> DataFrame:
+    """Rows ``group, doc, variant, start, weight, text``. A ``whole`` one stands for all suffixes of its text."""
+    crowded = F.col("rivals") > limit
+    columns = "anchor AS group", *IDENTITY, "origin AS start", "copies AS weight", "text", "true AS whole"
+    by_anchor = segments.where(~crowded).selectExpr(*columns)
+    if segments.where(crowded).isEmpty():
+        return by_anchor
+    by_prefix = _group_by_prefix(_suffixes(segments.where(crowded), window), window, limit, scratch)
+    return by_anchor.union(by_prefix.selectExpr("subtree", *_PLACE, "weight", "suffix", "false"))
+
+
 def _suffixes(segments: DataFrame, window: int) -> DataFrame:
-    """Every suffix of a segment that holds a whole window. A space ends each word, so that bytes sort like words.
+    """Every suffix of a segment that holds a whole window.
 
     The longest carries the segment's ``weight``: in a copy, the shorter ones cover nothing that it does not.
     """
     counted = segments.withColumn("words", F.size(F.split("text", " ")))
     skipping = counted.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("words") - window)))
-    suffix = F.expr("concat(substring_index(text, ' ', skipped - words), ' ')")
+    suffix = F.expr("substring_index(text, ' ', skipped - words)")
     figures = "origin + skipped AS start", "IF(skipped = 0, copies, 1) AS weight"
     return skipping.select(*IDENTITY, *map(F.expr, figures), suffix.alias("suffix"))
 
@@ -118,20 +132,32 @@ def _split_common_windows(grouped: DataFrame, limit: int, scratch: Scratch) -> D
     return dealt.unionByName(seeds).select(F.xxhash64("subtree", "part").alias("subtree"), "leaf.*")
 
 
-def _deep_repeats(grouped: DataFrame, window: int, limit: int) -> DataFrame:
-    """The spans that repeat earlier text, at a place or ``in_copies`` of it. Small subtrees share one root."""
+def _deep_repeats(dealt: DataFrame, window: int, limit: int) -> DataFrame:
+    """The spans that repeat earlier text, at a place or ``in_copies`` of it."""
 
     def search(batches: Batches) -> Iterator[list]:
-        for suffixes in whole_groups(batches, "subtree", limit):
-            order = numbers(pc.sort_indices(suffixes["suffix"]))
-            order = order.repeat(np.minimum(numbers(suffixes["weight"])[order], 2))
-            leaves = suffixes.take(order)
-            places = leaves.select(_PLACE).append_column("in_copies", pa.array(~run_starts(order)))
-            matches = build_tree(leaves["suffix"]).earlier_matches(_dense_rank(places))
-            yield [*places.filter(matches >= window).columns, matches[matches >= window]]
-
-    dealt = grouped.repartition("subtree").sortWithinPartitions("subtree")
-    return map_partitions(dealt, search, "doc bigint, variant bigint, start int, in_copies boolean, length int")
+        for texts in whole_groups(batches, "group", limit):
+            yield from _search_subtrees(texts, window, limit)
+
+    grouped = dealt.repartition("group").sortWithinPartitions("group")
+    return map_partitions(grouped, search, "doc bigint, variant bigint, start int, in_copies boolean, length int")
+
+
+def _search_subtrees(texts: pa.RecordBatch, window: int, limit: int) -> Iterator[list]:
+    """Build one subtree at a time, from the depth of a window down, and report its leaves with an earlier match."""
+    words, offsets = split_words(texts["text"])
+    symbols, text_at = numbers(words.dictionary_encode().indices), owners(offsets)
+    doc, variant, origin, weight, whole = (numbers(texts[name]) for name in (*_PLACE, "weight", "whole"))
+    suffixes = ranges(offsets[:-1], np.where(whole, np.diff(offsets) - window + 1, 1))
+    for own in split_by_prefix(symbols, suffixes, limit, window):
+        starts = np.append(own, own[(own == offsets[text_at[own]]) & (weight[text_at[own]] > 1)])
+        order, shared = sort_suffixes(symbols, starts, offsets[text_at[starts] + 1] - starts)
+        deep = np.flatnonzero(np.append(shared >= window, False) | np.append(False, shared >= window))
+        if len(deep):
+            leaves, text = order[deep], text_at[starts[order[deep]]]
+            places = doc[text], variant[text], origin[text] + starts[leaves] - offsets[text], leaves >= len(own)
+            matches = build_tree(shared[deep[:-1]]).earlier_matches(_dense_rank(np.stack(places)))
+            yield [column[matches >= window] for column in (*places, matches)]
 
 
 def _for_every_copy(repeats: DataFrame, copies: DataFrame) -> DataFrame:
@@ -143,9 +169,8 @@ def _for_every_copy(repeats: DataFrame, copies: DataFrame) -> DataFrame:
     return repeats.where("NOT in_copies").drop("in_copies").unionByName(handed_on)
 
 
-def _dense_rank(places: pa.RecordBatch) -> np.ndarray:
-    keys = np.stack([numbers(column) for column in places.columns])
-    order, rank = np.lexsort(keys[::-1]), np.empty(places.num_rows, np.int64)
+def _dense_rank(keys: np.ndarray) -> np.ndarray:
+    order, rank = np.lexsort(keys[::-1]), np.empty(keys.shape[1], np.int64)
     rank[order] = offsets_of(np.diff(keys[:, order]).any(axis=0))
     return rank
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from ridecast.llm.batches import numbers
-from ridecast.llm.words import split_words
+from ridecast.llm.batches import run_starts
+
+_PAST_THE_END = -1
 
 
 class SuffixTree(NamedTuple):
@@ -36,11 +37,39 @@ class SuffixTree(NamedTuple):
         return np.array(matches)
 
 
-def build_tree(suffixes: pa.Array) -> SuffixTree:
-    """The tree of suffixes that are sorted so that those with the same first words are adjacent."""
-    leaves = len(suffixes)
+def split_by_prefix(
+    symbols: np.ndarray, starts: np.ndarray, limit: int, longest: int, depth: int = 0
+) -> Iterator[np.ndarray]:
+    """Cut the suffixes at ``starts``, which share ``depth`` symbols, into groups that are whole subtrees.
+
+    A prefix that more than ``limit`` of them have is lengthened, up to ``longest`` symbols. Rarer prefixes are grouped
+    until they are about that many together.
+    """
+    if len(starts) <= limit or depth == longest:
+        yield starts
+        return
+    starts = starts[np.argsort(symbols[starts + depth])]
+    firsts = np.flatnonzero(run_starts(symbols[starts + depth]))
+    common = np.diff(firsts, append=len(starts)) > limit
+    opens = run_starts(firsts // limit) | common
+    for group, lengthen in zip(np.split(starts, firsts[opens][1:]), common[opens]):
+        yield from split_by_prefix(symbols, group, limit, longest, depth + 1) if lengthen else [group]
+
+
+def sort_suffixes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which suffixes that begin alike are adjacent, and how many symbols each shares with the next."""
+    columns = np.arange(lengths.max() + 1)
+    spelled = np.where(columns < lengths[:, None], symbols.take(starts[:, None] + columns, mode="clip"), _PAST_THE_END)
+    order = np.argsort(spelled.view(f"S{spelled[0].nbytes}").ravel())
+    spelled = spelled[order]
+    return order, ((spelled[1:] != spelled[:-1]) | (spelled[1:] == _PAST_THE_END)).argmax(axis=1)
+
+
+def build_tree(branching_depths: np.ndarray) -> SuffixTree:
+    """The tree of sorted suffixes, given how many symbols each shares with the next."""
+    leaves = len(branching_depths) + 1
     depths, edges, path = [0] * (leaves + 1), [], [leaves]
-    for leaf, shared in enumerate([*branching_depths(suffixes).tolist(), 0]):
+    for leaf, shared in enumerate([*branching_depths.tolist(), 0]):
         finished = leaf
         while depths[path[-1]] > shared:
             edges.append((finished, path[-1]))
@@ -50,16 +79,3 @@ def build_tree(suffixes: pa.Array) -> SuffixTree:
             depths.append(shared)
         edges.append((finished, path[-1]))
     return SuffixTree(leaves, depths, edges)
-
-
-def branching_depths(suffixes: pa.Array) -> np.ndarray:
-    """How many leading words each suffix shares with the next."""
-    words, offsets = split_words(suffixes)
-    symbols, lengths = numbers(words.dictionary_encode().indices), np.diff(offsets)
-    limit = np.minimum(lengths[:-1], lengths[1:])
-    shared, pairs, depth = np.zeros(len(limit), np.int64), np.arange(len(limit)), 0
-    while len(pairs := pairs[limit[pairs] > depth]):
-        pairs = pairs[symbols[offsets[pairs] + depth] == symbols[offsets[pairs + 1] + depth]]
-        depth += 1
-        shared[pairs] = depth
-    return shared
