@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridecast.llm.batches import Batches, list_column, map_partitions, numbers, offsets_of, owners, slices
 from ridecast.llm.lattice import END, Lattice, PieceVocabulary
 from ridecast.llm.rows import text_or_empty
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.scratch import Scratch, as_lookup
 from ridecast.llm.words import split_words
 from ridecast.operators.reduction import reduce_batches
 
@@ -155,7 +155,7 @@ def _sum_terms(texts: DataFrame, terms: DataFrame, broadcast_words: int, scratch
     )
     numbered = map_partitions(texts, sum_frequent, schema).withColumn("number", F.monotonically_increasing_id())
     documents = scratch.store(numbered)
-    looked_up = documents.select("number", F.inline("rare")).join(terms.hint("shuffle_hash"), "word")
+    looked_up = documents.select("number", F.inline("rare")).join(as_lookup(terms), "word")
     rest = looked_up.groupBy("number").agg(*(F.sum(F.col("repeats") * F.col(n)).alias(f"rare_{n}") for n in _TERMS))
     totals = {name: F.col(name) + F.nvl(f"rare_{name}", F.lit(0.0)) for name in _TERMS}
     return documents.join(rest, "number", "left").withColumns(totals)
