@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.phrases import count_phrases
+from ridecast.operators.joins import join_lookup
 from ridecast.sources.workspace import replace_with_checkpoint
 
 _PHRASE = ["lang", "phrase"]
@@ -43,7 +44,7 @@ def mine_collocations(
     for name, part in {"l": _first_words(F.col("k")), "r": _words_after(F.col("k"))}.items():
         parts = counts.select("lang", F.col("phrase").alias("part"), F.col("count").alias(name))
         cuts = cuts.withColumn("part", part).join(parts, ["lang", "part"])
-    cuts = cuts.join(counts.where("words = 0").select("lang", F.col("count").alias("n")), "lang")
+    cuts = join_lookup(cuts, counts.where("words = 0").select("lang", F.col("count").alias("n")), ["lang"])
     score = F.call_function("div", _exact("a") * _exact("n") * scale, _exact("l") * _exact("r"))
     weakest = cuts.groupBy(*_PHRASE, "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     return weakest.select(*_PHRASE, "a", "cut.l", "cut.r", "n", "cut.score")
