@@ -31,12 +31,12 @@ class Labels(NamedTuple):
     squares: float
 
     def exact_unit(self, copies: int = 1) -> float:
-        """A power of two so coarse that sums of its multiples, over this many copies of the labels, are exact.
+        """A power of two in whose multiples this many copies of the labels can be summed exactly, as 64-bit integers.
 
-        It never exceeds a ten-millionth of a typical label. Sums over billions of rows are then rounded as usual.
+        Up to billions of rows it is below a ten-millionth of a typical label, and up to a trillion a ten-thousandth.
         """
-        typical = math.frexp(math.sqrt(self.squares / self.n))[1]
-        return 2.0 ** (typical - max(51 - (self.n * copies).bit_length(), 25))
+        typical, growth = math.frexp(math.sqrt(self.squares / self.n))[1], (self.n * copies).bit_length()
+        return 2.0 ** (typical - min(max(51 - growth, 25), 61 - growth))
 
 
 class StoredCells(NamedTuple):
