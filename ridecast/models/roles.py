@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from ridecast.functions import sql
 from ridecast.models.base import Regressor
-from ridecast.operators.recipe import Predictor, Recipe, nominal, numeric
+from ridecast.operators.recipe import Recipe
 from ridecast.operators.stage import Setting, Stage
 
 NUMBER, CATEGORY, DAY, TIME = "number", "category", "day", "time"
@@ -34,6 +34,9 @@ _ROLES = {
     TimestampNTZType: TIME,
 }
 
+# The SQL functions whose values, as categories, replace a column of each role.
+_CALENDAR = {DAY: ("dayofweek",), TIME: ("dayofweek", "hour")}
+
 # The names that the id and the outcome have while a regressor works on a table.
 _ID, _OUTCOME = "row_id", "label"
 
@@ -86,7 +89,8 @@ class TableRegressor(Stage, Estimator):
         roles = find_roles(dataset, [chosen.id_col, chosen.outcome_col, *chosen.ignored])
         outcome = f"{'ln' if chosen.log_outcome else 'double'}({sql.quote(chosen.outcome_col)}) AS {_OUTCOME}"
         rows = dataset.selectExpr(outcome, *_projection(dataset, chosen.id_col, roles))
-        recipe = Recipe(p for at, (name, role) in enumerate(roles.items()) for p in _predictors(name, role, f"x{at}"))
+        calendar = [name for name in rows.columns if name.startswith(_CALENDAR[TIME])]
+        recipe = Recipe.from_columns(rows, exclude=[_ID, _OUTCOME], categories=calendar)
         regressor = self.regressor.copy().configure(recipe=recipe, label_col=_OUTCOME, prediction_col="prediction")
         model = TableModel(recipe, id_col=chosen.id_col, roles=roles, log_outcome=chosen.log_outcome)
         model.fitted = PipelineModel([regressor.fit(rows)])
@@ -109,12 +113,15 @@ def _role(data_type: DataType) -> str | None:
 
 
 def _projection(df: DataFrame, id_col: str, roles: Mapping[str, str]) -> list[str]:
-    """SQL for the id and the predictor columns, under names that cannot clash with those that a model adds."""
+    """SQL for the id and the predictors, under names that cannot clash with those that a model adds."""
     types = {field.name: field.dataType for field in df.schema}
     if changed := [name for name, role in roles.items() if name not in types or _role(types[name]) != role]:
         raise ValueError(f"the columns {changed} are missing, or are of another kind than in training")
-    values = (_neutral(sql.quote(name), types[name]) for name in roles)
-    return [f"{sql.quote(id_col)} AS {_ID}", *(f"{value} AS x{at}" for at, value in enumerate(values))]
+    columns = [f"{sql.quote(id_col)} AS {_ID}"]
+    for at, (name, role) in enumerate(roles.items()):
+        value = _neutral(sql.quote(name), types[name])
+        columns += [f"{field}({value}) AS {field}_{at}" for field in _CALENDAR.get(role, ())] or [f"{value} AS x_{at}"]
+    return columns
 
 
 def _neutral(column: str, data_type: DataType) -> str:
@@ -122,10 +129,3 @@ def _neutral(column: str, data_type: DataType) -> str:
     if isinstance(data_type, TimestampType):
         return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     return f"collate(string({column}), 'UTF8_BINARY')" if _role(data_type) == CATEGORY else column
-
-
-def _predictors(name: str, role: str, column: str) -> list[Predictor]:
-    weekday = nominal(f"weekday({name})", f"dayofweek({column})", levels=range(1, 8))
-    hour = nominal(f"hour({name})", f"hour({column})", levels=range(24))
-    number, category = numeric(name, column), nominal(name, column)
-    return {NUMBER: [number], CATEGORY: [category], DAY: [weekday], TIME: [weekday, hour]}[role]

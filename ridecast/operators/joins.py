@@ -22,8 +22,13 @@ def measured(lookup: DataFrame, array_length: int = 0) -> DataFrame:
     aggregation on the join key.
     """
     stored = checkpoint(lookup)
-    values = stored.count() * (len(lookup.columns) + array_length + _ROW_OVERHEAD)
-    return F.broadcast(stored) if values <= BROADCAST_VALUES else stored.hint("merge")
+    return sized(stored, stored.count(), array_length)
+
+
+def sized(lookup: DataFrame, rows: int, array_length: int = 0) -> DataFrame:
+    """As :func:`measured`, for a table that is already known to have at most so many ``rows``."""
+    values = rows * (len(lookup.columns) + array_length + _ROW_OVERHEAD)
+    return F.broadcast(lookup) if values <= BROADCAST_VALUES else lookup.hint("merge")
 
 
 def join_lookup(
