@@ -60,8 +60,10 @@ def cumulative_counts(df: DataFrame, group: str, value: str) -> DataFrame:
     ``distinct_values``. The values are cut into ranges, so a large group is accumulated by many tasks, each of
     which adds the sizes of the ranges before its own. Rows with a null group or value are left out.
     """
-    counts = df.dropna(subset=[group, value]).groupBy(group, value).agg(F.count("*").alias("n"))
-    ranged = checkpoint(counts.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()))
+    counts = df.groupBy(group, value).agg(F.count("*").alias("n"))
+    stored = checkpoint(counts.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()))
+    # Any earlier, Spark would push this filter to the scan, and there derive the value anew from its inlined inputs.
+    ranged = stored.dropna(subset=[group, value])
 
     in_group = Window.partitionBy(group)
     sizes = ranged.groupBy(group, "_range").agg(F.sum("n").alias("_size"), F.count("*").alias("_values"))

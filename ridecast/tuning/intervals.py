@@ -22,7 +22,9 @@ def residual_bounds(held_out: DataFrame, residual: str, groups: Sequence[str], c
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie between 0 and 1")
     tail = (1 - Fraction(coverage).limit_denominator(10**6)) / 2
-    k = F.expr(f"CAST(total + 1 AS decimal(20, 0)) * {tail.numerator} DIV {tail.denominator}")
+    # Dividing first keeps the products within 64 bits; decimals would cost more than all the ranking.
+    top, bottom = tail.as_integer_ratio()
+    k = F.expr(f"(total + 1) DIV {bottom} * {top} + (total + 1) % {bottom} * {top} DIV {bottom}")
     ranked = cumulative_counts(held_out.select(F.struct(*groups).alias("_group"), residual), "_group", residual)
     return ranked.groupBy("_group").agg(
         F.max("total").alias("n"),
