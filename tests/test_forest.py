@@ -18,6 +18,7 @@ from ridecast.operators.recipe import Recipe, numeric
 from ridecast.tuning.grids import regular_grid
 from tests import shops
 from tests.helpers import fitted_values, frame, held_out_values, kernel_calls, losing_tasks, spark_jobs
+from tests.kernel_objects import kernel_cells, kernel_field, kernel_method, kernel_object
 
 
 def poisson_quantile(mean: float, share: float) -> int:
@@ -116,3 +117,18 @@ def test_lost_tasks_are_repeated_exactly(shop_table):
     expected = held_out_values(regressor, shop_table)
     with losing_tasks("Forest"):
         assert np.array_equal(held_out_values(regressor, shop_table), expected)
+
+
+def test_a_split_moves_whole_cells_with_more_codes_than_one_word_holds(spark):
+    codes = np.random.default_rng(0).integers(30_000, size=(20, 9))
+    block = b"".join(bytes(28) + own.astype(">i2").tobytes() for own in codes)
+    drawn = kernel_object(spark, "Drawn", cells := kernel_cells(spark, block, 9))
+    kernel_method(drawn, "takeCodes", kernel_method(cells, "all"), 20)
+    rows, lanes = kernel_field(drawn, "rows"), kernel_field(drawn, "lanes")
+    for at in range(20):
+        rows[at] = at
+    before, right = np.array([list(lane) for lane in lanes]), codes[:, 5] > 15_000
+    assert kernel_method(drawn, "partition", 0, 20, 5 << 16 | 15_000 << 1) == (~right).sum()
+    assert list(rows) == np.argsort(right, kind="stable").tolist()
+    assert len(before) == 3
+    assert np.array_equal([list(lane) for lane in lanes], before[:, list(rows)])
