@@ -24,7 +24,7 @@ from ridecast.registry import job
 from ridecast.session import concurrently
 from ridecast.sources.csv import read_lines
 from ridecast.sources.tables import write_table
-from ridecast.sources.workspace import cached, checkpoint, flag_is_raised, job_folder, set_flag
+from ridecast.sources.workspace import cached, flag_is_raised, job_folder, set_flag
 
 # A long file path takes as much room as this many numbers.
 _PATH_VALUES = 32
@@ -146,7 +146,11 @@ def _read_delivery(spark: SparkSession, path: str, fields: str) -> DataFrame:
 
 
 def _read_traced(spark: SparkSession, path: str, fields: str) -> DataFrame:
-    """The typed fields and ``reason`` of every line, stored, with its ``line_id``, ``file_name`` and ``line_no``."""
+    """The typed fields and ``reason`` of every line, stored, with its ``line_id``, ``file_name`` and ``line_no``.
+
+    Every model passes over the lines several times. From Parquet a pass reads only its own columns, in batches, whereas
+    a checkpoint would be deserialised whole and row by row.
+    """
     if _is_archive(path):
         lines = spark.read.schema(RENTAL_LINES.schema).parquet(path)
     else:
@@ -155,7 +159,8 @@ def _read_traced(spark: SparkSession, path: str, fields: str) -> DataFrame:
         lines = join_lookup(numbered, firsts, ["file_name"], array_length=_PATH_VALUES).selectExpr(
             "position + 1 AS line_id", "file_name", "int(position - first + 1) AS line_no", "line"
         )
-    return checkpoint(records.parse_lines(lines, fields).drop(records.LINE, records.BAD_COLUMN))
+    parsed = records.parse_lines(lines, fields).drop(records.LINE, records.BAD_COLUMN)
+    return write_table(parsed, job_folder(spark, "parsed_lines"))
 
 
 def _is_archive(path: str) -> bool:

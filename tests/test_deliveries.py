@@ -10,12 +10,14 @@ import pytest
 from numpy.testing import assert_allclose
 
 from ridecast import cli
+from ridecast.operators.records import parse_lines
 from ridecast.plans import deliveries, ingest, ingest_sql
+from ridecast.plans.tables import RENTAL_LINES, TRAINING_FIELDS
 from ridecast.registry import all_jobs
 from ridecast.sources.csv import read_csv, write_csv
 from ridecast.sources.tables import local_table
 from tests import brute_force as bf
-from tests.helpers import frame, read_csv_folder, session_settings
+from tests.helpers import frame, physical_plan, read_csv_folder, session_settings
 
 SCORING_COLUMNS = ["datetime", "season", "holiday", "workingday", "weather", *bf.READINGS]
 
@@ -161,3 +163,11 @@ def test_any_table_from_the_command_line(spark, sample_dir, tmp_path, monkeypatc
     cli.main(["table", parts, parts, str(tmp_path), *roles])
     written = read_csv_folder(tmp_path / "forecast")
     assert sorted(written["id"]) == sorted(pd.read_parquet(parts)["p_partkey"]) and (written["forecast"] > 0).all()
+
+
+def test_parsed_lines_are_stored_whole_and_read_by_column(spark, data_dir):
+    stored = deliveries._read_traced(spark, RENTAL_LINES.path(data_dir), TRAINING_FIELDS)
+    parsed = parse_lines(RENTAL_LINES.read(spark, data_dir), TRAINING_FIELDS).drop("line", "bad_column")
+    assert stored.dtypes == parsed.dtypes
+    assert sorted(stored.toJSON().collect()) == sorted(parsed.toJSON().collect())
+    assert "ReadSchema: struct<temp:double>" in physical_plan(stored.select("temp"))
